@@ -1,0 +1,36 @@
+"""Looking at folders through the session's Hadoop file system, so that any storage scheme works."""
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+SUCCESS_MARKER = "_SUCCESS"
+WRITE_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it isn't there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder ran to its end. Spark adds the marker as its very last step."""
+    return exists(spark, f"{path}/{SUCCESS_MARKER}")
+
+
+def replacing_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole target and marks it finished, whatever the session's defaults."""
+    options = {WRITE_MARKER_OPTION: "true", "partitionOverwriteMode": "static"}
+    return rows.write.mode("overwrite").options(**options)
