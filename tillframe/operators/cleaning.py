@@ -15,7 +15,7 @@ from tillframe.settings import CleaningRules
 
 DUPLICATE = "duplicate"
 
-_COPIES_PER_CHUNK = 10_000
+_COPIES_PER_CHUNK = 100_000
 
 
 @dataclass(frozen=True)

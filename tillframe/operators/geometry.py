@@ -5,7 +5,7 @@ A block has one row per coordinate and one column per point.
 
 import numpy as np
 
-_CHUNK_CELLS = 1 << 16
+_CHUNK_POINTS = 256
 
 
 def squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -34,13 +34,22 @@ def distance_sums(
     ``some`` and ``others`` index the block. ``members`` tells how many members of each cluster a point
     stands for, and ``variances`` how widely they lie around it. Distances exist only a chunk at a time.
     """
-    targets, target_variances, target_members = block[:, others].copy(), variances[others], members[others]
-    outward, inward = [], np.zeros(target_members.shape)
-    for chunk in np.array_split(some, max(1, len(some) * len(others) // _CHUNK_CELLS)):
-        distances = squared_distances(block[:, chunk], targets)
-        distances += target_variances
-        distances += variances[chunk, None]
-        np.sqrt(distances, out=distances)
-        outward.append(distances @ target_members)
-        inward += distances.T @ members[chunk]
-    return np.concatenate(outward), inward
+    # One matrix product gives |x|^2 + |y|^2 - 2xy. Shaving the norms by more than its rounding error makes
+    # the distance between equal points exactly 0.
+    norms, ones = (block**2).sum(axis=0) * (1 - 2e-15) + variances, np.ones(len(variances))
+    left = np.column_stack([*block, norms, ones])[some]
+    right = np.column_stack([*(-2 * block), ones, norms])[others]
+    left_members, right_members = members[some], members[others]
+    outward, inward = np.zeros(left_members.shape), np.zeros(right_members.shape)
+    for rows in _chunks(len(some)):
+        for columns in _chunks(len(others)):
+            distances = left[rows] @ right[columns].T
+            np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
+            outward[rows] += distances @ right_members[columns]
+            inward[columns] += distances.T @ left_members[rows]
+    return outward, inward
+
+
+def _chunks(length: int) -> list[slice]:
+    """Pieces small enough for their distance matrix to fit into a processor's cache."""
+    return [slice(start, start + _CHUNK_POINTS) for start in range(0, length, _CHUNK_POINTS)]

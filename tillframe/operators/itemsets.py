@@ -28,8 +28,9 @@ def frequent_itemsets(
 ) -> DataFrame:
     """Every item set that is in at least ``min_support`` of the baskets, compared exactly.
 
-    With a ``scope`` column, each of its values has baskets and item sets of its own. A set is only ever
-    extended if it is frequent itself, and only by common items that follow it in the same basket.
+    ``scope`` may name a column with a few values, such as tiers, each of which then has baskets and item
+    sets of its own. A set is only ever extended if it is frequent itself, and only by common items that
+    follow it in the same basket. Baskets with the same common items are counted once, with a weight.
     """
     if scope is None:
         return frequent_itemsets(entries.withColumn("scope", F.lit(0)), min_support, "scope", max_size).drop("scope")
@@ -65,14 +66,18 @@ def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
     Counting entries rather than baskets lets a few items too many through, but shuffles no entries. There
     are at most (entries per basket) / ``min_support`` such items, whatever the number of baskets.
     """
-    tally = checkpoint(
+    # A basket's rows of the first grouping have a null item, and are counted by the second.
+    tally, measured = checkpoint_measured(
         entries.groupingSets([[scope, "item"], [scope, "basket"]], scope, "item", "basket")
         .agg(F.expr("count(*) AS n"))
         .groupBy(scope, "item")
-        .agg(F.expr("sum(if(item IS NULL, 1, n)) AS n"))
+        .agg(F.expr("sum(if(item IS NULL, 1, n)) AS n")),
+        totals=F.collect_list(F.when(F.isnull("item"), F.struct(scope, "n"))),
     )
-    totals = tally.where("item IS NULL").select(scope, F.expr("n AS baskets"))
-    items = tally.where("item IS NOT NULL").join(totals, scope)
+    baskets = F.lit(None).cast("bigint")
+    for value, count in measured["totals"]:
+        baskets = F.when(F.col(scope) == value, count).otherwise(baskets)
+    items = tally.where("item IS NOT NULL").withColumn("baskets", baskets)
     return Sized.of(items.where(reaches("n", "baskets", min_support)).drop("n"))
 
 

@@ -1,13 +1,15 @@
 """Euclidean K-Means with restarts, on the three customer features.
 
 MLlib runs one start at a time, so comparing nine values of k with ten starts each would read all
-customers thousands of times. Here every start of every fit shares the same passes. Starts are first
-settled on a fixed-size grid summary of the customers, which leaves only a few passes over the
-customers themselves. Those passes decide the final centres and which start wins.
+customers thousands of times. Here every start of every fit shares the same few Spark jobs:
+
+1. An aggregation summarises the customers on a grid of fixed size, on which each start settles.
+2. One pass over all customers takes every start a step further and measures its true inertia.
+3. Further passes iterate the best start of each fit until it has settled on the customers themselves.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +74,7 @@ def describe_centres(points: DataFrame, centres: Centres) -> DataFrame:
 
 def refine(points: DataFrame, centres: Centres, clustering: Clustering = Clustering()) -> Fit:
     """Move given centres to their customers' means until they settle. A centre without customers stays."""
-    (fitted,) = _settle([np.array(centres, dtype=float)], _sums_over(points), clustering)
+    (fitted,) = _settle([centres], _sums_over(points), clustering)
     return fitted
 
 
@@ -101,9 +103,11 @@ def fit_many(
         if not len(weights):
             return [Fit((), (), 0.0, 0) for _ in trials]
         starts = [_starts_on_grid(cells, weights, k, seed, clustering) for k, seed in trials]
-        settled = iter(_settle([start for own in starts for start in own], _sums_over(points), clustering))
-        best = [min([next(settled) for _ in own], key=_comparable_inertia) for own in starts]
-        return [_fill_up(points, fitted, k, clustering) for fitted, (k, _) in zip(best, trials)]
+        sums_of, one_step = _sums_over(points), replace(clustering, max_iterations=1)
+        measured = iter(_settle([start for own in starts for start in own], sums_of, one_step))
+        best = [min([next(measured) for _ in own], key=_comparable_inertia).centres for own in starts]
+        settled = _settle(best, sums_of, clustering)
+        return [_fill_up(points, fitted, k, clustering) for fitted, (k, _) in zip(settled, trials)]
     finally:
         points.unpersist()
 
@@ -113,10 +117,10 @@ def _comparable_inertia(fitted: Fit) -> float:
     return float(f"{fitted.inertia:.9e}")
 
 
-def _settle(starts: list[np.ndarray], sums_of: SumsOfCentres, clustering: Clustering) -> list[Fit]:
+def _settle(starts: Sequence[Centres], sums_of: SumsOfCentres, clustering: Clustering) -> list[Fit]:
     """Lloyd's iteration for many starts in step, with one call of ``sums_of`` for all that still move."""
-    moving, fits = dict(enumerate(starts)), {}
-    iteration = 0
+    moving = {start: np.array(centres, dtype=float) for start, centres in enumerate(starts)}
+    fits, iteration = {}, 0
     while moving:
         iteration += 1
         for (start, centres), sums in zip(list(moving.items()), sums_of(list(moving.values()))):
@@ -173,7 +177,7 @@ def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 def _starts_on_grid(
     cells: np.ndarray, weights: np.ndarray, k: int, seed: int, clustering: Clustering
-) -> list[np.ndarray]:
+) -> list[Centres]:
     """The different sets of centres at which the seeded starts settle on the grid summary."""
     random = np.random.default_rng([abs(seed), k])
     seeds = [_spread_seeds(cells, weights, min(k, len(weights)), random) for _ in range(clustering.starts)]
@@ -181,8 +185,7 @@ def _starts_on_grid(
     def sums_of(candidates: list[np.ndarray]) -> list[np.ndarray]:
         return [geometry.cluster_sums(cells, centres, weights) for centres in candidates]
 
-    outcomes = {tuple(sorted(fitted.centres)): None for fitted in _settle(seeds, sums_of, clustering)}
-    return [np.array(centres) for centres in outcomes]
+    return list(dict.fromkeys(tuple(sorted(fitted.centres)) for fitted in _settle(seeds, sums_of, clustering)))
 
 
 def _spread_seeds(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:

@@ -24,7 +24,8 @@ from tillframe.schemas import FEATURES
 
 ship_with_tasks(geometry.__name__)
 
-BLOCK_SIZE = 4096
+BLOCK_SIZE = 50_000
+_SMALLEST_BLOCK = 2_000
 
 # Grid cells are this many cluster radii wide near the cluster's mean, and widen further out.
 _CELL_WIDTH = 0.25
@@ -94,7 +95,10 @@ def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> Da
     numbered, measured = checkpoint_measured(
         spots.withColumn("spot_id", F.monotonically_increasing_id()), count=F.count("*")
     )
-    blocks = max(1, math.ceil(measured["count"] / block_size))
+    # As few blocks as will keep every task busy, because each spot is sent to one task per block.
+    tasks = task_count(spots.sparkSession)
+    keeping_busy = min(math.isqrt(16 * tasks), measured["count"] // _SMALLEST_BLOCK)
+    blocks = max(1, keeping_busy, math.ceil(measured["count"] / block_size))
     tiled = (
         numbered.withColumn("block", F.pmod(F.xxhash64("spot_id"), F.lit(blocks)))
         .withColumn("partner", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
@@ -118,5 +122,5 @@ def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> Da
     schema = StructType(list(tiled.select(*kept).schema.fields))
     schema.add("other", schema["cluster"].dataType).add("distance", "double").add("reached", "double")
     # Tiles are small in bytes but heavy in arithmetic, so Spark must not merge them into a few tasks.
-    spread = tiled.repartition(task_count(spots.sparkSession), *by, "low", "high")
+    spread = tiled.repartition(tasks, *by, "low", "high")
     return spread.groupBy(*by, "low", "high").applyInArrow(measure_tile, schema)

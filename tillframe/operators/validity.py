@@ -1,6 +1,7 @@
 """Judging clusterings, and choosing how many tiers to use."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tillframe.functions.scores import TIER_NAMES
 from tillframe.operators import kmeans
 from tillframe.operators.ranking import few_rows
 from tillframe.operators.silhouette import approx_silhouette
+from tillframe.runtime import checkpoint
 from tillframe.schemas import FEATURES
 
 INDICES = ("inertia", "silhouette", "davies_bouldin", "calinski_harabasz")
@@ -69,9 +71,13 @@ def compare_cluster_counts(points: DataFrame, fits: Mapping[int, kmeans.Fit]) ->
     ``best_silhouette`` marks the highest estimated silhouette, the smallest k on ties.
     """
     distinct = kmeans.distinct_points(points, up_to=max(fits) + 1)
-    labels = [F.struct(F.lit(k), kmeans.nearest_centre(fits[k].centres)["cluster"]) for k in fits if k < distinct]
-    clustered = points.select(*FEATURES, F.inline(F.array(*labels).cast("array<struct<k: int, cluster: int>>")))
-    silhouettes = approx_silhouette(clustered, ["k"]).groupBy("k").agg(F.expr("max(overall_silhouette) AS silhouette"))
+    assigned = [
+        kmeans.assign(points.select(*FEATURES), fitted.centres).withColumn("k", F.lit(k))
+        for k, fitted in fits.items()
+    ]
+    clustered = checkpoint(reduce(DataFrame.unionByName, assigned).where(F.col("k") < distinct))
+    overall = F.expr("max(overall_silhouette) AS silhouette")
+    silhouettes = approx_silhouette(clustered, ["k"]).groupBy("k").agg(overall)
     best = F.row_number().over(few_rows().orderBy(F.desc("silhouette"), "k")) == 1
     measured = cluster_quality(clustered, ["k"]).join(silhouettes, "k")
     return measured.select("k", *INDICES, "smallest_tier_pct", best.alias("best_silhouette"))

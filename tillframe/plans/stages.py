@@ -13,7 +13,7 @@ from tillframe.operators.baskets import basket_entries
 from tillframe.operators.features import fit_scaling
 from tillframe.plans.customers import store_segments
 from tillframe.plans.silver import read_clean_lines, store_clean_lines
-from tillframe.runtime import checkpoint
+from tillframe.runtime import checkpoint, scratch_table
 from tillframe.sources import reports, tables, workbooks
 from tillframe.sources.warehouse import Warehouse
 
@@ -26,12 +26,9 @@ def ingest(warehouse: Warehouse) -> Counts:
     """Load the workbooks into bronze, list those that can't be loaded, and clean bronze into silver."""
     settings = warehouse.settings
     uploads = workbooks.read_uploads(warehouse.spark, settings.folders.workbooks)
-    unpacked = workbooks.unpack(uploads, settings.sheet_names).persist()
-    try:
-        warehouse.replace(tables.TRANSACTIONS_CONCAT, workbooks.loaded_lines(unpacked))
-        failed = warehouse.replace(tables.FAILED_WORKBOOKS, workbooks.failed_workbooks(unpacked))
-    finally:
-        unpacked.unpersist()
+    unpacked = scratch_table(workbooks.unpack(uploads, settings.sheet_names))
+    warehouse.replace(tables.TRANSACTIONS_CONCAT, workbooks.loaded_lines(unpacked))
+    failed = warehouse.replace(tables.FAILED_WORKBOOKS, workbooks.failed_workbooks(unpacked))
     if failed:
         log.warning("%d workbooks could not be loaded; see %s", failed, warehouse.path(tables.FAILED_WORKBOOKS))
 

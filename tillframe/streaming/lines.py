@@ -15,7 +15,7 @@ from tillframe.operators.rfm import with_recency
 from tillframe.schemas import LINE_COLUMNS, MEASURES, MONEY
 from tillframe.sources.tables import CUSTOMER_SEGMENTS, Table
 from tillframe.sources.warehouse import Warehouse
-from tillframe.streaming.running import Job, upsert_into
+from tillframe.streaming.running import Job, for_each_batch, upsert_into
 
 LATE_AFTER_HOURS = 168
 NO_TIER = "Unassigned"
@@ -155,12 +155,24 @@ def read_customer_rfm(warehouse: Warehouse) -> DataFrame:
 
 
 def tier_revenue(warehouse: Warehouse, feed: DataFrame) -> Job:
-    """Keep net revenue per day and stored tier current. Customers without a tier count as 'Unassigned'."""
-    tiers = warehouse.read(CUSTOMER_SEGMENTS).select("customer_id", "cluster_label")
-    totals = (
-        cleaning.clean_lines(feed.where("invoice_ts IS NOT NULL"), warehouse.settings.cleaning)
-        .join(tiers, "customer_id", "left")
-        .groupBy(_invoice_day(), F.coalesce("cluster_label", F.lit(NO_TIER)).alias("cluster_label"))
-        .agg(F.expr("count(*) AS line_count"), total("revenue").alias("net_revenue"))
-    )
-    return [upsert_into(warehouse, TIER_REVENUE, totals)]
+    """Keep net revenue per day and tier current. A line counts for the tier that is stored when it arrives.
+
+    Customers without a tier count as 'Unassigned'. New lines are totalled per customer and day before
+    they meet the tiers, so the join has no dominant key.
+    """
+    totals = warehouse.revised(TIER_REVENUE)
+    sums = [F.expr("sum(line_count) AS line_count"), total("net_revenue").cast(MONEY).alias("net_revenue")]
+
+    def store(new_lines: DataFrame, revision: int) -> None:
+        tiers = warehouse.read(CUSTOMER_SEGMENTS).select("customer_id", "cluster_label")
+        added = (
+            new_lines.groupBy(_invoice_day(), "customer_id")
+            .agg(F.expr("count(*) AS line_count"), F.expr("sum(revenue) AS net_revenue"))
+            .join(tiers, "customer_id", "left")
+            .fillna({"cluster_label": NO_TIER})
+            .drop("customer_id")
+        )
+        totals.replace(added.unionByName(totals.read(revision - 1)).groupBy(*totals.key).agg(*sums), revision)
+
+    dated = cleaning.clean_lines(feed.where("invoice_ts IS NOT NULL"), warehouse.settings.cleaning)
+    return [for_each_batch(warehouse, TIER_REVENUE.name, dated, store)]
