@@ -22,10 +22,9 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is not None, value) for value in row if not isinstance(value, float)]
-    return repr([value.normalize() if hasattr(value, "normalize") else value for _, value in exact]), [
-        value for value in row if isinstance(value, float)
-    ]
+    """Exact values come first, so that floating-point noise doesn't change the order."""
+    exact = [(at, value) for at, value in enumerate(row) if value is not None and not isinstance(value, float)]
+    return exact, [value for value in row if isinstance(value, float)]
 
 
 def _same(one, other) -> bool:
