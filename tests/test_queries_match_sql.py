@@ -1,25 +1,11 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
-import importlib
-import pkgutil
-
 import pytest
 
-import tillframe.queries
 from tests.comparing import assert_matches_sql
+from tillframe.queries import catalogue, statement_of
 
-
-def _stated_queries() -> dict:
-    stated = {}
-    for found in pkgutil.iter_modules(tillframe.queries.__path__):
-        module = importlib.import_module(f"tillframe.queries.{found.name}")
-        for name, query in vars(module).items():
-            if getattr(query, "__module__", None) == module.__name__ and hasattr(module, f"{name.upper()}_SQL"):
-                stated[name] = query, getattr(module, f"{name.upper()}_SQL")
-    return stated
-
-
-STATED = _stated_queries()
+STATED = {name: (query, statement_of(query)) for name, query in catalogue().items() if statement_of(query)}
 
 # Queries that return rows even without input, or that fit something before they answer.
 NOTABLE_WHEN_EMPTY = (

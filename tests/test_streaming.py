@@ -74,7 +74,7 @@ def test_late_and_undated_rows_are_quarantined(spark, warehouse, deliver):
     deliver(warehouse, lines.daily_returns, _feed(spark, far_ahead, line("3", when=None)))
     deliver(warehouse, lines.daily_returns, _feed(spark, on_time, line("4", when="2011-11-24 10:04")))
     assert_same_rows(
-        warehouse.revised(lines.DAILY_RETURNS).read(),
+        lines.read_daily_returns(warehouse),
         [(date(2030, 1, 1), Decimal("2.5"), 0, 0.0), (date(2011, 11, 24), 0, 5, None)],
     )
     set_aside = warehouse.revised(lines.LATE_LINES).read().select("invoice", "reason")

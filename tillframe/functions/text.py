@@ -1,6 +1,8 @@
 """Evening out and matching product text."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,11 +37,13 @@ def normalised(name: str) -> Column:
     return F.upper(F.when(already_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
 
 
-def matches_code(code: Column, patterns: Iterable[str]) -> Column:
-    """Whether a normalised code equals a pattern, or starts with one that ends in ``*``. Never null."""
+def matches_code(name: str, patterns: Iterable[str]) -> Column:
+    """Whether the column, once normalised, equals a pattern or starts with one that ends in ``*``. Never null."""
     wanted = [pattern.upper() for pattern in patterns]
-    matches = code.isin([pattern for pattern in wanted if not pattern.endswith("*")])
-    for pattern in wanted:
-        if pattern.endswith("*"):
-            matches |= code.startswith(pattern.removesuffix("*"))
-    return F.coalesce(matches, F.lit(False))
+    exact = [pattern for pattern in wanted if not pattern.endswith("*")]
+    prefixes = [pattern.removesuffix("*") for pattern in wanted if pattern.endswith("*")]
+    code = normalised(name)
+    matches = reduce(or_, map(code.startswith, prefixes), code.isin(exact))
+    # Most codes start with a digit. What sorts before every pattern can't match, and needs no normalising.
+    sorts_before = (F.col(name) >= "!") & (F.col(name) < min(["a", *exact, *prefixes])[:1])
+    return F.coalesce(~sorts_before & matches, F.lit(False))

@@ -28,13 +28,13 @@ class Check:
 
 
 def checks(rules: CleaningRules) -> list[Check]:
-    """The filters on normalised lines, in the order in which they are reported. Null means failed."""
+    """The cleaning filters, in the order in which they are reported. Null means failed."""
     customer = F.col("customer_id").isNotNull() if rules.require_customer else F.lit(True)
     country = F.lit(True) if rules.country is None else F.col("country") == rules.country
     return [
         Check("customer", "no_customer", customer),
         Check("price", "bad_price", F.col("price") > 0),
-        Check("code", "excluded_code", ~matches_code(F.col("stock_code"), rules.excluded_codes)),
+        Check("code", "excluded_code", ~matches_code("stock_code", rules.excluded_codes)),
         Check("country", "other_country", country),
     ]
 
@@ -47,7 +47,7 @@ def normalise(lines: DataFrame) -> DataFrame:
 def with_reason(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Normalised lines with the ``reason`` of the first filter that they fail; null if they pass all."""
     failures = [F.when(check.passes, None).otherwise(check.reason) for check in checks(rules)]
-    return normalise(lines).withColumn("reason", F.coalesce(*failures))
+    return normalise(lines.withColumn("reason", F.coalesce(*failures)))
 
 
 def kept_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -55,11 +55,11 @@ def kept_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
     This needs no shuffle, and is all the cleaning there is to do where repeats can't change the result.
     """
-    return normalise(lines).where(reduce(and_, [check.passes for check in checks(rules)]))
+    return normalise(lines.where(reduce(and_, [check.passes for check in checks(rules)])))
 
 
 def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """The distinct kept lines with their revenue, purchases and returns alike. ``lines`` may be a stream.
+    """The distinct kept lines with their revenue, purchases and returns alike.
 
     Each task drops its own repeats before the shuffle, so a much-copied line overloads no task.
     """

@@ -1,7 +1,6 @@
 """Describing value tiers: their size, worth, scores and favourite products.
 
 ``customers`` is any table of customers with RFM values and a ``cluster_label``, however it was made.
-Joins on the customer are left to adaptive execution, which splits the lines of a dominant customer.
 """
 
 from collections.abc import Sequence
@@ -14,6 +13,7 @@ from tillframe.functions.numbers import exact_mean, percent, ratio, total, z_sco
 from tillframe.functions.scores import SEGMENT_NAMES, TIER_NAMES, tier_rank
 from tillframe.operators import distributions
 from tillframe.operators.distributions import long_form
+from tillframe.operators.joins import lookup
 from tillframe.operators.ranking import few_rows, top_n, with_rank
 from tillframe.operators.segmentation import measure_means
 from tillframe.schemas import MEASURES, MONEY, SCORES, SEGMENT_SUMMARY, column_names
@@ -36,7 +36,7 @@ def with_tier_rank(rows: DataFrame) -> DataFrame:
 
 def with_tier(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of customers who have a tier, with that tier."""
-    return rows.join(customers.select("customer_id", "cluster_label"), "customer_id")
+    return lookup(rows, customers.select("customer_id", "cluster_label"), "customer_id")
 
 
 def _tier_totals(customers: DataFrame) -> DataFrame:
@@ -128,37 +128,27 @@ def crosstab_wide(view: DataFrame) -> DataFrame:
 
 
 def monthly_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Order revenue, orders and active customers per tier and month.
-
-    Lines are totalled per invoice first, so the join moves invoices rather than lines.
-    """
-    orders = (
-        lines.where(is_order() & F.isnotnull("invoice_ts"))
-        .groupBy("customer_id", "invoice", F.expr("last_day(invoice_ts) AS month_end"))
-        .agg(F.expr("sum(revenue) AS revenue"))
-    )
+    """Order revenue, orders and active customers per tier and month."""
     return (
-        with_tier(orders, customers)
-        .groupBy("cluster_label", "month_end")
+        with_tier(lines.where(is_order() & F.isnotnull("invoice_ts")), customers)
+        .groupBy("cluster_label", F.expr("last_day(invoice_ts) AS month_end"))
         .agg(
-            total("revenue").cast(MONEY).alias("revenue"),
+            total("revenue").alias("revenue"),
             F.expr("count(DISTINCT invoice) AS order_count"),
             F.expr("count(DISTINCT customer_id) AS customers"),
         )
     )
 
 
-def _spending(lines: DataFrame) -> DataFrame:
-    """Order revenue per customer and product: however many lines a customer has, one row per product."""
-    ordered = lines.where(is_order() & F.isnotnull("description"))
-    return ordered.groupBy("customer_id", F.expr("description AS product")).agg(F.expr("sum(revenue) AS revenue"))
+def _product_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
+    """Order revenue per tier and product."""
+    tiered = with_tier(lines.where(is_order() & F.isnotnull("description")), customers)
+    return tiered.groupBy("cluster_label", F.expr("description AS product")).agg(total("revenue").alias("revenue"))
 
 
 def top_products_per_tier(lines: DataFrame, customers: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` products with the most order revenue in each tier. Revenue is rounded after ranking."""
-    by_product = with_tier(_spending(lines), customers).groupBy("cluster_label", "product")
-    products = by_product.agg(total("revenue").alias("revenue"))
-    return top_n(products, n, [F.desc("revenue"), "product"], ["cluster_label"]).selectExpr(
+    return top_n(_product_revenue(lines, customers), n, [F.desc("revenue"), "product"], ["cluster_label"]).selectExpr(
         "cluster_label", "rank", "product", "CAST(bround(revenue, 2) AS decimal(33,2)) AS revenue"
     )
 
@@ -174,8 +164,7 @@ def top_products_pivot(top_products: DataFrame, tiers: Sequence[str] = TIER_NAME
 
 def tier_top_products(lines: DataFrame, customers: DataFrame, tier: str, n: int = 15) -> DataFrame:
     """The ``n`` products on which one tier spends most."""
-    theirs = _spending(lines).join(in_tier(customers, tier), "customer_id", "left_semi")
-    products = theirs.groupBy("product").agg(total("revenue").cast(MONEY).alias("revenue"))
+    products = _product_revenue(lines, in_tier(customers, tier))
     return top_n(products, n, [F.desc("revenue"), "product"]).select("rank", "product", "revenue")
 
 

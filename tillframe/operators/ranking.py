@@ -11,12 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
-from tillframe.runtime import BROADCAST_LIMIT_BYTES, checkpoint_measured
+from tillframe.runtime import Sized, checkpoint
 
 Ordering = Sequence[Column | str]
 
-_OFFSET_ROW_BYTES = 128
-
 
 def few_rows() -> WindowSpec:
     """A window over a whole result whose length is fixed by a parameter or the calendar, not by the data.
@@ -35,28 +33,21 @@ def with_rank(
     sum over the group. ``order`` must leave no ties, which also lets equal values spread over slices.
     """
     # Slice bounds come from a sample, so the sorted rows are stored before they are read twice.
-    sliced, measured = checkpoint_measured(
+    sliced = checkpoint(
         rows.orderBy(*by, *order).withColumns(
             {
-                "_group": F.struct(F.lit(0), *by),
+                "_group": F.struct(*by) if by else F.lit(0),
                 "_slice": F.spark_partition_id(),
                 "_position": F.monotonically_increasing_id(),
             }
-        ),
-        offset_rows=F.expr("approx_count_distinct(xxhash64(_group, _slice))"),
-        key_bytes=F.max(F.octet_length(F.concat_ws("", *[F.col(name).cast("string") for name in by]))),
+        )
     )
-    offsets = _slice_offsets(sliced, running)
-    if measured["offset_rows"] * (_OFFSET_ROW_BYTES + (measured["key_bytes"] or 0)) <= BROADCAST_LIMIT_BYTES:
-        offsets = F.broadcast(offsets)
-
-    in_slice = Window.partitionBy("_group", "_slice").orderBy("_position")
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = [F.expr("_position + _rank_offset AS rank"), "ranked_rows"]
+    offsets = Sized.of(_slice_offsets(sliced, running))
+    so_far = "OVER (PARTITION BY _group, _slice ORDER BY _position ROWS UNBOUNDED PRECEDING)"
+    added = ["_position + _rank_offset AS rank", "ranked_rows"]
     for name in running:
-        within = F.coalesce(F.sum(name).over(so_far), F.lit(0))
-        added += [(F.col(f"_before_{name}") + within).alias(f"cum_{name}"), f"total_{name}"]
-    return sliced.join(offsets, ["_group", "_slice"]).select(*rows.columns, *added)
+        added += [f"`_before_{name}` + coalesce(sum(`{name}`) {so_far}, 0) AS `cum_{name}`", f"`total_{name}`"]
+    return sliced.join(offsets.for_join, ["_group", "_slice"]).select(*rows.columns, *map(F.expr, added))
 
 
 def _slice_offsets(sliced: DataFrame, running: Sequence[str]) -> DataFrame:

@@ -50,15 +50,24 @@ def score(rfm: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     values may score differently. All three measures are ranked in one distributed sort.
     """
     key = [*by, "customer_id"]
-    ranked = with_rank(long_form(rfm, MEASURES, key), ["value", "customer_id"], [*by, "measure"])
-    fifths = ranked.withColumn("fifth", quintile("rank", "ranked_rows"))
-
-    def of(measure: str, column: str) -> Column:
-        return F.expr(f"max(CASE WHEN measure = '{measure}' THEN {column} END)")
-
-    values = [of(name, "value").cast(rfm.schema[name].dataType).alias(name) for name in MEASURES]
-    scores = _scores({name: of(name, "fifth") for name in MEASURES})
-    return _with_segment(fifths.groupBy(*key).agg(*values, *scores))
+    # Doubles compare much faster than wide decimals, which are left to settle ties between amounts of money.
+    stacked = rfm.selectExpr(
+        *key,
+        """stack(3, 0, double(recency), NULL, 1, double(frequency), NULL, 2, double(monetary), monetary)
+           AS (measure, value, money)""",
+    )
+    ranked = with_rank(stacked, ["value", "money", "customer_id"], [*by, "measure"])
+    fifths = {name: F.expr(f"max(fifth) FILTER (WHERE measure = {at})") for at, name in enumerate(MEASURES)}
+    return _with_segment(
+        ranked.withColumn("fifth", quintile("rank", "ranked_rows"))
+        .groupBy(*key)
+        .agg(
+            F.expr("bigint(max(value) FILTER (WHERE measure = 0)) AS recency"),
+            F.expr("bigint(max(value) FILTER (WHERE measure = 1)) AS frequency"),
+            F.expr("max(money) AS monetary"),
+            *_scores(fifths),
+        )
+    )
 
 
 def approx_score(rfm: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillframe.functions.numbers import reaches, wide
 from tillframe.operators.itemsets import count_itemsets, frequent_itemsets, holders, narrowed_contents
 from tillframe.operators.ranking import top_n, with_rank
-from tillframe.runtime import Sized, checkpoint, checkpoint_measured, literal_table
+from tillframe.runtime import Sized, literal_table, scratch_table
 from tillframe.schemas import RULE, column_names
 from tillframe.settings import RuleThresholds
 
@@ -123,12 +123,12 @@ def holdout_check(entries: DataFrame, cut_off: date, thresholds: RuleThresholds
     A basket is dated by the earliest ``invoice_ts`` of its entries; undated baskets are left out.
     ``holds`` tells whether the rule would also have been found in the later baskets.
     """
-    dated = entries.where("invoice_ts IS NOT NULL").groupBy("basket")
-    periods, measured = checkpoint_measured(
-        dated.agg((F.min("invoice_ts").cast("date") < cut_off).alias("early")), later=F.expr("count_if(NOT early)")
-    )
-    early, later = (entries.join(periods.where(test), "basket", "left_semi") for test in ("early", "NOT early"))
-    rules = checkpoint(mine_rules(early, thresholds))
+    # Without repeats a basket is no larger than the product range, and can be dated by a window.
+    distinct = entries.groupBy("basket", "item").agg(F.expr("min(invoice_ts) AS first_ts"))
+    basket_day = F.expr("CAST(min(first_ts) OVER (PARTITION BY basket) AS date)")
+    dated = scratch_table(distinct.select("basket", "item", (basket_day < cut_off).alias("early")))
+    early, later = dated.where("early"), dated.where("NOT early")
+    rules = mine_rules(early, thresholds)
 
     parts = {
         "freq": "sort_array(array_append(antecedent_items, consequent))",
@@ -142,7 +142,7 @@ def holdout_check(entries: DataFrame, cut_off: date, thresholds: RuleThresholds
         needed.join(count_itemsets(later, needed), "items", "left")
         .groupBy(*kept)
         .agg(*[F.expr(f"coalesce(max(freq) FILTER (WHERE part = '{name}'), 0) AS {name}") for name in parts])
-        .withColumn("baskets", F.lit(measured["later"]))
+        .withColumn("baskets", F.lit(later.select("basket").distinct().count()))
     )
     return recounted.withColumns({**_strengths("later_"), "holds": _is_strong(thresholds)}).drop(*parts, "baskets")
 

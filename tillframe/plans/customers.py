@@ -32,8 +32,12 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     table = warehouse.revised(CUSTOMER_RFM)
     revision = table.latest_revision() + 1
     touched = Sized.of(cleaning.kept_lines(delivery, warehouse.settings.cleaning).select("customer_id").distinct())
-    their_lines = read_clean_lines(warehouse).join(touched.for_join, "customer_id", "left_semi")
-    table.upsert(rfm.rfm_values(their_lines, warehouse.settings.snapshot_date), revision)
+    lines = read_clean_lines(warehouse)
+    # Without a broadcast the join has to wait for one row per customer, or a dominant one would fill a task.
+    if touched.is_small:
+        lines = lines.join(touched.for_join, "customer_id", "left_semi")
+    values = rfm.rfm_values(lines, warehouse.settings.snapshot_date)
+    table.upsert(values if touched.is_small else values.join(touched.rows, "customer_id", "left_semi"), revision)
     return revision
 
 

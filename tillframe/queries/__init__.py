@@ -7,3 +7,30 @@ Where a result can be stated in SQL, a constant beside the query does so in Duck
 ``MONTHLY_TREND_SQL`` for ``monthly_trend``. These statements aim at being obviously right rather than
 fast, and the tests hold each query to its statement.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+TOPICS = ("warehouse", "loading", "cleaning", "sales", "rfm", "clustering", "tiers", "baskets", "updates", "streams")
+
+
+def catalogue() -> dict[str, Query]:
+    """Every query by its name, topic after topic."""
+    found = {}
+    for topic in TOPICS:
+        module = importlib.import_module(f"{__name__}.{topic}")
+        for name, value in vars(module).items():
+            is_own = inspect.isfunction(value) and value.__module__ == module.__name__
+            if is_own and not name.startswith("_") and not name.endswith("_sql"):
+                found[name] = value
+    return found
+
+
+def statement_of(query: Query) -> str | None:
+    """The SQL statement beside a query, if it has one."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)

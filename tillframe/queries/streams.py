@@ -73,8 +73,7 @@ STREAM_MONTHLY_TREND_SQL = monthly_totals_sql(STREAM_CLEAN_LINES_SQL, f"NOT {IS_
 
 def stream_daily_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily purchases and returns from the feed, setting aside lines that come more than a week late."""
-    warehouse = _replay_feed(common.new_warehouse(spark, sf_dir), sf_dir, lines.daily_returns)
-    return warehouse.revised(lines.DAILY_RETURNS).read()
+    return lines.read_daily_returns(_replay_feed(common.new_warehouse(spark, sf_dir), sf_dir, lines.daily_returns))
 
 
 STREAM_DAILY_RETURNS_SQL = f"""

@@ -78,10 +78,15 @@ class Sized:
         stored, measured = checkpoint_measured(rows, count=F.count("*"), size=size)
         return cls(stored, measured["count"], measured["size"] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can be sent a copy."""
+        return self.size_bytes <= BROADCAST_LIMIT_BYTES
+
     @property
     def for_join(self) -> DataFrame:
         """The rows, broadcast if they are small enough and otherwise left to a shuffle join."""
-        return F.broadcast(self.rows) if self.size_bytes <= BROADCAST_LIMIT_BYTES else self.rows
+        return F.broadcast(self.rows) if self.is_small else self.rows
 
 
 def task_count(spark: SparkSession) -> int:

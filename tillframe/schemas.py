@@ -3,12 +3,21 @@
 Times are wall-clock times without a zone. Money is decimal, so totals don't depend on partitioning.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 
 def column_names(schema: str) -> tuple[str, ...]:
     """The column names of a flat DDL schema whose fields are separated by a comma and a space."""
     return tuple(field.split()[0] for field in schema.split(", "))
 
 
+def shaped(rows: DataFrame, schema: str) -> DataFrame:
+    """Just the schema's columns, in its order and with its types. A missing column is an error."""
+    struct = StructType.fromDDL(schema)
+    return rows.select(*struct.names).to(struct)
+
+
 MONEY = "decimal(33,3)"
 
 LINE = (

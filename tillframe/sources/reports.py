@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillframe import schemas
 from tillframe.functions.scores import SEGMENT_NAMES
@@ -37,7 +36,7 @@ class Report:
         field and empty text as a pair of quotes.
         """
         observation = Observation()
-        ordered = rows.select(*StructType.fromDDL(self.schema).names).orderBy(*self.order_by)
+        ordered = schemas.shaped(rows, self.schema).orderBy(*self.order_by)
         writer = replacing_writer(ordered.observe(observation, F.count("*").alias("rows")))
         writer.options(**_DIALECT).csv(f"{folder}/{self.name}")
         return observation.get["rows"]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillframe.runtime import literal_table
-from tillframe.schemas import column_names
+from tillframe.schemas import shaped
 from tillframe.sources import files
 
 _FULL = "full"
@@ -87,4 +87,4 @@ class RevisedTable:
         return reader.parquet(*[self._folder(kind, revision) for revision in revisions])
 
     def _store(self, kind: str, revision: int, rows: DataFrame) -> None:
-        files.replacing_writer(rows.select(*column_names(self.schema))).parquet(self._folder(kind, revision))
+        files.replacing_writer(shaped(rows, self.schema)).parquet(self._folder(kind, revision))

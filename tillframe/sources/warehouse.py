@@ -7,9 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillframe.runtime import literal_table
+from tillframe.schemas import shaped
 from tillframe.settings import Settings
 from tillframe.sources import files
 from tillframe.sources.reports import Report
@@ -76,13 +76,13 @@ class Warehouse:
         """Replace the partitions with these ``values``, keep all others, and return the whole table."""
         (column,) = table.partition_by
         path, observation = self.path(table), Observation()
-        shaped = self._shaped(table, rows).hint("rebalance", column)
-        writer = shaped.observe(observation, F.collect_set(column).alias("written")).write.mode("overwrite")
+        laid_out = shaped(rows, table.schema).hint("rebalance", column)
+        writer = laid_out.observe(observation, F.collect_set(column).alias("written")).write.mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
         # Spark leaves a partition alone if it gets no new rows, so those are emptied one by one.
         without_rows = {f"{column}={value}" for value in set(values) - set(observation.get["written"])}
         for stale in without_rows.intersection(files.child_names(self.spark, path)):
-            files.replacing_writer(shaped.drop(column).limit(0)).parquet(f"{path}/{stale}")
+            files.replacing_writer(laid_out.drop(column).limit(0)).parquet(f"{path}/{stale}")
         return self._scan(table)
 
     def revised(self, table: Table) -> RevisedTable:
@@ -100,9 +100,6 @@ class Warehouse:
     def _scan(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.columns)
 
-    def _shaped(self, table: Table, rows: DataFrame) -> DataFrame:
-        return rows.select(*table.columns).to(StructType.fromDDL(table.schema))
-
     def _counted(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
         observation = Observation()
-        return self._shaped(table, rows).observe(observation, F.count("*").alias("rows")), observation
+        return shaped(rows, table.schema).observe(observation, F.count("*").alias("rows")), observation

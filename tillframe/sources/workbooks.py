@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tillframe import schemas
 from tillframe.functions import cells
+from tillframe.operators.joins import lookup
 from tillframe.runtime import checkpoint, ship_with_tasks, task_count
 from tillframe.settings import YEARLY_SHEETS
 from tillframe.sources import xlsx
@@ -115,5 +116,5 @@ def audit(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> Dat
     )
     digests = checkpoint(uploads.selectExpr("workbook_id", "sha2(content, 256) AS digest"))
     originals = digests.groupBy("digest").agg(F.min("workbook_id").alias("copy_of"), F.count("*").alias("n"))
-    copies = digests.join(checkpoint(originals.where("n > 1")), "digest").where("workbook_id <> copy_of")
+    copies = lookup(digests, originals.where("n > 1"), "digest").where("workbook_id <> copy_of")
     return contents.join(copies.select("workbook_id", "copy_of"), "workbook_id", "left")

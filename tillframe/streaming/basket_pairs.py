@@ -14,7 +14,7 @@ from tillframe.operators.baskets import basket_entries
 from tillframe.runtime import Sized
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
-from tillframe.streaming.running import Job, for_each_batch
+from tillframe.streaming.running import Job, first_sightings, for_each_batch
 
 # Each basket also has one entry with a null item, so the count of that item is the number of baskets.
 BASKET_ENTRIES = Table("silver", "basket_entries", "basket string, item string")
@@ -33,8 +33,8 @@ def count_pairs(warehouse: Warehouse, feed: DataFrame) -> Job:
         warehouse.revised(PAIR_COUNTS).replace(_updated_pairs(warehouse, revision), revision)
 
     bought = basket_entries(cleaning.kept_lines(feed, warehouse.settings.cleaning))
-    first_sightings = bought.selectExpr("basket", "explode(array(item, NULL)) AS item").dropDuplicates()
-    return [for_each_batch(warehouse, PAIR_COUNTS.name, first_sightings, store)]
+    new_entries = first_sightings(bought.selectExpr("basket", "explode(array(item, NULL)) AS item"))
+    return [for_each_batch(warehouse, PAIR_COUNTS.name, new_entries, store)]
 
 
 def read_frequent_pairs(warehouse: Warehouse) -> DataFrame:

@@ -15,7 +15,7 @@ from tillframe.operators.rfm import with_recency
 from tillframe.schemas import LINE_COLUMNS, MEASURES, MONEY
 from tillframe.sources.tables import CUSTOMER_SEGMENTS, Table
 from tillframe.sources.warehouse import Warehouse
-from tillframe.streaming.running import Job, for_each_batch, upsert_into
+from tillframe.streaming.running import Job, accumulate_into, first_sightings, upsert_into
 
 LATE_AFTER_HOURS = 168
 NO_TIER = "Unassigned"
@@ -33,10 +33,7 @@ MONTHLY_SALES = Table(
     "gold", "monthly_sales", f"month_end date, revenue {MONEY}, order_count bigint", key=("month_end",)
 )
 DAILY_RETURNS = Table(
-    "gold",
-    "daily_returns",
-    f"invoice_day date, purchase_value {MONEY}, return_value {MONEY}, rate_pct double",
-    key=("invoice_day",),
+    "gold", "daily_returns", f"invoice_day date, purchase_value {MONEY}, return_value {MONEY}", key=("invoice_day",)
 )
 CUSTOMER_ACTIVITY = Table(
     "gold",
@@ -61,24 +58,28 @@ def _invoice_day() -> Column:
     return F.expr("CAST(invoice_ts AS date) AS invoice_day")
 
 
-def _lines_and_orders(kept: DataFrame, key: str) -> DataFrame:
+def _new_lines(warehouse: Warehouse, feed: DataFrame) -> DataFrame:
+    """The clean lines that no earlier micro-batch has brought."""
+    kept = cleaning.kept_lines(feed, warehouse.settings.cleaning)
+    return cleaning.add_revenue(first_sightings(kept.select(*LINE_COLUMNS)))
+
+
+def _new_lines_and_orders(kept: DataFrame, key: str) -> DataFrame:
     """Per ``key``, each distinct line once, and each distinct order once as a row with only an ``order_no``.
 
     Streams can't count distinct values, and a set of invoices per key would grow without limit. After
     this one deduplication, counting ``order_no`` is exact, and every line and order has its own state row.
     """
-    line = F.struct(*LINE_COLUMNS)
+    line = F.when(F.col("is_line"), F.struct(*LINE_COLUMNS)).alias("line")
     facts = kept.withColumn("is_line", F.explode(F.lit([True, False]))).where(F.col("is_line") | is_order())
-    distinct = facts.select(
-        key, F.when(F.col("is_line"), line).alias("line"), F.expr("if(is_line, NULL, invoice) AS order_no")
-    ).dropDuplicates()
+    new = first_sightings(facts.select(key, line, F.expr("if(is_line, NULL, invoice) AS order_no")))
     unpacked = [F.col("line")[name].alias(name) for name in LINE_COLUMNS if name != key]
-    return cleaning.add_revenue(distinct.select(key, "order_no", *unpacked))
+    return cleaning.add_revenue(new.select(key, "order_no", *unpacked))
 
 
 def clean_lines(warehouse: Warehouse, feed: DataFrame) -> Job:
     """Add each distinct clean line of the feed to a silver table."""
-    return [upsert_into(warehouse, FEED_LINES, cleaning.clean_lines(feed, warehouse.settings.cleaning))]
+    return [upsert_into(warehouse, FEED_LINES, _new_lines(warehouse, feed))]
 
 
 def feed_quality(warehouse: Warehouse, feed: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> Job:
@@ -99,13 +100,13 @@ def feed_quality(warehouse: Warehouse, feed: DataFrame, late_after_hours: int =
 
 def monthly_sales(warehouse: Warehouse, feed: DataFrame) -> Job:
     """Keep each month's purchase revenue and orders current. A late line restates its own month."""
+
+    def by_month(new: DataFrame) -> DataFrame:
+        return new.groupBy("month_end").agg(total("revenue").alias("revenue"), F.count("order_no").alias("order_count"))
+
     bought = sales.dated_purchases(cleaning.kept_lines(feed, warehouse.settings.cleaning))
-    months = (
-        _lines_and_orders(bought.withColumn("month_end", F.last_day("invoice_ts")), "month_end")
-        .groupBy("month_end")
-        .agg(total("revenue").alias("revenue"), F.count("order_no").alias("order_count"))
-    )
-    return [upsert_into(warehouse, MONTHLY_SALES, months)]
+    facts = _new_lines_and_orders(bought.withColumn("month_end", F.last_day("invoice_ts")), "month_end")
+    return [accumulate_into(warehouse, MONTHLY_SALES, facts, by_month)]
 
 
 def read_monthly_trend(warehouse: Warehouse) -> DataFrame:
@@ -118,15 +119,20 @@ def daily_returns(warehouse: Warehouse, feed: DataFrame, late_after_hours: int =
 
     A row's lateness follows from its own two times, not from a watermark that other rows move.
     """
+
+    def by_day(new: DataFrame) -> DataFrame:
+        return new.groupBy(_invoice_day()).agg(*sales.traded_values())
+
     reason = F.when(F.isnull("invoice_ts"), "undated").when(_is_late(late_after_hours), "late")
-    days = (
-        cleaning.clean_lines(feed.where(reason.isNull()), warehouse.settings.cleaning)
-        .groupBy(_invoice_day())
-        .agg(*sales.traded_values())
-        .withColumn("rate_pct", sales.return_rate())
-    )
-    set_aside = feed.withColumn("reason", reason).where("reason IS NOT NULL")
-    return [upsert_into(warehouse, DAILY_RETURNS, days), upsert_into(warehouse, LATE_LINES, set_aside)]
+    return [
+        accumulate_into(warehouse, DAILY_RETURNS, _new_lines(warehouse, feed.where(reason.isNull())), by_day),
+        upsert_into(warehouse, LATE_LINES, feed.withColumn("reason", reason).where("reason IS NOT NULL")),
+    ]
+
+
+def read_daily_returns(warehouse: Warehouse) -> DataFrame:
+    """What ``daily_returns`` has stored, with each day's return rate."""
+    return warehouse.revised(DAILY_RETURNS).read().withColumn("rate_pct", sales.return_rate())
 
 
 def customer_activity(warehouse: Warehouse, feed: DataFrame) -> Job:
@@ -134,17 +140,17 @@ def customer_activity(warehouse: Warehouse, feed: DataFrame) -> Job:
 
     Customers who have only returned so far are stored too, since that counts once they first buy.
     """
-    kept = cleaning.kept_lines(feed, warehouse.settings.cleaning).where("customer_id IS NOT NULL")
-    customers = (
-        _lines_and_orders(kept, "customer_id")
-        .groupBy("customer_id")
-        .agg(
+
+    def by_customer(new: DataFrame) -> DataFrame:
+        return new.groupBy("customer_id").agg(
             F.count("order_no").alias("frequency"),
             total("revenue").alias("monetary"),
             F.max(F.when(is_order(), F.col("invoice_ts"))).alias("last_purchase_ts"),
         )
-    )
-    return [upsert_into(warehouse, CUSTOMER_ACTIVITY, customers)]
+
+    kept = cleaning.kept_lines(feed, warehouse.settings.cleaning).where("customer_id IS NOT NULL")
+    facts = _new_lines_and_orders(kept, "customer_id")
+    return [accumulate_into(warehouse, CUSTOMER_ACTIVITY, facts, by_customer, latest=["last_purchase_ts"])]
 
 
 def read_customer_rfm(warehouse: Warehouse) -> DataFrame:
@@ -160,19 +166,15 @@ def tier_revenue(warehouse: Warehouse, feed: DataFrame) -> Job:
     Customers without a tier count as 'Unassigned'. New lines are totalled per customer and day before
     they meet the tiers, so the join has no dominant key.
     """
-    totals = warehouse.revised(TIER_REVENUE)
-    sums = [F.expr("sum(line_count) AS line_count"), total("net_revenue").cast(MONEY).alias("net_revenue")]
-
-    def store(new_lines: DataFrame, revision: int) -> None:
-        tiers = warehouse.read(CUSTOMER_SEGMENTS).select("customer_id", "cluster_label")
-        added = (
-            new_lines.groupBy(_invoice_day(), "customer_id")
-            .agg(F.expr("count(*) AS line_count"), F.expr("sum(revenue) AS net_revenue"))
-            .join(tiers, "customer_id", "left")
-            .fillna({"cluster_label": NO_TIER})
-            .drop("customer_id")
+
+    def by_day_and_tier(new: DataFrame) -> DataFrame:
+        return (
+            new.groupBy(_invoice_day(), "customer_id")
+            .agg(F.expr("count(*) AS line_count"), F.expr("sum(revenue) AS revenue"))
+            .join(warehouse.read(CUSTOMER_SEGMENTS), "customer_id", "left")
+            .groupBy("invoice_day", F.coalesce("cluster_label", F.lit(NO_TIER)).alias("cluster_label"))
+            .agg(F.expr("sum(line_count) AS line_count"), total("revenue").alias("net_revenue"))
         )
-        totals.replace(added.unionByName(totals.read(revision - 1)).groupBy(*totals.key).agg(*sums), revision)
 
-    dated = cleaning.clean_lines(feed.where("invoice_ts IS NOT NULL"), warehouse.settings.cleaning)
-    return [for_each_batch(warehouse, TIER_REVENUE.name, dated, store)]
+    dated = _new_lines(warehouse, feed.where("invoice_ts IS NOT NULL"))
+    return [accumulate_into(warehouse, TIER_REVENUE, dated, by_day_and_tier)]

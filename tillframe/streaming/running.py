@@ -1,11 +1,13 @@
 """Reading a landing folder as a stream, storing results exactly once, and running the jobs."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillframe.runtime import Sized
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
 
@@ -25,6 +27,16 @@ def read_landing(spark: SparkSession, folder: str, schema: str, files_per_batch:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    On a stream ``dropDuplicates`` sends every copy of a row to the same task. An aggregation combines the
+    copies before the shuffle. All rows of a micro-batch share its timestamp, which tells new from known.
+    """
+    seen = rows.withColumn("_batch", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg(F.expr("min(_batch) = max(_batch) AS _is_new")).where("_is_new").drop("_is_new")
+
+
 def for_each_batch(
     warehouse: Warehouse, name: str, rows: DataFrame, store: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
@@ -42,6 +54,30 @@ def upsert_into(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataStre
     return for_each_batch(warehouse, table.name, rows, warehouse.revised(table).upsert)
 
 
+def accumulate_into(
+    warehouse: Warehouse,
+    table: Table,
+    rows: DataFrame,
+    summarise: Callable[[DataFrame], DataFrame],
+    latest: Sequence[str] = (),
+) -> DataStreamWriter:
+    """Summarise each micro-batch by the table's key, and add the result to the stored rows with those keys.
+
+    Columns are summed, except those in ``latest``, which keep their larger value. Each revision builds on
+    the one before it, so a batch that is handed over again isn't added twice.
+    """
+    stored = warehouse.revised(table)
+    figures = [name for name in table.columns if name not in table.key]
+    combined = [(F.max(name) if name in latest else F.sum(name)).alias(name) for name in figures]
+
+    def store(batch: DataFrame, revision: int) -> None:
+        added = Sized.of(summarise(batch))
+        before = stored.read(revision - 1).join(added.for_join, list(table.key), "left_semi")
+        stored.upsert(before.unionByName(added.rows).groupBy(*table.key).agg(*combined), revision)
+
+    return for_each_batch(warehouse, table.name, rows, store)
+
+
 def start(spark: SparkSession, job: Job, **trigger) -> list[StreamingQuery]:
     """Start a job, with a trigger such as ``processingTime="1 minute"``.
 
