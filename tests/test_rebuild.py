@@ -38,7 +38,7 @@ def uploaded_lines(spark, small_folder, tmp_path_factory) -> str:
 def test_ingest_reports_every_step_and_replaces_its_tables(spark, stocked, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text(f'[folders]\nroot = "{tmp_path}"\n')
-    cli.main(["ingest", "--settings", str(settings)])
+    cli.main(["run", "ingest", "--settings", str(settings)])
     assert list(rebuild.run(stocked, "ingest")["ingest"].items()) == [
         ("failed_workbooks", 1),
         ("raw_lines", 18),

@@ -127,7 +127,7 @@ def test_centres_follow_the_feed_from_where_they_were(spark, small_folder, tmp_p
     warehouse = common.warehouse_with_silver(spark, small_folder)
     customers.store_customer_values(warehouse)
     start = segmentation.preset_model(warehouse.revised(tables.CUSTOMER_RFM).read())
-    tiers.start_from(warehouse, start)
+    warehouse.replace(tables.SEGMENT_MODEL, start.to_table(spark))
     replay(warehouse, tiers.follow_customers, inputs.line_feed(spark, small_folder), "batch_id", str(tmp_path), waves=2)
 
     current = tiers.read_live_tiers(warehouse).collect()

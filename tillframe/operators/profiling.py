@@ -34,6 +34,11 @@ def with_tier_rank(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tier_rank", tier_rank(F.col("cluster_label")))
 
 
+def in_tier_order(rows: DataFrame, *then: str) -> DataFrame:
+    """Sort from the best tier to the worst, with labels that name no tier last."""
+    return rows.orderBy(tier_rank(F.col("cluster_label")).asc_nulls_last(), "cluster_label", *then)
+
+
 def with_tier(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The rows of customers who have a tier, with that tier."""
     return lookup(rows, customers.select("customer_id", "cluster_label"), "customer_id")

@@ -82,6 +82,21 @@ def invalid_line_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def name_conflicts(lines: DataFrame) -> DataFrame:
+    """Stock codes with several descriptions: the most used one, and the share of lines under the others."""
+    names = lines.dropna(subset=["stock_code", "description"]).groupBy("stock_code", "description").count()
+    return (
+        names.groupBy("stock_code")
+        .agg(
+            F.expr("count(*) AS descriptions"),
+            F.expr("min_by(description, struct(-count, description)) AS main_description"),
+            F.expr("sum(count) AS line_count"),
+            percent(F.sum("count") - F.max("count"), F.sum("count")).alias("other_lines_pct"),
+        )
+        .where("descriptions > 1")
+    )
+
+
 def _survivor_counts(rules: CleaningRules) -> list[Column]:
     """Aggregates over ``with_reason``: all lines, then those left after each filter, named by step."""
     counts, applied = [F.expr("count(*) AS raw")], []

@@ -31,6 +31,8 @@ def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     merge_delivery(warehouse, delivery)
     table = warehouse.revised(CUSTOMER_RFM)
     revision = table.latest_revision() + 1
+    if revision == 0:
+        return store_customer_values(warehouse)
     touched = Sized.of(cleaning.kept_lines(delivery, warehouse.settings.cleaning).select("customer_id").distinct())
     lines = read_clean_lines(warehouse)
     # Without a broadcast the join has to wait for one row per customer, or a dominant one would fill a task.

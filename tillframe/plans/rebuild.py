@@ -29,23 +29,26 @@ REBUILD = ("ingest", "rfm", "segment", "basket", "profile")
 def run(warehouse: Warehouse, stage: str = ALL, start_at: str | None = None) -> dict[str, Counts]:
     """Run one named stage, or 'all' for a rebuild, and return the counts of each stage that ran.
 
-    ``start_at`` resumes a stopped rebuild: earlier stages are skipped and their stored tables used. A
-    stage whose input table is missing or only partly written fails, and names that table.
+    A stage whose input table is missing or only partly written fails, and names that table.
     """
-    counts = {}
-    for name in _selected(stage, start_at):
-        started = time.monotonic()
-        counts[name] = STAGES[name](warehouse)
-        figures = ", ".join(f"{label} {count:,}" for label, count in counts[name].items())
-        log.info("%s: %s (%.1f s)", name, figures, time.monotonic() - started)
-    return counts
+    if stage == ALL:
+        return run_all(warehouse, start_at or REBUILD[0])
+    if stage not in STAGES:
+        raise ValueError(f"unknown stage {stage!r}; choose from {', '.join([*STAGES, ALL])}")
+    if start_at:
+        raise ValueError(f"only {ALL!r} can be resumed at a stage")
+    started = time.monotonic()
+    counts = STAGES[stage](warehouse)
+    figures = ", ".join(f"{label} {count:,}" for label, count in counts.items())
+    log.info("%s: %s (%.1f s)", stage, figures, time.monotonic() - started)
+    return {stage: counts}
 
 
-def _selected(stage: str, start_at: str | None) -> tuple[str, ...]:
-    if stage != ALL and stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}; choose from {', '.join([*STAGES, ALL])}")
-    if start_at is None:
-        return REBUILD if stage == ALL else (stage,)
-    if stage != ALL or start_at not in REBUILD:
-        raise ValueError(f"only {ALL!r} can be resumed, and only at one of {', '.join(REBUILD)}")
-    return REBUILD[REBUILD.index(start_at) :]
+def run_all(warehouse: Warehouse, start_at: str = REBUILD[0]) -> dict[str, Counts]:
+    """Rebuild every table: ingest, rfm, segment, basket and profile in turn.
+
+    ``start_at`` resumes a stopped rebuild: earlier stages are skipped and their stored tables used.
+    """
+    if start_at not in REBUILD:
+        raise ValueError(f"a rebuild can't start at {start_at!r}; choose from {', '.join(REBUILD)}")
+    return {stage: run(warehouse, stage)[stage] for stage in REBUILD[REBUILD.index(start_at) :]}

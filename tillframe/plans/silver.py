@@ -38,6 +38,11 @@ def store_by_kind(warehouse: Warehouse, lines: DataFrame) -> int:
     return warehouse.replace(LINES_BY_KIND, cleaning.with_kind(lines))
 
 
+def read_kind(warehouse: Warehouse, kind: str) -> DataFrame:
+    """The stored 'purchase' or 'return' lines. The other kind's folder isn't opened."""
+    return warehouse.read(LINES_BY_KIND).where(F.col("kind") == kind)
+
+
 def store_rejected(warehouse: Warehouse, raw_lines: DataFrame) -> int:
     """Replace the quarantine table with the lines that cleaning drops, in one folder per reason."""
     return warehouse.replace(REJECTED_LINES, cleaning.rejected_lines(raw_lines, warehouse.settings.cleaning))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillframe.operators import baskets, itemsets, profiling, rules
+from tillframe.operators import backtests, baskets, itemsets, profiling, rules
 from tillframe.plans import rebuild, stages
 from tillframe.queries import common
 from tillframe.queries.cleaning import CLEAN_TRANSACTIONS_SQL, IS_ORDER, IS_RETURN
@@ -107,6 +107,14 @@ def job_basket(spark: SparkSession, sf_dir: str) -> DataFrame:
 JOB_BASKET_SQL = _rules_sql(entries_sql())
 
 
+def filter_rules(spark: SparkSession, sf_dir: str, min_lift: float = 5.0) -> DataFrame:
+    """The mined rules that reach a higher lift, with the ranks they have among all rules."""
+    return rules.with_min_lift(rules.mine_rules(_entries(spark, sf_dir)), min_lift)
+
+
+FILTER_RULES_SQL = f"SELECT * FROM ({JOB_BASKET_SQL}) WHERE round(lift, 9) >= 5"
+
+
 def top_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fifty strongest rules by lift, by confidence and by support. The first list is also published."""
     warehouse = common.new_warehouse(spark, sf_dir)
@@ -213,3 +221,30 @@ JOIN (SELECT * EXCLUDE (rank) FROM ({JOB_BASKET_SQL}))
   ON list_has_all(bought, antecedent_items) AND NOT list_contains(bought, consequent)
 GROUP BY customer_id, consequent QUALIFY rank <= 3
 """
+
+
+def cross_sell_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often products suggested after the first year were bought in the second, against a baseline."""
+    return backtests.suggestion_backtest(common.reused_clean_lines(spark, sf_dir, "description"), SECOND_YEAR)
+
+
+_FIRST_YEAR = f"SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE invoice_ts < DATE '{SECOND_YEAR}'"
+
+CROSS_SELL_BACKTEST_SQL = f"""
+WITH stayers AS MATERIALIZED (
+    SELECT customer_id, list(DISTINCT description) FILTER (invoice_ts < DATE '{SECOND_YEAR}') AS early,
+           list(DISTINCT description) FILTER (invoice_ts >= DATE '{SECOND_YEAR}') AS later
+    FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE NOT {IS_RETURN} AND description IS NOT NULL
+    GROUP BY customer_id HAVING len(early) > 0 AND len(later) > 0
+), offers AS (
+    SELECT customer_id, consequent, list_contains(later, consequent)::INT AS hit,
+           max(round(confidence, 9)) FILTER (list_has_all(early, antecedent_items)) AS best
+    FROM stayers JOIN ({_rules_sql(entries_sql(_FIRST_YEAR))}) ON NOT list_contains(early, consequent) GROUP BY ALL
+)
+SELECT rank, count(*) AS suggestions, sum(hit)::BIGINT AS hits, 100 * avg(hit) AS hit_pct,
+       100 * avg(chance) AS baseline_pct
+FROM (SELECT *, avg(hit) OVER (PARTITION BY consequent) AS chance,
+             row_number() OVER (PARTITION BY customer_id ORDER BY best DESC NULLS LAST, consequent)::INT AS rank
+      FROM offers)
+WHERE best IS NOT NULL AND rank <= 3 GROUP BY rank
+"""

@@ -66,7 +66,7 @@ def split_purchases_returns(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store purchases and returns so that each can be read alone, and return both with their kind."""
     warehouse = common.new_warehouse(spark, sf_dir)
     silver.store_by_kind(warehouse, common.clean_lines(spark, sf_dir))
-    return warehouse.read(tables.LINES_BY_KIND)
+    return silver.read_kind(warehouse, "purchase").unionByName(silver.read_kind(warehouse, "return"))
 
 
 SPLIT_PURCHASES_RETURNS_SQL = f"""
@@ -174,6 +174,20 @@ FROM items LEFT JOIN members USING (item) GROUP BY item
 """
 
 
+def product_name_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stock codes sold under several descriptions, which rankings and baskets count as several products."""
+    return quality.name_conflicts(common.clean_lines(spark, sf_dir))
+
+
+PRODUCT_NAME_CONFLICTS_SQL = f"""
+SELECT stock_code, count(*) AS descriptions, first(description ORDER BY n DESC, description) AS main_description,
+       sum(n)::BIGINT AS line_count, 100 * (sum(n) - max(n)) / sum(n) AS other_lines_pct
+FROM (SELECT stock_code, description, count(*) AS n FROM ({CLEAN_TRANSACTIONS_SQL})
+      WHERE stock_code IS NOT NULL AND description IS NOT NULL GROUP BY ALL)
+GROUP BY stock_code HAVING descriptions > 1
+"""
+
+
 def approx_monthly_distincts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct invoices, customers and stock codes in the raw lines, per month and overall."""
     return quality.approx_monthly_distincts(inputs.invoice_lines(spark, sf_dir))

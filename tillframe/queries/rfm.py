@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillframe.operators import cleaning, distributions, rfm, rfm_history, sales
+from tillframe.operators import backtests, cleaning, distributions, rfm, rfm_history, sales
 from tillframe.plans import customers, rebuild
 from tillframe.queries import common
 from tillframe.queries.cleaning import CLEAN_TRANSACTIONS_SQL, IS_ORDER, clean_lines_sql
@@ -15,6 +15,7 @@ from tillframe.sources import inputs, tables
 
 FIRST_SNAPSHOT = date(2010, 1, 1)
 LAST_SNAPSHOT = date(2011, 12, 1)
+BACKTEST_DAY = date(2011, 6, 1)
 
 
 def values_sql(lines: str, by: str = "", snapshot: str = "TIMESTAMP '2011-12-10'") -> str:
@@ -161,3 +162,20 @@ FROM history AS now LEFT JOIN history AS earlier
   ON earlier.customer_id = now.customer_id AND earlier.snapshot_date = now.snapshot_date - INTERVAL 1 MONTH
 WHERE now.snapshot_date > DATE '{FIRST_SNAPSHOT}' GROUP BY ALL
 """
+
+
+def segment_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the rule-based segments of June 2011 foretold who would order again, and how much."""
+    return backtests.segment_backtest(common.reused_clean_lines(spark, sf_dir), BACKTEST_DAY)
+
+
+_EARLIER_LINES = f"SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE invoice_ts < DATE '{BACKTEST_DAY}'"
+
+SEGMENT_BACKTEST_SQL = f"""
+SELECT segment, count(DISTINCT customer_id) AS customers,
+       count(DISTINCT customer_id) FILTER ({IS_ORDER}) AS repeat_customers, {REVENUE} AS later_revenue,
+       100 * repeat_customers / customers AS repeat_pct, later_revenue / customers AS later_revenue_per_customer
+FROM ({scores_sql(values_sql(_EARLIER_LINES, snapshot=f"TIMESTAMP '{BACKTEST_DAY}'"))})
+LEFT JOIN (SELECT * FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE invoice_ts >= DATE '{BACKTEST_DAY}') USING (customer_id)
+GROUP BY segment
+"""

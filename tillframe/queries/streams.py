@@ -130,5 +130,5 @@ def stream_kmeans_update(spark: SparkSession, sf_dir: str) -> DataFrame:
     warehouse = common.warehouse_with_silver(spark, sf_dir)
     customers.store_customer_values(warehouse)
     model = segmentation.fit_model(warehouse.revised(tables.CUSTOMER_RFM).read(), warehouse.settings.clustering)
-    tiers.start_from(warehouse, model)
+    warehouse.replace(tables.SEGMENT_MODEL, model.to_table(spark))
     return _replay_feed(warehouse, sf_dir, tiers.follow_customers).revised(tiers.CLUSTER_DRIFT).read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillframe import schemas
 from tillframe.operators import kmeans
 from tillframe.operators.segmentation import SegmentModel, fit_model, name_centres
-from tillframe.plans.customers import apply_delivery
+from tillframe.plans.customers import apply_delivery, read_model, store_customer_values
 from tillframe.runtime import checkpoint
 from tillframe.sources.tables import CUSTOMER_RFM, Table
 from tillframe.sources.warehouse import Warehouse
@@ -27,17 +27,15 @@ CLUSTER_DRIFT = Table(
 )
 
 
-def start_from(warehouse: Warehouse, model: SegmentModel) -> None:
-    """Record ``model`` as update 0. The warehouse must hold the silver table and the customer values."""
-    _record(warehouse, 0, None, model, warehouse.revised(CUSTOMER_RFM).read(), shifts=[])
-
-
 def follow_customers(warehouse: Warehouse, feed: DataFrame) -> Job:
     """Merge each micro-batch, refresh its customers, and let the centres settle again from where they were.
 
-    Only a warehouse that had no customers, and so no centres, is fitted from scratch.
+    The first start takes the silver table and the model that a rebuild has stored, as update 0. Only a
+    model without centres, from a warehouse that had no customers, is fitted from scratch.
     """
     clustering = warehouse.settings.clustering
+    if warehouse.revised(LIVE_MODEL).latest_revision() < 0:
+        _start(warehouse)
 
     def update(delivery: DataFrame, batch_no: int) -> None:
         apply_delivery(warehouse, delivery)
@@ -65,6 +63,13 @@ def read_live_tiers(warehouse: Warehouse) -> DataFrame:
     return read_live_model(warehouse).score(warehouse.revised(CUSTOMER_RFM).read())
 
 
+def _start(warehouse: Warehouse) -> None:
+    customers = warehouse.revised(CUSTOMER_RFM)
+    if customers.latest_revision() < 0:
+        store_customer_values(warehouse)
+    _record(warehouse, 0, None, read_model(warehouse), customers.read(), shifts=[])
+
+
 def _record(
     warehouse: Warehouse,
     update_no: int,
