@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillframe.runtime import Sized
+from tillframe.runtime import SHUFFLE_PARTITIONS, Sized, task_count
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
 
@@ -81,9 +81,10 @@ def accumulate_into(
 def start(spark: SparkSession, job: Job, **trigger) -> list[StreamingQuery]:
     """Start a job, with a trigger such as ``processingTime="1 minute"``.
 
-    State is kept in RocksDB unless the session names another store.
+    Unless the session says otherwise, state is kept in RocksDB with at least one partition per core.
+    Both are fixed at a job's first start.
     """
-    with _defaults(spark, _STATE_DEFAULTS):
+    with _defaults(spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return [(writer.trigger(**trigger) if trigger else writer).start() for writer in job]
 
 
