@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparing import assert_matches_sql
@@ -30,14 +32,24 @@ NOTABLE_WHEN_EMPTY = (
     "top_customer_share",
 )
 
+CASES = [(name, "awkward") for name in STATED] + [(name, "empty") for name in NOTABLE_WHEN_EMPTY]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder, empty_folder):
+    """The selected cases, started side by side, since each on its own would keep only one core busy."""
+    folders = {"awkward": awkward_folder, "empty": empty_folder}
+
+    def compare(name: str, tables: str) -> None:
+        query, statement = STATED[name]
+        assert_matches_sql(query(spark.newSession(), folders[tables]), folders[tables], statement)
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_rows(spark, awkward_folder, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, awkward_folder), awkward_folder, statement)
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(compare, *case) for case in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", NOTABLE_WHEN_EMPTY)
-def test_empty_tables(spark, empty_folder, name):
-    query, statement = STATED[name]
-    assert_matches_sql(query(spark, empty_folder), empty_folder, statement)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_returns_the_rows_of_its_statement(comparisons, case):
+    comparisons[case].result()

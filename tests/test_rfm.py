@@ -15,6 +15,7 @@ from tillframe.functions.scores import quintile
 from tillframe.operators import rfm, rfm_history
 from tillframe.plans.customers import backfill_scores
 from tillframe.queries.rfm import approx_rfm_scores, rfm_values
+from tillframe.sources.tables import RFM_HISTORY
 
 
 def test_scores_of_the_tiny_shop(spark, as_on_a_cluster):
@@ -84,7 +85,8 @@ def test_rerunning_snapshots_replaces_only_those(spark, warehouse):
     early = cleaned(spark, [line(when="2010-12-05 10:00")])
     backfill_scores(warehouse, early, date(2011, 1, 1), date(2011, 4, 1))
     corrected = cleaned(spark, [line(when="2011-02-05 10:00", customer_id=2)])
-    history = backfill_scores(warehouse, corrected, date(2011, 2, 1), date(2011, 3, 1))
+    backfill_scores(warehouse, corrected, date(2011, 2, 1), date(2011, 3, 1))
+    history = warehouse.read(RFM_HISTORY)
     assert_same_rows(history.select(F.month("snapshot_date"), "customer_id"), [(1, 1), (3, 2), (4, 1)])
 
 

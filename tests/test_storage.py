@@ -64,6 +64,8 @@ def test_a_stopped_upsert_is_invisible_and_can_be_repeated(spark, tmp_path):
     for _ in range(2):
         table.upsert(literal_table(spark, [(1, "new")], SCHEMA), 1)
     assert_same_rows(table.read(), [(1, "new"), (9, "old")])
+    with pytest.raises(ValueError, match="already past revision 0"):
+        table.upsert(literal_table(spark, [], SCHEMA), 0)
 
 
 def test_reports_keep_every_label_and_their_order(spark, tmp_path, as_on_a_cluster):

@@ -20,8 +20,6 @@ from tillframe.functions.numbers import reaches
 from tillframe.operators.ranking import with_rank
 from tillframe.runtime import Sized, checkpoint, checkpoint_measured
 
-_LOTS = 2**32
-
 
 def frequent_itemsets(
     entries: DataFrame, min_support: float, scope: str | None = None, max_size: int | None = None
@@ -42,22 +40,17 @@ def frequent_itemsets(
         .agg(F.expr("count(*) AS weight"))
     )
 
-    def frequent(occurrences: DataFrame, items: str) -> DataFrame:
+    def frequent(occurrences: DataFrame, items: str) -> Sized:
         counted = occurrences.groupBy(scope, F.expr(f"{items} AS items"), "baskets").agg(F.expr("sum(weight) AS freq"))
-        return counted.where(reaches("freq", "baskets", min_support))
+        return Sized.of(counted.where(reaches("freq", "baskets", min_support)))
 
     levels = [frequent(patterns.withColumn("item", F.explode("content")), "array(item)")]
-    stems = common.for_join.select(scope, F.expr("array(item) AS items"))
-    while len(levels) != max_size:
-        following = F.expr("explode(slice(content, place + 2, size(content)))")
-        extended = holders(patterns, stems, [scope]).withColumn("item", following)
-        level = Sized.of(frequent(extended, "concat(items, array(item))"))
-        levels.append(level.rows)
-        # A frequent set of n + 1 items has n + 1 frequent subsets of n items.
-        if level.count <= len(levels):
-            break
-        stems = level.for_join.select(scope, "items")
-    return checkpoint(reduce(DataFrame.unionByName, levels))
+    # A frequent set of n + 1 items needs n + 1 frequent subsets of n items.
+    while len(levels) != max_size and levels[-1].count > len(levels):
+        stems = holders(patterns, levels[-1].for_join.select(scope, "items"), [scope])
+        extended = stems.withColumn("item", F.expr("explode(slice(content, place + 2, size(content)))"))
+        levels.append(frequent(extended, "concat(items, array(item))"))
+    return reduce(DataFrame.unionByName, [level.rows for level in levels])
 
 
 def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
@@ -66,7 +59,7 @@ def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
     Counting entries rather than baskets lets a few items too many through, but shuffles no entries. There
     are at most (entries per basket) / ``min_support`` such items, whatever the number of baskets.
     """
-    # A basket's rows of the first grouping have a null item, and are counted by the second.
+    # One scan gives a row per item and, with a null item, a row per basket. The latter are then counted.
     tally, measured = checkpoint_measured(
         entries.groupingSets([[scope, "item"], [scope, "basket"]], scope, "item", "basket")
         .agg(F.expr("count(*) AS n"))
@@ -132,7 +125,8 @@ def approx_frequent_itemsets(
     # The count is an estimate with a standard error below 1%, which the margin covers.
     available = entries.selectExpr("hll_sketch_estimate(hll_sketch_agg(xxhash64(basket), 14))").first()[0] / 1.05
     if available > needed:
-        entries = entries.where(F.pmod(F.xxhash64("basket"), F.lit(_LOTS)) < _LOTS * needed / available)
+        lot = F.xxhash64("basket") / 2.0**64 + 0.5
+        entries = entries.where(lot < needed / available)
     sample, measured = checkpoint_measured(contents(entries).select("content"), baskets=F.count("*"))
     found = FPGrowth(itemsCol="content", minSupport=min_support).fit(sample).freqItemsets
     return found.select(

@@ -76,7 +76,7 @@ def rescore(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def backfill_scores(warehouse: Warehouse, lines: DataFrame, first: date, last: date) -> DataFrame:
-    """Store the monthly snapshots from ``first`` to ``last``, keep all others, and return the history."""
+def backfill_scores(warehouse: Warehouse, lines: DataFrame, first: date, last: date) -> None:
+    """Store the monthly snapshots from ``first`` to ``last`` in the history, and keep all others."""
     snapshots = rfm_history.monthly_scores(lines, first, last)
-    return warehouse.replace_partitions(RFM_HISTORY, snapshots, rfm_history.snapshot_dates(first, last))
+    warehouse.replace_partitions(RFM_HISTORY, snapshots, rfm_history.snapshot_dates(first, last))

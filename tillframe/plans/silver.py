@@ -17,15 +17,14 @@ log = logging.getLogger(__name__)
 _INVOICE_MONTH = "coalesce(year(invoice_ts) * 100 + month(invoice_ts), 0)"
 
 
-def _laid_out(lines: DataFrame) -> DataFrame:
-    """Bring each month's lines together, so that files are few and large. Spark splits busy months."""
-    return lines.withColumn("invoice_month", F.expr(_INVOICE_MONTH)).hint("rebalance", "invoice_month")
-
-
 def store_clean_lines(warehouse: Warehouse, raw_lines: DataFrame) -> int:
-    """Replace the silver table with the cleaned ``raw_lines``, and return their number."""
+    """Replace the silver table with the cleaned ``raw_lines``, and return their number.
+
+    The tasks that drop repeats write one file per month themselves, so the lines are shuffled only once.
+    """
     lines = cleaning.clean_lines(raw_lines, warehouse.settings.cleaning)
-    return warehouse.replace(TRANSACTIONS_CLEAN, _laid_out(lines).withColumn("first_batch", F.lit(None)))
+    bookkeeping = {"first_batch": F.lit(None), "invoice_month": F.expr(_INVOICE_MONTH)}
+    return warehouse.replace(TRANSACTIONS_CLEAN, lines.withColumns(bookkeeping))
 
 
 def read_clean_lines(warehouse: Warehouse) -> DataFrame:
@@ -64,7 +63,9 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     nearby = stored.where(F.col("invoice_month").isin(months)).alias("stored")
     resent = nearby.join(offered.for_join.alias("offered"), same_line, "left_semi")
     missing = offered.rows.alias("offered").join(resent, same_line, "left_anti")
-    return warehouse.append(TRANSACTIONS_CLEAN, _laid_out(cleaning.add_revenue(missing)))
+    new_lines = cleaning.add_revenue(missing).withColumn("invoice_month", F.expr(_INVOICE_MONTH))
+    # Bringing each month together keeps frequent merges from adding many tiny files. Spark splits busy months.
+    return warehouse.append(TRANSACTIONS_CLEAN, new_lines.hint("rebalance", "invoice_month"))
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[int, int]:

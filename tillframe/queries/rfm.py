@@ -94,7 +94,8 @@ RFM_HISTOGRAMS_SQL = histogram_sql(measures_sql(RFM_VALUES_SQL), bins=60, count=
 
 def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count, mean, spread and exact quartiles of the customers' RFM values and of invoice sizes."""
-    lines, size_measures = common.clean_lines(spark, sf_dir), ("products", "units")
+    lines = common.reused_clean_lines(spark, sf_dir, "stock_code", "quantity")
+    size_measures = ("products", "units")
     of_customers = distributions.long_form(rfm.rfm_values(lines), MEASURES)
     of_invoices = distributions.long_form(sales.invoice_sizes(lines), size_measures)
     return distributions.describe(of_customers.unionByName(of_invoices), (*MEASURES, *size_measures))
@@ -133,8 +134,9 @@ RFM_BY_COUNTRY_SQL = scores_sql(values_sql(_ALL_MARKETS, by="country,"), "PARTIT
 
 def rfm_monthly_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the scored customers as they stood at the start of each month, using no later lines."""
-    warehouse, lines = common.new_warehouse(spark, sf_dir), common.clean_lines(spark, sf_dir)
-    return customers.backfill_scores(warehouse, lines, FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    warehouse = common.new_warehouse(spark, sf_dir)
+    customers.backfill_scores(warehouse, common.clean_lines(spark, sf_dir), FIRST_SNAPSHOT, LAST_SNAPSHOT)
+    return warehouse.read(tables.RFM_HISTORY)
 
 
 _LINES_BY_SNAPSHOT = f"""

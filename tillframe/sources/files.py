@@ -30,6 +30,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Add the marker after a kind of write for which Spark doesn't."""
+    file_system, location = _locate(spark, f"{path}/{SUCCESS_MARKER}")
+    file_system.create(location, True).close()
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it finished, whatever the session's defaults."""
     options = {WRITE_MARKER_OPTION: "true", "partitionOverwriteMode": "static"}

@@ -2,12 +2,15 @@
 
 Each revision is a folder of its own, which counts only once its write has finished. So an update that
 stops half-way leaves the table as it was, and writing a revision again doubles nothing. An update
-writes only the changed rows. Superseded folders are kept, and serve reads of earlier revisions.
+writes only the changed rows. Superseded folders are kept and serve reads of earlier revisions; those
+before the last full copy but one may be expired.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,24 +39,22 @@ class RevisedTable:
 
     def latest_revision(self) -> int:
         """The highest finished revision; -1 for a table that was never written."""
-        return max(self._finished(_FULL) + self._finished(_CHANGES), default=-1)
+        return max(next(self._finished(kind), -1) for kind in (_FULL, _CHANGES))
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after revision ``as_of``."""
-        base = self._finished(_FULL, up_to=as_of)[-1:]
-        since = self._finished(_CHANGES, after=max(base, default=-1), up_to=as_of)
+        base = next(self._finished(_FULL, as_of), -1)
+        since = list(takewhile(lambda revision: revision > base, self._finished(_CHANGES, as_of)))
+        kept = self._load(_FULL, [base] if base >= 0 else [])
         if not since:
-            return self._load(_FULL, base).drop("revision")
+            return kept.drop("revision")
         changes = self._load(_CHANGES, since)
+        if self.key:
+            kept = kept.join(changes, list(self.key), "left_anti")
         if self.key and len(since) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("revision"))
-            changes = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1").drop("age")
-        if base:
-            kept = self._load(_FULL, base)
-            if self.key:
-                kept = kept.join(self._load(_CHANGES, since), list(self.key), "left_anti")
-            changes = changes.unionByName(kept)
-        return changes.drop("revision")
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
+            changes = changes.withColumn("age", age).where("age = 1").drop("age")
+        return changes.unionByName(kept).drop("revision")
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one ``upsert`` wrote."""
@@ -66,18 +67,19 @@ class RevisedTable:
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert ``rows``, each in place of the stored row with its key."""
         self._store(_CHANGES, revision, rows)
-        base = max(self._finished(_FULL), default=-1)
-        if self.key and revision - base >= self.compact_after:
+        if self.key and revision - next(self._finished(_FULL), -1) >= self.compact_after:
             self.replace(self.read(revision), revision)
 
     def _folder(self, kind: str, revision: int) -> str:
         return f"{self.path}/{kind}/revision={revision}"
 
-    def _finished(self, kind: str, after: int = -1, up_to: int | None = None) -> list[int]:
+    def _finished(self, kind: str, up_to: int | None = None) -> Iterator[int]:
+        """The finished revisions of one kind, newest first."""
         names = files.child_names(self.spark, f"{self.path}/{kind}")
-        numbers = sorted(int(name.removeprefix("revision=")) for name in names if name.startswith("revision="))
-        wanted = [number for number in numbers if number > after and (up_to is None or number <= up_to)]
-        return [number for number in wanted if files.is_finished(self.spark, self._folder(kind, number))]
+        numbers = [int(name.removeprefix("revision=")) for name in names if name.startswith("revision=")]
+        for number in sorted(numbers, reverse=True):
+            if (up_to is None or number <= up_to) and files.is_finished(self.spark, self._folder(kind, number)):
+                yield number
 
     def _load(self, kind: str, revisions: list[int]) -> DataFrame:
         schema = f"{self.schema}, revision bigint"
@@ -87,4 +89,6 @@ class RevisedTable:
         return reader.parquet(*[self._folder(kind, revision) for revision in revisions])
 
     def _store(self, kind: str, revision: int, rows: DataFrame) -> None:
+        if revision < self.latest_revision():
+            raise ValueError(f"{self.path} is already past revision {revision}; has its job lost its progress?")
         files.replacing_writer(shaped(rows, self.schema)).parquet(self._folder(kind, revision))

@@ -46,7 +46,7 @@ class Warehouse:
             if files.exists(self.spark, path):
                 raise UnfinishedTableError(f"{table.layer} table {table.name} is only partly written: {path}")
             raise MissingTableError(f"{table.layer} table {table.name} has not been stored yet: {path}")
-        return self._scan(table)
+        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that isn't there counts as empty. Other failures still raise."""
@@ -72,8 +72,8 @@ class Warehouse:
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
         return observation.get["rows"]
 
-    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> DataFrame:
-        """Replace the partitions with these ``values``, keep all others, and return the whole table."""
+    def replace_partitions(self, table: Table, rows: DataFrame, values: Iterable[object]) -> None:
+        """Replace the partitions with these ``values``, and keep all others."""
         (column,) = table.partition_by
         path, observation = self.path(table), Observation()
         laid_out = shaped(rows, table.schema).hint("rebalance", column)
@@ -83,7 +83,7 @@ class Warehouse:
         without_rows = {f"{column}={value}" for value in set(values) - set(observation.get["written"])}
         for stale in without_rows.intersection(files.child_names(self.spark, path)):
             files.replacing_writer(laid_out.drop(column).limit(0)).parquet(f"{path}/{stale}")
-        return self._scan(table)
+        files.mark_finished(self.spark, path)
 
     def revised(self, table: Table) -> RevisedTable:
         """Open a table that is updated in numbered revisions rather than replaced."""
@@ -97,9 +97,6 @@ class Warehouse:
         """A CSV report, with its declared schema."""
         return report.read(self.spark, self.settings.folders.reports)
 
-    def _scan(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self.path(table)).select(*table.columns)
-
     def _counted(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
         observation = Observation()
         return shaped(rows, table.schema).observe(observation, F.count("*").alias("rows")), observation
