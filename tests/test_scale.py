@@ -57,7 +57,15 @@ def test_cleaning_filters_reach_the_scan_and_copies_are_dropped_before_the_shuff
     plan = _plan(catalogue()["rfm_values"](spark, small_folder))
     pushed = re.search(r"PushedFilters: \[(.*?)\]", plan).group(1)
     assert all(part in pushed for part in ("IsNotNull(customer_id)", "GreaterThan(price", "EqualTo(country"))
-    assert "HashAggregate" in plan[plan.rindex("Exchange") :]
+    first_shuffle, before_it = plan[plan.rindex("Exchange") :].split("\n", 1)
+    assert "country" not in first_shuffle and "HashAggregate" in before_it
+
+
+def test_baskets_read_only_the_columns_they_need_and_normalise_each_name_once(spark, small_folder, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    plan = _plan(catalogue()["invoice_baskets"](spark, small_folder))
+    assert not re.search(r"ReadSchema: .*(quantity|invoice_ts)", plan)
+    assert plan.count("Exchange") == plan.count("trim(description") == 1
 
 
 def test_a_stream_combines_copies_before_the_shuffle(spark, warehouse, tmp_path):

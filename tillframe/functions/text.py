@@ -34,7 +34,9 @@ def normalised(name: str) -> Column:
         f"`{name}` >= '!' AND `{name}` < '~' "
         f"AND substring(CAST(`{name}` AS binary), -1) BETWEEN X'21' AND X'7E'"
     )
-    return F.upper(F.when(already_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
+    evened = F.upper(F.when(already_trimmed, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE))))
+    # Spelling out that only null gives null lets Spark answer a later null test without doing any of this.
+    return F.when(text.isNull(), None).otherwise(F.coalesce(evened, F.lit("")))
 
 
 def matches_code(name: str, patterns: Iterable[str]) -> Column:

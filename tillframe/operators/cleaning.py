@@ -64,10 +64,11 @@ def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> Dat
     Each task drops its own repeats before the shuffle, so a much-copied line overloads no task.
     """
     kept = kept_lines(lines, rules).select(*LINE_COLUMNS)
-    if rules.country is not None:
-        # As a constant, the one country that is left doesn't have to travel through the shuffle.
-        kept = kept.withColumn("country", F.lit(rules.country))
-    return add_revenue(kept.dropDuplicates())
+    if rules.country is None:
+        return add_revenue(kept.dropDuplicates())
+    # Only one country is left, so it doesn't have to travel through the shuffle.
+    distinct = kept.drop("country").dropDuplicates().withColumn("country", F.lit(rules.country))
+    return add_revenue(distinct)
 
 
 def add_revenue(lines: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def describe_numeric(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distributions.describe(of_customers.unionByName(of_invoices), (*MEASURES, *size_measures))
 
 
-DESCRIPTION = """avg(value::DOUBLE) AS mean, stddev_samp(value::DOUBLE) AS std, min(value)::DOUBLE AS minimum,
+DESCRIPTION = """avg(value) AS mean, stddev_samp(value::DOUBLE) AS std, min(value)::DOUBLE AS minimum,
     quantile_cont(value::DOUBLE, 0.25) AS q1, quantile_cont(value::DOUBLE, 0.5) AS median,
     quantile_cont(value::DOUBLE, 0.75) AS q3, max(value)::DOUBLE AS maximum"""
 

@@ -34,8 +34,8 @@ WITH exact AS (SELECT measure, (value::DECIMAL(33,3) * 1000)::HUGEINT AS x FROM
            unnest(range(1, {bins} + 1))::INT AS bin
     FROM exact GROUP BY measure
 )
-SELECT edges.measure, bin, (lo + (bin - 1) * (hi - lo) / {bins}) / 1000 AS lower_edge,
-       (lo + bin * (hi - lo) / {bins}) / 1000 AS upper_edge,
+SELECT edges.measure, bin, (lo * {bins} + (bin - 1) * (hi - lo)) / {bins * 1000} AS lower_edge,
+       (lo * {bins} + bin * (hi - lo)) / {bins * 1000} AS upper_edge,
        count(*) FILTER (bin = least({bins} * (x - lo) // (hi - lo) + 1, {bins})) AS {count}
 FROM edges JOIN exact USING (measure) GROUP BY edges.measure, bin, lo, hi
 """
