@@ -26,6 +26,24 @@ def cluster_sums(block: np.ndarray, centres: np.ndarray, weights: np.ndarray | f
     return np.column_stack([np.bincount(nearest, amount * weights, len(centres)) for amount in amounts])
 
 
+def moved(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each centre at the mean of its ``cluster_sums``, and its squared move. One without points stays."""
+    means = np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+    return means, ((means - centres) ** 2).sum(axis=1)
+
+
+def spread_seeds(block: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ (Arthur and Vassilvitskii 2007): draw a few far points and keep the most useful."""
+    chosen, gaps, odds = [], np.full(len(weights), np.inf), weights
+    while len(chosen) < k and odds.any():
+        drawn = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
+        remaining = np.minimum(gaps, squared_distances(block[:, drawn], block))
+        best = (remaining @ weights).argmin()
+        chosen.append(drawn[best])
+        gaps, odds = remaining[best], remaining[best] * weights
+    return block[:, chosen].T
+
+
 def distance_sums(
     block: np.ndarray, variances: np.ndarray, members: np.ndarray, some: np.ndarray, others: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -3,12 +3,12 @@
 MLlib runs one start at a time, so comparing nine values of k with ten starts each would read all
 customers thousands of times. Here every start of every fit shares the same few Spark jobs:
 
-1. An aggregation summarises the customers on a grid of fixed size, on which each start settles.
+1. An aggregation summarises the customers on a grid of fixed size. The starts settle on it side by side.
 2. One pass over all customers takes every start a step further and measures its true inertia.
 3. Further passes iterate the best start of each fit until it has settled on the customers themselves.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators import geometry
-from tillframe.runtime import literal_table, ship_with_tasks
+from tillframe.runtime import literal_table, ship_with_tasks, task_count
 from tillframe.schemas import FEATURES, MEASURES
 from tillframe.settings import Clustering
 
 ship_with_tasks(geometry.__name__)
 
 Centres = Sequence[Sequence[float]]
-SumsOfCentres = Callable[[list[np.ndarray]], list[np.ndarray]]
 
 # The summary has at most this many cells along each feature, however many customers there are.
 _GRID_STEPS = 32
@@ -74,7 +73,7 @@ def describe_centres(points: DataFrame, centres: Centres) -> DataFrame:
 
 def refine(points: DataFrame, centres: Centres, clustering: Clustering = Clustering()) -> Fit:
     """Move given centres to their customers' means until they settle. A centre without customers stays."""
-    (fitted,) = _settle([centres], _sums_over(points), clustering)
+    (fitted,) = _settle(points, [centres], clustering)
     return fitted
 
 
@@ -99,14 +98,13 @@ def fit_many(
     """
     points = points.select(*FEATURES).persist()
     try:
-        cells, weights = _grid_summary(points)
-        if not len(weights):
+        starts = _starts(points, trials, clustering)
+        if not any(starts):
             return [Fit((), (), 0.0, 0) for _ in trials]
-        starts = [_starts_on_grid(cells, weights, k, seed, clustering) for k, seed in trials]
-        sums_of, one_step = _sums_over(points), replace(clustering, max_iterations=1)
-        measured = iter(_settle([start for own in starts for start in own], sums_of, one_step))
+        one_step = replace(clustering, max_iterations=1)
+        measured = iter(_settle(points, [start for own in starts for start in own], one_step))
         best = [min([next(measured) for _ in own], key=_comparable_inertia).centres for own in starts]
-        settled = _settle(best, sums_of, clustering)
+        settled = _settle(points, best, clustering)
         return [_fill_up(points, fitted, k, clustering) for fitted, (k, _) in zip(settled, trials)]
     finally:
         points.unpersist()
@@ -117,87 +115,84 @@ def _comparable_inertia(fitted: Fit) -> float:
     return float(f"{fitted.inertia:.9e}")
 
 
-def _settle(starts: Sequence[Centres], sums_of: SumsOfCentres, clustering: Clustering) -> list[Fit]:
-    """Lloyd's iteration for many starts in step, with one call of ``sums_of`` for all that still move."""
+def _settle(points: DataFrame, starts: Sequence[Centres], clustering: Clustering) -> list[Fit]:
+    """Lloyd's iteration for many starts in step, with one pass over the points for all that still move."""
     moving = {start: np.array(centres, dtype=float) for start, centres in enumerate(starts)}
     fits, iteration = {}, 0
     while moving:
         iteration += 1
-        for (start, centres), sums in zip(list(moving.items()), sums_of(list(moving.values()))):
-            sizes, squared_distances, coordinates = sums[:, 0], sums[:, 1], sums[:, 2:]
-            means = np.divide(coordinates, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)
-            squared_moves = ((means - centres) ** 2).sum(axis=1)
-            moving[start] = means
+        for start, sums in zip(list(moving), _cluster_sums(points, list(moving.values()))):
+            moving[start], squared_moves = geometry.moved(moving[start], sums)
             if squared_moves.sum() <= clustering.tolerance or iteration == clustering.max_iterations:
+                sizes, squared_distances = sums[:, 0], sums[:, 1]
                 inertia = max(0.0, float(squared_distances.sum() - sizes @ squared_moves))
-                fits[start] = Fit(tuple(map(tuple, means.tolist())), tuple(map(int, sizes)), inertia, iteration)
-                del moving[start]
+                centres = tuple(map(tuple, moving.pop(start).tolist()))
+                fits[start] = Fit(centres, tuple(map(int, sizes)), inertia, iteration)
     return [fits[start] for start in range(len(starts))]
 
 
-def _sums_over(points: DataFrame) -> SumsOfCentres:
+def _cluster_sums(points: DataFrame, candidates: list[np.ndarray]) -> list[np.ndarray]:
     """``geometry.cluster_sums`` over all points, for several sets of centres in one Spark job."""
-    features, cluster_sums = points.select(*FEATURES), geometry.cluster_sums
+    ends = np.cumsum([len(centres) for centres in candidates])
+    shape = (ends[-1], 2 + len(FEATURES))
 
-    def sums_of(candidates: list[np.ndarray]) -> list[np.ndarray]:
-        ends = np.cumsum([len(centres) for centres in candidates])
-        shape = (ends[-1], 2 + len(FEATURES))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape)
+        for batch in batches:
+            block = np.array([column.to_numpy() for column in batch.columns])
+            sums += np.concatenate([geometry.cluster_sums(block, centres) for centres in candidates])
+        yield pa.record_batch({"slot": np.arange(sums.size), "amount": sums.ravel()})
 
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            sums = np.zeros(shape)
-            for batch in batches:
-                block = np.array([column.to_numpy() for column in batch.columns])
-                sums += np.concatenate([cluster_sums(block, centres) for centres in candidates])
-            yield pa.record_batch({"slot": np.arange(sums.size), "amount": sums.ravel()})
+    per_task = points.select(*FEATURES).mapInArrow(add_up, "slot bigint, amount double")
+    totals = np.zeros(shape)
+    for slot, amount in per_task.groupBy("slot").sum("amount").collect():
+        totals.flat[slot] = amount
+    return np.split(totals, ends[:-1])
 
-        totals = np.zeros(shape)
-        by_slot = features.mapInArrow(add_up, "slot bigint, amount double").groupBy("slot").sum("amount")
-        for slot, amount in by_slot.collect():
-            totals.flat[slot] = amount
-        return np.split(totals, ends[:-1])
 
-    return sums_of
-
-
-def _grid_summary(points: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied grid cell.
+def _grid_summary(points: DataFrame) -> DataFrame:
+    """The mean and the number, as ``weight``, of the points in each occupied grid ``cell``.
 
     Cells widen away from the origin, so that a few outliers don't squeeze everyone else into one cell.
     """
     squeezed = [F.asinh(name) for name in FEATURES]
     spans = points.agg(*[F.array(F.min(value), F.max(value)) for value in squeezed]).first()
-    steps = [
-        F.least(F.width_bucket(value, F.lit(low), F.lit(high), _GRID_STEPS), F.lit(_GRID_STEPS))
-        for value, (low, high) in zip(squeezed, spans)
-    ]
-    summary = points.groupBy(F.array(*steps)).agg(F.count("*"), *[F.avg(name) for name in FEATURES])
-    cells = sorted(summary.collect())
-    return np.array([cell[2:] for cell in cells]).T, np.array([cell[1] for cell in cells], dtype=float)
-
-
-def _starts_on_grid(
-    cells: np.ndarray, weights: np.ndarray, k: int, seed: int, clustering: Clustering
-) -> list[Centres]:
-    """The different sets of centres at which the seeded starts settle on the grid summary."""
-    random = np.random.default_rng([abs(seed), k])
-    seeds = [_spread_seeds(cells, weights, min(k, len(weights)), random) for _ in range(clustering.starts)]
-
-    def sums_of(candidates: list[np.ndarray]) -> list[np.ndarray]:
-        return [geometry.cluster_sums(cells, centres, weights) for centres in candidates]
-
-    return list(dict.fromkeys(tuple(sorted(fitted.centres)) for fitted in _settle(seeds, sums_of, clustering)))
-
-
-def _spread_seeds(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007): draw a few far cells and keep the most useful."""
-    chosen, gaps, odds = [], np.full(len(weights), np.inf), weights
-    while len(chosen) < k:
-        drawn = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
-        remaining = np.minimum(gaps, geometry.squared_distances(cells[:, drawn], cells))
-        best = (remaining @ weights).argmin()
-        chosen.append(drawn[best])
-        gaps, odds = remaining[best], remaining[best] * weights
-    return cells[:, chosen].T
+    cell = F.lit(0)
+    for value, (low, high) in zip(squeezed, spans):
+        step = F.least(F.width_bucket(value, F.lit(low), F.lit(high), _GRID_STEPS), F.lit(_GRID_STEPS))
+        cell = cell * _GRID_STEPS + step
+    means = [F.avg(name).alias(name) for name in FEATURES]
+    return points.groupBy(cell.alias("cell")).agg(F.expr("count(*) AS weight"), *means)
+
+
+def _starts(points: DataFrame, trials: Sequence[tuple[int, int]], clustering: Clustering) -> list[list[Centres]]:
+    """For each trial, the different sets of centres at which its seeded starts settle on the grid summary."""
+    per_trial, max_iterations, tolerance = clustering.starts, clustering.max_iterations, clustering.tolerance
+
+    def settle_on_grid(summary: pa.Table) -> pa.Table:
+        summary, start = summary.sort_by("cell"), summary["start"][0].as_py()
+        cells, weights = np.array([summary[name].to_numpy() for name in FEATURES]), summary["weight"].to_numpy()
+        k, seed = trials[start // per_trial]
+        centres = geometry.spread_seeds(cells, weights, k, np.random.default_rng([abs(seed), k, start % per_trial]))
+        for _ in range(max_iterations):
+            centres, squared_moves = geometry.moved(centres, geometry.cluster_sums(cells, centres, weights))
+            if squared_moves.sum() <= tolerance:
+                break
+        return pa.table({"start": [start], "centres": [sorted(centres.tolist())]})
+
+    count = len(trials) * per_trial
+    settled = (
+        _grid_summary(points)
+        .withColumn("start", F.expr(f"explode(sequence(0L, {count - 1}L))"))
+        .repartition(min(count, task_count(points.sparkSession)), "start")
+        .groupBy("start")
+        .applyInArrow(settle_on_grid, "start bigint, centres array<array<double>>")
+    )
+    starts = [[] for _ in trials]
+    for start, centres in sorted(settled.collect()):
+        if centres not in starts[start // per_trial]:
+            starts[start // per_trial].append(centres)
+    return starts
 
 
 def _fill_up(points: DataFrame, fitted: Fit, k: int, clustering: Clustering) -> Fit:

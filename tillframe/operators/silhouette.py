@@ -104,7 +104,7 @@ def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> Da
         .withColumn("partner", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
-    kept, distance_sums = [*by, "cluster", "spot_id", "weight"], geometry.distance_sums
+    kept = [*by, "cluster", "spot_id", "weight"]
 
     def measure_tile(tile: pa.Table) -> pa.Table:
         column = {name: tile[name].to_numpy() for name in tile.column_names}
@@ -113,7 +113,7 @@ def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> Da
         members = (column["cluster"][:, None] == clusters) * column["weight"][:, None].astype(float)
         points = np.array([column[name] for name in FEATURES])
         distance, reached = np.zeros(members.shape), np.zeros(members.shape)
-        distance[some], distance[others] = distance_sums(points, column["variance"], members, some, others)
+        distance[some], distance[others] = geometry.distance_sums(points, column["variance"], members, some, others)
         reached[some], reached[others] = members[others].sum(axis=0), members[some].sum(axis=0)
         rows, places = np.nonzero(reached)
         totals = [clusters[places], distance[rows, places], reached[rows, places]]

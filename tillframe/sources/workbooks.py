@@ -64,13 +64,13 @@ def unpack(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> Da
     """
     schema = StructType.fromDDL(_UNPACKED)
     arrow_schema = to_arrow_schema(schema)
-    read_workbook, headers, sheets = xlsx.read_workbook, HEADERS, list(dict.fromkeys(sheet_names))
-    no_line = (None,) * (2 + len(headers))
+    sheets = list(dict.fromkeys(sheet_names))
+    no_line = (None,) * (2 + len(HEADERS))
 
     def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for workbook_id, file_name, content in zip(*batch.columns):
-                status, rows = read_workbook(content.as_py() or b"", sheets, headers)
+                status, rows = xlsx.read_workbook(content.as_py() or b"", sheets, HEADERS)
                 rows.append(no_line)
                 origin = [[value] * len(rows) for value in (workbook_id.as_py(), file_name.as_py(), status)]
                 table = pa.table([*origin, *zip(*rows)], schema=arrow_schema)
