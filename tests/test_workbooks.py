@@ -8,8 +8,10 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.building import SHOP, Cell, frame, line, upload, workbook, yearly_workbook
 from tests.comparing import assert_same_rows
@@ -26,8 +28,13 @@ def _uploads(spark, *contents):
     return frame(spark, [upload(number, content) for number, content in enumerate(contents, start=1)], "workbooks")
 
 
-def _lines(spark, *contents, sheet_names=YEARLY_SHEETS):
-    return workbooks.loaded_lines(workbooks.unpack(_uploads(spark, *contents), sheet_names))
+def _lines(spark, *contents, **options):
+    return workbooks.loaded_lines(workbooks.unpack(_uploads(spark, *contents), **options))
+
+
+def _read_locally(content: bytes, piece_bytes: int = workbooks.PIECE_BYTES) -> tuple[str, list[tuple]]:
+    status, pieces = xlsx.cut_sheets(content, YEARLY_SHEETS, piece_bytes)
+    return status, [row for piece in pieces for row in xlsx.read_rows(piece, HEADERS)[1]]
 
 
 def test_lines_survive_a_trip_through_workbooks(spark, small_folder):
@@ -36,6 +43,22 @@ def test_lines_survive_a_trip_through_workbooks(spark, small_folder):
     assert_same_rows(_lines(spark, *files).select(*LINE_COLUMNS), frame(spark, (given_lines + SHOP) * 2))
 
 
+def test_one_large_workbook_is_read_by_many_tasks(spark):
+    lines = _lines(spark, yearly_workbook(SHOP * 200, inline=True), piece_bytes=10_000)
+    assert sorted(row.row_no for row in lines.collect()) == list(range(2, 3002))
+    assert lines.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1000
+
+
+@pytest.mark.parametrize("hidden", ["", '<!-- <row r="9"> -->', '<![CDATA[<row r="9">]]>', "x" * 200_000], ids=len)
+def test_rows_are_the_same_wherever_a_sheet_is_cut(hidden):
+    tricky = line(description=Cell(f't="inlineStr"><is><t>é &lt;row r= {hidden}</t></is>'))
+    content = yearly_workbook([*SHOP[:4], tricky] * 3, SHOP, inline=True)
+    status, rows = _read_locally(content)
+    assert (status, len(rows)) == (xlsx.OK, 30)
+    for piece_bytes in range(500, 1500, 37):
+        assert _read_locally(content, piece_bytes) == (status, rows)
+
+
 def test_headers_are_matched_exactly_and_the_leftmost_wins(spark):
     rows = [
         ["Note", "Price", "invoice", "Invoice", "Price"],
@@ -60,6 +83,7 @@ def test_cells_are_typed_by_their_column(spark):
         ("invoice", Cell('t="e"><v>#REF!</v>'), None),
         ("invoice", Cell('t="str"><f>A1</f><v>C7</v>'), "C7"),
         ("invoice", Cell('t="inlineStr"><is><r><t>a </t></r><r><t>b</t></r><rPh><t>c</t></rPh></is>'), "a b"),
+        ("invoice", Cell('t="s"><v>99999</v>'), None),
         ("quantity", -6.0, -6),
         ("quantity", 2.5, None),
         ("quantity", 2**31, None),
@@ -111,9 +135,9 @@ def test_audit_tells_what_is_wrong_with_each_file(spark):
 @given(st.data())
 def test_a_corrupted_file_gives_all_its_rows_or_none(data):
     content = bytearray(yearly_workbook(SHOP[:3], SHOP[3:5]))
-    _, whole = xlsx.read_workbook(bytes(content), YEARLY_SHEETS, HEADERS)
+    _, whole = _read_locally(bytes(content))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
-    assert xlsx.read_workbook(bytes(content), YEARLY_SHEETS, HEADERS) in ((xlsx.OK, whole), (xlsx.UNREADABLE, []))
+    assert _read_locally(bytes(content)) in ((xlsx.OK, whole), (xlsx.UNREADABLE, []))
 
 
 def _scraped_lines(content: bytes) -> list[tuple]:

@@ -93,11 +93,13 @@ def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFra
 def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
     """Per spot, block and ``other`` cluster: the customers ``reached`` there and the ``distance`` to them."""
     numbered, measured = checkpoint_measured(
-        spots.withColumn("spot_id", F.monotonically_increasing_id()), count=F.count("*")
+        spots.withColumn("spot_id", F.monotonically_increasing_id()),
+        count=F.count("*"),
+        clusterings=F.size(F.collect_set(F.struct(F.lit(0), *by))),
     )
     # As few blocks as will keep every task busy, because each spot is sent to one task per block.
     tasks = task_count(spots.sparkSession)
-    keeping_busy = min(math.isqrt(16 * tasks), measured["count"] // _SMALLEST_BLOCK)
+    keeping_busy = min(math.isqrt(16 * tasks), measured["count"] // max(1, measured["clusterings"]) // _SMALLEST_BLOCK)
     blocks = max(1, keeping_busy, math.ceil(measured["count"] / block_size))
     tiled = (
         numbered.withColumn("block", F.pmod(F.xxhash64("spot_id"), F.lit(blocks)))

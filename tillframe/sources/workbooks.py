@@ -1,10 +1,10 @@
 """Loading invoice lines from many spreadsheet files at once.
 
-A workbook cannot be split, so the unit of work is one file, whose sheets the format limits to about a
-million rows each. Tasks only unpack the cell text; Spark gives it the line schema.
+A first, quick step checks each file and cuts its sheets into pieces. These are shuffled, so that even one
+huge workbook is read by many tasks. The tasks only find the cell text; Spark gives it the line schema.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +33,11 @@ HEADERS = {
     "Country": False,
 }
 
-_UNPACKED = ", ".join(
-    [schemas.FAILED_WORKBOOK, "sheet_name string, row_no int"]
-    + [f"{name} string" for name in schemas.LINE_COLUMNS]
-)
-_ROWS_PER_BATCH = 10_000
+PIECE_BYTES = 2 * 1024 * 1024
+
+_ORIGIN = "workbook_id bigint, file_name string, status string, sheet_name string"
+_PIECE = f"{_ORIGIN}, rows_xml binary, strings_xml binary, piece_no int"
+_CELL_TEXTS = ", ".join([_ORIGIN, "row_no int", *[f"{name} string" for name in schemas.LINE_COLUMNS]])
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -56,30 +56,33 @@ def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def unpack(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
-    """Every typed line of every workbook, plus one row per workbook whose ``row_no`` is null.
+def unpack(
+    uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS, piece_bytes: int = PIECE_BYTES
+) -> DataFrame:
+    """Every typed line of every workbook, plus rows without a ``row_no`` that tell a file's or sheet's ``status``.
 
-    All rows carry their workbook's ``status``, so one pass yields both ``loaded_lines`` and
-    ``failed_workbooks``. A bad file never stops the others. ``uploads`` may be a stream.
+    So one pass yields both ``loaded_lines`` and ``failed_workbooks``, and a bad file never stops the
+    others. ``uploads`` may be a stream.
     """
-    schema = StructType.fromDDL(_UNPACKED)
-    arrow_schema = to_arrow_schema(schema)
     sheets = list(dict.fromkeys(sheet_names))
-    no_line = (None,) * (2 + len(HEADERS))
 
-    def unpack_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for workbook_id, file_name, content in zip(*batch.columns):
-                status, rows = xlsx.read_workbook(content.as_py() or b"", sheets, HEADERS)
-                rows.append(no_line)
-                origin = [[value] * len(rows) for value in (workbook_id.as_py(), file_name.as_py(), status)]
-                table = pa.table([*origin, *zip(*rows)], schema=arrow_schema)
-                yield from table.to_batches(_ROWS_PER_BATCH)
-
-    # Unpacking a file costs far more than moving its compressed bytes, so even the load out first.
-    files = uploads.select("workbook_id", "file_name", "content")
-    spread = files.repartition(task_count(uploads.sparkSession), "workbook_id")
-    return spread.mapInArrow(unpack_files, schema).withColumns(
+    def cut(workbook_id: int, file_name: str, content: bytes | None) -> Iterator[list[tuple]]:
+        status, pieces = xlsx.cut_sheets(content or b"", sheets, piece_bytes)
+        if status != xlsx.OK:
+            yield [(workbook_id, file_name, status, None, None, None, 0)]
+        for piece_no, piece in enumerate(pieces):
+            yield [(workbook_id, file_name, status, *piece, piece_no)]
+
+    def read(workbook_id: int, file_name: str, status: str, sheet_name: str, *xml: bytes) -> Iterator[list[tuple]]:
+        rows = []
+        if status == xlsx.OK:
+            status, rows = xlsx.read_rows(xlsx.Piece(sheet_name, *xml), HEADERS)
+        no_line = (None,) * (1 + len(HEADERS))
+        yield [(workbook_id, file_name, status, sheet_name, *row) for row in (*rows, no_line)]
+
+    pieces = _expand(uploads.select("workbook_id", "file_name", "content"), cut, _PIECE)
+    spread = pieces.repartition(task_count(uploads.sparkSession), "workbook_id", "sheet_name", "piece_no")
+    return _expand(spread.drop("piece_no"), read, _CELL_TEXTS).withColumns(
         {
             "quantity": cells.whole_number(F.col("quantity"), "int"),
             "invoice_ts": cells.serial_timestamp(F.col("invoice_ts")),
@@ -89,6 +92,20 @@ def unpack(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> Da
     )
 
 
+def _expand(rows: DataFrame, expand: Callable[..., Iterator[list[tuple]]], schema: str) -> DataFrame:
+    """Call ``expand`` with the values of each row. Every list of rows that it yields leaves as one Arrow batch."""
+    struct = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(struct)
+
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                for made in expand(*[value.as_py() for value in values]):
+                    yield pa.record_batch(list(zip(*made)), schema=arrow_schema)
+
+    return rows.mapInArrow(expand_all, struct)
+
+
 def loaded_lines(unpacked: DataFrame) -> DataFrame:
     """The raw lines, each located by its workbook, sheet and row number."""
     return unpacked.where("row_no IS NOT NULL").select(*schemas.column_names(schemas.WORKBOOK_LINE))
@@ -105,10 +122,12 @@ def audit(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> Dat
 
     Copies are recognised by the SHA-256 digest of their bytes, so only digests are grouped.
     """
+    complaint = F.max(F.nullif(F.col("status"), F.lit(xlsx.OK)))
     contents = (
         unpack(uploads, sheet_names)
-        .groupBy("workbook_id", "file_name", "status")
+        .groupBy("workbook_id", "file_name")
         .agg(
+            F.coalesce(complaint, F.lit(xlsx.OK)).alias("status"),
             F.count("row_no").alias("line_count"),
             F.min("invoice_ts").alias("first_ts"),
             F.max("invoice_ts").alias("last_ts"),

@@ -1,13 +1,15 @@
-"""Takes cell text out of one .xlsx file, inside a task. Typing the cells is left to Spark."""
+"""The two steps of reading an .xlsx file that run inside tasks: cutting its sheets up, and finding cell text."""
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
-from functools import reduce
+from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 OK = "ok"
 MISSING_COLUMN = "missing_column"
@@ -15,48 +17,58 @@ MISSING_SHEET = "missing_sheet"
 UNREADABLE = "unreadable"
 
 # What the archive and XML readers raise for cut-off, encrypted, corrupted or foreign files.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    ElementTree.ParseError,
-    EOFError,
-    LookupError,
-    OSError,
-    RuntimeError,
-    ValueError,
-)
-
-
-def read_workbook(
-    content: bytes, sheet_names: Sequence[str], headers: Mapping[str, bool]
-) -> tuple[str, list[tuple]]:
-    """The file's status, and (sheet name, row number, one text per header) for each non-blank row.
-
-    ``headers`` tells for each wanted header whether its column takes numbers only. A file that is
-    damaged anywhere, or lacks one of the sheets, gives no rows at all.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+
+_NUMBERED_ROW = re.compile(rb"<(\w+:)?row r=")
+_ROW_END = re.compile(rb"</(\w+:)?row\s*>")
+
+
+class Piece(NamedTuple):
+    """Consecutive rows of a sheet, behind its header row, with the strings that cells refer to by number."""
+
+    sheet_name: str
+    rows_xml: bytes
+    strings_xml: bytes
+
+
+def cut_sheets(content: bytes, sheet_names: Sequence[str], piece_bytes: int) -> tuple[str, Iterator[Piece]]:
+    """The file's status, and its sheets in pieces that can be read independently.
+
+    The whole file is checked first, so one that is damaged anywhere, or lacks a sheet, gives no pieces.
     """
-    status, rows = OK, []
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if archive.testzip() is not None:
-                return UNREADABLE, []
-            sheet_parts, shared_strings = _contents(archive)
-            if not set(sheet_names) <= set(sheet_parts):
-                return MISSING_SHEET, []
-            for sheet in sheet_names:
-                places = {}
-                for row_no, cells in _sheet_rows(archive, sheet_parts[sheet], shared_strings):
-                    if row_no == 1:
-                        places = {text: place for place, (text, _) in sorted(cells.items(), reverse=True)}
-                        continue
-                    wanted = [cells.get(places.get(header)) for header in headers]
-                    if any(wanted):
-                        rows.append((sheet, row_no, *map(_usable_text, wanted, headers.values())))
-                if not set(headers) <= set(places):
-                    status = MISSING_COLUMN
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        members, strings_xml = _contents(archive)
+        wanted = [members.get(name) for name in sheet_names]
+        for other in set(archive.namelist()) - set(wanted):
+            archive.read(other)
+        if None in wanted:
+            return MISSING_SHEET, iter(())
+        # Every piece repeats the strings, so pieces grow with them. -1 leaves a sheet whole.
+        sizes = [max(piece_bytes, 4 * len(strings_xml)) if _check(archive, member) else -1 for member in wanted]
     except _DAMAGE:
-        return UNREADABLE, []
-    return status, rows
+        return UNREADABLE, iter(())
+    return OK, (
+        Piece(name, rows_xml, strings_xml)
+        for name, member, size in zip(sheet_names, wanted, sizes)
+        for rows_xml in _cut(archive.open(member), size)
+    )
+
+
+def read_rows(piece: Piece, headers: Mapping[str, bool]) -> tuple[str, list[tuple]]:
+    """The sheet's status, and the row number and one text per header for each non-blank row.
+
+    ``headers`` tells for each wanted header whether its column takes numbers only.
+    """
+    shared_strings = [_joined_text(item) for item in _elements(piece.strings_xml, "si")]
+    places, rows = [None] * len(headers), []
+    for row_no, cells in _filled_cells(piece.rows_xml, shared_strings):
+        if row_no == 1:
+            leftmost = {text: place for place, (text, _) in sorted(cells.items(), reverse=True)}
+            places = [leftmost.get(header) for header in headers]
+        elif any(wanted := [cells.get(place) for place in places]):
+            rows.append((row_no, *map(_usable_text, wanted, headers.values())))
+    return MISSING_COLUMN if None in places else OK, rows
 
 
 def _usable_text(cell: tuple[str | None, bool] | None, numbers_only: bool) -> str | None:
@@ -64,55 +76,92 @@ def _usable_text(cell: tuple[str | None, bool] | None, numbers_only: bool) -> st
     return text if is_number or not numbers_only else None
 
 
-def _contents(archive: zipfile.ZipFile) -> tuple[dict[str, str], list[str]]:
-    """The archive member of each sheet, and the strings that cells refer to by number."""
-    members, shared_strings = {}, []
-    for link in _elements(archive, "xl/_rels/workbook.xml.rels", "Relationship"):
-        member = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
-        members[link.attrib["Id"]] = member
+def _check(archive: zipfile.ZipFile, member: str) -> bool:
+    """Raise unless the member is intact XML. True if it has no comments or the like that could hide a tag."""
+    parser, verbatim = expat.ParserCreate(namespace_separator=" "), []
+    for handler in ("CommentHandler", "StartCdataSectionHandler", "ProcessingInstructionHandler"):
+        setattr(parser, handler, lambda *found: verbatim.append(found))
+    with archive.open(member) as stream:
+        while block := stream.read(1 << 20):
+            parser.Parse(block)
+    parser.Parse(b"", True)
+    return not verbatim
+
+
+def _contents(archive: zipfile.ZipFile) -> tuple[dict[str, str], bytes]:
+    """The archive member of each sheet, and the XML of the shared strings."""
+
+    def read(member: str) -> bytes:
+        _check(archive, member)
+        return archive.read(member)
+
+    targets, members, strings_xml = {}, {}, b""
+    for link in _elements(read("xl/_rels/workbook.xml.rels"), "Relationship"):
+        targets[link.attrib["Id"]] = posixpath.normpath(posixpath.join("xl", link.attrib["Target"])).lstrip("/")
         if link.attrib["Type"].endswith("/sharedStrings"):
-            shared_strings = [_joined_text(item) for item in _elements(archive, member, "si")]
-    sheet_parts = {}
-    for sheet in _elements(archive, "xl/workbook.xml", "sheet"):
+            strings_xml = read(targets[link.attrib["Id"]])
+    for sheet in _elements(read("xl/workbook.xml"), "sheet"):
         attributes = {name.rpartition("}")[2]: value for name, value in sheet.attrib.items()}
-        sheet_parts[attributes["name"]] = members[attributes["id"]]
-    return sheet_parts, shared_strings
+        members[attributes["name"]] = targets[attributes["id"]]
+    return members, strings_xml
+
+
+def _cut(sheet: BinaryIO, size: int) -> Iterator[bytes]:
+    """Cut before a numbered row about every ``size`` bytes, repeating everything up to the first row's end."""
+    piece = sheet.read(size)
+    header_end = _ROW_END.search(piece)
+    head = header_end and piece[: header_end.end()]
+    while block := sheet.read(size):
+        if head and (cut := _NUMBERED_ROW.search(block)):
+            yield piece + block[: cut.start()]
+            piece = head + block[cut.start() :]
+        else:
+            piece += block
+    yield piece
+
+
+def _elements(xml: bytes, tag: str) -> Iterator[ElementTree.Element]:
+    """The complete elements with a tag, in any namespace. The XML may break off, as a piece does."""
+    parser, suffix = ElementTree.XMLPullParser(), "}" + tag
+    for start in range(0, len(xml), 1 << 16):
+        parser.feed(xml[start : start + (1 << 16)])
+        parser.flush()
+        for _, element in parser.read_events():
+            if element.tag.endswith(suffix):
+                yield element
+                element.clear()
 
 
-def _sheet_rows(
-    archive: zipfile.ZipFile, member: str, shared_strings: list[str]
-) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
-    """Each row's number with its filled cells: (text, is it a number) by column number."""
+def _filled_cells(xml: bytes, shared_strings: list[str]) -> Iterator[tuple[int, dict[int, tuple[str | None, bool]]]]:
+    """Each row's number, and (text, is it a number) by column number. An error or unusable value has no text."""
     row_no = 0
-    for row in _elements(archive, member, "row"):
-        row_no = int(row.get("r", row_no + 1))
-        if not 0 < row_no < 2**31:
-            raise ValueError(f"impossible row number {row_no}")
-        namespace = row.tag.removesuffix("row")
+    for row in _elements(xml, "row"):
+        row_no = int(row.get("r")) if re.fullmatch("[0-9]{1,9}", row.get("r", "")) else row_no + 1
+        cell_tag, value_tag, inline_tag = (row.tag.removesuffix("row") + name for name in ("c", "v", "is"))
         place, cells = 0, {}
-        for cell in row.findall(f"{namespace}c"):
-            letters = cell.get("r", "").rstrip("0123456789")
-            place = reduce(lambda number, letter: number * 26 + ord(letter) - 64, letters, 0) or place + 1
-            kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-            if kind == "inlineStr":
-                cells[place] = "".join(map(_joined_text, cell.findall(f"{namespace}is"))), False
-            elif value and kind == "s":
-                cells[place] = shared_strings[int(value)], False
-            elif value and kind == "n":
-                cells[place] = _plain_decimal(value), True
-            elif value:
-                cells[place] = None if kind == "e" else value, False
+        for cell in row.findall(cell_tag):
+            place = _column_number(cell.get("r", "")) or place + 1
+            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+            try:
+                if kind == "inlineStr":
+                    cells[place] = "".join(map(_joined_text, cell.findall(inline_tag))), False
+                elif value and kind == "s":
+                    cells[place] = shared_strings[int(value)], False
+                elif value and kind == "n":
+                    cells[place] = _plain_decimal(value), True
+                elif value:
+                    cells[place] = None if kind == "e" else value, False
+            except (IndexError, ValueError):
+                cells[place] = None, False
         yield row_no, cells
 
 
-def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements with a tag, in any namespace, dropping the content of each after use."""
-    suffix = "}" + tag
-    with archive.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+def _column_number(position: str) -> int:
+    """1 for a position like A7 and 27 for AA7; 0 if it names no column."""
+    number = 0
+    for letter in position.rstrip("0123456789"):
+        number = number * 26 + ord(letter) - ord("@")
+    return number
 
 
 def _joined_text(item: ElementTree.Element) -> str:
