@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from tillframe.queries import catalogue
 
 SOURCE_TABLES = ("invoice_lines", "line_feed", "sheet_rows", "workbooks")
 
@@ -21,6 +24,16 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def collect_together(spark: SparkSession, folder: str, *names: str) -> dict[str, list[Row]]:
+    """The rows of the named queries, each in sorted order. Running them side by side saves time."""
+
+    def collect(name: str) -> list[Row]:
+        return sorted(catalogue()[name](spark.newSession(), folder).collect(), key=_sort_key)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(zip(names, pool.map(collect, names)))
+
+
 def _sort_key(row: Sequence) -> tuple:
     """Exact values come first, so that floating-point noise doesn't change the order."""
     exact = [(at, value) for at, value in enumerate(row) if value is not None and not isinstance(value, float)]

@@ -24,7 +24,6 @@ QUICK_START = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m")
     # A zone with daylight saving time shows up any dependence on the session's zone.
     session = (
         SparkSession.builder.master("local[*]")

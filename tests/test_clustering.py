@@ -9,12 +9,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, collect_together
 from tillframe.functions.scores import tier_name, tier_rank
 from tillframe.operators import features, kmeans, segmentation
 from tillframe.operators.segmentation import PRESET_CENTRES, SegmentModel
-from tillframe.queries import clustering as queries
-from tillframe.queries.rfm import rfm_values
 from tillframe.runtime import literal_table
 from tillframe.schemas import FEATURES, RFM
 from tillframe.settings import Clustering
@@ -29,8 +27,14 @@ def _customers(spark, values):
 
 
 @pytest.fixture(scope="module")
-def values(spark, small_folder) -> np.ndarray:
-    return brute_force.measures(sorted(rfm_values(spark, small_folder).collect()))
+def results(spark, small_folder) -> dict:
+    fits = ("job_segment", "robust_segments", "kmeans_stability", "kmeans_fit", "kmeans_refine")
+    return collect_together(spark, small_folder, *fits, "pca_projection", "rfm_values")
+
+
+@pytest.fixture(scope="module")
+def values(results) -> np.ndarray:
+    return brute_force.measures(results["rfm_values"])
 
 
 @pytest.fixture(scope="module")
@@ -120,17 +124,17 @@ def test_a_model_made_without_customers_scores_nobody(spark):
     assert SegmentModel.from_table(stored).score(_customers(spark, [(1, 1, "1")])).collect() == []
 
 
-def test_refining_follows_lloyds_iteration_exactly(spark, small_folder, values):
+def test_refining_follows_lloyds_iteration_exactly(results, values):
     points = brute_force.features(values)
     centres, iterations = brute_force.lloyd(points, PRESET_CENTRES)
     squares = brute_force.distances(points, centres) ** 2
     members = [squares[squares.argmin(axis=1) == cluster, cluster] for cluster in range(4)]
     expected = [(at, *centres[at], len(members[at]), members[at].sum(), iterations) for at in range(4)]
-    assert_same_rows(queries.kmeans_refine(spark, small_folder), expected)
+    assert_same_rows(results["kmeans_refine"], expected)
 
 
-def test_fitted_centres_are_their_customers_means(spark, small_folder, values, settled_inertia):
-    rows = sorted(queries.kmeans_fit(spark, small_folder).collect())
+def test_fitted_centres_are_their_customers_means(results, values, settled_inertia):
+    rows = results["kmeans_fit"]
     points, centres = brute_force.features(values), [row[1:4] for row in rows]
     labels = brute_force.distances(points, centres).argmin(axis=1)
     _assert_sound_clusters(points, labels, 4, 1.05 * settled_inertia)
@@ -139,32 +143,32 @@ def test_fitted_centres_are_their_customers_means(spark, small_folder, values, s
     assert sum(row.inertia for row in rows) == pytest.approx(brute_force.inertia(points, labels), rel=1e-3)
 
 
-def test_eight_robust_tiers(spark, small_folder, values):
-    rows = sorted(queries.robust_segments(spark, small_folder).collect())
+def test_eight_robust_tiers(results, values):
+    rows = results["robust_segments"]
     points, labels = brute_force.features(values, "robust"), np.array([row.cluster for row in rows])
     preset = brute_force.distances(brute_force.features(values), PRESET_CENTRES).argmin(axis=1)
     _assert_sound_clusters(points, labels, 8, brute_force.inertia(points, preset))
     assert [row.cluster_label for row in rows] == brute_force.tiers(values, labels)
 
 
-def test_every_seed_gives_sound_tiers_and_the_first_is_the_stored_one(spark, small_folder, values, settled_inertia):
-    rows = sorted(queries.kmeans_stability(spark, small_folder).collect())
+def test_every_seed_gives_sound_tiers_and_the_first_is_the_stored_one(results, values, settled_inertia):
+    rows = results["kmeans_stability"]
     for column in ("tier_42", "tier_43", "tier_44"):
         names = [row[column] for row in rows]
         labels = np.array([brute_force.TIERS.index(name) for name in names])
         _assert_sound_clusters(brute_force.features(values), labels, 4, 1.05 * settled_inertia)
         assert names == brute_force.tiers(values, labels)
     assert [row.stable for row in rows] == [len(set(row[1:4])) == 1 for row in rows]
-    stored = sorted(queries.job_segment(spark, small_folder).collect())
+    stored = results["job_segment"]
     assert [row.cluster_label for row in stored] == [row.tier_42 for row in rows]
     assert np.array_equal(brute_force.measures(stored), values)
 
 
-def test_projection_matches_a_singular_value_decomposition(spark, small_folder, values):
+def test_projection_matches_a_singular_value_decomposition(results, values):
     points = brute_force.features(values)
     _, strengths, axes = np.linalg.svd(points - points.mean(axis=0), full_matrices=False)
     axes *= np.sign([max(axis, key=abs) for axis in axes])[:, None]
-    rows = sorted(queries.pca_projection(spark, small_folder).collect())
+    rows = results["pca_projection"]
     assert np.allclose([(row.pc1, row.pc2) for row in rows], points @ axes[:2].T)
     assert np.allclose([(row.pc1_ratio, row.pc2_ratio) for row in rows], strengths[:2] ** 2 / (strengths**2).sum())
 

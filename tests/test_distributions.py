@@ -1,5 +1,6 @@
 """Ranks, running totals, quartiles and histograms, spread over many partitions and compared with NumPy."""
 
+import math
 from decimal import Decimal
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, collect_together
 from tillframe import runtime
 from tillframe.operators import distributions, ranking
 from tillframe.runtime import literal_table
@@ -90,3 +91,14 @@ def test_estimated_quartiles_are_within_one_percent_of_their_rank(spark):
     estimated = distributions.approx_quartiles(values, ["measure"]).first()
     assert estimated.n == 200_000
     assert estimated[2:] == pytest.approx((50_000, 100_000, 150_000), abs=2_000)
+
+
+def test_estimated_tier_quartiles_lie_between_the_neighbouring_ranks(spark, awkward_folder):
+    results = collect_together(spark, awkward_folder, "assign_segments", "approx_segment_quartiles")
+    assert len(results["approx_segment_quartiles"]) == 12
+    for tier, measure, n, *estimates in results["approx_segment_quartiles"]:
+        values = sorted(float(row[measure]) for row in results["assign_segments"] if row.cluster_label == tier)
+        assert n == len(values)
+        for share, estimate in zip((0.25, 0.5, 0.75), estimates):
+            lowest, highest = math.floor((share - 0.01) * n), math.ceil((share + 0.01) * n)
+            assert values[max(lowest, 1) - 1] <= estimate <= values[min(highest, n) - 1]

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.building import SHOP, cleaned, write_sources, yearly_workbook
-from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, collect_together, run_sql
 from tillframe import cli
 from tillframe.plans import rebuild, recovery, silver
 from tillframe.queries import warehouse as queries
@@ -35,6 +35,11 @@ def uploaded_lines(spark, small_folder, tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("uploaded"), invoice_lines=rows)
 
 
+@pytest.fixture(scope="module")
+def results(spark, small_folder) -> dict:
+    return collect_together(spark, small_folder, "job_ingest", "job_all", "job_resume")
+
+
 def test_ingest_reports_every_step_and_replaces_its_tables(spark, stocked, tmp_path):
     settings = tmp_path / "settings.toml"
     settings.write_text(f'[folders]\nroot = "{tmp_path}"\n')
@@ -90,14 +95,14 @@ def test_a_resumed_rebuild_leaves_the_earlier_layers_alone(stocked):
     assert tuple(stocked.read_report(reports.TOP_PRODUCTS_PER_SEGMENT).first()) == ("Champions", 1, 1, "RED MUG", 15)
 
 
-def test_ingest_cleans_the_lines_of_the_workbooks(spark, small_folder, uploaded_lines):
-    assert_matches_sql(queries.job_ingest(spark, small_folder), uploaded_lines, CLEAN_TRANSACTIONS_SQL)
+def test_ingest_cleans_the_lines_of_the_workbooks(results, uploaded_lines):
+    assert_same_rows(results["job_ingest"], run_sql(uploaded_lines, CLEAN_TRANSACTIONS_SQL)[1])
 
 
-def test_full_and_resumed_rebuilds_agree_with_the_sql(spark, small_folder, uploaded_lines):
-    rebuilt = queries.job_all(spark, small_folder)
-    scores = f"SELECT * EXCLUDE (r_score, f_score, m_score) FROM ({JOB_RFM_SQL})"
-    assert_matches_sql(rebuilt.select(*rebuilt.columns[:6]), uploaded_lines, scores)
+def test_full_and_resumed_rebuilds_agree_with_the_sql(results, uploaded_lines):
+    rows = results["job_all"]
+    _, scores = run_sql(uploaded_lines, f"SELECT * EXCLUDE (r_score, f_score, m_score) FROM ({JOB_RFM_SQL})")
+    assert_same_rows([row[:6] for row in rows], scores)
 
     _, controls = run_sql(
         uploaded_lines,
@@ -109,11 +114,10 @@ def test_full_and_resumed_rebuilds_agree_with_the_sql(spark, small_folder, uploa
             UNION ALL SELECT 'segment_summary', 4, count(*) FROM ({JOB_RFM_SQL})
             ORDER BY 1""",
     )
-    rows = rebuilt.collect()
     labels = [row.cluster_label for row in rows]
     assert [row.tier_customers for row in rows] == [labels.count(label) for label in labels]
     assert {row.rule_count for row in rows} == {controls[0][1]}
-    assert_same_rows(queries.job_resume(spark, small_folder), controls)
+    assert_same_rows(results["job_resume"], controls)
 
 
 def test_a_rebuild_without_workbooks_stores_empty_tables(spark, empty_folder):

@@ -9,7 +9,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.comparing import assert_same_rows
-from tillframe import runtime
+from tillframe import files, runtime
 from tillframe.runtime import literal_table
 from tillframe.settings import Folders, Settings
 from tillframe.sources.reports import Report
@@ -101,6 +101,15 @@ def test_settings_override_defaults_and_refuse_unknown_keys(tmp_path):
         Settings.from_file(str(path))
 
 
+def test_a_temporary_table_removes_only_itself(spark):
+    kept = runtime.scratch_table(spark.range(3))
+    with runtime.temporary_table(spark.range(5)) as temporary:
+        assert temporary.count() == 5
+        its_files = temporary.inputFiles()
+    assert not any(files.exists(spark, path) for path in its_files)
+    assert kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = Mock()

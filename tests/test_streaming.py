@@ -8,13 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.building import SHOP, delivered, frame, line, upload, yearly_workbook
+from tests.building import SHOP, delivered, frame, line, upload, write_sources, yearly_workbook
 from tests.comparing import assert_same_rows, run_sql
 from tillframe.operators import segmentation
 from tillframe.plans import customers
 from tillframe.queries import common
 from tillframe.queries.loading import workbook_ingest
-from tillframe.queries.streams import stream_workbook_ingest
+from tillframe.queries.streams import stream_kmeans_update, stream_workbook_ingest
 from tillframe.queries.updates import RFM_UPSERT_SQL
 from tillframe.runtime import literal_table
 from tillframe.settings import RuleThresholds, Settings
@@ -144,3 +144,9 @@ def test_centres_follow_the_feed_from_where_they_were(spark, small_folder, tmp_p
     assert np.allclose([row[4:7] for row in drift[-4:]], centres)
     assert np.allclose([row.centre_shift for row in drift[-4:]], np.linalg.norm(centres - before, axis=1))
     assert [row.customers for row in drift[-4:]] == np.bincount(labels).tolist()
+
+
+def test_tiers_can_start_from_a_history_without_customers(spark, tmp_path):
+    folder = write_sources(tmp_path, line_feed=[delivered(4, row) for row in SHOP])
+    drift = stream_kmeans_update(spark, folder).select("update_no", "last_batch_id", "cluster_label", "customers")
+    assert_same_rows(drift, [(1, 4, tier, 1) for tier in brute_force.TIERS[:4]])

@@ -4,9 +4,8 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, collect_together
 from tillframe.operators import kmeans, silhouette, validity
-from tillframe.queries.clustering import choose_cluster_count, job_cluster_study, standard_features
 from tillframe.runtime import literal_table
 from tillframe.schemas import FEATURES
 
@@ -69,6 +68,11 @@ def test_estimated_silhouette_is_close(spark, shape):
     assert np.allclose(estimated, _true_silhouettes(points, labels), rtol=0, atol=0.015)
 
 
+def test_estimated_silhouette_of_the_preset_clusters_is_close(spark, awkward_folder):
+    exact, estimated = collect_together(spark, awkward_folder, "cluster_silhouette", "approx_silhouette").values()
+    assert np.allclose(estimated, exact, rtol=0, atol=0.01)
+
+
 def test_the_number_of_planted_groups_is_recommended(spark):
     corners = np.array([(0, 0, 0), (4, 0, 0), (0, 4, 0), (0, 0, 4), (4, 4, 4)]).repeat(60, axis=0)
     cloud = corners + np.random.default_rng(6).normal(scale=0.4, size=corners.shape)
@@ -89,8 +93,8 @@ def test_only_counts_below_the_distinct_points_are_compared(spark):
 
 
 def test_the_study_is_consistent_and_the_recommendation_builds_on_it(spark, small_folder):
-    n = standard_features(spark, small_folder).count()
-    study = sorted(job_cluster_study(spark, small_folder).collect())
+    results = collect_together(spark, small_folder, "job_cluster_study", "choose_cluster_count", "rfm_values")
+    study, n = results["job_cluster_study"], len(results["rfm_values"])
     assert [row.k for row in study] == list(range(2, 11))
     assert [row.k for row in study if row.chosen] == [4]
     assert [row for row in study if row.best_silhouette] == [max(study, key=lambda row: row.silhouette)]
@@ -98,7 +102,7 @@ def test_the_study_is_consistent_and_the_recommendation_builds_on_it(spark, smal
         assert 0 < row.inertia < before
         assert row.calinski_harabasz == pytest.approx((3 * n - row.inertia) / (row.k - 1) / row.inertia * (n - row.k))
 
-    weighed = choose_cluster_count(spark, small_folder).collect()
+    weighed = results["choose_cluster_count"]
     assert_same_rows([row[:5] for row in weighed], [row[:5] for row in study])
     (recommended,) = [row for row in weighed if row.recommended]
     assert recommended == max((row for row in weighed if row.usable), key=lambda row: row.score)

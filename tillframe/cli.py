@@ -63,7 +63,9 @@ def query(given: Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("tillframe").getOrCreate()
+    # A stream that runs for months would otherwise keep the checkpoints of every micro-batch.
+    tidy = SparkSession.builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    return SparkSession.getActiveSession() or tidy.appName("tillframe").getOrCreate()
 
 
 def _warehouse(given: Namespace) -> Warehouse:

@@ -1,4 +1,7 @@
-"""Looking at folders through the session's Hadoop file system, so that any storage scheme works."""
+"""Working with folders through the session's Hadoop file system, so that any storage scheme works."""
+
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -36,6 +39,15 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def create_own_folder(spark: SparkSession, parent: str, purpose: str) -> tuple[str, Callable[[], bool]]:
+    """Make a new folder that lasts until the application ends. Returns it with a way to remove it sooner."""
+    path = f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path, lambda: file_system.delete(location, True)
+
+
 def replacing_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces its whole target and marks it finished, whatever the session's defaults."""
     options = {WRITE_MARKER_OPTION: "true", "partitionOverwriteMode": "static"}

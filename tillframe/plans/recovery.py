@@ -4,8 +4,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillframe import files
 from tillframe.plans import rebuild
-from tillframe.sources import files
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
 

@@ -13,7 +13,7 @@ from tillframe.operators.baskets import basket_entries
 from tillframe.operators.features import fit_scaling
 from tillframe.plans.customers import store_segments
 from tillframe.plans.silver import read_clean_lines, store_clean_lines
-from tillframe.runtime import checkpoint, scratch_table
+from tillframe.runtime import checkpoint, temporary_table
 from tillframe.sources import reports, tables, workbooks
 from tillframe.sources.warehouse import Warehouse
 
@@ -26,9 +26,9 @@ def ingest(warehouse: Warehouse) -> Counts:
     """Load the workbooks into bronze, list those that can't be loaded, and clean bronze into silver."""
     settings = warehouse.settings
     uploads = workbooks.read_uploads(warehouse.spark, settings.folders.workbooks)
-    unpacked = scratch_table(workbooks.unpack(uploads, settings.sheet_names))
-    warehouse.replace(tables.TRANSACTIONS_CONCAT, workbooks.loaded_lines(unpacked))
-    failed = warehouse.replace(tables.FAILED_WORKBOOKS, workbooks.failed_workbooks(unpacked))
+    with temporary_table(workbooks.unpack(uploads, settings.sheet_names)) as unpacked:
+        warehouse.replace(tables.TRANSACTIONS_CONCAT, workbooks.loaded_lines(unpacked))
+        failed = warehouse.replace(tables.FAILED_WORKBOOKS, workbooks.failed_workbooks(unpacked))
     if failed:
         log.warning("%d workbooks could not be loaded; see %s", failed, warehouse.path(tables.FAILED_WORKBOOKS))
 
@@ -82,7 +82,10 @@ def profile_tiers(warehouse: Warehouse) -> Counts:
 
 
 def explore(warehouse: Warehouse, bronze: DataFrame | None = None) -> Counts:
-    """Report on missing values and markets in the raw lines, and on the best products in silver."""
+    """Report on missing values and markets in bronze, and on the best products in silver.
+
+    Pass ``bronze`` where the raw lines are kept in a table outside the warehouse.
+    """
     if bronze is None:
         bronze = warehouse.read(tables.TRANSACTIONS_CONCAT)
     products = checkpoint(sales.top_products(read_clean_lines(warehouse), 20))

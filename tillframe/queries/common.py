@@ -1,14 +1,19 @@
 """The steps with which many queries begin."""
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe.operators import cleaning, rfm, segmentation
 from tillframe.plans import silver
-from tillframe.runtime import checkpoint, scratch_folder, scratch_table
+from tillframe.runtime import checkpoint, scratch_table, shared_folder
 from tillframe.settings import Folders, Settings
 from tillframe.sources import inputs
 from tillframe.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 
 def kept_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lines of the history that pass the cleaning filters, for results that repeats can't change."""
@@ -38,9 +43,11 @@ def preset_tiers(lines: DataFrame) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession, sf_dir: str, **settings) -> Warehouse:
-    """An empty warehouse whose source is the folder's table of workbooks."""
-    root, workbooks = scratch_folder(spark, "warehouse"), inputs.source_path(sf_dir, "workbooks")
-    return Warehouse(spark, Settings(Folders.under(root, workbooks=workbooks), **settings))
+    """An empty warehouse whose source is the folder's table of workbooks. It is kept for inspection."""
+    root = f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+    log.info("tables and reports go to %s", root)
+    folders = Folders.under(root, workbooks=inputs.source_path(sf_dir, "workbooks"))
+    return Warehouse(spark, Settings(folders, **settings))
 
 
 def warehouse_with_silver(spark: SparkSession, sf_dir: str, **settings) -> Warehouse:

@@ -1,16 +1,16 @@
 """Working storage and sizing on the cluster that a session runs on.
 
 Intermediate results go to the shared folder named by ``spark.checkpoint.dir``, so they outlive any
-executor. The library never deletes them: let that folder expire old entries, or switch on
-``spark.cleaner.referenceTracking.cleanCheckpoints``.
+executor. Scratch folders are removed when the application ends. Checkpoints are Spark's to remove, which
+it does if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 """
 
 from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillframe import files
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -44,8 +46,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A new, empty folder in the shared folder, for as long as the application runs."""
+    path, _ = files.create_own_folder(spark, shared_folder(spark), purpose)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -56,9 +59,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: for large results whose readers need only some rows or columns."""
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that gives its space back as soon as the block is left."""
+    folder, remove = files.create_own_folder(rows.sparkSession, shared_folder(rows.sparkSession), "table")
+    try:
+        yield _written(rows, folder)
+    finally:
+        remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe import schemas
+from tillframe.files import replacing_writer
 from tillframe.functions.scores import SEGMENT_NAMES
 from tillframe.schemas import MONEY
-from tillframe.sources.files import replacing_writer
 
 _DIALECT = {
     "header": True,

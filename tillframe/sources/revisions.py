@@ -15,9 +15,9 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillframe import files
 from tillframe.runtime import literal_table
 from tillframe.schemas import shaped
-from tillframe.sources import files
 
 _FULL = "full"
 _CHANGES = "changes"

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillframe import files
 from tillframe.runtime import literal_table
 from tillframe.schemas import shaped
 from tillframe.settings import Settings
-from tillframe.sources import files
 from tillframe.sources.reports import Report
 from tillframe.sources.revisions import RevisedTable
 from tillframe.sources.tables import Table

@@ -43,7 +43,7 @@ _CELL_TEXTS = ", ".join([_ORIGIN, "row_no int", *[f"{name} string" for name in s
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Workbooks from a Parquet table of uploads, or from all .xlsx files at or below ``path``.
 
-    Loose files are identified by a hash of their path.
+    Loose files are identified by a hash of their path. Spark passes over those of length zero.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.WORKBOOK).parquet(path)
