@@ -78,6 +78,14 @@ def test_a_stream_combines_copies_before_the_shuffle(spark, warehouse, tmp_path)
     assert "HashAggregate" in plan[plan.rindex("Exchange") :]
 
 
+@pytest.mark.parametrize(("lines_for_own_files", "shuffles"), [(0, 1), (1000, 2)])
+def test_only_small_loads_are_gathered_by_time(spark, warehouse, monkeypatch, lines_for_own_files, shuffles):
+    monkeypatch.setattr(silver, "_LINES_FOR_OWN_FILES", lines_for_own_files)
+    assert silver.store_clean_lines(warehouse, frame(spark, SHOP)) == 9
+    monkeypatch.setattr(Warehouse, "replace", lambda _warehouse, _table, rows: _plan(rows))
+    assert silver.store_clean_lines(warehouse, frame(spark, SHOP)).count("Exchange") == shuffles
+
+
 def test_a_merge_reads_only_the_months_it_touches(spark, warehouse, configure, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     silver.store_clean_lines(warehouse, frame(spark, SHOP))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators import cleaning
-from tillframe.runtime import Sized
+from tillframe.runtime import Sized, task_count
 from tillframe.schemas import CLEAN_LINE, LINE_COLUMNS, column_names
 from tillframe.sources.tables import LINES_BY_KIND, REJECTED_LINES, TRANSACTIONS_CLEAN
 from tillframe.sources.warehouse import Warehouse
@@ -16,15 +16,25 @@ log = logging.getLogger(__name__)
 # The table is partitioned by month, written like 201103. Undated lines are in partition 0.
 _INVOICE_MONTH = "coalesce(year(invoice_ts) * 100 + month(invoice_ts), 0)"
 
+# From this many lines per task, each task has enough of every month for a file of its own.
+_LINES_FOR_OWN_FILES = 2_000_000
 
-def store_clean_lines(warehouse: Warehouse, raw_lines: DataFrame) -> int:
-    """Replace the silver table with the cleaned ``raw_lines``, and return their number.
 
-    The tasks that drop repeats write one file per month themselves, so the lines are shuffled only once.
+def _laid_out(lines: DataFrame, at_most: int) -> DataFrame:
+    """Add the partition column to lines that are about to be written.
+
+    Small loads are dealt out in equal stretches of time, so that they don't end up in many tiny files. The
+    hash lets even one busy minute span several tasks. Large loads are spared that shuffle.
     """
-    lines = cleaning.clean_lines(raw_lines, warehouse.settings.cleaning)
-    bookkeeping = {"first_batch": F.lit(None), "invoice_month": F.expr(_INVOICE_MONTH)}
-    return warehouse.replace(TRANSACTIONS_CLEAN, lines.withColumns(bookkeeping))
+    dated = lines.withColumn("invoice_month", F.expr(_INVOICE_MONTH))
+    is_large = at_most >= _LINES_FOR_OWN_FILES * task_count(lines.sparkSession)
+    return dated if is_large else dated.repartitionByRange("invoice_ts", F.xxhash64(*LINE_COLUMNS))
+
+
+def store_clean_lines(warehouse: Warehouse, raw_lines: DataFrame) -> int:
+    """Replace the silver table with the cleaned lines of a stored raw table, and return their number."""
+    lines = cleaning.clean_lines(raw_lines, warehouse.settings.cleaning).withColumn("first_batch", F.lit(None))
+    return warehouse.replace(TRANSACTIONS_CLEAN, _laid_out(lines, at_most=raw_lines.count()))
 
 
 def read_clean_lines(warehouse: Warehouse) -> DataFrame:
@@ -63,9 +73,7 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     nearby = stored.where(F.col("invoice_month").isin(months)).alias("stored")
     resent = nearby.join(offered.for_join.alias("offered"), same_line, "left_semi")
     missing = offered.rows.alias("offered").join(resent, same_line, "left_anti")
-    new_lines = cleaning.add_revenue(missing).withColumn("invoice_month", F.expr(_INVOICE_MONTH))
-    # Bringing each month together keeps frequent merges from adding many tiny files. Spark splits busy months.
-    return warehouse.append(TRANSACTIONS_CLEAN, new_lines.hint("rebalance", "invoice_month"))
+    return warehouse.append(TRANSACTIONS_CLEAN, _laid_out(cleaning.add_revenue(missing), at_most=offered.count))
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[int, int]:
