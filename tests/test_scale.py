@@ -43,6 +43,19 @@ def test_a_dominant_group_of_equal_values_is_ranked_by_many_tasks(spark, as_on_a
     assert _largest_share(checkpointed[0][1]) < 0.25
 
 
+def test_ranks_stay_whole_when_shuffle_files_are_lost(spark, as_on_a_cluster, monkeypatch):
+    environment = spark.sparkContext._jsc.sc().env()
+
+    def checkpoint_and_lose_executor(rows):
+        stored = runtime.checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return stored
+
+    monkeypatch.setattr(ranking, "checkpoint", checkpoint_and_lose_executor)
+    ranked = ranking.with_rank(spark.range(50_000).repartition(8), ["id"], running=["id"])
+    assert ranked.where("rank = id + 1 AND cum_id = id * (id + 1) / 2").count() == 50_000
+
+
 def test_a_hot_key_is_looked_up_by_many_tasks(spark, as_on_a_cluster, configure, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
     configure({"spark.sql.shuffle.partitions": "32"})

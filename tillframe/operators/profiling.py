@@ -180,7 +180,7 @@ def tier_kpis(customers: DataFrame, tier: str) -> DataFrame:
 
 
 def tier_drilldown(customers: DataFrame, tier: str, bins: int = 40) -> DataFrame:
-    """Histograms of one tier's RFM values, with ``tier_kpis`` beside every bin."""
+    """Histograms of one tier's RFM values, with the three rows of ``tier_kpis`` joined to their bins."""
     binned = distributions.histogram(long_form(in_tier(customers, tier), MEASURES), bins)
     return binned.withColumnRenamed("n", "customers").join(F.broadcast(tier_kpis(customers, tier)), "measure")
 

@@ -53,6 +53,7 @@ def approx_silhouette(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame
     )
     steps = [f"floor(asinh(try_divide({name} - mean_{name}, radius)) / {_CELL_WIDTH})" for name in FEATURES]
     cell = ", ".join(f"greatest(least({step}, {_CELLS_EACH_WAY - 1}), -{_CELLS_EACH_WAY})" for step in steps)
+    # The broadcast side has one row per cluster.
     spots = (
         clustered.join(F.broadcast(clusters), [*by, "cluster"])
         .groupBy(*by, "cluster", F.expr(f"array({cell}) AS cell"))
@@ -83,6 +84,7 @@ def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFra
         F.expr("sum(weight) AS customers"),
         F.expr(f"sum(weight * {value}) FILTER (WHERE neighbour IS NOT NULL) AS summed"),
     )
+    # There is one row per cluster by now.
     clustering = Window.partitionBy(*by)
     overall = F.sum("summed").over(clustering) / F.sum("customers").over(clustering)
     return clusters.select(
@@ -109,6 +111,7 @@ def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> Da
     kept = [*by, "cluster", "spot_id", "weight"]
 
     def measure_tile(tile: pa.Table) -> pa.Table:
+        """Measure the spots of block ``low`` against those of block ``high``, which may be the same block."""
         column = {name: tile[name].to_numpy() for name in tile.column_names}
         some, others = (np.flatnonzero(column["block"] == column[side]) for side in ("low", "high"))
         clusters = np.unique(column["cluster"])

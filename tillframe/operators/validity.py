@@ -27,6 +27,7 @@ def cluster_quality(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     means = ", ".join(f"if(min({name}) = max({name}), min({name}), avg({name}))" for name in FEATURES)
     centres = clustered.groupBy(*by, "cluster").agg(F.expr(f"array({means}) AS mean"))
     point = f"array({', '.join(FEATURES)})"
+    # The broadcast side has one row per cluster, and so has the list of ``parts`` below.
     clusters = (
         clustered.join(F.broadcast(centres), [*by, "cluster"])
         .withColumn("squared", F.expr(_squared_distance(point, "mean")))

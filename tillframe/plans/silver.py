@@ -17,7 +17,7 @@ log = logging.getLogger(__name__)
 _INVOICE_MONTH = "coalesce(year(invoice_ts) * 100 + month(invoice_ts), 0)"
 
 # From this many lines per task, each task has enough of every month for a file of its own.
-_LINES_FOR_OWN_FILES = 2_000_000
+_LINES_FOR_OWN_FILES = 500_000
 
 
 def _laid_out(lines: DataFrame, at_most: int) -> DataFrame:

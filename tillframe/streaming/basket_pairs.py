@@ -56,7 +56,8 @@ def _updated_pairs(warehouse: Warehouse, revision: int) -> DataFrame:
     """The last counts of the pairs that are still tracked, plus every occurrence not counted yet.
 
     An entry is *fresh* if it has just arrived or its product has just become frequent. An occurrence of
-    a pair is uncounted exactly if one of its two entries is fresh.
+    a pair is uncounted exactly if one of its two entries is fresh. Baskets are put together from frequent
+    products only, of which there are at most (products per basket) / (minimum support).
     """
     entries = warehouse.revised(BASKET_ENTRIES)
     frequent, baskets = _frequent_items(warehouse, revision)
