@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from tests import brute_force
 from tests.building import SHOP, delivered, frame, line, upload, write_sources, yearly_workbook
 from tests.comparing import assert_same_rows, run_sql
+from tillframe import runtime
 from tillframe.operators import segmentation
 from tillframe.plans import customers
 from tillframe.queries import common
@@ -91,7 +92,9 @@ def test_tier_totals_are_not_added_twice_after_a_crash(spark, warehouse, deliver
     assert_same_rows(totals, [("Loyal", 2, 5), ("Unassigned", 1, 5)])
 
 
-def test_pair_counts_are_right_after_every_batch(spark, warehouse, deliver):
+@pytest.mark.parametrize("broadcast_limit", [0, runtime.BROADCAST_LIMIT_BYTES])
+def test_pair_counts_are_right_after_every_batch(spark, warehouse, deliver, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
     warehouse = Warehouse(spark, Settings(warehouse.settings.folders, basket=RuleThresholds(min_support=0.3)))
     # A and B start out frequent, turn rare while their baskets go on growing, and come back. X starts out rare.
     waves = [

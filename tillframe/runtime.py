@@ -54,7 +54,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, for results that are read repeatedly."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns new identities. Without them Spark can fail to join the result to its source.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
