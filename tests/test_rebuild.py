@@ -56,6 +56,7 @@ def test_ingest_reports_every_step_and_replaces_its_tables(spark, stocked, tmp_p
     assert_same_rows(silver.read_clean_lines(stocked), cleaned(spark, SHOP))
     (failed,) = stocked.read(tables.FAILED_WORKBOOKS).collect()
     assert (Path(failed.file_name).name, failed.status) == ("broken.xlsx", "unreadable")
+    assert rebuild.run(stocked, "sort_lines") == {"sort_lines": {"sorted_lines": 9, "rejected_lines": 9}}
 
 
 @pytest.mark.parametrize(("stage", "start_at"), [("everything", None), ("all", "explore"), ("rfm", "rfm")])

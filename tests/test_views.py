@@ -31,7 +31,7 @@ def test_every_view_is_served_with_and_without_a_rules_table(spark, warehouse):
     warehouse.replace(tables.SEGMENT_SUMMARY, profiling.segment_summary(warehouse.read(tables.CUSTOMER_SEGMENTS)))
 
     shown = {name: view(Views(warehouse)).collect() for name, view in VIEWS.items()}
-    assert [name for name, rows in shown.items() if not rows] == ["basket_rules"]
+    assert [name for name, rows in shown.items() if not rows] == ["tier_moves", "basket_rules"]
     assert_same_rows(shown["overview"], [(4, 14, 3.5, 4, 0)])
     assert_same_rows(shown["drilldown_customers"], [(1, 0, 2, Decimal("16.5"), "455", "Champions", 1)])
     for name in ("tiers", "tier_scores", "tier_z_profile"):
@@ -42,12 +42,16 @@ def test_every_view_is_served_with_and_without_a_rules_table(spark, warehouse):
     assert_same_rows(Views(warehouse, min_lift=2.0).basket_kpis(), [(1, 3.0, 0.4)])
 
 
-def test_a_feed_is_merged_and_streamed_from_the_command_line(spark, warehouse, settings_file, tmp_path):
+def test_tables_are_kept_current_from_the_command_line(spark, warehouse, settings_file, tmp_path):
     silver.store_clean_lines(warehouse, frame(spark, SHOP))
     feed = str(tmp_path / "feed")
     frame(spark, [delivered(1, SHOP[0]), delivered(1, line("77"))], "line_feed").write.parquet(feed)
     cli.main(["merge", "--settings", settings_file, "--feed", feed])
     assert silver.read_clean_lines(warehouse).count() == 10
+    cli.main(["refresh", "--settings", settings_file, "--feed", feed])
+    assert warehouse.revised(tables.CUSTOMER_RFM).read().where("customer_id = 1").first().frequency == 3
+    cli.main(["backfill", "2011-11-01", "2011-12-01", "--settings", settings_file])
+    assert warehouse.read(tables.RFM_HISTORY).count() == 4
     cli.main(["stream", "clean_lines", "--settings", settings_file, "--landing", feed])
     assert warehouse.revised(lines.FEED_LINES).read().count() == 2
 

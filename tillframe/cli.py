@@ -3,11 +3,12 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillframe import queries, schemas
-from tillframe.plans import rebuild, silver
+from tillframe.plans import customers, rebuild, silver
 from tillframe.plans.views import VIEWS, Views
 from tillframe.settings import Settings
 from tillframe.sources.warehouse import MissingTableError, UnfinishedTableError, Warehouse
@@ -40,6 +41,18 @@ def merge(given: Namespace) -> None:
     silver.merge_feed(warehouse, warehouse.spark.read.schema(schemas.FEED_LINE).parquet(given.feed))
 
 
+def refresh(given: Namespace) -> None:
+    """Merge delivered lines all at once, and update the stored RFM values of the customers they touch."""
+    warehouse = _warehouse(given)
+    customers.apply_delivery(warehouse, warehouse.spark.read.schema(schemas.FEED_LINE).parquet(given.feed))
+
+
+def backfill(given: Namespace) -> None:
+    """Store the RFM scores as they stood at the start of each month in a range, keeping other months."""
+    warehouse = _warehouse(given)
+    customers.backfill_scores(warehouse, silver.read_clean_lines(warehouse), given.first, given.last)
+
+
 def stream(given: Namespace) -> None:
     """Keep tables current from the Parquet files that land in a folder."""
     warehouse, job = _warehouse(given), STREAM_JOBS[given.name]
@@ -105,7 +118,11 @@ def _parser() -> ArgumentParser:
 
     for_run = add(run, "stage", {**rebuild.STAGES, rebuild.ALL: rebuild.run_all})
     for_run.add_argument("--start-at", choices=rebuild.REBUILD, help="with 'all': resume at this stage")
-    add(merge).add_argument("--feed", required=True, help="Parquet table of delivered lines")
+    for command in (merge, refresh):
+        add(command).add_argument("--feed", required=True, help="Parquet table of delivered lines")
+    for_backfill = add(backfill)
+    for end in ("first", "last"):
+        for_backfill.add_argument(end, type=date.fromisoformat, help=f"the {end} snapshot, like 2011-03-01")
     for_stream = add(stream, "job", STREAM_JOBS)
     for_stream.add_argument("--landing", required=True, help="folder in which the files arrive")
     for_stream.add_argument("--every", help="keep running at an interval like '1 minute'; otherwise catch up and stop")

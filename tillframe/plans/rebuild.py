@@ -18,6 +18,7 @@ STAGES: dict[str, Callable[[Warehouse], Counts]] = {
     "segment": stages.segment_customers,
     "basket": stages.mine_baskets,
     "profile": stages.profile_tiers,
+    "sort_lines": stages.sort_lines,
     "explore": stages.explore,
     "cluster_study": stages.study_clusters,
 }

@@ -12,7 +12,7 @@ from tillframe.operators import kmeans, profiling, quality, rfm, rules, sales, s
 from tillframe.operators.baskets import basket_entries
 from tillframe.operators.features import fit_scaling
 from tillframe.plans.customers import store_segments
-from tillframe.plans.silver import read_clean_lines, store_clean_lines
+from tillframe.plans.silver import read_clean_lines, store_by_kind, store_clean_lines, store_rejected
 from tillframe.runtime import checkpoint, temporary_table
 from tillframe.sources import reports, tables, workbooks
 from tillframe.sources.warehouse import Warehouse
@@ -42,6 +42,14 @@ def ingest(warehouse: Warehouse) -> Counts:
     }
 
 
+def sort_lines(warehouse: Warehouse) -> Counts:
+    """Store purchases and returns separately, and quarantine the raw lines that cleaning drops."""
+    return {
+        "sorted_lines": store_by_kind(warehouse, read_clean_lines(warehouse)),
+        "rejected_lines": store_rejected(warehouse, warehouse.read(tables.TRANSACTIONS_CONCAT)),
+    }
+
+
 def score_customers(warehouse: Warehouse) -> Counts:
     """Turn silver into each customer's RFM values, quintile scores and rule-based segment."""
     values = rfm.rfm_values(read_clean_lines(warehouse), warehouse.settings.snapshot_date)

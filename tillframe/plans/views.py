@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.scores import TIER_NAMES
 from tillframe.operators import features, profiling, rfm, rules, sales
-from tillframe.plans.customers import read_model
+from tillframe.plans.customers import read_model, rescore
 from tillframe.plans.silver import read_clean_lines
 from tillframe.schemas import FEATURES
 from tillframe.sources.tables import BASKET_RULES, CUSTOMER_SEGMENTS, RFM_TABLE, SEGMENT_SUMMARY
@@ -71,6 +71,10 @@ class Views:
         """Tiers against rule-based segments."""
         return profiling.in_tier_order(profiling.crosstab(self.customers()), "segment")
 
+    def tier_moves(self) -> DataFrame:
+        """The customers whose refreshed RFM values put them in another tier under the stored model."""
+        return rescore(self.warehouse).where("moved")
+
     def drilldown(self) -> DataFrame:
         """The chosen tier's size, means and histograms."""
         return profiling.tier_drilldown(self._customers(), self.tier).orderBy("measure", "bin")
