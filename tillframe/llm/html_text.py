@@ -115,7 +115,7 @@ class _Page(HTMLParser):
         self._run: list[str] = []
         self._run_link_chars = 0
         # Browsers read marked sections as comments, whereas the parser raises on those it doesn't know.
-        self.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
         self.close()
         self._close_through("body")
 

@@ -4,10 +4,26 @@ Every query takes ``(spark, sf_dir)``. Where SQL can state a result, a constant
 DuckDB's dialect, and the tests hold the query to it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillframe.llm import html_text, language, line_dedup, quality, url_filter
+from tillframe.llm import (
+    html_text,
+    jaccard_join,
+    language,
+    line_dedup,
+    mixing,
+    pii,
+    quality,
+    tokenizer,
+    url_filter,
+    vector_dedup,
+)
+from tillframe.llm.domains import DomainClassifier, fit_domain_classifier
+from tillframe.llm.pii_examples import made_up_examples
+from tillframe.llm.vocabulary import Vocabulary
 from tillframe.sources.inputs import source_path
 
 # Verdict, host and path of the rules that pages are judged by.
@@ -19,12 +35,49 @@ URL_RULES = (
     ("block", "com", "/de/"),
 )
 
+# The share of the mix's tokens that each domain of the labels should have.
+MIX_WEIGHTS = {"clean": 0.95, "low_quality": 0.04, "toxic": 0.01}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
     return spark.read.parquet(source_path(folder, name))
 
 
+def label_classifier(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
+    """A classifier of the domains of ``MIX_WEIGHTS``, from 0/1 labels for ``toxic`` and ``quality``."""
+    domain = (
+        F.when(F.col("toxic") == 1, "toxic")
+        .when(F.col("quality") == 0, "low_quality")
+        .when((F.col("quality") == 1) & (F.col("toxic") == 0), "clean")
+    )
+    return fit_domain_classifier(docs, labels.select("doc_id", domain.alias("domain")))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the certain spans, and a list of all spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("certain", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, pii.fit_span_model(made_up_examples(spark)))
+    return found.withColumn("certain", F.filter("spans", lambda span: span["certain"])).select(
+        "doc_id",
+        *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(listed(F.col("certain")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four best segmentations of every document, and whether the best decodes to its text."""
+    return tokenizer.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), Vocabulary())
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model that hasn't seen the quarter of them marked ``held_out``.
 
@@ -54,6 +107,26 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group, when documents link that have 85% of their four-word shingles in common."""
+    likeness = jaccard_join.Likeness(words=4, similarity=Fraction("0.85"))
+    return jaccard_join.near_duplicate_groups(read_table(spark, sf_dir, "documents"), likeness)
+
+
+def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How often to take each document of each source, so that the mix has ``MIX_WEIGHTS``."""
+    docs = read_table(spark, sf_dir, "documents")
+    classifier = label_classifier(docs, read_table(spark, sf_dir, "labels"))
+    rated = mixing.mixing_rates(docs, classifier, MIX_WEIGHTS, columns=["doc_id", "source"])
+    posteriors = (F.coalesce(F.col("posteriors")[domain], F.lit(0.0)).alias(f"p_{domain}") for domain in MIX_WEIGHTS)
+    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's group, when vectors link whose cosine is 0.95 or more."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share, as a digest."""
     cleaned = line_dedup.drop_common_lines(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
