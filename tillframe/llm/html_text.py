@@ -27,7 +27,14 @@ _NEVER_TEXT = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
+_ENDS_OPEN = {
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "td": {"td", "th"},
+    "th": {"td", "th"},
+    "tr": {"td", "th", "tr"},
+}
 
 # Words in a class, id or role by which pages mark what surrounds their content.
 _FURNITURE_NAME = re.compile(
@@ -37,6 +44,8 @@ _FURNITURE_NAME = re.compile(
 )
 _HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Eight digits are already beyond Unicode, and Python refuses to read thousands.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 _LINK_LIST_SHARE = 0.7
 
@@ -46,10 +55,10 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.4) -> DataFrame:
 
     The subtree whose children have the largest sum of densities is content. The lowest density on its path
     to the body is the threshold that other branches must reach for their own best subtree to count too, if
-    that has ``min_share`` of the largest sum. Content inside an ``article`` element stands for that article.
-    Scripts, hidden elements and whatever the markup calls navigation, advert, comment or the like hold no
-    content. References are decoded, white space in a block becomes one space, and blocks are joined by line
-    feeds in page order.
+    that has ``min_share`` of the largest sum. Content inside an ``article`` element stands for that article,
+    and where articles have a main headline, only they compete. Scripts, hidden elements and whatever the markup
+    calls navigation, advert, comment or the like hold no content. References are decoded, white space in a
+    block becomes one space, and blocks are joined by line feeds in page order.
 
     Null or empty HTML, and a page with no content, give an empty text. Unclosed tags are closed as a browser
     would in the common cases. Pages of any length and depth are read whole, and repeated rows each come back.
@@ -114,8 +123,9 @@ class _Page(HTMLParser):
         self._open, self._open_blocks, self._depths = self.nodes[:], self.nodes[:], Counter()
         self._run: list[str] = []
         self._run_link_chars = 0
+        html = _OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}"))
         # Browsers read marked sections as comments, whereas the parser raises on those it doesn't know.
-        self.feed(html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<!-["))
+        self.feed(html.replace("<![", "<!-["))
         self.close()
         self._close_through("body")
 
@@ -124,7 +134,7 @@ class _Page(HTMLParser):
             self._end_text()
         if tag in _CHILDLESS or tag in ("html", "head", "body"):
             return
-        while tag in _BLOCKS and not self._open[-1].excluded and self._ends(tag, self._open_blocks[-1].tag):
+        while tag in _BLOCKS and self._ends_open_block(tag):
             self._close_through(self._open_blocks[-1].tag)
         node = self._add(tag, self._open[-1])
         given = {name: (value or "").lower() for name, value in attrs}
@@ -150,9 +160,10 @@ class _Page(HTMLParser):
             self._run.append(data)
             self._run_link_chars += len(data.strip()) if self._depths["a"] else 0
 
-    @staticmethod
-    def _ends(tag: str, open_tag: str) -> bool:
-        return open_tag == "p" or open_tag in _ENDS_OPEN.get(tag, ()) or tag == "tr" and open_tag in ("td", "th", "tr")
+    def _ends_open_block(self, tag: str) -> bool:
+        block = self._open_blocks[-1]
+        is_shielded = self._open[-1].excluded and not block.excluded
+        return not is_shielded and (block.tag == "p" or block.tag in _ENDS_OPEN.get(tag, ()))
 
     def _add(self, tag: str, parent: _Node) -> _Node:
         self.nodes.append(_Node(tag, parent, len(self.nodes)))
@@ -208,7 +219,8 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _content_roots(nodes: list[_Node], min_share: float) -> set[_Node]:
-    peak = nodes[0].best
+    headed = [node.best for node in nodes if node.tag == "article" and node.holds_headline and node.density]
+    peak = max(headed, key=lambda node: node.density_sum, default=nodes[0].best)
     if not peak.density_sum:
         return set()
     path = [peak]
