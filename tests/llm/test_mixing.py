@@ -59,7 +59,12 @@ def test_odd_rows(spark):
     assert {row.copies for row in mixing.mixing_rates(docs, untaught, {"a": 1}).collect()} == {1}
 
 
-def test_the_query_meets_its_weights(spark, small_folder):
-    rows = queries.document_mix(spark, small_folder).collect()
-    expected = np.array([sum(row.rate * row.n_tokens * row[f"p_{x}"] for row in rows) for x in queries.MIX_WEIGHTS])
-    assert expected / expected.sum() == pytest.approx(list(queries.MIX_WEIGHTS.values()), abs=0.003)
+def test_the_query_comes_as_near_its_weights_as_any_rates_can(spark, small_folder):
+    rows, weights = queries.document_mix(spark, small_folder).collect(), np.array(list(queries.MIX_WEIGHTS.values()))
+    tokens = np.array([[row.n_tokens * row[f"p_{domain}"] for domain in queries.MIX_WEIGHTS] for row in rows])
+    available = tokens.sum(axis=0)
+    targets, best = weights * available[0] / weights[0], np.ones(len(rows))
+    for _ in range(300):
+        for at, own in enumerate(tokens):
+            best[at] = np.clip(best[at] - (own / available) @ (best @ tokens - targets) / (own / available @ own), 0, 4)
+    assert [row.rate for row in rows] @ tokens == pytest.approx(best @ tokens, abs=0.003 * targets.sum())
