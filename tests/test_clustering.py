@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.comparing import assert_same_rows, collect_together
 from tillframe.functions.scores import tier_name, tier_rank
-from tillframe.operators import features, kmeans, segmentation
+from tillframe.operators import features, geometry, kmeans, segmentation
 from tillframe.operators.segmentation import PRESET_CENTRES, SegmentModel
 from tillframe.runtime import literal_table
 from tillframe.schemas import FEATURES, RFM
@@ -90,7 +90,38 @@ def test_fit_is_as_good_as_mllib_however_the_points_are_partitioned(spark):
     assert (brute_force.distances(cloud, fitted.centres).min(axis=1) ** 2).sum() <= 1.005 * cost
 
 
-def test_points_in_one_grid_cell_still_get_their_own_clusters(spark):
+def test_the_best_start_is_chosen_only_after_all_have_settled(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    cloud = random.normal(size=(900, 3)) * 0.6 + 1.5 * random.normal(size=(9, 3))[random.integers(0, 9, 900)]
+    seeds, starts = kmeans._seeds, []
+    monkeypatch.setattr(kmeans, "_seeds", lambda *arguments: starts.extend(seeds(*arguments)) or starts)
+    fitted = kmeans.fit(_points(spark, cloud), Clustering(k=5))
+
+    def cost(centres) -> float:
+        return brute_force.inertia(cloud, brute_force.distances(cloud, centres).argmin(axis=1))
+
+    settled = [brute_force.lloyd(cloud, start)[0] for start in starts]
+    early_leader = settled[np.argmin([cost(start) for start in starts])]
+    assert len({str(start) for start in starts}) == 10
+    assert cost(fitted.centres) == pytest.approx(min(map(cost, settled)))
+    assert cost(early_leader) > 1.001 * cost(fitted.centres)
+
+
+def test_seeds_are_drawn_by_weight_and_squared_distance():
+    block, weights = np.array([[0.0, 1, 2, -1], [0] * 4, [0] * 4]), np.array([9, 1, 1, 3])
+    draws = [(np.zeros((1, 3)), geometry.salt(number)) for number in range(4000)]
+    drawn = geometry.draw_far_points(block, weights, draws)[:, 1]
+    assert [(drawn == x).mean() for x in block[0]] == pytest.approx([0, 1 / 8, 4 / 8, 3 / 8], abs=0.025)
+
+
+def test_combining_sums_on_the_executors_changes_no_fit(spark, as_on_a_cluster, monkeypatch):
+    points = _points(spark, [(at % 3 * 9, at / 50, 0) for at in range(30)])
+    direct = kmeans.fit(points, Clustering(k=3))
+    monkeypatch.setattr(kmeans, "_MOST_PARTS_COLLECTED", 2)
+    assert np.allclose(kmeans.fit(points, Clustering(k=3)).centres, direct.centres)
+
+
+def test_very_close_points_still_get_their_own_clusters(spark):
     close = [(0, 0, 0), (1e-6, 0, 0), (0, 1e-6, 0), (90, 90, 90)]
     assert sorted(kmeans.fit(_points(spark, close * 3)).sizes) == [3, 3, 3, 3]
 

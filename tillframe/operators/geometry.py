@@ -6,6 +6,10 @@ A block has one row per coordinate and one column per point.
 import numpy as np
 
 _CHUNK_POINTS = 256
+# A draw is a time and three coordinates.
+_DRAW_WIDTH = 4
+# The last digits of scaled features depend on the order of summation, and must not change a draw.
+_IDENTITY_DECIMALS = 8
 
 
 def squared_distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -32,40 +36,69 @@ def moved(centres: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return means, ((means - centres) ** 2).sum(axis=1)
 
 
-def spread_seeds(block: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii 2007): draw a few far points and keep the most useful."""
-    chosen, gaps, odds = [], np.full(len(weights), np.inf), weights
-    while len(chosen) < k and odds.any():
-        drawn = random.choice(len(weights), 2 + int(np.log(k)) if chosen else 1, p=odds / odds.sum())
-        remaining = np.minimum(gaps, squared_distances(block[:, drawn], block))
-        best = (remaining @ weights).argmin()
-        chosen.append(drawn[best])
-        gaps, odds = remaining[best], remaining[best] * weights
-    return block[:, chosen].T
+def salt(*numbers: int) -> np.uint64:
+    """A well-mixed 64-bit number for one draw."""
+    return np.random.SeedSequence([abs(number) for number in numbers]).generate_state(1, np.uint64)[0]
 
 
-def distance_sums(
-    block: np.ndarray, variances: np.ndarray, members: np.ndarray, some: np.ndarray, others: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per cluster, the summed distances from each of ``some`` to all ``others``, and the other way round.
+def draw_far_points(block: np.ndarray, weights: np.ndarray, draws: list[tuple[np.ndarray, np.uint64]]) -> np.ndarray:
+    """For each (centres, salt), draw a point by its weight times its squared distance from those centres.
 
-    ``some`` and ``others`` index the block. ``members`` tells how many members of each cluster a point
-    stands for, and ``variances`` how widely they lie around it. Distances exist only a chunk at a time.
+    The points race with exponential times at those rates, and a row holds the winner's time and coordinates.
+    A time depends only on the point and the salt, so the winner is the same however the points are divided
+    into blocks. A point that is a centre already never finishes.
+    """
+    identity = np.zeros(len(weights), np.uint64)
+    for coordinate in block:
+        identity = _mixed(identity ^ (coordinate.round(_IDENTITY_DECIMALS) + 0.0).view(np.uint64))
+    winners = []
+    for centres, own_salt in draws:
+        rates = weights * (squared_distances(centres.T, block).min(axis=0) if len(centres) else 1)
+        waits = -np.log(((_mixed(identity ^ own_salt) >> 12) + 0.5) / 2**52)
+        times = np.divide(waits, rates, out=np.full(len(rates), np.inf), where=rates > 0)
+        winners.append([times.min(), *block[:, times.argmin()]])
+    return np.array(winners)
+
+
+def earlier_draws(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The winners between two flattened results of ``draw_far_points``."""
+    one, other = one.reshape(-1, _DRAW_WIDTH), other.reshape(-1, _DRAW_WIDTH)
+    return np.where(one[:, :1] <= other[:, :1], one, other).ravel()
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The output function of the SplitMix64 generator (Steele et al. 2014)."""
+    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ (values >> 31)
+
+
+def distance_sums(some: np.ndarray, others: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """The summed distances from each of ``some`` to the members of each cluster among ``others``.
+
+    Both blocks have a last row of variances, telling how widely a point's members lie around it. ``members``
+    has a row for each of ``others`` and a column per cluster. Distances exist only a chunk at a time.
     """
     # One matrix product gives |x|^2 + |y|^2 - 2xy. Shaving the norms by more than its rounding error makes
     # the distance between equal points exactly 0.
-    norms, ones = (block**2).sum(axis=0) * (1 - 2e-15) + variances, np.ones(len(variances))
-    left = np.column_stack([*block, norms, ones])[some]
-    right = np.column_stack([*(-2 * block), ones, norms])[others]
-    left_members, right_members = members[some], members[others]
-    outward, inward = np.zeros(left_members.shape), np.zeros(right_members.shape)
-    for rows in _chunks(len(some)):
-        for columns in _chunks(len(others)):
+    own_norms, other_norms = ((block[:-1] ** 2).sum(axis=0) * (1 - 2e-15) + block[-1] for block in (some, others))
+    left = np.column_stack([*some[:-1], own_norms, np.ones(len(own_norms))])
+    right = np.column_stack([*(-2 * others[:-1]), np.ones(len(other_norms)), other_norms])
+    sums = np.zeros((len(left), members.shape[1]))
+    for rows in _chunks(len(left)):
+        for columns in _chunks(len(right)):
             distances = left[rows] @ right[columns].T
-            np.sqrt(np.maximum(distances, 0, out=distances), out=distances)
-            outward[rows] += distances @ right_members[columns]
-            inward[columns] += distances.T @ left_members[rows]
-    return outward, inward
+            sums[rows] += np.sqrt(np.maximum(distances, 0, out=distances), out=distances) @ members[columns]
+    return sums
+
+
+def silhouettes(sums: np.ndarray, sizes: np.ndarray, is_own: np.ndarray) -> np.ndarray:
+    """Each point's silhouette from its ``distance_sums`` to two or more clusters. A lone member scores 0."""
+    peers = is_own @ sizes - 1
+    own = sums[is_own] / np.maximum(peers, 1)
+    neighbour = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    larger = np.maximum(own, neighbour)
+    return np.divide(neighbour - own, larger, out=np.zeros(len(own)), where=(peers > 0) & (larger > 0))
 
 
 def _chunks(length: int) -> list[slice]:

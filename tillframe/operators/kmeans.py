@@ -1,15 +1,16 @@
 """Euclidean K-Means with restarts, on the three customer features.
 
 MLlib runs one start at a time, so comparing nine values of k with ten starts each would read all
-customers thousands of times. Here every start of every fit shares the same few Spark jobs:
-
-1. An aggregation summarises the customers on a grid of fixed size. The starts settle on it side by side.
-2. One pass over all customers takes every start a step further and measures its true inertia.
-3. Further passes iterate the best start of each fit until it has settled on the customers themselves.
+customers thousands of times. Here every start of every fit shares the same passes over all customers: one per
+centre to seed them by k-means++ (Arthur and Vassilvitskii 2007), then one per round of Lloyd's iteration.
+The best start is chosen only when all have settled.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators import geometry
-from tillframe.runtime import literal_table, ship_with_tasks, task_count
+from tillframe.runtime import checkpoint, literal_table, ship_with_tasks
 from tillframe.schemas import FEATURES, MEASURES
 from tillframe.settings import Clustering
 
@@ -25,8 +26,8 @@ ship_with_tasks(geometry.__name__)
 
 Centres = Sequence[Sequence[float]]
 
-# The summary has at most this many cells along each feature, however many customers there are.
-_GRID_STEPS = 32
+# Beyond this many tasks, their small results are combined on the executors before they are collected.
+_MOST_PARTS_COLLECTED = 256
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,8 @@ def describe_centres(points: DataFrame, centres: Centres) -> DataFrame:
 
 def refine(points: DataFrame, centres: Centres, clustering: Clustering = Clustering()) -> Fit:
     """Move given centres to their customers' means until they settle. A centre without customers stays."""
-    (fitted,) = _settle(points, [centres], clustering)
+    with _cached(points.select(*FEATURES, F.lit(1).alias("weight"))) as cloud:
+        (fitted,) = _settle(cloud, [centres], clustering)
     return fitted
 
 
@@ -96,18 +98,69 @@ def fit_many(
 
     ``points`` is read several times, so it should come from a stored table or a checkpoint.
     """
-    points = points.select(*FEATURES).persist()
-    try:
-        starts = _starts(points, trials, clustering)
+    with _cached(checkpoint(points.groupBy(*FEATURES).agg(F.expr("count(*) AS weight")))) as cloud:
+        starts = _seeds(cloud, [(k, seed, start) for k, seed in trials for start in range(clustering.starts)])
         if not any(starts):
             return [Fit((), (), 0.0, 0) for _ in trials]
-        one_step = replace(clustering, max_iterations=1)
-        measured = iter(_settle(points, [start for own in starts for start in own], one_step))
-        best = [min([next(measured) for _ in own], key=_comparable_inertia).centres for own in starts]
-        settled = _settle(points, best, clustering)
-        return [_fill_up(points, fitted, k, clustering) for fitted, (k, _) in zip(settled, trials)]
+        settled = batched(_settle(cloud, starts, clustering), clustering.starts)
+    best = [min(own, key=_comparable_inertia) for own in settled]
+    return [_fill_up(points, fitted, k, clustering) for fitted, (k, _) in zip(best, trials)]
+
+
+@dataclass(frozen=True)
+class _Cloud:
+    """Cached points, each with the ``weight`` of the customers it stands for."""
+
+    rows: DataFrame
+    tasks: int
+
+    def summarise(self, of_block: Callable[..., np.ndarray], combine: Callable[..., np.ndarray]) -> np.ndarray | None:
+        """One pass: a flat summary of each block of points and weights, all combined. None without points."""
+
+        def folded(summaries: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            if (first := next(summaries, None)) is not None:
+                yield pa.record_batch({"summary": [reduce(combine, summaries, first).tobytes()]})
+
+        def from_points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (np.array([column.to_numpy() for column in batch.columns]) for batch in batches)
+            return folded(of_block(block[:-1], block[-1]) for block in blocks)
+
+        def from_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return folded(np.frombuffer(part.as_py()) for batch in batches for part in batch["summary"])
+
+        parts = self.rows.mapInArrow(from_points, "summary binary")
+        if self.tasks > _MOST_PARTS_COLLECTED:
+            parts = parts.repartition(_MOST_PARTS_COLLECTED).mapInArrow(from_parts, "summary binary")
+        summaries = [np.frombuffer(row.summary) for row in parts.collect()]
+        return reduce(combine, summaries) if summaries else None
+
+
+@contextmanager
+def _cached(weighted: DataFrame) -> Iterator[_Cloud]:
+    weighted.persist()
+    try:
+        yield _Cloud(weighted, weighted.rdd.getNumPartitions())
     finally:
-        points.unpersist()
+        weighted.unpersist()
+
+
+def _seeds(cloud: _Cloud, starts: Sequence[tuple[int, int, int]]) -> list[Centres]:
+    """The first centres of each (k, seed, start number), fewer than k if the distinct points run out."""
+    chosen: list[list[list[float]]] = [[] for _ in starts]
+    for place in range(max(k for k, _, _ in starts)):
+        drawing = [at for at, (k, _, _) in enumerate(starts) if len(chosen[at]) == place < k]
+        draws = [(np.array(chosen[at]), geometry.salt(*starts[at], place)) for at in drawing]
+
+        def race(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+            return geometry.draw_far_points(block, weights, draws).ravel()
+
+        winners = cloud.summarise(race, geometry.earlier_draws) if drawing else None
+        if winners is None:
+            break
+        for at, (finish, *point) in zip(drawing, winners.reshape(len(drawing), -1).tolist()):
+            if finish < np.inf:
+                chosen[at].append(point)
+    return [sorted(centres) for centres in chosen]
 
 
 def _comparable_inertia(fitted: Fit) -> float:
@@ -115,13 +168,13 @@ def _comparable_inertia(fitted: Fit) -> float:
     return float(f"{fitted.inertia:.9e}")
 
 
-def _settle(points: DataFrame, starts: Sequence[Centres], clustering: Clustering) -> list[Fit]:
+def _settle(cloud: _Cloud, starts: Sequence[Centres], clustering: Clustering) -> list[Fit]:
     """Lloyd's iteration for many starts in step, with one pass over the points for all that still move."""
     moving = {start: np.array(centres, dtype=float) for start, centres in enumerate(starts)}
     fits, iteration = {}, 0
     while moving:
         iteration += 1
-        for start, sums in zip(list(moving), _cluster_sums(points, list(moving.values()))):
+        for start, sums in zip(list(moving), _cluster_sums(cloud, list(moving.values()))):
             moving[start], squared_moves = geometry.moved(moving[start], sums)
             if squared_moves.sum() <= clustering.tolerance or iteration == clustering.max_iterations:
                 sizes, squared_distances = sums[:, 0], sums[:, 1]
@@ -131,74 +184,22 @@ def _settle(points: DataFrame, starts: Sequence[Centres], clustering: Clustering
     return [fits[start] for start in range(len(starts))]
 
 
-def _cluster_sums(points: DataFrame, candidates: list[np.ndarray]) -> list[np.ndarray]:
+def _cluster_sums(cloud: _Cloud, candidates: list[np.ndarray]) -> list[np.ndarray]:
     """``geometry.cluster_sums`` over all points, for several sets of centres in one Spark job."""
     ends = np.cumsum([len(centres) for centres in candidates])
     shape = (ends[-1], 2 + len(FEATURES))
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for batch in batches:
-            block = np.array([column.to_numpy() for column in batch.columns])
-            sums += np.concatenate([geometry.cluster_sums(block, centres) for centres in candidates])
-        yield pa.record_batch({"slot": np.arange(sums.size), "amount": sums.ravel()})
-
-    per_task = points.select(*FEATURES).mapInArrow(add_up, "slot bigint, amount double")
-    totals = np.zeros(shape)
-    for slot, amount in per_task.groupBy("slot").sum("amount").collect():
-        totals.flat[slot] = amount
-    return np.split(totals, ends[:-1])
-
+    def add_up(block: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        return np.concatenate([geometry.cluster_sums(block, centres, weights) for centres in candidates]).ravel()
 
-def _grid_summary(points: DataFrame) -> DataFrame:
-    """The mean and the number, as ``weight``, of the points in each occupied grid ``cell``.
-
-    Cells widen away from the origin, so that a few outliers don't squeeze everyone else into one cell.
-    """
-    squeezed = [F.asinh(name) for name in FEATURES]
-    spans = points.agg(*[F.array(F.min(value), F.max(value)) for value in squeezed]).first()
-    cell = F.lit(0)
-    for value, (low, high) in zip(squeezed, spans):
-        step = F.least(F.width_bucket(value, F.lit(low), F.lit(high), _GRID_STEPS), F.lit(_GRID_STEPS))
-        cell = cell * _GRID_STEPS + step
-    means = [F.avg(name).alias(name) for name in FEATURES]
-    return points.groupBy(cell.alias("cell")).agg(F.expr("count(*) AS weight"), *means)
-
-
-def _starts(points: DataFrame, trials: Sequence[tuple[int, int]], clustering: Clustering) -> list[list[Centres]]:
-    """For each trial, the different sets of centres at which its seeded starts settle on the grid summary."""
-    per_trial, max_iterations, tolerance = clustering.starts, clustering.max_iterations, clustering.tolerance
-
-    def settle_on_grid(summary: pa.Table) -> pa.Table:
-        summary, start = summary.sort_by("cell"), summary["start"][0].as_py()
-        cells, weights = np.array([summary[name].to_numpy() for name in FEATURES]), summary["weight"].to_numpy()
-        k, seed = trials[start // per_trial]
-        centres = geometry.spread_seeds(cells, weights, k, np.random.default_rng([abs(seed), k, start % per_trial]))
-        for _ in range(max_iterations):
-            centres, squared_moves = geometry.moved(centres, geometry.cluster_sums(cells, centres, weights))
-            if squared_moves.sum() <= tolerance:
-                break
-        return pa.table({"start": [start], "centres": [sorted(centres.tolist())]})
-
-    count = len(trials) * per_trial
-    settled = (
-        _grid_summary(points)
-        .withColumn("start", F.expr(f"explode(sequence(0L, {count - 1}L))"))
-        .repartition(min(count, task_count(points.sparkSession)), "start")
-        .groupBy("start")
-        .applyInArrow(settle_on_grid, "start bigint, centres array<array<double>>")
-    )
-    starts = [[] for _ in trials]
-    for start, centres in sorted(settled.collect()):
-        if centres not in starts[start // per_trial]:
-            starts[start // per_trial].append(centres)
-    return starts
+    totals = cloud.summarise(add_up, np.add)
+    return np.split(np.zeros(shape) if totals is None else totals.reshape(shape), ends[:-1])
 
 
 def _fill_up(points: DataFrame, fitted: Fit, k: int, clustering: Clustering) -> Fit:
     """Give the worst-served point a centre of its own until k clusters are in use or no point is left.
 
-    This is needed where a cluster ran empty, or where distinct points share a grid cell.
+    This is needed where a cluster ran empty.
     """
     for _ in range(2 * k):
         used = [centre for centre, size in zip(fitted.centres, fitted.sizes) if size]

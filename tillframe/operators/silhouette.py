@@ -2,21 +2,22 @@
 
 MLlib's ``ClusteringEvaluator`` squares the distances, which is another and more flattering measure.
 
-Both forms reduce the customers to weighted spots and deal those into blocks of limited size. A task
-takes two blocks and returns one distance total per spot and cluster, so pairs of customers never become
-rows. For the exact form a spot is a distinct point, and the arithmetic grows with the square of their
+Both forms reduce the customers to weighted spots and deal those into blocks of limited size. A block
+travels as one packed row. A task keeps one block, lets all blocks stream past it, and returns one sum per
+cluster. For the exact form a spot is a distinct point, and the arithmetic grows with the square of their
 number, as the definition demands. For the estimate a spot is a grid cell, so after two passes over the
 customers its cost no longer depends on how many there are.
 """
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillframe.operators import geometry
 from tillframe.runtime import checkpoint_measured, ship_with_tasks, task_count
@@ -67,22 +68,10 @@ def approx_silhouette(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 
 def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
-    spot = [*by, "cluster", "spot_id", "weight"]
-    mean_distances = (
-        _distance_totals(spots, by, block_size)
-        .repartition("spot_id")
-        .groupBy(*spot, "other")
-        .agg(F.expr("try_divide(sum(distance), sum(reached) - CAST(other = cluster AS int)) AS distance"))
-        .groupBy(*spot)
-        .agg(
-            F.expr("min(distance) FILTER (WHERE other = cluster) AS own"),
-            F.expr("min(distance) FILTER (WHERE other <> cluster) AS neighbour"),
-        )
-    )
-    value = "coalesce(try_divide(neighbour - own, greatest(neighbour, own)), 0)"
-    clusters = mean_distances.groupBy(*by, "cluster").agg(
-        F.expr("sum(weight) AS customers"),
-        F.expr(f"sum(weight * {value}) FILTER (WHERE neighbour IS NOT NULL) AS summed"),
+    clusters = (
+        _block_sums(spots, by, block_size)
+        .groupBy(*by, "cluster")
+        .agg(F.expr("sum(customers) AS customers"), F.expr("sum(summed) AS summed"))
     )
     # There is one row per cluster by now.
     clustering = Window.partitionBy(*by)
@@ -92,40 +81,51 @@ def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFra
     )
 
 
-def _distance_totals(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
-    """Per spot, block and ``other`` cluster: the customers ``reached`` there and the ``distance`` to them."""
-    numbered, measured = checkpoint_measured(
-        spots.withColumn("spot_id", F.monotonically_increasing_id()),
-        count=F.count("*"),
-        clusterings=F.size(F.collect_set(F.struct(F.lit(0), *by))),
+def _block_sums(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
+    """Per block and cluster: its ``customers`` and their ``summed`` silhouettes."""
+    stored, measured = checkpoint_measured(
+        spots, count=F.count("*"), clusterings=F.size(F.collect_set(F.struct(F.lit(0), *by)))
     )
-    # As few blocks as will keep every task busy, because each spot is sent to one task per block.
+    # As few blocks as will keep every task busy, because each block is sent to every other.
     tasks = task_count(spots.sparkSession)
-    keeping_busy = min(math.isqrt(16 * tasks), measured["count"] // max(1, measured["clusterings"]) // _SMALLEST_BLOCK)
+    keeping_busy = min(tasks, measured["count"] // max(1, measured["clusterings"]) // _SMALLEST_BLOCK)
     blocks = max(1, keeping_busy, math.ceil(measured["count"] / block_size))
-    tiled = (
-        numbered.withColumn("block", F.pmod(F.xxhash64("spot_id"), F.lit(blocks)))
-        .withColumn("partner", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    fields = ["cluster", "weight", *FEATURES, "variance"]
+    # Blocks are small in bytes but heavy in arithmetic, so Spark must not merge them into a few tasks.
+    parades = (
+        stored.groupBy(*by, F.pmod(F.xxhash64(*FEATURES), F.lit(blocks)).alias("block"))
+        .agg(F.flatten(F.collect_list(F.array(*fields))).alias("packed"))
+        .withColumn("host", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+        .repartition(tasks, *by, "host")
+        .sortWithinPartitions(*by, "host", F.col("block") != F.col("host"), "block")
     )
-    kept = [*by, "cluster", "spot_id", "weight"]
-
-    def measure_tile(tile: pa.Table) -> pa.Table:
-        """Measure the spots of block ``low`` against those of block ``high``, which may be the same block."""
-        column = {name: tile[name].to_numpy() for name in tile.column_names}
-        some, others = (np.flatnonzero(column["block"] == column[side]) for side in ("low", "high"))
-        clusters = np.unique(column["cluster"])
-        members = (column["cluster"][:, None] == clusters) * column["weight"][:, None].astype(float)
-        points = np.array([column[name] for name in FEATURES])
-        distance, reached = np.zeros(members.shape), np.zeros(members.shape)
-        distance[some], distance[others] = geometry.distance_sums(points, column["variance"], members, some, others)
-        reached[some], reached[others] = members[others].sum(axis=0), members[some].sum(axis=0)
-        rows, places = np.nonzero(reached)
-        totals = [clusters[places], distance[rows, places], reached[rows, places]]
-        return pa.table([*tile.select(kept).take(rows).columns, *totals], [*kept, "other", "distance", "reached"])
-
-    schema = StructType(list(tiled.select(*kept).schema.fields))
-    schema.add("other", schema["cluster"].dataType).add("distance", "double").add("reached", "double")
-    # Tiles are small in bytes but heavy in arithmetic, so Spark must not merge them into a few tasks.
-    spread = tiled.repartition(tasks, *by, "low", "high")
-    return spread.groupBy(*by, "low", "high").applyInArrow(measure_tile, schema)
+
+    def measure(passing: Iterator[np.ndarray]) -> Iterator[dict]:
+        host = next(passing)
+        sums, sizes = {}, {}
+        for block in itertools.chain([host], passing):
+            clusters = np.unique(block[0])
+            members = (block[0, :, None] == clusters) * block[1, :, None]
+            distances = geometry.distance_sums(host[2:], block[2:], members)
+            for cluster, to_cluster, size in zip(clusters, distances.T, members.sum(axis=0)):
+                sums[cluster], sizes[cluster] = sums.get(cluster, 0) + to_cluster, sizes.get(cluster, 0) + size
+        is_own = host[0, :, None] == list(sums)
+        summed = [None]
+        if len(sums) > 1:
+            values = geometry.silhouettes(np.column_stack(list(sums.values())), np.array(list(sizes.values())), is_own)
+            summed = (host[1] * values) @ is_own
+        for cluster, customers, total in zip(sums, host[1] @ is_own, summed):
+            yield {"cluster": int(cluster), "customers": int(customers), "summed": total}
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.drop_columns("packed").to_pylist(), batch["packed"]))
+        for _, parade in itertools.groupby(rows, lambda row: [row[0][name] for name in (*by, "host")]):
+            labels, first = next(parade)
+            if labels["block"] == labels["host"]:
+                packed = itertools.chain([first], (block for _, block in parade))
+                found = measure(block.values.to_numpy().reshape(-1, len(fields)).T for block in packed)
+                yield pa.RecordBatch.from_pylist([labels | row for row in found], arrow_schema)
+
+    schema = stored.select(*by, "cluster").schema.add("customers", "long").add("summed", "double")
+    arrow_schema = to_arrow_schema(schema)
+    return parades.mapInArrow(measure_all, schema)

@@ -1,7 +1,6 @@
 """Judging clusterings, and choosing how many tiers to use."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,11 +71,12 @@ def compare_cluster_counts(points: DataFrame, fits: Mapping[int, kmeans.Fit]) ->
     ``best_silhouette`` marks the highest estimated silhouette, the smallest k on ties.
     """
     distinct = kmeans.distinct_points(points, up_to=max(fits) + 1)
-    assigned = [
-        kmeans.assign(points.select(*FEATURES), fitted.centres).withColumn("k", F.lit(k))
+    labels = [
+        F.struct(F.lit(k).alias("k"), kmeans.nearest_centre(fitted.centres)["cluster"].alias("cluster"))
         for k, fitted in fits.items()
     ]
-    clustered = checkpoint(reduce(DataFrame.unionByName, assigned).where(F.col("k") < distinct))
+    labelled = checkpoint(points.select(*FEATURES, F.array(*labels).alias("labels")))
+    clustered = labelled.select(*FEATURES, F.inline("labels")).where(F.col("k") < distinct)
     overall = F.expr("max(overall_silhouette) AS silhouette")
     silhouettes = approx_silhouette(clustered, ["k"]).groupBy("k").agg(overall)
     best = F.row_number().over(few_rows().orderBy(F.desc("silhouette"), "k")) == 1
