@@ -27,6 +27,7 @@ def spark(tmp_path_factory):
     # A zone with daylight saving time shows up any dependence on the session's zone.
     session = (
         SparkSession.builder.master("local[*]")
+        .config("spark.driver.memory", "3g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -66,6 +67,8 @@ def as_on_a_cluster(configure):
 @pytest.fixture(scope="session")
 def small_folder() -> str:
     """The smallest set of source tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
 
 

@@ -33,7 +33,6 @@ def test_a_missing_table_is_named_or_counts_as_empty(warehouse):
 
 
 def test_a_half_written_table_is_neither_read_nor_taken_for_empty(spark, warehouse):
-    assert warehouse.replace(LABELS, literal_table(spark, [(1, "a")], SCHEMA)) == 1
     with pytest.raises(Exception, match="lost"):
         warehouse.replace(LABELS, _failing_rows(spark))
     for read in (warehouse.read, warehouse.read_or_empty):
@@ -41,6 +40,44 @@ def test_a_half_written_table_is_neither_read_nor_taken_for_empty(spark, warehou
             read(LABELS)
 
 
+def test_a_failed_rewrite_leaves_the_last_good_tables(spark, warehouse):
+    other = Table("gold", "other", SCHEMA)
+    old, new = (literal_table(spark, [(1, label)], SCHEMA) for label in ("old", "new"))
+    assert warehouse.replace_together({other: old, LABELS: old}) == {other: 1, LABELS: 1}
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace_together({other: new, LABELS: _failing_rows(spark)})
+    assert_same_rows(warehouse.read(other).union(warehouse.read(LABELS)), [(1, "old")] * 2)
+    warehouse.replace(LABELS, new)
+    assert_same_rows(warehouse.read(LABELS), [(1, "new")])
+
+
+def test_a_stop_between_the_renames_loses_no_table(spark, warehouse, monkeypatch):
+    move = files.move
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    warehouse.replace(LABELS, literal_table(spark, [(1, "old")], SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move", move_and_stop)
+        warehouse.replace(LABELS, literal_table(spark, [(1, "new")], SCHEMA))
+    assert_same_rows(warehouse.read(LABELS), [(1, "new")])
+    with pytest.raises(Exception, match="lost"):
+        warehouse.replace(LABELS, _failing_rows(spark))
+    assert_same_rows(warehouse.read(LABELS), [(1, "new")])
+
+
+def test_a_table_without_a_key_is_read_from_a_few_gathered_folders(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), SCHEMA, compact_after=2)
+    for revision in (0, 1, 2, 3, 3, 4, 5, 6):
+        table.upsert(literal_table(spark, [(revision, "a")], SCHEMA), revision)
+    assert_same_rows(table.read(), [(revision, "a") for revision in range(7)])
+    assert_same_rows(table.read(as_of=2), [(revision, "a") for revision in range(3)])
+    opened = {"/".join(path.split("/")[-3:-1]) for path in table.read().inputFiles()}
+    assert opened == {"gathered/revision=3", "gathered/revision=5", "changes/revision=6"}
+
+
 def test_upserts_keep_the_latest_row_across_compactions(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path), SCHEMA, key=("id",), compact_after=3)
     expected, history = {}, []

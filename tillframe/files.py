@@ -39,6 +39,14 @@ def mark_finished(spark: SparkSession, path: str) -> None:
     file_system.create(location, True).close()
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a folder to a path that isn't taken."""
+    (file_system, location), (_, destination) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(location, destination):
+        raise OSError(f"could not move {path} to {target}")
+
+
 def create_own_folder(spark: SparkSession, parent: str, purpose: str) -> tuple[str, Callable[[], bool]]:
     """Make a new folder that lasts until the application ends. Returns it with a way to remove it sooner."""
     path = f"{parent}/{purpose}-{uuid.uuid4().hex}"

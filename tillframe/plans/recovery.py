@@ -1,5 +1,6 @@
 """A recovery drill: proving, on a warehouse's real storage, that a stopped rebuild can be resumed."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,10 +21,11 @@ class _StoppingWarehouse(Warehouse):
 
     stop_at: Table
 
-    def replace(self, table: Table, rows: DataFrame) -> int:
-        if table != self.stop_at:
-            return super().replace(table, rows)
-        files.replacing_writer(rows).option(files.WRITE_MARKER_OPTION, "false").parquet(self.path(table))
+    def replace_together(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        if self.stop_at not in contents:
+            return super().replace_together(contents)
+        writer = files.replacing_writer(contents[self.stop_at]).option(files.WRITE_MARKER_OPTION, "false")
+        writer.parquet(self.pending_path(self.stop_at))
         raise _Stopped
 
 

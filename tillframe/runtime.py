@@ -8,7 +8,6 @@ it does if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
 from __future__ import annotations
 
 import sys
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,13 +18,15 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DecimalType, MapType, StringType, StructType
 
 from tillframe import files
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_SLOT_BYTES = 8
+
 
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
@@ -34,14 +35,17 @@ def _is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A single-machine session without that setting gets a temporary folder. A cluster must name one.
+    A cluster must name one. A single-machine session without that setting gets a new folder in its SQL
+    warehouse, which is removed when the application ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillframe-"))
+        if not folder:
+            folder, _ = files.create_own_folder(spark, spark.conf.get("spark.sql.warehouse.dir"), "checkpoints")
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -95,8 +99,8 @@ class Sized:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Sized:
-        """Checkpoint and measure ``rows``. Their length as JSON stands for their size in memory."""
-        size = F.sum(F.octet_length(F.to_json(F.struct(*rows.columns))))
+        """Checkpoint ``rows`` and measure about how much memory they take."""
+        size = F.sum(_bytes_of_fields(rows, rows.schema))
         stored, measured = checkpoint_measured(rows, count=F.count("*"), size=size)
         return cls(stored, measured["count"], measured["size"] or 0)
 
@@ -111,6 +115,26 @@ class Sized:
         return F.broadcast(self.rows) if self.is_small else self.rows
 
 
+def _bytes_of_fields(record: DataFrame | Column, struct: StructType) -> Column:
+    return sum((_bytes_of(record[field.name], field.dataType) for field in struct), F.lit(_SLOT_BYTES).cast("long"))
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column | int:
+    """A value's slot in a row, and whatever doesn't fit into it."""
+    match kind:
+        case StringType() | BinaryType():
+            beyond = F.octet_length(value)
+        case StructType():
+            beyond = _bytes_of_fields(value, kind)
+        case ArrayType():
+            beyond = F.aggregate(value, F.lit(0).cast("long"), lambda total, x: total + _bytes_of(x, kind.elementType))
+        case MapType():
+            beyond = F.octet_length(F.to_json(value))
+        case _:
+            return _SLOT_BYTES * (3 if isinstance(kind, DecimalType) else 1)
+    return F.coalesce(beyond, F.lit(0)) + _SLOT_BYTES
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its cost isn't reflected in its size in bytes."""
     cores = spark.sparkContext.defaultParallelism

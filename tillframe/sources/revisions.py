@@ -21,14 +21,17 @@ from tillframe.schemas import shaped
 
 _FULL = "full"
 _CHANGES = "changes"
+_GATHERED = "gathered"
 
 
 @dataclass(frozen=True)
 class RevisedTable:
     """The latest full copy of a table with the changes since. One job at a time may write to it.
 
-    Key columns must not be null. Without a key, changes only add rows. With one, the changes are folded
-    into a new full copy once there are ``compact_after`` of them, which keeps reads cheap.
+    Key columns must not be null. With a key, the changes are folded into a new full copy once there are
+    ``compact_after`` of them. Without one, changes only add rows, and a full copy would rewrite all history
+    again and again. So every ``compact_after`` revisions are gathered in one folder, as many of those in
+    another, and so on. Either way a read opens only a few folders.
     """
 
     spark: SparkSession
@@ -44,17 +47,7 @@ class RevisedTable:
     def read(self, as_of: int | None = None) -> DataFrame:
         """The current rows, or those after revision ``as_of``."""
         base = next(self._finished(_FULL, as_of), -1)
-        since = list(takewhile(lambda revision: revision > base, self._finished(_CHANGES, as_of)))
-        kept = self._load(_FULL, [base] if base >= 0 else [])
-        if not since:
-            return kept.drop("revision")
-        changes = self._load(_CHANGES, since)
-        if self.key:
-            kept = kept.join(changes, list(self.key), "left_anti")
-        if self.key and len(since) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
-            changes = changes.withColumn("age", age).where("age = 1").drop("age")
-        return changes.unionByName(kept).drop("revision")
+        return self._updated(base, as_of) if self.key else self._extended(base, as_of)
 
     def changes(self, revision: int) -> DataFrame:
         """The rows that one ``upsert`` wrote."""
@@ -67,8 +60,47 @@ class RevisedTable:
     def upsert(self, rows: DataFrame, revision: int) -> None:
         """Insert ``rows``, each in place of the stored row with its key."""
         self._store(_CHANGES, revision, rows)
-        if self.key and revision - next(self._finished(_FULL), -1) >= self.compact_after:
-            self.replace(self.read(revision), revision)
+        base, span = next(self._finished(_FULL, revision - 1), -1), self._span(revision)
+        # A full copy from an earlier attempt at this revision would hide what has just been written.
+        is_shadowed = next(self._finished(_FULL), -1) == revision
+        if is_shadowed or (self.key and revision - base >= self.compact_after):
+            self.replace((self._updated if self.key else self._extended)(base, revision), revision)
+        elif not self.key and 1 < span <= revision - base:
+            earlier = self._added(revision - span, revision - 1)
+            self._store(_GATHERED, revision, earlier.unionByName(self.changes(revision)).hint("rebalance"))
+
+    def _updated(self, base: int, as_of: int | None) -> DataFrame:
+        since = list(takewhile(lambda revision: revision > base, self._finished(_CHANGES, as_of)))
+        kept = self._load(_FULL, [base] if base >= 0 else [])
+        if not since:
+            return kept.drop("revision")
+        changes = self._load(_CHANGES, since)
+        kept = kept.join(changes, list(self.key), "left_anti")
+        if len(since) > 1:
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("revision")))
+            changes = changes.withColumn("age", age).where("age = 1").drop("age")
+        return changes.unionByName(kept).drop("revision")
+
+    def _extended(self, base: int, as_of: int | None) -> DataFrame:
+        kept = self._load(_FULL, [base] if base >= 0 else []).drop("revision")
+        return kept.unionByName(self._added(base, as_of))
+
+    def _added(self, after: int, up_to: int | None) -> DataFrame:
+        """The rows of a stretch of revisions, from the fewest folders that cover it."""
+        singles, gathered = [], []
+        while (revision := next(self._finished(_CHANGES, up_to), -1)) > after:
+            start = revision - self._span(revision)
+            is_gathered = after <= start and files.is_finished(self.spark, self._folder(_GATHERED, revision))
+            (gathered if is_gathered else singles).append(revision)
+            up_to = start if is_gathered else revision - 1
+        return self._load(_CHANGES, singles).unionByName(self._load(_GATHERED, gathered)).drop("revision")
+
+    def _span(self, revision: int) -> int:
+        """How many revisions are gathered at this one: the largest power of ``compact_after`` that ends here."""
+        span = 1
+        while self.compact_after > 1 and (revision + 1) % (span * self.compact_after) == 0:
+            span *= self.compact_after
+        return span
 
     def _folder(self, kind: str, revision: int) -> str:
         return f"{self.path}/{kind}/revision={revision}"

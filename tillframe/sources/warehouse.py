@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,9 @@ class UnfinishedTableError(OSError):
 class Warehouse:
     """The layer folders named in ``settings``, seen through one session.
 
-    Every table is a plain Parquet folder that any other tool can read.
+    Every table is a plain Parquet folder that any other tool can read. A new version is written to the layer's
+    ``pending`` folder and then renamed into place. The one it supersedes goes to ``retired``, where it stays
+    until the owner of the storage expires it.
     """
 
     spark: SparkSession
@@ -39,14 +42,19 @@ class Warehouse:
         """The table's folder."""
         return f"{getattr(self.settings.folders, table.layer)}/{table.name}"
 
+    def pending_path(self, table: Table) -> str:
+        """Where the table's next version is written."""
+        return f"{getattr(self.settings.folders, table.layer)}/pending/{table.name}"
+
     def read(self, table: Table) -> DataFrame:
         """A finished table, with its declared schema."""
-        path = self.path(table)
-        if not files.is_finished(self.spark, path):
-            if files.exists(self.spark, path):
-                raise UnfinishedTableError(f"{table.layer} table {table.name} is only partly written: {path}")
-            raise MissingTableError(f"{table.layer} table {table.name} has not been stored yet: {path}")
-        return self.spark.read.schema(table.schema).parquet(path).select(*table.columns)
+        return self.spark.read.schema(table.schema).parquet(self._finished_path(table)).select(*table.columns)
+
+    def partition_values(self, table: Table) -> list[str]:
+        """The values of a finished table's first partition column, from its folder names."""
+        prefix = f"{table.partition_by[0]}="
+        names = files.child_names(self.spark, self._finished_path(table))
+        return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that isn't there counts as empty. Other failures still raise."""
@@ -56,10 +64,23 @@ class Warehouse:
             return literal_table(self.spark, [], table.schema)
 
     def replace(self, table: Table, rows: DataFrame) -> int:
-        """Replace the table and return its number of rows."""
-        counted, observation = self._counted(table, rows)
-        files.replacing_writer(counted).partitionBy(*table.partition_by).parquet(self.path(table))
-        return observation.get["rows"]
+        """Replace the table and return its number of rows. If the write fails, the last good table stays."""
+        return self.replace_together({table: rows})[table]
+
+    def replace_together(self, contents: Mapping[Table, DataFrame]) -> dict[Table, int]:
+        """``replace`` for tables that must agree: none is published until all have been written."""
+        counts = {}
+        for table, rows in contents.items():
+            self._finish_publishing(table)
+            counted, observation = self._counted(table, rows)
+            files.replacing_writer(counted).partitionBy(*table.partition_by).parquet(self.pending_path(table))
+            counts[table] = observation.get["rows"]
+        for table in contents:
+            if files.exists(self.spark, self.path(table)):
+                retired = f"{getattr(self.settings.folders, table.layer)}/retired/{table.name}"
+                files.move(self.spark, self.path(table), f"{retired}/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+            files.move(self.spark, self.pending_path(table), self.path(table))
+        return counts
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows to a finished table and return their number.
@@ -67,6 +88,7 @@ class Warehouse:
         Each task publishes its files as it ends. A write that is killed therefore leaves some of the new
         rows readable, and none hidden in a work folder from which the next write would pick them up.
         """
+        self._finish_publishing(table)
         counted, observation = self._counted(table, rows)
         writer = counted.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         writer.partitionBy(*table.partition_by).parquet(self.path(table))
@@ -97,6 +119,19 @@ class Warehouse:
         """A CSV report, with its declared schema."""
         return report.read(self.spark, self.settings.folders.reports)
 
+    def _finished_path(self, table: Table) -> str:
+        """The table's folder, or the pending one if a job was stopped between the two renames."""
+        for path in (self.path(table), self.pending_path(table)):
+            if files.is_finished(self.spark, path):
+                return path
+            if files.exists(self.spark, path):
+                raise UnfinishedTableError(f"{table.layer} table {table.name} is only partly written: {path}")
+        raise MissingTableError(f"{table.layer} table {table.name} has not been stored yet: {self.path(table)}")
+
+    def _finish_publishing(self, table: Table) -> None:
+        if not files.exists(self.spark, self.path(table)) and files.is_finished(self.spark, self.pending_path(table)):
+            files.move(self.spark, self.pending_path(table), self.path(table))
+
     def _counted(self, table: Table, rows: DataFrame) -> tuple[DataFrame, Observation]:
         observation = Observation()
         return shaped(rows, table.schema).observe(observation, F.count("*").alias("rows")), observation
