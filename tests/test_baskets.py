@@ -73,24 +73,21 @@ def test_a_huge_basket_counts_but_costs_little(spark):
     assert_same_rows(found, [(items, 100, 100) for items in (["A"], ["B"], ["A", "B"])])
 
 
-def test_without_sampling_the_preview_equals_exact_mining(spark, awkward_folder):
+def test_the_preview_equals_exact_mining(spark, awkward_folder):
     count = queries.invoice_baskets(spark, awkward_folder).count()
     exact = queries.frequent_itemsets(spark, awkward_folder).select("items", "n_items", F.col("freq") / count)
     assert_same_rows(queries.approx_frequent_itemsets(spark, awkward_folder), exact)
 
 
-def test_sampled_supports_are_within_the_error(spark):
-    divisors = "filter(array(1, 2, 5, 70), divisor -> id % divisor = 0)"
-    entries = spark.range(140_000).selectExpr("id AS basket", f"explode({divisors}) AS item")
-    preview = itemsets.approx_frequent_itemsets(entries, min_support=0.05, error=0.02).collect()
-    supports = {tuple(row["items"]): row.support for row in preview}
-    truth = {items: 1 / np.prod(items) for items in brute_force.itemsets([[1, 2, 5]], "1")}
-    assert supports == pytest.approx(truth, abs=0.02)
-    assert supports != truth
+def test_every_basket_counts_in_the_preview_of_many(spark):
+    items = "CASE WHEN id % 1000 < 25 THEN array('A', 'B') WHEN id % 1000 < 39 THEN array('C', 'D') ELSE array() END"
+    entries = spark.range(400_000).selectExpr("id AS basket", f"explode(array_append({items}, string(id % 997))) AS item")
+    preview = itemsets.itemset_supports(entries, min_support=0.02)
+    assert_same_rows(preview, [(["A"], 1, 0.025), (["B"], 1, 0.025), (["A", "B"], 2, 0.025)])
 
 
 def test_no_baskets_give_no_preview(spark):
-    assert itemsets.approx_frequent_itemsets(_entries(spark, []), 0.02).collect() == []
+    assert itemsets.itemset_supports(_entries(spark, []), 0.02).collect() == []
 
 
 def test_a_rule_without_later_baskets_does_not_hold(spark):

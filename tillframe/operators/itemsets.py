@@ -1,22 +1,22 @@
 """Finding and counting combinations of items in basket entries.
 
-MLlib's FP-Growth builds a tree of all baskets that hold an item in the memory of a single task, so it is
-used here only on a sample of limited size. Exact mining counts level by level instead (Agrawal and
-Shafer 1996): baskets stay where they are, each task counts in its own, and only counts are shuffled.
+MLlib's FP-Growth builds a tree of all baskets that hold an item in the memory of a single task. Mining here
+counts level by level instead (Agrawal and Shafer 1996): baskets stay where they are, each task counts in its
+own, and only counts are shuffled.
 
 Item sets come as rows of sorted ``items``, the ``freq`` of baskets that hold them all, and the number
 of all ``baskets``.
 """
 
-import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.numbers import reaches
+from tillframe.operators.joins import lookup
 from tillframe.operators.ranking import with_rank
 from tillframe.runtime import Sized, checkpoint, checkpoint_measured
 
@@ -29,32 +29,35 @@ def frequent_itemsets(
     ``scope`` may name a column with a few values, such as tiers, each of which then has baskets and item
     sets of its own. A set is only ever extended if it is frequent itself, and only by common items that
     follow it in the same basket. Baskets with the same common items are counted once, with a weight.
+    Items go by number until the end, each scope having numbers of its own.
     """
     if scope is None:
         return frequent_itemsets(entries.withColumn("scope", F.lit(0)), min_support, "scope", max_size).drop("scope")
 
     common = _common_items(entries, min_support, scope)
+    numbered = lookup(entries, common, "item", scope).selectExpr(scope, "baskets", "basket", "item_no AS item")
     patterns = checkpoint(
-        contents(entries.join(common.for_join, [scope, "item"]), [scope, "baskets"])
-        .groupBy(scope, "baskets", "content")
-        .agg(F.expr("count(*) AS weight"))
+        contents(numbered, [scope, "baskets"]).groupBy("baskets", "content").agg(F.expr("count(*) AS weight"))
     )
 
     def frequent(occurrences: DataFrame, items: str) -> Sized:
-        counted = occurrences.groupBy(scope, F.expr(f"{items} AS items"), "baskets").agg(F.expr("sum(weight) AS freq"))
-        return Sized.of(counted.where(reaches("freq", "baskets", min_support)))
+        counted = occurrences.groupBy(F.expr(f"{items} AS items"), "baskets").agg(F.expr("sum(weight) AS freq"))
+        return Sized.of(counted.where(reaches("freq", "baskets", min_support)).drop("baskets"))
 
     levels = [frequent(patterns.withColumn("item", F.explode("content")), "array(item)")]
     # A frequent set of n + 1 items needs n + 1 frequent subsets of n items.
     while len(levels) != max_size and levels[-1].count > len(levels):
-        stems = holders(patterns, levels[-1].for_join.select(scope, "items"), [scope])
-        extended = stems.withColumn("item", F.expr("explode(slice(content, place + 2, size(content)))"))
-        levels.append(frequent(extended, "concat(items, array(item))"))
-    return reduce(DataFrame.unionByName, [level.rows for level in levels])
+        later = F.expr("explode(slice(content, place + 2, size(content)))")
+        levels.append(frequent(holders(patterns, levels[-1]).withColumn("item", later), "concat(items, array(item))"))
+
+    found = reduce(DataFrame.unionByName, [level.rows for level in levels])
+    named = lookup(found.selectExpr("items AS numbers", "freq", "explode(items) AS item_no"), common, "item_no")
+    regrouped = named.groupBy(scope, "numbers", "baskets", "freq").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    return checkpoint(regrouped.select(scope, "items", "baskets", "freq"))
 
 
 def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
-    """The items with enough entries to be frequent, with the number of ``baskets`` in their scope.
+    """The items with enough entries to be frequent, each with an ``item_no`` and its scope's ``baskets``.
 
     Counting entries rather than baskets lets a few items too many through, but shuffles no entries. There
     are at most (entries per basket) / ``min_support`` such items, whatever the number of baskets.
@@ -71,7 +74,8 @@ def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
     for value, count in measured["totals"]:
         baskets = F.when(F.col(scope) == value, count).otherwise(baskets)
     items = tally.where("item IS NOT NULL").withColumn("baskets", baskets)
-    return Sized.of(items.where(reaches("n", "baskets", min_support)).drop("n"))
+    common = items.where(reaches("n", "baskets", min_support)).drop("n")
+    return Sized.of(common.withColumn("item_no", F.monotonically_increasing_id()))
 
 
 def contents(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -79,30 +83,25 @@ def contents(entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return entries.groupBy(*by, "basket").agg(F.expr("sort_array(collect_set(item)) AS content"))
 
 
-def holders(baskets: DataFrame, itemsets: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def holders(baskets: DataFrame, itemsets: Sized) -> DataFrame:
     """Join each basket with the item sets that its ``content`` holds in full.
 
     This is an equi-join on the set's last item, whose zero-based ``place`` in the content is added.
     """
-    anchored = itemsets.withColumn("anchor", F.expr("element_at(items, -1)"))
-    return (
-        baskets.selectExpr("*", "posexplode(content) AS (place, anchor)")
-        .join(anchored, [*on, "anchor"])
-        .where("size(items) = 1 OR size(array_except(items, content)) = 0")
-        .drop("anchor")
-    )
+    anchored = replace(itemsets, rows=itemsets.rows.withColumn("anchor", F.expr("element_at(items, -1)")))
+    met = lookup(baskets.selectExpr("*", "posexplode(content) AS (place, anchor)"), anchored, "anchor")
+    return met.where("size(items) = 1 OR size(array_except(items, content)) = 0").drop("anchor")
 
 
 def narrowed_contents(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     """``contents`` with only the items that occur in ``itemsets``, which limits the size of every basket."""
-    vocabulary = Sized.of(itemsets.selectExpr("explode(items) AS item").distinct())
-    return contents(entries.join(vocabulary.for_join, "item", "left_semi"))
+    return contents(lookup(entries, itemsets.selectExpr("explode(items) AS item").distinct(), "item"))
 
 
 def count_itemsets(entries: DataFrame, itemsets: DataFrame) -> DataFrame:
     """The ``freq`` of given item sets. A set that is in no basket has no row."""
     wanted = Sized.of(itemsets.select("items").distinct())
-    found = holders(narrowed_contents(entries, wanted.rows), wanted.for_join)
+    found = holders(narrowed_contents(entries, wanted.rows), wanted)
     return found.groupBy("items").agg(F.expr("count(*) AS freq"))
 
 
@@ -112,25 +111,7 @@ def ranked_itemsets(itemsets: DataFrame) -> DataFrame:
     return with_rank(described, [F.desc("freq"), "itemset", "items"]).select("rank", *described.columns)
 
 
-def approx_frequent_itemsets(
-    entries: DataFrame, min_support: float, error: float = 0.005, risk: float = 1e-6
-) -> DataFrame:
-    """Frequent item sets with their ``support`` in a sample of whole baskets, drawn before any shuffle.
-
-    The sample is as large as Hoeffding's bound needs for an estimate to be off by more than ``error``
-    with a chance below ``risk``: about 290,000 baskets by default, or all if there are fewer. Baskets are
-    drawn by a hash, so a rerun gives the same answer.
-    """
-    needed = math.log(2 / risk) / (2 * error**2)
-    # The count is an estimate with a standard error below 1%, which the margin covers.
-    available = entries.selectExpr("hll_sketch_estimate(hll_sketch_agg(xxhash64(basket), 14))").first()[0] / 1.05
-    if available > needed:
-        lot = F.xxhash64("basket") / 2.0**64 + 0.5
-        entries = entries.where(lot < needed / available)
-    sample, measured = checkpoint_measured(contents(entries).select("content"), baskets=F.count("*"))
-    found = FPGrowth(itemsCol="content", minSupport=min_support).fit(sample).freqItemsets
-    return found.select(
-        F.expr("sort_array(items) AS items"),
-        F.expr("size(items) AS n_items"),
-        F.try_divide("freq", F.lit(measured["baskets"])).alias("support"),
-    )
+def itemset_supports(entries: DataFrame, min_support: float) -> DataFrame:
+    """The frequent item sets with their size and ``support``, unranked. Every basket counts, however many there are."""
+    found = frequent_itemsets(entries, min_support)
+    return found.selectExpr("items", "size(items) AS n_items", "freq / baskets AS support")

@@ -1,4 +1,7 @@
-"""Looking rows up in a table of any size, when one key may hold a large share of the rows."""
+"""Joins with a table of any size, when one key may hold a large share of the rows or few rows match at all."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,19 +11,45 @@ from tillframe.runtime import Sized, task_count
 # Keys with at least this share of the rows are spread out. There are at most a thousand of them.
 _HOT_SHARE = 0.001
 
+# A Bloom filter has at most this many 64-bit words. With four keys per word it errs on about 0.5% of the rows.
+_MOST_FILTER_WORDS = 2**22
+_KEYS_PER_WORD = 4
+
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The inner join of ``rows`` with a ``table`` that has one row per ``key``.
+def lookup(rows: DataFrame, table: DataFrame | Sized, key: str, *more_keys: str) -> DataFrame:
+    """The inner join of ``rows`` with a ``table`` that has one or a few rows per key.
 
     A table that measures small is broadcast, and ``rows`` stay where they are. Otherwise a pass over the
-    key column finds the hot keys, whose rows are dealt over all tasks, each with a copy of their match.
+    first key column finds the hot keys, whose rows are dealt over all tasks, each with a copy of their match.
     """
-    sized = Sized.of(table)
+    sized = table if isinstance(table, Sized) else Sized.of(table)
     if sized.is_small:
-        return rows.join(sized.for_join, key)
+        return rows.join(sized.for_join, [key, *more_keys])
     is_hot = F.col(key).isin(rows.dropna(subset=key).freqItems([key], _HOT_SHARE).first()[0])
     salts = F.when(is_hot, task_count(rows.sparkSession)).otherwise(1)
     # A task that is run again gives its rows the same salt, which a random number wouldn't.
     dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = sized.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"]).drop("_salt")
+    return dealt.join(copied, [key, *more_keys, "_salt"]).drop("_salt")
+
+
+def likely_matches(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are among the ``wanted``, nulls included, and a few others. No row is shuffled.
+
+    This is a Bloom filter of bounded size. Beyond about sixteen million wanted keys it gradually lets more
+    others through. The keys must have the same types on both sides.
+    """
+    code = F.xxhash64(*keys)
+    word = F.pmod(code, F.lit(min(wanted.count // _KEYS_PER_WORD + 1, _MOST_FILTER_WORDS)))
+    places = [F.shiftright(code, shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58)]
+    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    words = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def matches(rows: DataFrame, wanted: Sized, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are among the ``wanted``. Hardly any other row is ever shuffled."""
+    near = rows if wanted.is_small else likely_matches(rows, wanted, keys)
+    return near.join(wanted.for_join, list(keys), "left_semi")

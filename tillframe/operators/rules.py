@@ -152,7 +152,7 @@ def suggestions(entries: DataFrame, rules: DataFrame, n: int = 3) -> DataFrame:
     leads = Sized.of(rules.selectExpr("antecedent_items AS items", "consequent AS product", "confidence"))
     owned = narrowed_contents(entries, leads.rows.selectExpr("array_append(items, product) AS items"))
     candidates = (
-        holders(owned, leads.for_join)
+        holders(owned, leads)
         .where("NOT array_contains(content, product)")
         .groupBy("basket", "product")
         .agg(F.expr("max(confidence) AS confidence"))

@@ -93,8 +93,8 @@ FROM (SELECT items, array_to_string(items, ', ') AS itemset, len(items)::INT AS
 
 
 def approx_frequent_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """A preview of ``frequent_itemsets`` for very many baskets, with supports within 0.005."""
-    return itemsets.approx_frequent_itemsets(_entries(spark, sf_dir), min_support=0.02, error=0.005)
+    """A preview of ``frequent_itemsets``: just the supports, without ranks. They are counted exactly."""
+    return itemsets.itemset_supports(_entries(spark, sf_dir), min_support=0.02)
 
 
 def job_basket(spark: SparkSession, sf_dir: str) -> DataFrame:
