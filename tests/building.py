@@ -169,6 +169,16 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
     return content.getvalue()
 
 
+def rewritten(content: bytes, old: str, new: str) -> bytes:
+    """A workbook with some text replaced in the XML of its sheets."""
+    changed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as source, zipfile.ZipFile(changed, "w") as target:
+        for name in source.namelist():
+            xml = source.read(name).decode()
+            target.writestr(name, xml.replace(old, new) if "worksheets/" in name else xml)
+    return changed.getvalue()
+
+
 def yearly_workbook(first: Sequence[dict] = (), second: Sequence[dict] = (), inline: bool = False) -> bytes:
     """A well-formed workbook with these lines on its two yearly sheets."""
     first_rows, second_rows = (

@@ -13,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.building import SHOP, Cell, frame, line, upload, workbook, yearly_workbook
+from tests.building import SHOP, Cell, frame, line, rewritten, upload, workbook, yearly_workbook
 from tests.comparing import assert_same_rows
 from tillframe.queries.loading import workbook_audit, workbook_ingest
 from tillframe.schemas import LINE_COLUMNS
@@ -59,6 +59,34 @@ def test_rows_are_the_same_wherever_a_sheet_is_cut(hidden):
         assert _read_locally(content, piece_bytes) == (status, rows)
 
 
+def test_a_sheet_with_a_comment_and_other_row_attributes_is_still_cut():
+    content = rewritten(yearly_workbook(SHOP * 5, inline=True), "<row r=", '<!-- a note --><row ht="9" r=')
+    assert len(list(xlsx.cut_sheets(content, YEARLY_SHEETS, 2000)[1])) > 10
+    assert _read_locally(content, 2000) == _read_locally(yearly_workbook(SHOP * 5, inline=True))
+
+
+def test_a_file_that_fails_anywhere_gives_no_rows_and_spares_the_others(spark):
+    good = yearly_workbook(SHOP)
+    odd_namespace = rewritten(good, "2006/main", "2006/ma}in")
+    bottomless = line(description=Cell(f't="inlineStr"><is>{"<r>" * 5000}{"</r>" * 5000}</is>'))
+    uploads = _uploads(spark, good, odd_namespace, yearly_workbook([*SHOP * 9, bottomless], SHOP))
+    unpacked = workbooks.unpack(uploads, piece_bytes=2000)
+    assert_same_rows(workbooks.loaded_lines(unpacked).groupBy("workbook_id").count(), [(1, 15)])
+    assert_same_rows(workbooks.failed_workbooks(unpacked), [(2, "a.xlsx", "unreadable"), (3, "a.xlsx", "unreadable")])
+    audited = workbooks.audit(uploads).select("status", "line_count", F.isnull("first_ts"))
+    assert_same_rows(audited, [("ok", 15, False), ("unreadable", 0, True), ("unreadable", 0, True)])
+
+
+def test_empty_loose_files_are_listed_as_unreadable(spark, tmp_path):
+    (tmp_path / "good 1+1%.xlsx").write_bytes(yearly_workbook(SHOP))
+    (tmp_path / "empty 1+1%.xlsx").write_bytes(b"")
+    (tmp_path / "notes.txt").write_bytes(b"")
+    unpacked = workbooks.unpack(workbooks.read_uploads(spark, str(tmp_path)))
+    (failed,) = workbooks.failed_workbooks(unpacked).collect()
+    assert failed.file_name.endswith("/empty 1+1%.xlsx") and failed.status == "unreadable"
+    assert workbooks.loaded_lines(unpacked).count() == 15
+
+
 def test_headers_are_matched_exactly_and_the_leftmost_wins(spark):
     rows = [
         ["Note", "Price", "invoice", "Invoice", "Price"],

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.operators import sheets
+from tillframe.runtime import scratch_table
 from tillframe.schemas import LINE_COLUMNS
 from tillframe.settings import YEARLY_SHEETS
 from tillframe.sources import inputs, workbooks
@@ -13,7 +14,7 @@ _LINE = ", ".join(LINE_COLUMNS)
 
 def workbook_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The typed but uncleaned lines on the yearly sheets of every usable workbook."""
-    return workbooks.loaded_lines(workbooks.unpack(inputs.workbooks(spark, sf_dir), YEARLY_SHEETS))
+    return workbooks.loaded_lines(scratch_table(workbooks.unpack(inputs.workbooks(spark, sf_dir), YEARLY_SHEETS)))
 
 
 def workbook_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

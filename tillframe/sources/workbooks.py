@@ -1,7 +1,8 @@
 """Loading invoice lines from many spreadsheet files at once.
 
-A first, quick step checks each file and cuts its sheets into pieces. These are shuffled, so that even one
-huge workbook is read by many tasks. The tasks only find the cell text; Spark gives it the line schema.
+Small files are dealt over the tasks still compressed, and each is checked and read where it lands. A large file
+is checked and cut into pieces first, so that even one huge workbook is read by many tasks. The tasks only find
+the cell text; Spark gives it the line schema.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillframe import schemas
 from tillframe.functions import cells
 from tillframe.operators.joins import lookup
-from tillframe.runtime import checkpoint, ship_with_tasks, task_count
+from tillframe.runtime import Sized, checkpoint, literal_table, ship_with_tasks, task_count
 from tillframe.settings import YEARLY_SHEETS
 from tillframe.sources import xlsx
 
@@ -34,25 +35,33 @@ HEADERS = {
 }
 
 PIECE_BYTES = 2 * 1024 * 1024
+# About how many times larger a workbook's XML is than the file.
+_INFLATION = 8
 
 _ORIGIN = "workbook_id bigint, file_name string, status string, sheet_name string"
-_PIECE = f"{_ORIGIN}, rows_xml binary, strings_xml binary, piece_no int"
+_PARCEL = f"{_ORIGIN}, rows_xml binary, strings_xml binary, whole_file binary, piece_no int"
 _CELL_TEXTS = ", ".join([_ORIGIN, "row_no int", *[f"{name} string" for name in schemas.LINE_COLUMNS]])
 
 
 def read_uploads(spark: SparkSession, path: str) -> DataFrame:
     """Workbooks from a Parquet table of uploads, or from all .xlsx files at or below ``path``.
 
-    Loose files are identified by a hash of their path. Spark passes over those of length zero.
+    Loose files are identified by a hash of their path. Spark lists those of length zero but doesn't scan them,
+    so they are added from its listing.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.schema(schemas.WORKBOOK).parquet(path)
     files = spark.read.load(path, "binaryFile", pathGlobFilter="*.xlsx", recursiveFileLookup=True)
-    return files.selectExpr(
+    # The listing and the scan differ in how many slashes follow the scheme.
+    address = F.regexp_replace("address", "^([^/]*:)/+", "$1/").alias("key")
+    listed = literal_table(spark, [(name,) for name in files.inputFiles()], "address string").select("*", address)
+    scanned = files.selectExpr("_metadata.file_path AS address").select(address)
+    empty = listed.join(scanned, "key", "left_anti").selectExpr("url_decode(replace(address, '+', '%2B')) AS path")
+    return files.unionByName(empty, allowMissingColumns=True).selectExpr(
         "xxhash64(path) AS workbook_id",
         "path AS file_name",
         "CAST(modificationTime AS timestamp_ntz) AS uploaded_ts",
-        "content",
+        "coalesce(content, X'') AS content",
     )
 
 
@@ -62,26 +71,31 @@ def unpack(
     """Every typed line of every workbook, plus rows without a ``row_no`` that tell a file's or sheet's ``status``.
 
     So one pass yields both ``loaded_lines`` and ``failed_workbooks``, and a bad file never stops the
-    others. ``uploads`` may be a stream.
+    others. Store the result before taking either. ``uploads`` may be a stream.
     """
     sheets = list(dict.fromkeys(sheet_names))
 
-    def cut(workbook_id: int, file_name: str, content: bytes | None) -> Iterator[list[tuple]]:
-        status, pieces = xlsx.cut_sheets(content or b"", sheets, piece_bytes)
-        if status != xlsx.OK:
-            yield [(workbook_id, file_name, status, None, None, None, 0)]
-        for piece_no, piece in enumerate(pieces):
-            yield [(workbook_id, file_name, status, *piece, piece_no)]
-
-    def read(workbook_id: int, file_name: str, status: str, sheet_name: str, *xml: bytes) -> Iterator[list[tuple]]:
-        rows = []
-        if status == xlsx.OK:
-            status, rows = xlsx.read_rows(xlsx.Piece(sheet_name, *xml), HEADERS)
-        no_line = (None,) * (1 + len(HEADERS))
-        yield [(workbook_id, file_name, status, sheet_name, *row) for row in (*rows, no_line)]
+    def cut(content: bytes) -> Iterator[tuple]:
+        status, pieces = xlsx.cut_sheets(content, sheets, piece_bytes)
+        return ((status, *piece) for piece in (pieces if status == xlsx.OK else [(None, None, None)]))
+
+    def parcel_up(workbook_id: int, file_name: str, content: bytes | None) -> Iterator[list[tuple]]:
+        if len(content or b"") * _INFLATION <= piece_bytes:
+            yield [(workbook_id, file_name, None, None, None, None, content or b"", 0)]
+        else:
+            yield from ([(workbook_id, file_name, *piece, None, number)] for number, piece in enumerate(cut(content)))
 
-    pieces = _expand(uploads.select("workbook_id", "file_name", "content"), cut, _PIECE)
-    spread = pieces.repartition(task_count(uploads.sparkSession), "workbook_id", "sheet_name", "piece_no")
+    def read(workbook_id: int, file_name: str, *parcel: str | bytes | None) -> Iterator[list[tuple]]:
+        *piece, whole_file = parcel
+        no_line = (None,) * (1 + len(HEADERS))
+        for status, sheet_name, *xml in [piece] if whole_file is None else cut(whole_file):
+            rows = []
+            if status == xlsx.OK:
+                status, rows = xlsx.read_rows(xlsx.Piece(sheet_name, *xml), HEADERS)
+            yield [(workbook_id, file_name, status, sheet_name, *row) for row in (*rows, no_line)]
+
+    parcels = _expand(uploads.select("workbook_id", "file_name", "content"), parcel_up, _PARCEL)
+    spread = parcels.repartition(task_count(uploads.sparkSession), "workbook_id", "sheet_name", "piece_no")
     return _expand(spread.drop("piece_no"), read, _CELL_TEXTS).withColumns(
         {
             "quantity": cells.whole_number(F.col("quantity"), "int"),
@@ -107,14 +121,16 @@ def _expand(rows: DataFrame, expand: Callable[..., Iterator[list[tuple]]], schem
 
 
 def loaded_lines(unpacked: DataFrame) -> DataFrame:
-    """The raw lines, each located by its workbook, sheet and row number."""
-    return unpacked.where("row_no IS NOT NULL").select(*schemas.column_names(schemas.WORKBOOK_LINE))
+    """The raw lines, each located by its workbook, sheet and row number. A file with a failed piece gives none."""
+    spoiled = Sized.of(failed_workbooks(unpacked).select("workbook_id"))
+    lines = unpacked.where("row_no IS NOT NULL").join(spoiled.for_join, "workbook_id", "left_anti")
+    return lines.select(*schemas.column_names(schemas.WORKBOOK_LINE))
 
 
 def failed_workbooks(unpacked: DataFrame) -> DataFrame:
     """The workbooks that gave no lines because they are unreadable or lack a sheet."""
     failed = unpacked.where(F.col("status").isin(xlsx.UNREADABLE, xlsx.MISSING_SHEET))
-    return failed.select(*schemas.column_names(schemas.FAILED_WORKBOOK))
+    return failed.select(*schemas.column_names(schemas.FAILED_WORKBOOK)).distinct()
 
 
 def audit(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> DataFrame:
@@ -122,15 +138,17 @@ def audit(uploads: DataFrame, sheet_names: Sequence[str] = YEARLY_SHEETS) -> Dat
 
     Copies are recognised by the SHA-256 digest of their bytes, so only digests are grouped.
     """
-    complaint = F.max(F.nullif(F.col("status"), F.lit(xlsx.OK)))
+    # Of the complaints about a file's pieces, 'unreadable' sorts last.
+    status = F.coalesce(F.max(F.nullif(F.col("status"), F.lit(xlsx.OK))), F.lit(xlsx.OK))
+    is_readable = status != xlsx.UNREADABLE
     contents = (
         unpack(uploads, sheet_names)
         .groupBy("workbook_id", "file_name")
         .agg(
-            F.coalesce(complaint, F.lit(xlsx.OK)).alias("status"),
-            F.count("row_no").alias("line_count"),
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
+            status.alias("status"),
+            F.when(is_readable, F.count("row_no")).otherwise(0).alias("line_count"),
+            F.when(is_readable, F.min("invoice_ts")).alias("first_ts"),
+            F.when(is_readable, F.max("invoice_ts")).alias("last_ts"),
         )
     )
     digests = checkpoint(uploads.selectExpr("workbook_id", "sha2(content, 256) AS digest"))

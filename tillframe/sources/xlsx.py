@@ -1,6 +1,7 @@
 """The two steps of reading an .xlsx file that run inside tasks: cutting its sheets up, and finding cell text."""
 
 import io
+import lzma
 import posixpath
 import re
 import zipfile
@@ -9,7 +10,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from decimal import Decimal
 from typing import BinaryIO, NamedTuple
 from xml.etree import ElementTree
-from xml.parsers import expat
 
 OK = "ok"
 MISSING_COLUMN = "missing_column"
@@ -17,10 +17,24 @@ MISSING_SHEET = "missing_sheet"
 UNREADABLE = "unreadable"
 
 # What the archive and XML readers raise for cut-off, encrypted, corrupted or foreign files.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, EOFError, LookupError, OSError, RuntimeError, ValueError)
-
-_NUMBERED_ROW = re.compile(rb"<(\w+:)?row r=")
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    lzma.LZMAError,
+    ElementTree.ParseError,
+    ArithmeticError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
+)
+
+_BLOCK_BYTES = 1 << 20
+_NUMBERED_ROW = re.compile(rb"<(\w+:)?row(\s+[\w:]+=\"[^\"]*\")*?\s+r=")
 _ROW_END = re.compile(rb"</(\w+:)?row\s*>")
+# Comments, character data and instructions, in which text may look like a tag. The last may be unfinished.
+_VERBATIM = re.compile(rb"<(?:!--.*?(-->|\Z)|!\[CDATA\[.*?(\]\]>|\Z)|\?.*?(\?>|\Z))", re.DOTALL)
 
 
 class Piece(NamedTuple):
@@ -41,16 +55,20 @@ def cut_sheets(content: bytes, sheet_names: Sequence[str], piece_bytes: int) ->
         members, strings_xml = _contents(archive)
         wanted = [members.get(name) for name in sheet_names]
         for other in set(archive.namelist()) - set(wanted):
-            archive.read(other)
+            with archive.open(other) as stream:
+                while stream.read(_BLOCK_BYTES):
+                    pass
         if None in wanted:
             return MISSING_SHEET, iter(())
-        # Every piece repeats the strings, so pieces grow with them. -1 leaves a sheet whole.
-        sizes = [max(piece_bytes, 4 * len(strings_xml)) if _check(archive, member) else -1 for member in wanted]
+        for member in wanted:
+            _check(archive, member)
     except _DAMAGE:
         return UNREADABLE, iter(())
+    # Every piece repeats the strings, so pieces grow with them.
+    size = max(piece_bytes, 4 * len(strings_xml))
     return OK, (
         Piece(name, rows_xml, strings_xml)
-        for name, member, size in zip(sheet_names, wanted, sizes)
+        for name, member in zip(sheet_names, wanted)
         for rows_xml in _cut(archive.open(member), size)
     )
 
@@ -58,8 +76,16 @@ def cut_sheets(content: bytes, sheet_names: Sequence[str], piece_bytes: int) ->
 def read_rows(piece: Piece, headers: Mapping[str, bool]) -> tuple[str, list[tuple]]:
     """The sheet's status, and the row number and one text per header for each non-blank row.
 
-    ``headers`` tells for each wanted header whether its column takes numbers only.
+    ``headers`` tells for each wanted header whether its column takes numbers only. A piece that passed the
+    check and still can't be read is unreadable, and gives no rows.
     """
+    try:
+        return _read_rows(piece, headers)
+    except _DAMAGE:
+        return UNREADABLE, []
+
+
+def _read_rows(piece: Piece, headers: Mapping[str, bool]) -> tuple[str, list[tuple]]:
     shared_strings = [_joined_text(item) for item in _elements(piece.strings_xml, "si")]
     places, rows = [None] * len(headers), []
     for row_no, cells in _filled_cells(piece.rows_xml, shared_strings):
@@ -76,16 +102,13 @@ def _usable_text(cell: tuple[str | None, bool] | None, numbers_only: bool) -> st
     return text if is_number or not numbers_only else None
 
 
-def _check(archive: zipfile.ZipFile, member: str) -> bool:
-    """Raise unless the member is intact XML. True if it has no comments or the like that could hide a tag."""
-    parser, verbatim = expat.ParserCreate(namespace_separator=" "), []
-    for handler in ("CommentHandler", "StartCdataSectionHandler", "ProcessingInstructionHandler"):
-        setattr(parser, handler, lambda *found: verbatim.append(found))
+def _check(archive: zipfile.ZipFile, member: str) -> None:
+    """Raise unless the parser that will read the member finds it intact. Its target here builds nothing."""
+    parser = ElementTree.XMLParser(target=object())
     with archive.open(member) as stream:
-        while block := stream.read(1 << 20):
-            parser.Parse(block)
-    parser.Parse(b"", True)
-    return not verbatim
+        while block := stream.read(_BLOCK_BYTES):
+            parser.feed(block)
+    parser.close()
 
 
 def _contents(archive: zipfile.ZipFile) -> tuple[dict[str, str], bytes]:
@@ -110,9 +133,9 @@ def _cut(sheet: BinaryIO, size: int) -> Iterator[bytes]:
     """Cut before a numbered row about every ``size`` bytes, repeating everything up to the first row's end."""
     piece = sheet.read(size)
     header_end = _ROW_END.search(piece)
-    head = header_end and piece[: header_end.end()]
+    head = header_end and _ends_in_markup(piece[: header_end.end()]) and piece[: header_end.end()]
     while block := sheet.read(size):
-        if head and (cut := _NUMBERED_ROW.search(block)):
+        if head and (cut := _NUMBERED_ROW.search(block)) and _ends_in_markup(piece + block[: cut.start()]):
             yield piece + block[: cut.start()]
             piece = head + block[cut.start() :]
         else:
@@ -120,6 +143,11 @@ def _cut(sheet: BinaryIO, size: int) -> Iterator[bytes]:
     yield piece
 
 
+def _ends_in_markup(xml: bytes) -> bool:
+    """Whether a tag that came next would be a real one."""
+    return all(any(section.groups()) for section in _VERBATIM.finditer(xml))
+
+
 def _elements(xml: bytes, tag: str) -> Iterator[ElementTree.Element]:
     """The complete elements with a tag, in any namespace. The XML may break off, as a piece does."""
     parser, suffix = ElementTree.XMLPullParser(), "}" + tag
