@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import SHOP, delivered, frame, line
 from tillframe import runtime
-from tillframe.operators import joins, ranking
+from tillframe.operators import itemsets, joins, ranking
 from tillframe.plans import silver
 from tillframe.queries import catalogue
 from tillframe.sources.warehouse import Warehouse
@@ -65,6 +65,30 @@ def test_a_hot_key_is_looked_up_by_many_tasks(spark, as_on_a_cluster, configure,
     assert _largest_share(joined) < 0.15
 
 
+def test_a_product_in_every_basket_is_matched_by_many_tasks(spark, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    baskets = spark.range(32_000, numPartitions=16).selectExpr("array(0L, id + 1) AS content")
+    held = itemsets.holders(baskets, runtime.Sized.of(spark.range(3).selectExpr("array(id) AS items")))
+    assert held.count() == 32_002
+    assert _largest_share(held) < 0.4
+
+
+def test_a_merge_compares_few_more_stored_lines_than_were_delivered(spark, warehouse, as_on_a_cluster, monkeypatch):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", 0)
+    history = frame(spark, [line(description=None)]).withColumn("quantity", F.expr("explode(sequence(1, 50000))"))
+    silver.store_clean_lines(warehouse, history)
+    compared = []
+
+    def count_matches(*arguments):
+        compared.append(joins.likely_matches(*arguments))
+        return compared[-1]
+
+    monkeypatch.setattr(silver, "likely_matches", count_matches)
+    delivery = history.where("quantity <= 1000").withColumns({"quantity": F.col("quantity") - 100, "batch_id": F.lit(1)})
+    assert silver.merge_delivery(warehouse, delivery) == 100
+    assert 900 <= compared[0].count() < 1500
+
+
 def test_cleaning_filters_reach_the_scan_and_copies_are_dropped_before_the_shuffle(spark, small_folder, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     plan = _plan(catalogue()["rfm_values"](spark, small_folder))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tests.building import SHOP, cleaned, delivered, frame, line
 from tests.comparing import assert_same_rows
 from tillframe import runtime
+from tillframe.operators import rfm
 from tillframe.plans import customers, silver
-from tillframe.sources.tables import TRANSACTIONS_CLEAN
+from tillframe.sources.revisions import RevisedTable
+from tillframe.sources.tables import CUSTOMER_ORDERS, CUSTOMER_PROGRESS, CUSTOMER_RFM, TRANSACTIONS_CLEAN
 from tillframe.sources.warehouse import Warehouse
 
 FEED = [
@@ -67,3 +69,49 @@ def test_applying_a_delivery_twice_changes_no_value(spark, stored):
                 (6, -1, 1, Decimal("2.5"), "unchanged"),
             ],
         )
+
+
+def _assert_values_are_current(warehouse):
+    assert_same_rows(warehouse.revised(CUSTOMER_RFM).read(), rfm.rfm_values(silver.read_clean_lines(warehouse)))
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, runtime.BROADCAST_LIMIT_BYTES])
+def test_a_refresh_reads_only_new_lines_and_catches_up_on_merges(spark, stored, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(runtime, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    customers.store_customer_values(stored)
+    fold_in, read = customers._fold_in, []
+
+    def count_and_fold_in(warehouse, lines, *rest):
+        read.append(lines.count())
+        fold_in(warehouse, lines, *rest)
+
+    monkeypatch.setattr(customers, "_fold_in", count_and_fold_in)
+    silver.merge_delivery(stored, frame(spark, [delivered(1, line("77", customer_id=6))], "line_feed"))
+    customers.apply_delivery(stored, frame(spark, FEED, "line_feed"))
+    assert read == [4]
+    _assert_values_are_current(stored)
+
+
+@pytest.mark.parametrize("unwritten", [CUSTOMER_ORDERS, CUSTOMER_PROGRESS], ids=lambda table: table.name)
+def test_a_stop_after_the_merge_loses_nothing(spark, stored, monkeypatch, unwritten):
+    customers.store_customer_values(stored)
+    store = RevisedTable._store
+
+    def store_or_stop(table, *arguments):
+        if table.path == stored.path(unwritten):
+            raise InterruptedError
+        store(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(RevisedTable, "_store", store_or_stop)
+        customers.apply_delivery(stored, frame(spark, FEED, "line_feed"))
+    assert stored.revised(CUSTOMER_RFM).read().count() >= 4
+    customers.apply_delivery(stored, frame(spark, [delivered(8, line("77", customer_id=6))], "line_feed"))
+    _assert_values_are_current(stored)
+
+
+def test_the_values_start_afresh_after_silver_is_reloaded(spark, stored):
+    customers.store_customer_values(stored)
+    silver.store_clean_lines(stored, frame(spark, SHOP[:3]))
+    customers.apply_delivery(stored, frame(spark, FEED, "line_feed"))
+    _assert_values_are_current(stored)

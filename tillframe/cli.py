@@ -42,7 +42,7 @@ def merge(given: Namespace) -> None:
 
 
 def refresh(given: Namespace) -> None:
-    """Merge delivered lines all at once, and update the stored RFM values of the customers they touch."""
+    """Merge delivered lines all at once, and fold them and any earlier merges into the stored RFM values."""
     warehouse = _warehouse(given)
     customers.apply_delivery(warehouse, warehouse.spark.read.schema(schemas.FEED_LINE).parquet(given.feed))
 

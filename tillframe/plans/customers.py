@@ -5,42 +5,83 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.operators import cleaning, rfm, rfm_history
+from tillframe.functions.lines import is_order
+from tillframe.functions.numbers import total
+from tillframe.operators import rfm, rfm_history
+from tillframe.operators.joins import likely_matches, matches
 from tillframe.operators.segmentation import SegmentModel
-from tillframe.plans.silver import merge_delivery, read_clean_lines
-from tillframe.runtime import Sized
+from tillframe.plans.silver import merge_delivery, read_clean_lines, write_numbers
+from tillframe.runtime import Sized, literal_table
 from tillframe.schemas import MEASURES
-from tillframe.sources.tables import CUSTOMER_RFM, CUSTOMER_SEGMENTS, RFM_HISTORY, SEGMENT_MODEL
+from tillframe.sources.revisions import RevisedTable
+from tillframe.sources.tables import (
+    CUSTOMER_ORDERS,
+    CUSTOMER_PROGRESS,
+    CUSTOMER_RFM,
+    CUSTOMER_SEGMENTS,
+    CUSTOMER_TOTALS,
+    RFM_HISTORY,
+    SEGMENT_MODEL,
+)
 from tillframe.sources.warehouse import Warehouse
 
 
 def store_customer_values(warehouse: Warehouse) -> int:
-    """Compute every customer's RFM values from silver, store them, and return that revision's number."""
-    table = warehouse.revised(CUSTOMER_RFM)
-    revision = table.latest_revision() + 1
-    table.replace(rfm.rfm_values(read_clean_lines(warehouse), warehouse.settings.snapshot_date), revision)
+    """Bring every customer's stored RFM values up to date with silver, and return that revision's number.
+
+    A progress table names the last silver write that the values reflect. Only later writes are read, whichever
+    job made them, and folded into the stored orders and totals of their customers. If silver no longer has
+    that write, it has been reloaded, and the tables start afresh. Progress is written last and every revision
+    builds on the one before, so an update that was stopped is simply made again.
+    """
+    progress = warehouse.revised(CUSTOMER_PROGRESS)
+    revision, reflected = progress.latest_revision() + 1, progress.read().first()
+    writes = write_numbers(warehouse)
+    continues = reflected is not None and reflected.write_no in writes
+    unseen = writes[writes.index(reflected.write_no) + 1 :] if continues else writes
+    if continues and not unseen:
+        return revision - 1
+    _fold_in(warehouse, read_clean_lines(warehouse, unseen), revision, continues)
+    progress.replace(literal_table(warehouse.spark, [(max(writes, default=None),)], progress.schema), revision)
     return revision
 
 
 def apply_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     """Merge a delivery into silver, update or insert its customers, and return that revision's number.
 
-    Their values are recomputed from all their lines rather than added to, so resent lines, split invoices
-    and a second attempt can't count twice. Other customers aren't rewritten.
+    Only lines that a merge has inserted are folded in, so resent lines and a second attempt can't count twice.
     """
     merge_delivery(warehouse, delivery)
-    table = warehouse.revised(CUSTOMER_RFM)
-    revision = table.latest_revision() + 1
-    if revision == 0:
-        return store_customer_values(warehouse)
-    touched = Sized.of(cleaning.kept_lines(delivery, warehouse.settings.cleaning).select("customer_id").distinct())
-    lines = read_clean_lines(warehouse)
-    # Without a broadcast the join has to wait for one row per customer, or a dominant one would fill a task.
-    if touched.is_small:
-        lines = lines.join(touched.for_join, "customer_id", "left_semi")
-    values = rfm.rfm_values(lines, warehouse.settings.snapshot_date)
-    table.upsert(values if touched.is_small else values.join(touched.rows, "customer_id", "left_semi"), revision)
-    return revision
+    return store_customer_values(warehouse)
+
+
+def _fold_in(warehouse: Warehouse, lines: DataFrame, revision: int, continues: bool) -> None:
+    """Customers who have only returned so far have totals too, since those count once they first buy."""
+    orders, totals = warehouse.revised(CUSTOMER_ORDERS), warehouse.revised(CUSTOMER_TOTALS)
+    write = RevisedTable.upsert if continues else RevisedTable.replace
+    # Lines that are part of no order are totalled under a null invoice.
+    by_order = Sized.of(
+        lines.where("customer_id IS NOT NULL")
+        .groupBy("customer_id", F.when(is_order(), F.col("invoice")).alias("invoice"))
+        .agg(F.max(F.when(is_order(), F.col("invoice_ts"))), total("revenue"))
+        .toDF("customer_id", "invoice", "last_purchase_ts", "monetary")
+    )
+    new_orders = by_order.rows.where("invoice IS NOT NULL")
+    if continues:
+        known = likely_matches(orders.read(revision - 1), by_order, CUSTOMER_ORDERS.columns)
+        new_orders = new_orders.join(known, list(CUSTOMER_ORDERS.columns), "left_anti")
+    write(orders, new_orders, revision)
+
+    written = RevisedTable.changes if continues else RevisedTable.read
+    counted = written(orders, revision).withColumn("frequency", F.lit(1))
+    parts = by_order.rows.unionByName(counted, allowMissingColumns=True).drop("invoice")
+    if continues:
+        touched = Sized.of(by_order.rows.select("customer_id").distinct())
+        parts = parts.unionByName(matches(totals.read(revision - 1), touched, ["customer_id"]))
+    summed = parts.groupBy("customer_id").agg(F.max("last_purchase_ts"), total("frequency"), total("monetary"))
+    write(totals, summed.toDF(*CUSTOMER_TOTALS.columns), revision)
+    values = rfm.with_recency(written(totals, revision), F.lit(warehouse.settings.snapshot_date))
+    write(warehouse.revised(CUSTOMER_RFM), values, revision)
 
 
 def customer_changes(warehouse: Warehouse, since: int) -> DataFrame:
@@ -54,8 +95,8 @@ def customer_changes(warehouse: Warehouse, since: int) -> DataFrame:
 
 def store_segments(warehouse: Warehouse, model: SegmentModel, customers: DataFrame) -> int:
     """Store a model and the tiers it gives these customers, and return the number of customers."""
-    warehouse.replace(SEGMENT_MODEL, model.to_table(warehouse.spark))
-    return warehouse.replace(CUSTOMER_SEGMENTS, model.score(customers))
+    contents = {SEGMENT_MODEL: model.to_table(warehouse.spark), CUSTOMER_SEGMENTS: model.score(customers)}
+    return warehouse.replace_together(contents)[CUSTOMER_SEGMENTS]
 
 
 def read_model(warehouse: Warehouse) -> SegmentModel:

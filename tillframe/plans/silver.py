@@ -1,11 +1,13 @@
 """Writing the silver layer: the clean lines in full or by merging deliveries, and their side tables."""
 
 import logging
+import time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.operators import cleaning
+from tillframe.operators.joins import likely_matches
 from tillframe.runtime import Sized, task_count
 from tillframe.schemas import CLEAN_LINE, LINE_COLUMNS, column_names
 from tillframe.sources.tables import LINES_BY_KIND, REJECTED_LINES, TRANSACTIONS_CLEAN
@@ -13,20 +15,23 @@ from tillframe.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# The table is partitioned by month, written like 201103. Undated lines are in partition 0.
+# Each write is partitioned by month, written like 201103. Undated lines are in partition 0.
 _INVOICE_MONTH = "coalesce(year(invoice_ts) * 100 + month(invoice_ts), 0)"
 
 # From this many lines per task, each task has enough of every month for a file of its own.
 _LINES_FOR_OWN_FILES = 500_000
 
 
-def _laid_out(lines: DataFrame, at_most: int) -> DataFrame:
-    """Add the partition column to lines that are about to be written.
+def _laid_out(lines: DataFrame, at_most: int, last_write: int = 0) -> DataFrame:
+    """Add the partition columns to lines that are about to be written.
+
+    Write numbers rise, and follow the clock so that a reloaded table doesn't use the old ones again.
 
     Small loads are dealt out in equal stretches of time, so that they don't end up in many tiny files. The
     hash lets even one busy minute span several tasks. Large loads are spared that shuffle.
     """
-    dated = lines.withColumn("invoice_month", F.expr(_INVOICE_MONTH))
+    write_no = max(last_write + 1, time.time_ns() // 1000)
+    dated = lines.withColumns({"write_no": F.lit(write_no), "invoice_month": F.expr(_INVOICE_MONTH)})
     is_large = at_most >= _LINES_FOR_OWN_FILES * task_count(lines.sparkSession)
     return dated if is_large else dated.repartitionByRange("invoice_ts", F.xxhash64(*LINE_COLUMNS))
 
@@ -37,9 +42,16 @@ def store_clean_lines(warehouse: Warehouse, raw_lines: DataFrame) -> int:
     return warehouse.replace(TRANSACTIONS_CLEAN, _laid_out(lines, at_most=raw_lines.count()))
 
 
-def read_clean_lines(warehouse: Warehouse) -> DataFrame:
-    """The stored clean lines, without the table's bookkeeping columns."""
-    return warehouse.read(TRANSACTIONS_CLEAN).select(*column_names(CLEAN_LINE))
+def write_numbers(warehouse: Warehouse) -> list[int]:
+    """The load and the merges that the stored clean lines came from, oldest first."""
+    return sorted(map(int, warehouse.partition_values(TRANSACTIONS_CLEAN)))
+
+
+def read_clean_lines(warehouse: Warehouse, writes: list[int] | None = None) -> DataFrame:
+    """The stored clean lines, or just those of some writes, without the table's bookkeeping columns."""
+    stored = warehouse.read(TRANSACTIONS_CLEAN)
+    chosen = stored if writes is None else stored.where(F.col("write_no").isin(writes))
+    return chosen.select(*column_names(CLEAN_LINE))
 
 
 def store_by_kind(warehouse: Warehouse, lines: DataFrame) -> int:
@@ -61,8 +73,8 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     """Insert the clean lines of a delivery that the silver table lacks, and return their number.
 
     The merge only ever adds whole files, so the table stays readable if it is stopped, and running it
-    again inserts just what is still missing. Only the months that the delivery touches are read, and
-    stored lines aren't shuffled unless the delivery is too large to broadcast.
+    again inserts just what is still missing. Only the months that the delivery touches are read, and a
+    Bloom filter of the delivery keeps nearly all other stored lines out of the exact comparison.
     """
     stored = warehouse.read(TRANSACTIONS_CLEAN)
     kept = cleaning.kept_lines(delivery, warehouse.settings.cleaning)
@@ -70,10 +82,10 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     months = offered.rows.selectExpr(f"collect_set({_INVOICE_MONTH})").first()[0]
 
     same_line = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in LINE_COLUMNS))
-    nearby = stored.where(F.col("invoice_month").isin(months)).alias("stored")
-    resent = nearby.join(offered.for_join.alias("offered"), same_line, "left_semi")
-    missing = offered.rows.alias("offered").join(resent, same_line, "left_anti")
-    return warehouse.append(TRANSACTIONS_CLEAN, _laid_out(cleaning.add_revenue(missing), at_most=offered.count))
+    resent = likely_matches(stored.where(F.col("invoice_month").isin(months)), offered, LINE_COLUMNS)
+    missing = cleaning.add_revenue(offered.rows.alias("offered").join(resent.alias("stored"), same_line, "left_anti"))
+    last_write = max(write_numbers(warehouse), default=0)
+    return warehouse.append(TRANSACTIONS_CLEAN, _laid_out(missing, offered.count, last_write))
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[int, int]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillframe.operators import kmeans, profiling, quality, rfm, rules, sales, segmentation, validity
 from tillframe.operators.baskets import basket_entries
 from tillframe.operators.features import fit_scaling
-from tillframe.plans.customers import store_segments
+from tillframe.plans.customers import store_customer_values, store_segments
 from tillframe.plans.silver import read_clean_lines, store_by_kind, store_clean_lines, store_rejected
 from tillframe.runtime import checkpoint, temporary_table
 from tillframe.sources import reports, tables, workbooks
@@ -23,7 +23,10 @@ Counts = dict[str, int]
 
 
 def ingest(warehouse: Warehouse) -> Counts:
-    """Load the workbooks into bronze, list those that can't be loaded, and clean bronze into silver."""
+    """Load the workbooks into bronze, list those that can't be loaded, and clean bronze into silver.
+
+    If the warehouse keeps RFM values current, they follow the new silver table.
+    """
     settings = warehouse.settings
     uploads = workbooks.read_uploads(warehouse.spark, settings.folders.workbooks)
     with temporary_table(workbooks.unpack(uploads, settings.sheet_names)) as unpacked:
@@ -34,11 +37,14 @@ def ingest(warehouse: Warehouse) -> Counts:
 
     bronze = warehouse.read(tables.TRANSACTIONS_CONCAT)
     left_after = quality.filter_survivors(bronze, settings.cleaning).first().asDict()
+    clean_lines = store_clean_lines(warehouse, bronze)
+    if warehouse.revised(tables.CUSTOMER_PROGRESS).latest_revision() >= 0:
+        store_customer_values(warehouse)
     return {
         "failed_workbooks": failed,
         "raw_lines": left_after.pop("raw"),
         **{f"after_{step}": count for step, count in left_after.items()},
-        "clean_lines": store_clean_lines(warehouse, bronze),
+        "clean_lines": clean_lines,
     }
 
 

@@ -18,7 +18,7 @@ def silver_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the feed into the stored silver table batch by batch, noting which batch brought each line."""
     warehouse = common.warehouse_with_silver(spark, sf_dir)
     silver.merge_feed(warehouse, inputs.line_feed(spark, sf_dir))
-    return warehouse.read(tables.TRANSACTIONS_CLEAN).drop("invoice_month")
+    return warehouse.read(tables.TRANSACTIONS_CLEAN).drop(*tables.TRANSACTIONS_CLEAN.partition_by)
 
 
 SILVER_MERGE_SQL = f"""

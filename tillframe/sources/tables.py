@@ -23,11 +23,12 @@ class Table:
 TRANSACTIONS_CONCAT = Table("bronze", "transactions_concat", schemas.LINE)
 FAILED_WORKBOOKS = Table("bronze", "failed_workbooks", schemas.FAILED_WORKBOOK)
 
+# Every load and merge writes a partition of its own, so that later jobs can read just what is new to them.
 TRANSACTIONS_CLEAN = Table(
     "silver",
     "transactions_clean",
-    f"{schemas.CLEAN_LINE}, first_batch bigint, invoice_month int",
-    partition_by=("invoice_month",),
+    f"{schemas.CLEAN_LINE}, first_batch bigint, write_no bigint, invoice_month int",
+    partition_by=("write_no", "invoice_month"),
 )
 LINES_BY_KIND = Table("silver", "lines_by_kind", f"kind string, {schemas.CLEAN_LINE}", partition_by=("kind",))
 REJECTED_LINES = Table("silver", "rejected_lines", f"reason string, {schemas.LINE}", partition_by=("reason",))
@@ -37,6 +38,14 @@ RFM_HISTORY = Table(
     "gold", "rfm_history", f"snapshot_date date, {schemas.SCORED_RFM}", partition_by=("snapshot_date",)
 )
 CUSTOMER_RFM = Table("gold", "customer_rfm", schemas.RFM, key=("customer_id",))
+CUSTOMER_TOTALS = Table(
+    "gold",
+    "customer_totals",
+    f"customer_id bigint, last_purchase_ts timestamp_ntz, frequency bigint, monetary {schemas.MONEY}",
+    key=("customer_id",),
+)
+CUSTOMER_ORDERS = Table("gold", "customer_orders", "customer_id bigint, invoice string")
+CUSTOMER_PROGRESS = Table("gold", "customer_progress", "write_no bigint")
 CUSTOMER_SEGMENTS = Table("gold", "customer_segments", schemas.CUSTOMER_SEGMENT)
 SEGMENT_MODEL = Table("gold", "segment_model", schemas.SEGMENT_MODEL)
 SEGMENT_SUMMARY = Table("gold", "segment_summary", schemas.SEGMENT_SUMMARY)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillframe.operators.joins import matches
 from tillframe.runtime import SHUFFLE_PARTITIONS, Sized, task_count
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
@@ -72,7 +73,7 @@ def accumulate_into(
 
     def store(batch: DataFrame, revision: int) -> None:
         added = Sized.of(summarise(batch))
-        before = stored.read(revision - 1).join(added.for_join, list(table.key), "left_semi")
+        before = matches(stored.read(revision - 1), added, table.key)
         stored.upsert(before.unionByName(added.rows).groupBy(*table.key).agg(*combined), revision)
 
     return for_each_batch(warehouse, table.name, rows, store)

@@ -13,7 +13,7 @@ from tillframe import schemas
 from tillframe.operators import kmeans
 from tillframe.operators.segmentation import SegmentModel, fit_model, name_centres
 from tillframe.plans.customers import apply_delivery, read_model, store_customer_values
-from tillframe.runtime import checkpoint
+from tillframe.runtime import checkpoint_measured
 from tillframe.sources.tables import CUSTOMER_RFM, Table
 from tillframe.sources.warehouse import Warehouse
 from tillframe.streaming.running import Job, for_each_batch
@@ -38,17 +38,16 @@ def follow_customers(warehouse: Warehouse, feed: DataFrame) -> Job:
         _start(warehouse)
 
     def update(delivery: DataFrame, batch_no: int) -> None:
-        apply_delivery(warehouse, delivery)
-        customers = checkpoint(warehouse.revised(CUSTOMER_RFM).read())
+        delivery, measured = checkpoint_measured(delivery, last_batch_id=F.max("batch_id"))
+        customers = warehouse.revised(CUSTOMER_RFM).read(apply_delivery(warehouse, delivery))
         previous = read_live_model(warehouse, update_no=batch_no)
         if previous.centres:
             settled = kmeans.refine(previous.scaling.apply(customers), previous.centres, clustering)
             model = name_centres(customers, previous.scaling, settled.centres)
         else:
             model = fit_model(customers, clustering)
-        last_batch_id = delivery.agg(F.max("batch_id")).first()[0]
         shifts = list(map(math.dist, previous.centres, model.centres))
-        _record(warehouse, batch_no + 1, last_batch_id, model, customers, shifts)
+        _record(warehouse, batch_no + 1, measured["last_batch_id"], model, customers, shifts)
 
     return [for_each_batch(warehouse, LIVE_MODEL.name, feed, update)]
 
