@@ -113,7 +113,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         predictions = [model.predict(text.as_py()) for text in texts]
         return pa.array(predictions, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
-    predicted = carry(docs, prediction=predict(text_or_empty()))
+    # Predictions are repeatable, but without this mark Spark would make them twice under a filter on the score.
+    predicted = carry(docs, prediction=predict.asNondeterministic()(text_or_empty()))
     return restore(predicted, lang_pred=F.col("prediction.lang_pred"), score=F.col("prediction.score"))
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tillframe.runtime import task_count
 
-# Any key outside the most frequent ten thousand holds less than a ten-thousandth of the rows.
-_HOT_KEYS = 10_000
+# A key is hot if it has more than this share of the counts, so there are at most ten thousand hot keys.
+_HOT_SHARE = 1e-4
 _ROWS_PER_SALT = 100
 
 
@@ -16,11 +16,14 @@ def join_counted(
     """Join ``rows`` to a stored table with one row per ``key``, whose column ``count`` tells its frequency.
 
     The rows of the most frequent keys are dealt over many tasks by ``spread_by``, each task with a copy of
-    their match. Only those keys, a fixed number of them, are broadcast.
+    their match. Only those keys, whose number is bounded, are broadcast.
     """
+    total, largest = (figure or 0 for figure in counted.agg(F.sum(count), F.max(count)).first())
+    hot_above = max(total * _HOT_SHARE, _ROWS_PER_SALT)
+    if largest <= hot_above:
+        return rows.join(counted, key, how)
     salts = F.least(F.ceil(F.col(count) / _ROWS_PER_SALT), F.lit(task_count(rows.sparkSession)))
-    hottest = counted.where(F.col(count) > _ROWS_PER_SALT).orderBy(F.desc(count), key).limit(_HOT_KEYS)
-    hot = F.broadcast(hottest.select(key, salts.alias("_salts")))
+    hot = F.broadcast(counted.where(F.col(count) > hot_above).select(key, salts.alias("_salts")))
     width = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), width))
     copied = counted.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), width - 1)))

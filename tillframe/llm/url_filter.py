@@ -3,6 +3,7 @@
 A URL is expanded into the expressions that a rule could spell: each suffix of its host with each prefix of
 its path. Short hash prefixes of those are joined with the rules' prefixes, which stay small enough to
 broadcast for far longer lists than the rules themselves. Only the hits go on to have their digests confirmed.
+Where a table is too large to broadcast, the prefixes of dominant hosts are salted.
 """
 
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.llm.columns import ascii_lower, carry, restore, text_or_empty
+from tillframe.operators.joins import lookup
 from tillframe.runtime import Sized
 
 ALLOW, BLOCK = "allow", "block"
@@ -41,6 +43,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"default must be {ALLOW!r} or {BLOCK!r}, not {default!r}")
+    if not 1 <= prefix_bytes <= 7:
+        raise ValueError("prefix_bytes must be from 1 to 7")
     url = text_or_empty("url")
     rows = carry(
         pages,
@@ -48,12 +52,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
         host=ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)),
         path=F.regexp_extract(url, _HOST_AND_PATH, 2),
     )
-    prefix = F.substring("digest", 1, prefix_bytes)
+    prefix = F.conv(F.hex(F.substring("digest", 1, prefix_bytes)), 16, 10).cast("long")
     known = Sized.of(_digested(rules).withColumn("prefix", prefix).withColumnRenamed("digest", "rule_digest"))
     prefixes = Sized.of(known.rows.select("prefix").distinct())
 
-    hits = _expressions(rows, known.rows).withColumn("prefix", prefix).join(prefixes.for_join, "prefix", "semi")
-    fitting = hits.join(known.for_join, "prefix").where(F.col("digest") == F.col("rule_digest"))
+    hits = lookup(_expressions(rows, known.rows).withColumn("prefix", prefix), prefixes, "prefix")
+    fitting = lookup(hits, known, "prefix").where(F.col("digest") == F.col("rule_digest"))
     # The page is part of the key so that a URL shared by many pages doesn't gather them in one task.
     winners = fitting.groupBy("page", "host", "path").agg(F.max("precedence").alias("winner"))
     return restore(
