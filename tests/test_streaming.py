@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
-from tests.building import SHOP, delivered, frame, line, upload, write_sources, yearly_workbook
+from tests.building import SHOP, delivered, frame, line, rewritten, upload, write_sources, yearly_workbook
 from tests.comparing import assert_same_rows, run_sql
 from tillframe import runtime
 from tillframe.operators import segmentation
@@ -112,9 +112,22 @@ def test_pair_counts_are_right_after_every_batch(spark, warehouse, deliver, monk
         assert_same_rows(basket_pairs.read_frequent_pairs(warehouse), expected)
 
 
+def test_a_huge_early_invoice_stores_no_pairs_and_quiet_batches_read_no_history(spark, warehouse, deliver, monkeypatch):
+    deliver(warehouse, basket_pairs.count_pairs, _feed(spark, *[line("0", f"P{item}") for item in range(1000)]))
+    assert warehouse.revised(basket_pairs.PAIR_COUNTS).read().count() == 0
+    ordinary = [line(str(invoice), item) for invoice in range(1, 200) for item in ("P1", "P2")[: 1 + invoice % 2]]
+    deliver(warehouse, basket_pairs.count_pairs, _feed(spark, *ordinary))
+
+    read, paths = RevisedTable.read, []
+    monkeypatch.setattr(RevisedTable, "read", lambda table, *as_of: paths.append(table.path) or read(table, *as_of))
+    deliver(warehouse, basket_pairs.count_pairs, _feed(spark, line("1", "P2"), line("2", "P2")))
+    assert_same_rows(basket_pairs.read_frequent_pairs(warehouse), [("P1", "P2", 102, 0.51)])
+    assert warehouse.path(basket_pairs.BASKET_ENTRIES) not in paths
+
+
 def test_each_upload_is_loaded_exactly_once(spark, warehouse, deliver):
     content = yearly_workbook(SHOP)
-    first = frame(spark, [upload(1, content), upload(2, b"")], "workbooks")
+    first = frame(spark, [upload(1, content), upload(2, rewritten(content, "2006/main", "}"))], "workbooks")
     deliver(warehouse, uploads.load_workbooks, first, crash_after=uploads.UPLOADED_LINES)
     deliver(warehouse, uploads.load_workbooks, frame(spark, [upload(3, content)], "workbooks"))
     loaded = warehouse.revised(uploads.UPLOADED_LINES).read()

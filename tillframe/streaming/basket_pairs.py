@@ -1,83 +1,110 @@
 """Counts of products bought together, kept current while invoices arrive in pieces.
 
 A pair can only be frequent if both its products are, so only pairs of currently frequent products are
-counted. When a product becomes frequent, its pairs are counted back through the stored baskets, so a
+*tracked*. The stream's state hands over the whole content of each basket that a micro-batch touches, so the
+stored history is read only when a product has just become frequent. Its pairs are then counted back, so a
 pair that was rare at first still gets its full count.
 """
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.functions.numbers import reaches
 from tillframe.operators import cleaning
 from tillframe.operators.baskets import basket_entries
-from tillframe.runtime import Sized
+from tillframe.operators.itemsets import frequent_itemsets
+from tillframe.operators.joins import likely_matches, lookup
+from tillframe.runtime import Sized, checkpoint
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
-from tillframe.streaming.running import Job, first_sightings, for_each_batch
+from tillframe.streaming.running import Job, for_each_batch
 
 # Each basket also has one entry with a null item, so the count of that item is the number of baskets.
 BASKET_ENTRIES = Table("silver", "basket_entries", "basket string, item string")
 ITEM_COUNTS = Table("gold", "item_counts", "item string, freq bigint")
-PAIR_COUNTS = Table("gold", "pair_counts", "item_a string, item_b string, pair_baskets bigint, baskets bigint")
+PAIR_COUNTS = Table("gold", "pair_counts", "item_a string, item_b string, pair_baskets bigint")
+
+# Among the first few baskets every product is frequent, and one huge invoice would have all its pairs stored.
+_FEWEST_TRACKED_BASKETS = 3
 
 
 def count_pairs(warehouse: Warehouse, feed: DataFrame) -> Job:
     """Store each invoice's products once, and bring the product and pair counts up to date."""
 
-    def store(arrived: DataFrame, revision: int) -> None:
+    def store(baskets: DataFrame, revision: int) -> None:
         entries, items = warehouse.revised(BASKET_ENTRIES), warehouse.revised(ITEM_COUNTS)
-        entries.upsert(arrived, revision)
+        touched = checkpoint(
+            baskets.selectExpr("basket", "latest", "inline(sightings)")
+            .groupBy("basket", "item")
+            .agg(F.expr("min(seen) = max(latest) AS arrived"))
+        )
+        entries.upsert(touched.where("arrived"), revision)
         counts = items.read(revision - 1).unionByName(entries.changes(revision).selectExpr("item", "1L AS freq"))
         items.replace(counts.groupBy("item").agg(F.expr("sum(freq) AS freq")), revision)
-        warehouse.revised(PAIR_COUNTS).replace(_updated_pairs(warehouse, revision), revision)
+        warehouse.revised(PAIR_COUNTS).replace(_updated_pairs(warehouse, touched, revision), revision)
 
+    # All rows of a micro-batch share its timestamp, so a basket gains at most one sighting per product and batch.
     bought = basket_entries(cleaning.kept_lines(feed, warehouse.settings.cleaning))
-    new_entries = first_sightings(bought.selectExpr("basket", "explode(array(item, NULL)) AS item"))
-    return [for_each_batch(warehouse, PAIR_COUNTS.name, new_entries, store)]
+    contents = (
+        bought.selectExpr("basket", "explode(array(item, NULL)) AS item", "current_timestamp() AS seen")
+        .groupBy("basket")
+        .agg(F.expr("collect_set(struct(item, seen)) AS sightings"), F.expr("max(seen) AS latest"))
+    )
+    return [for_each_batch(warehouse, PAIR_COUNTS.name, contents, store)]
 
 
 def read_frequent_pairs(warehouse: Warehouse) -> DataFrame:
-    """The stored pairs that reach the minimum support."""
-    pairs = warehouse.revised(PAIR_COUNTS).read()
-    frequent = pairs.where(reaches("pair_baskets", "baskets", warehouse.settings.basket.min_support))
-    return frequent.selectExpr("item_a", "item_b", "pair_baskets", "pair_baskets / baskets AS support")
+    """The pairs that reach the minimum support. While the baskets are too few to track them all, they are mined."""
+    revision = warehouse.revised(PAIR_COUNTS).latest_revision()
+    baskets, needed = _baskets_and_threshold(warehouse, revision)
+    if needed >= _FEWEST_TRACKED_BASKETS:
+        pairs = warehouse.revised(PAIR_COUNTS).read(revision).where(F.col("pair_baskets") >= needed)
+    else:
+        entries = warehouse.revised(BASKET_ENTRIES).read(revision).where("item IS NOT NULL")
+        mined = frequent_itemsets(entries, warehouse.settings.basket.min_support, max_size=2).where("size(items) = 2")
+        pairs = mined.selectExpr("items[0] AS item_a", "items[1] AS item_b", "freq AS pair_baskets")
+    return pairs.withColumn("support", F.try_divide("pair_baskets", F.lit(baskets)))
+
+
+def _baskets_and_threshold(warehouse: Warehouse, revision: int) -> tuple[int, int]:
+    """The number of baskets after a revision, and in how many of them something had to be to be frequent."""
+    baskets = sum(row.freq for row in warehouse.revised(ITEM_COUNTS).read(revision).where("item IS NULL").collect())
+    return baskets, math.ceil(Fraction(str(warehouse.settings.basket.min_support)) * baskets)
 
 
-def _frequent_items(warehouse: Warehouse, revision: int) -> tuple[DataFrame, int]:
-    """The products that were frequent after a revision, and the number of baskets then."""
-    counts = warehouse.revised(ITEM_COUNTS).read(revision)
-    baskets = sum(row.freq for row in counts.where("item IS NULL").collect())
-    is_frequent = reaches("freq", F.lit(baskets), warehouse.settings.basket.min_support)
-    return counts.where(F.isnotnull("item") & is_frequent).select("item"), baskets
+def _tracked_items(warehouse: Warehouse, revision: int) -> DataFrame:
+    needed = max(_baskets_and_threshold(warehouse, revision)[1], _FEWEST_TRACKED_BASKETS)
+    return warehouse.revised(ITEM_COUNTS).read(revision).where(f"item IS NOT NULL AND freq >= {needed}").select("item")
 
 
-def _updated_pairs(warehouse: Warehouse, revision: int) -> DataFrame:
+def _updated_pairs(warehouse: Warehouse, touched: DataFrame, revision: int) -> DataFrame:
     """The last counts of the pairs that are still tracked, plus every occurrence not counted yet.
 
-    An entry is *fresh* if it has just arrived or its product has just become frequent. An occurrence of
-    a pair is uncounted exactly if one of its two entries is fresh. Baskets are put together from frequent
+    An entry is *fresh* if it has just arrived or its product has just become tracked. An occurrence of
+    a pair is uncounted exactly if one of its two entries is fresh. Baskets are put together from tracked
     products only, of which there are at most (products per basket) / (minimum support).
     """
-    entries = warehouse.revised(BASKET_ENTRIES)
-    frequent, baskets = _frequent_items(warehouse, revision)
-    before = _frequent_items(warehouse, revision - 1)[0].withColumn("known", F.lit(True))
-    tracked = Sized.of(frequent.join(before, "item", "left").selectExpr("item", "known IS NULL AS fresh")).for_join
-
-    arrived = entries.changes(revision).join(tracked, "item").withColumn("fresh", F.lit(True))
-    relevant = entries.read(revision - 1).join(tracked, "item").unionByName(arrived)
-    touched = Sized.of(relevant.where("fresh").select("basket").distinct())
+    before = _tracked_items(warehouse, revision - 1).withColumn("known", F.lit(True))
+    now = _tracked_items(warehouse, revision).join(before, "item", "left")
+    tracked = Sized.of(now.selectExpr("item", "known IS NULL AS promoted"))
+
+    relevant = touched
+    if revision and not tracked.rows.where("promoted").isEmpty():
+        history = warehouse.revised(BASKET_ENTRIES).read(revision - 1).where("item IS NOT NULL")
+        holding = Sized.of(lookup(history, tracked, "item").where("promoted").select("basket").distinct())
+        relevant = touched.unionByName(likely_matches(history, holding, ["basket"]).withColumn("arrived", F.lit(False)))
     uncounted = (
-        relevant.join(touched.for_join, "basket", "left_semi")
+        lookup(relevant, tracked, "item")
         .groupBy("basket")
-        .agg(F.expr("sort_array(collect_list(struct(item, fresh))) AS content"))
+        .agg(F.expr("sort_array(collect_set(struct(item, arrived OR promoted AS fresh))) AS content"))
         .selectExpr("content", "posexplode(content) AS (place, a)")
         .selectExpr("a", "explode(slice(content, place + 2, size(content))) AS b")
         .where("a.fresh OR b.fresh")
         .selectExpr("a.item AS item_a", "b.item AS item_b", "1L AS pair_baskets")
     )
-    counted = warehouse.revised(PAIR_COUNTS).read(revision - 1).drop("baskets")
+    counted = warehouse.revised(PAIR_COUNTS).read(revision - 1)
     for side in ("item_a", "item_b"):
-        counted = counted.join(tracked.select(F.col("item").alias(side)), side, "left_semi")
-    pairs = counted.unionByName(uncounted).groupBy("item_a", "item_b")
-    return pairs.agg(F.expr("sum(pair_baskets) AS pair_baskets"), F.lit(baskets).cast("bigint").alias("baskets"))
+        counted = counted.join(tracked.for_join.select(F.col("item").alias(side)), side, "left_semi")
+    return counted.unionByName(uncounted).groupBy("item_a", "item_b").agg(F.expr("sum(pair_baskets) AS pair_baskets"))
