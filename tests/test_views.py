@@ -24,6 +24,7 @@ def settings_file(tmp_path) -> str:
 
 
 def test_every_view_is_served_with_and_without_a_rules_table(spark, warehouse):
+    warehouse.replace(tables.TRANSACTIONS_CONCAT, frame(spark, SHOP))
     silver.store_clean_lines(warehouse, frame(spark, SHOP))
     rebuild.run(warehouse, "rfm")
     scored = warehouse.read(tables.RFM_TABLE)
@@ -34,6 +35,8 @@ def test_every_view_is_served_with_and_without_a_rules_table(spark, warehouse):
     assert [name for name, rows in shown.items() if not rows] == ["tier_moves", "basket_rules"]
     assert_same_rows(shown["overview"], [(4, 14, 3.5, 4, 0)])
     assert_same_rows(shown["drilldown_customers"], [(1, 0, 2, Decimal("16.5"), "455", "Champions", 1)])
+    assert [row.itemset for row in shown["top_itemsets"]] == ["RED MUG", "BLUE  PLATE", "BLUE  PLATE, RED MUG"]
+    assert [row.customer_id for row in shown["pareto_curve"]] == [1, 2, 4, 6]
     for name in ("tiers", "tier_scores", "tier_z_profile"):
         assert [row.cluster_label for row in shown[name]] == ["Champions", "Loyal", "Potential", "At Risk"]
 

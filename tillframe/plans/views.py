@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.scores import TIER_NAMES
-from tillframe.operators import features, profiling, rfm, rules, sales
+from tillframe.operators import baskets, customers, features, itemsets, profiling, quality, rfm, rules, sales
 from tillframe.plans.customers import read_model, rescore
 from tillframe.plans.silver import read_clean_lines
 from tillframe.schemas import FEATURES
-from tillframe.sources.tables import BASKET_RULES, CUSTOMER_SEGMENTS, RFM_TABLE, SEGMENT_SUMMARY
+from tillframe.sources.tables import BASKET_RULES, CUSTOMER_SEGMENTS, RFM_TABLE, SEGMENT_SUMMARY, TRANSACTIONS_CONCAT
 from tillframe.sources.warehouse import Warehouse
 
 
@@ -26,9 +26,67 @@ class Views:
         """Customers, net revenue, tiers and rules. A rules table that isn't stored yet counts as empty."""
         return profiling.overview_kpis(self._customers(), self.warehouse.read_or_empty(BASKET_RULES))
 
+    def layers(self) -> DataFrame:
+        """Size, time span and distinct counts of the raw and the clean lines."""
+        bronze = quality.overview(self._raw_lines()).select(F.lit("bronze").alias("layer"), "*")
+        return bronze.unionByName(quality.overview(self._lines()).withColumn("layer", F.lit("silver")))
+
+    def missing_values(self) -> DataFrame:
+        """The missing values in each column of the raw lines."""
+        return quality.null_profile(self._raw_lines()).orderBy("column_no")
+
+    def invalid_lines(self) -> DataFrame:
+        """Raw lines without a positive quantity, without a positive price, and on return invoices."""
+        return quality.invalid_line_counts(self._raw_lines())
+
+    def cleaning_funnel(self) -> DataFrame:
+        """How many raw lines are left after each cleaning step."""
+        return quality.cleaning_funnel(self._raw_lines(), self.warehouse.settings.cleaning)
+
+    def countries(self) -> DataFrame:
+        """Countries by net revenue on the raw lines."""
+        return sales.country_distribution(self._raw_lines()).orderBy("rank")
+
     def monthly_trend(self) -> DataFrame:
         """Purchase revenue and orders by month."""
-        return sales.monthly_trend(read_clean_lines(self.warehouse)).orderBy("month_end")
+        return sales.monthly_trend(self._lines()).orderBy("month_end")
+
+    def season(self) -> DataFrame:
+        """Purchase revenue by month of the year."""
+        by_month = sales.revenue_by_month_of_year(self._lines())
+        return by_month.orderBy(by_month.columns[0])
+
+    def weekdays(self) -> DataFrame:
+        """Purchase revenue by day of the week."""
+        return sales.revenue_by_weekday(self._lines()).orderBy("dow")
+
+    def top_products(self) -> DataFrame:
+        """The twenty best products by revenue and by units."""
+        return sales.top_products(self._lines(), 20).orderBy("ranked_by", "rank")
+
+    def returns(self) -> DataFrame:
+        """Returns against purchases, by lines and by value."""
+        return sales.returns_summary(self._lines())
+
+    def return_rates(self) -> DataFrame:
+        """The value returned each month as a percentage of its purchases."""
+        return sales.monthly_return_rate(self._lines()).orderBy("month_end")
+
+    def pareto_curve(self) -> DataFrame:
+        """Customers by gross revenue, with the running share of the total."""
+        return customers.pareto_curve(customers.customer_totals(self._lines())).orderBy("rank")
+
+    def top_customer_share(self) -> DataFrame:
+        """The share of gross revenue that the best fifth of customers bring."""
+        return customers.top_customer_share(customers.customer_totals(self._lines()))
+
+    def invoice_sizes(self) -> DataFrame:
+        """Each purchase invoice's distinct stock codes and units."""
+        return sales.invoice_sizes(self._lines())
+
+    def order_histograms(self) -> DataFrame:
+        """How often customers order and how many products an invoice holds."""
+        return customers.order_histograms(self._lines()).orderBy("measure", "bin")
 
     def rfm_histograms(self) -> DataFrame:
         """The distribution of recency, frequency and monetary value."""
@@ -81,13 +139,21 @@ class Views:
 
     def drilldown_products(self) -> DataFrame:
         """The chosen tier's best products."""
-        lines = read_clean_lines(self.warehouse)
-        return profiling.tier_top_products(lines, self._customers(), self.tier).orderBy("rank")
+        return profiling.tier_top_products(self._lines(), self._customers(), self.tier).orderBy("rank")
 
     def drilldown_customers(self) -> DataFrame:
         """The chosen tier's customers, most valuable first."""
         return profiling.tier_customer_list(self.customers(), self.tier).orderBy("rank")
 
+    def basket_stats(self) -> DataFrame:
+        """The number and sizes of the baskets."""
+        return baskets.basket_stats(baskets.basket_entries(self._lines()))
+
+    def top_itemsets(self) -> DataFrame:
+        """The combinations of products that reach the minimum support, most frequent first."""
+        entries, min_support = baskets.basket_entries(self._lines()), self.warehouse.settings.basket.min_support
+        return itemsets.ranked_itemsets(itemsets.frequent_itemsets(entries, min_support)).orderBy("rank")
+
     def basket_rules(self) -> DataFrame:
         """The rules that reach the chosen lift, strongest first."""
         return rules.with_min_lift(self.warehouse.read_or_empty(BASKET_RULES), self.min_lift).orderBy("rank")
@@ -97,6 +163,12 @@ class Views:
         best = [F.max(strength).alias(f"max_{strength}") for strength in ("lift", "confidence")]
         return self.basket_rules().agg(F.count("*").alias("rule_count"), *best)
 
+    def _raw_lines(self) -> DataFrame:
+        return self.warehouse.read(TRANSACTIONS_CONCAT)
+
+    def _lines(self) -> DataFrame:
+        return read_clean_lines(self.warehouse)
+
     def _customers(self) -> DataFrame:
         return self.warehouse.read(CUSTOMER_SEGMENTS)
 
