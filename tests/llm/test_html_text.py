@@ -17,6 +17,7 @@ STORY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 EXPECTED = f"Title\n{ONE}\n{TWO}\n{THREE}"
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section number {n}</a>' for n in range(8)) + "</ul>"
 REMARKS = "<p>A reader goes on and on about something else entirely, far longer than the story does.</p>" * 20
+SCRAPS = "<p> </p> <a> </a> <div> </div> <td> <tr> </body> <svg> <![ <!-- &# < x <br/>".split()
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article><header><h1>Title</h1></header>{STORY}"
@@ -30,6 +31,8 @@ LAYOUTS = {
     "split": f"<div>{LINKS}</div><div><div><h1>Title</h1><p>{ONE}</div><div>{LINKS}</div><div><p>{TWO}<p>{THREE}</div>",
     "sections": f"<article><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}<p>{THREE}</section></article>",
     "wrapped": f'<form><div class="has-sidebar"><div><h1>Title</h1>{STORY}</div><div class="sidebar">Hi</div></div>',
+    "named like furniture": f'<article class="has-comments"><h1>Title</h1>{STORY}</article><div>{REMARKS}</div>',
+    "headers": f'<div id="header"><h1>Site</h1></div><div class="post-header"><h1>Title</h1></div><div>{STORY}</div>',
     "inserts": f'<article><h1>Title</h1><p>{ONE}<div class="ad-slot">Buy</div><p>{TWO}<script>a="</p>x"</script>'
     f'<p hidden>No<p style="display: none">No</p><form>Mail <input></form><!-- <p>No --><p>{THREE}{LINKS}</article>',
 }
@@ -52,7 +55,7 @@ def test_density_follows_its_formula():
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.sampled_from("<p> </p> <a> </a> <div> </div> <td> <tr> </body> <svg> <![ <!-- &# < x <br/>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     assert all(block == block.strip() != "" for block in main_text("".join(parts)).splitlines())
 

@@ -16,6 +16,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def decodable_text(name: str = "text") -> Column:
+    """``text_or_empty`` for Python to read: bytes that are not UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")

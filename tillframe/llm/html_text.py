@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm.columns import text_or_empty
+from tillframe.llm.columns import decodable_text
 
 # HTML elements by how they shape a page. Those in none of the first three sets run on within a block of text.
 _CONTAINERS = frozenset("body main article section div td center".split())
@@ -42,7 +42,7 @@ _FURNITURE_NAME = re.compile(
     r"|masthead|menu|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sidebar|social"
     r"|sponsor\w*|subscribe|widget)(?![a-z])"
 )
-_HEADER_NAME = re.compile(r"(?<![a-z])header(?![a-z])")
+_HEADER_NAME = re.compile(r"(?<![\w-])((site|page|main|top)[-_])?header(?![\w-])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Eight digits are already beyond Unicode, and Python refuses to read thousands.
 _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.4) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py(), min_share) for html in htmls], pa.string())
 
-    extracted = pages.withColumn("text", extract(text_or_empty("html")))
+    extracted = pages.withColumn("text", extract(decodable_text("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -142,7 +142,7 @@ class _Page(HTMLParser):
         hidden = "hidden" in given or _HIDING_STYLE.search(given.get("style", ""))
         node.excluded = bool(node.parent.excluded or tag in _NEVER_TEXT or hidden)
         if tag == "header" or _HEADER_NAME.search(names):
-            node.is_furniture = not self._depths["article"]
+            node.is_furniture = not (self._depths["article"] or self._depths["main"])
         else:
             node.is_furniture = tag in _FURNITURE
         node.is_furniture |= bool(_FURNITURE_NAME.search(names))
@@ -188,14 +188,15 @@ class _Page(HTMLParser):
 
 
 def _exclude_furniture(nodes: list[_Node]) -> None:
-    """A wrapper around the headline and most of the page is spared, whatever it calls itself."""
+    """Whatever they call themselves, ``main`` is spared, and a headline's article or wrapper of most of the page."""
     chars = [node.chars for node in nodes]
     for node in reversed(nodes[1:]):
         chars[node.parent.start] += chars[node.start]
         node.parent.holds_headline |= node.holds_headline or node.tag in ("h1", "main")
     for node in nodes[1:]:
-        is_wrapper = node.holds_headline and node.tag != "header" and 2 * chars[node.start] > chars[0]
-        node.excluded |= node.parent.excluded or (node.is_furniture and not is_wrapper)
+        is_wrapper = node.tag == "article" or (node.tag != "header" and 2 * chars[node.start] > chars[0])
+        is_spared = node.tag == "main" or (node.holds_headline and is_wrapper)
+        node.excluded |= node.parent.excluded or (node.is_furniture and not is_spared)
 
 
 def _measure(nodes: list[_Node]) -> None:

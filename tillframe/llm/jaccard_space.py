@@ -9,7 +9,6 @@ PIVOTS = 8
 # A cell that keeps more than this share of its region is dense: further pivots would only copy it.
 DENSE_SHARE = 0.75
 
-_LEAF_MEMBERS = 32
 _COLUMNS_AT_ONCE = 2048
 _ROUNDING = 1e-9
 _SHINGLE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -65,13 +64,16 @@ def voronoi(sets: Sets, pivots: Sets, radius: float) -> tuple[np.ndarray, np.nda
 
 
 def leaf_cells(sets: np.ndarray, is_host: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Divide a region recursively. Each host comes in one (hosts, members), with all sets within the radius."""
+    """Divide a region until each cell is dense or so small that all its members would be pivots.
+
+    Each host comes in one (hosts, members), together with all sets within the radius of it.
+    """
     pending = [(np.arange(len(sets)), is_host, np.inf)]
     while pending:
         members, hosting, parent_size = pending.pop()
         if not hosting.any():
             continue
-        if len(members) <= _LEAF_MEMBERS or len(members) > DENSE_SHARE * parent_size:
+        if len(members) <= PIVOTS or len(members) > DENSE_SHARE * parent_size:
             yield members[hosting], members
             continue
         home, windows = voronoi(sets[members], sets[members[:: len(members) // PIVOTS][:PIVOTS]], radius)

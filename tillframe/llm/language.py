@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm.columns import carry, restore, text_or_empty, uniform
+from tillframe.llm.columns import carry, decodable_text, restore, uniform
 from tillframe.llm.sampling import balanced_sample, class_sizes
 
 UNDETERMINED = "und"
@@ -80,7 +80,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     Repeated texts each count in the document frequencies, and once in the sample. With nothing to learn from,
     the model knows no language.
     """
-    examples = labelled.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
+    examples = labelled.select(decodable_text().alias("text"), F.col("lang").cast("string"))
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = class_sizes(examples, "lang")
     if not sizes:
@@ -114,7 +114,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return pa.array(predictions, pa.struct({"lang_pred": pa.string(), "score": pa.float64()}))
 
     # Predictions are repeatable, but without this mark Spark would make them twice under a filter on the score.
-    predicted = carry(docs, prediction=predict.asNondeterministic()(text_or_empty()))
+    predicted = carry(docs, prediction=predict.asNondeterministic()(decodable_text()))
     return restore(predicted, lang_pred=F.col("prediction.lang_pred"), score=F.col("prediction.score"))
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tillframe.llm.columns import carry, restore, text_or_empty
+from tillframe.llm.columns import carry, decodable_text, restore
 from tillframe.llm.lattice import Lattice
 from tillframe.llm.vocabulary import IMPOSSIBLE, SCORE_UNIT, Vocabulary, joined_bytes
 
@@ -42,8 +42,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
-    text = F.make_valid_utf8(text_or_empty())
-    rows = carry(docs, [name for name in docs.columns if name != "text"], text=text)
+    rows = carry(docs, [name for name in docs.columns if name != "text"], text=decodable_text())
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
