@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 return the columns of ``documents``. An empty table passes through every stage, and other columns are dropped.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,3 +67,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline in the session that ``spark-submit`` configures."""
+    parser = ArgumentParser(description="Turn raw documents into deduplicated, mixed token ids.")
+    parser.add_argument("source", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the result")
+    given = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), given.source).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
