@@ -81,7 +81,8 @@ def test_the_preview_equals_exact_mining(spark, awkward_folder):
 
 def test_every_basket_counts_in_the_preview_of_many(spark):
     items = "CASE WHEN id % 1000 < 25 THEN array('A', 'B') WHEN id % 1000 < 39 THEN array('C', 'D') ELSE array() END"
-    entries = spark.range(400_000).selectExpr("id AS basket", f"explode(array_append({items}, string(id % 997))) AS item")
+    with_filler = f"array_append({items}, string(id % 997))"
+    entries = spark.range(400_000).selectExpr("id AS basket", f"explode({with_filler}) AS item")
     preview = itemsets.itemset_supports(entries, min_support=0.02)
     assert_same_rows(preview, [(["A"], 1, 0.025), (["B"], 1, 0.025), (["A", "B"], 2, 0.025)])
 

@@ -16,6 +16,7 @@ from tillframe.sources import reports
 from tillframe.sources.warehouse import Warehouse
 
 MUG, PLATE, HOME = "RED MUG", "BLUE  PLATE", "United Kingdom"
+WEEKDAYS = "Mon Tue Wed Thu Fri Sat Sun".split()
 OCTOBER, NOVEMBER, DECEMBER = date(2011, 10, 31), date(2011, 11, 30), date(2011, 12, 31)
 
 # The feed resends the whole shop. Then customer 2 comes back with a large order, and customer 7 is new.
@@ -48,7 +49,7 @@ IN_THE_SHOP = {
     ],
     "sheet_overlap": [("7", None, None, 6, datetime(2010, 12, 1, 9, 30), Decimal("6.65"), 5, None, 1, 2)],
     "country_distribution": [(HOME, 1, 14, 44.5, 94.68, True), ("France", 2, 1, 2.5, 5.32, True)],
-    "revenue_by_weekday": list(zip(range(7), "Mon Tue Wed Thu Fri Sat Sun".split(), [13, None, None, 3, 10, 2.5, None])),
+    "revenue_by_weekday": list(zip(range(7), WEEKDAYS, [13, None, None, 3, 10, 2.5, None])),
     "product_return_rates": [(MUG, 17.5, 7, 7.5, 3, 300 / 7), (PLATE, 8, 2, 12, 3, 150.0)],
     "invoice_sizes": [("1001", 2, 3), ("1002", 1, 4), ("1004", 1, 1), ("1008", 1, 3), ("1010", 1, 1)],
     "stream_monthly_trend": [(OCTOBER, 13, 2), (NOVEMBER, 0, 0), (DECEMBER, 43.5, 5)],
@@ -92,7 +93,7 @@ IN_THE_SHOP = {
     "segment_pair_rules": [("Champions", PLATE, MUG, 0.5, 1.0, 1.0, 1), ("Champions", MUG, PLATE, 0.5, 0.5, 1.0, 1)],
 }
 
-FIVE_BASKETS = [line(str(number), item) for number, items in enumerate(["ABC", "ABC", "AB", "A", "C"]) for item in items]
+FIVE_BASKETS = [line(str(at), item) for at, items in enumerate(["ABC", "ABC", "AB", "A", "C"]) for item in items]
 RULES = [
     ("A, C", "B", 0.4, 1.0, 5 / 3, "A, C  =>  B"),
     ("B", "A", 0.6, 1.0, 1.25, "B  =>  A"),
@@ -134,7 +135,8 @@ def test_query_returns_the_rows_worked_out_by_hand(results, name):
 def test_later_lines_change_a_backtests_outcomes_but_not_its_segments(spark):
     day, spree = date(2011, 11, 1), [line(f"9{number}", when="2011-11-01 00:00") for number in range(4)]
     champions = ("Champions", 1, 0, -12, 0.0, -12.0)
-    assert_same_rows(backtests.segment_backtest(cleaned(spark, SHOP), day), [champions, ("Lost", 1, 1, 7.5, 100.0, 7.5)])
+    as_it_was = backtests.segment_backtest(cleaned(spark, SHOP), day)
+    assert_same_rows(as_it_was, [champions, ("Lost", 1, 1, 7.5, 100.0, 7.5)])
     with_spree = backtests.segment_backtest(cleaned(spark, SHOP + spree), day)
     assert_same_rows(with_spree, [champions, ("Lost", 1, 1, 17.5, 100.0, 17.5)])
 

@@ -84,7 +84,8 @@ def test_a_merge_compares_few_more_stored_lines_than_were_delivered(spark, wareh
         return compared[-1]
 
     monkeypatch.setattr(silver, "likely_matches", count_matches)
-    delivery = history.where("quantity <= 1000").withColumns({"quantity": F.col("quantity") - 100, "batch_id": F.lit(1)})
+    shifted = F.col("quantity") - 100
+    delivery = history.where("quantity <= 1000").withColumns({"quantity": shifted, "batch_id": F.lit(1)})
     assert silver.merge_delivery(warehouse, delivery) == 100
     assert 900 <= compared[0].count() < 1500
 

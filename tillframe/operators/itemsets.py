@@ -52,8 +52,8 @@ def frequent_itemsets(
 
     found = reduce(DataFrame.unionByName, [level.rows for level in levels])
     named = lookup(found.selectExpr("items AS numbers", "freq", "explode(items) AS item_no"), common, "item_no")
-    regrouped = named.groupBy(scope, "numbers", "baskets", "freq").agg(F.expr("sort_array(collect_list(item)) AS items"))
-    return checkpoint(regrouped.select(scope, "items", "baskets", "freq"))
+    sets = named.groupBy(scope, "numbers", "baskets", "freq").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    return checkpoint(sets.select(scope, "items", "baskets", "freq"))
 
 
 def _common_items(entries: DataFrame, min_support: float, scope: str) -> Sized:
