@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.llm import jaccard_space as space
-from tillframe.llm import links
 from tillframe.llm.columns import carry, restore, text_or_empty
+from tillframe.llm.links import UNLINKABLE, Tile, link_in_tiles, nodes_of, seniority, weigh_regions, with_groups
 from tillframe.llm.skew import join_counted
 from tillframe.runtime import Sized, checkpoint, scratch_table, temporary_table
 
@@ -84,14 +84,14 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), task_
 
 
 def _seniority(text_hash: Column) -> Column:
-    return links.seniority(F.col("doc_id").cast("long"), text_hash.alias("text_hash"))
+    return seniority(F.col("doc_id").cast("long"), text_hash.alias("text_hash"))
 
 
 def _groups(docs: DataFrame, likeness: Likeness, task_documents: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     with temporary_table(_shingled(texts, likeness, witnesses_only=True)) as profiles:
         rows = scratch_table(profiles.drop("shingles")).withColumn("seniority", _seniority(F.col("text_hash")))
-        nodes = links.nodes_of(rows, "n_shingles")
+        nodes = nodes_of(rows, "n_shingles")
         sociable = Sized.of(_sociable(nodes, profiles, likeness))
 
     chosen = texts.join(sociable.for_join, F.col("doc_id").eqNullSafe(F.col("eldest_id")), "semi")
@@ -99,8 +99,8 @@ def _groups(docs: DataFrame, likeness: Likeness, task_documents: int) -> DataFra
     with temporary_table(whole.join(sociable.for_join, "fingerprint").drop("fingerprint", "eldest_id")) as sets:
         placed = checkpoint(_neighbourhoods(sets, likeness).join(sets, "node"))
     cells = _divide(placed, likeness, task_documents).join(placed, "node")
-    summaries = links.link_in_tiles(cells, task_documents, partial(_find_links, likeness))
-    return links.with_groups(rows, nodes, summaries)
+    summaries = link_in_tiles(cells, task_documents, partial(_find_links, likeness))
+    return with_groups(rows, nodes, summaries)
 
 
 def _shingled(texts: DataFrame, likeness: Likeness, witnesses_only: bool = False) -> DataFrame:
@@ -114,7 +114,7 @@ def _shingled(texts: DataFrame, likeness: Likeness, witnesses_only: bool = False
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_TEXTS_PER_BATCH):
                 sets = [space.shingle_set(text, likeness.words) for text in batch["text"].to_pylist()]
-                prints = [xxhash.xxh3_128_digest(x) if len(x) else links.UNLINKABLE for x in sets]
+                prints = [xxhash.xxh3_128_digest(x) if len(x) else UNLINKABLE for x in sets]
                 kept = [witnesses(x) for x in sets] if witnesses_only else sets
                 yield pa.record_batch(
                     {
@@ -189,7 +189,7 @@ def _divide(placed: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
     )
     settled = []
     while True:
-        weighed, any_heavy = links.weigh_regions(members, limit)
+        weighed, any_heavy = weigh_regions(members, limit)
         divisible = (F.col("overweight") <= space.DENSE_SHARE * F.col("parent_weight")).eqNullSafe(True)
         if any_heavy:
             weighed = checkpoint(weighed)
@@ -236,7 +236,7 @@ def _into_cells(heavy: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
     )
 
 
-def _find_links(likeness: Likeness, tile: links.Tile) -> None:
+def _find_links(likeness: Likeness, tile: Tile) -> None:
     """A pair that shares several neighbourhoods counts in that of the smallest anchor."""
     sets, anchor = tile.values("shingles"), tile.members["region"][0][0].as_py()
     earlier = [anchors[anchors < anchor] for anchors in tile.values("anchors")]

@@ -18,8 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillframe.llm import links
 from tillframe.llm.columns import uniform
+from tillframe.llm.links import UNLINKABLE, Tile, link_in_tiles, nodes_of, seniority, weigh_regions, with_groups
 from tillframe.runtime import checkpoint, scratch_table, temporary_table
 
 _ROWS_AT_ONCE = 256
@@ -57,15 +57,15 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index:
     pivots = _choose_pivots(given.select("embedding").dropna(), index.pivots, min_cosine)
     min_shared = max(min(index.min_shared, len(pivots)), 1)
 
-    senior = links.seniority(F.col("vec_id")).alias("seniority")
+    senior = seniority(F.col("vec_id")).alias("seniority")
     with temporary_table(_described(given, pivots, index.nearest).select("*", senior)) as described:
         rows = scratch_table(described.select("vec_id", "fingerprint", "seniority"))
-        nodes = links.nodes_of(described, "embedding", "permutation")
+        nodes = nodes_of(described, "embedding", "permutation")
     postings = _inverted_lists(nodes, min_shared, index.task_vectors)
     entries = postings.join(nodes.select("node", "copies", "embedding", "permutation"), "node")
-    summaries = links.link_in_tiles(entries, index.task_vectors, partial(_find_links, min_cosine, min_shared))
+    summaries = link_in_tiles(entries, index.task_vectors, partial(_find_links, min_cosine, min_shared))
     leader = F.col("leader.id")
-    return links.with_groups(rows, nodes, summaries).select(
+    return with_groups(rows, nodes, summaries).select(
         "vec_id", "n_links", leader.alias("component_id"), leader.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
@@ -104,7 +104,7 @@ def _described(given: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
                 vectors = [np.zeros(0) if x is None else x for x in batch["embedding"].to_numpy(zero_copy_only=False)]
-                prints = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else links.UNLINKABLE for x in vectors]
+                prints = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else UNLINKABLE for x in vectors]
                 orders = _nearest_first(_rescaled(vectors, pivots.shape[1]) @ pivots.T, nearest)
                 permutations = [order if len(x) else None for order, x in zip(orders, vectors)]
                 batch = batch.append_column("fingerprint", pa.array(prints, pa.binary()))
@@ -138,7 +138,7 @@ def _inverted_lists(nodes: DataFrame, min_shared: int, limit: int) -> DataFrame:
             F.array_append("region", F.col("pivot")).alias("region"),
             F.filter("later", lambda pivot: pivot > F.col("pivot")).alias("later"),
         )
-        weighed, any_long = links.weigh_regions(postings, limit)
+        weighed, any_long = weigh_regions(postings, limit)
         if not any_long or not still_needed:
             break
         weighed = checkpoint(weighed)
@@ -147,7 +147,7 @@ def _inverted_lists(nodes: DataFrame, min_shared: int, limit: int) -> DataFrame:
     return reduce(DataFrame.unionByName, settled, weighed).select("region", "node", "overweight")
 
 
-def _find_links(min_cosine: float, min_shared: int, tile: links.Tile) -> None:
+def _find_links(min_cosine: float, min_shared: int, tile: Tile) -> None:
     width, *own_pivots = tile.members["region"][0].as_py()
     everyone = np.arange(len(tile.members))
     pivots, permutations = np.unique(np.stack(tile.values("permutation")), return_inverse=True)
