@@ -5,6 +5,7 @@ import subprocess
 import sys
 
 import pytest
+from pyspark import Broadcast
 from pyspark.serializers import CloudPickleSerializer
 
 LOAD_WITHOUT_TILLFRAME = """
@@ -21,7 +22,8 @@ def tasks_are_self_contained():
 
     def record(serializer, task):
         pickled = dumps(serializer, task)
-        tasks.add(pickled)
+        if not isinstance(task, Broadcast):
+            tasks.add(pickled)
         return pickled
 
     with pytest.MonkeyPatch.context() as patch:

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.helpers import in_order, prose, table
 from tillframe.llm import tokenizer
@@ -35,5 +37,23 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert {row.doc_id for row in rows[100:]} <= set(toxic) and len(rows) < 112
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [3, 3, 4, None]),
+        ("jaccard_join", [1, 2, 3, 4, None]),
+        ("mixing", [1, 2, 3, 3, 4, None]),
+        ("sentencepiece", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, tmp_path, name, kept):
+    texts = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(random.Random(17), 30_000)), (None, "no id")]
+    docs = table(spark, [(doc_id, text, doc_id and "xx", None, None, "x") for doc_id, text in texts], DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write(spark, tmp_path, [], [(3, 1, 0), (None, 0, 1)]))
+    assert [row.doc_id for row in in_order(result)] == kept
+    assert name == "sentencepiece" or tuple(result.columns) == corpus_pipeline.DOCUMENT_COLUMNS
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write(spark, tmp_path, [], [])).collect() == []

@@ -95,7 +95,8 @@ def composite_density(chars: int, tags: int, link_chars: int, links: int, page_l
         return 0.0
     tags = max(tags, 1)
     base = math.log(chars / max(chars - link_chars, 1) * link_chars + page_link_share * chars + math.e)
-    return chars / tags * math.log(chars / max(link_chars, 1) * tags / max(links, 1), max(base, math.e))
+    # Half a character stands in for none, so that even one letter without a link has some density.
+    return chars / tags * math.log(chars / max(link_chars, 0.5) * tags / max(links, 1), max(base, math.e))
 
 
 class _Node:

@@ -88,7 +88,7 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     languages = tuple(sizes)
     idf = 1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(examples, training)), dtype=np.float32)
 
-    sample = balanced_sample(examples, "lang", sizes, uniform("text"), training.max_documents).distinct().collect()
+    sample = balanced_sample(examples, "lang", sizes, uniform("text"), training.max_documents).collect()
     sample.sort(key=lambda row: (zlib.crc32(row.text.encode()), row.text, row.lang))
     vectors = [training.tf_idf(row.text, idf) for row in sample]
     labels = np.array([languages.index(row.lang) for row in sample], np.int64)

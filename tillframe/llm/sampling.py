@@ -15,10 +15,10 @@ def class_sizes(rows: DataFrame, label: str) -> dict[str, int]:
 
 
 def balanced_sample(rows: DataFrame, label: str, sizes: dict[str, int], draw: Column, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, with about the same quota for each class. Smaller classes are taken whole.
+    """At most ``max_rows`` distinct rows, with about the same quota for each class. Smaller classes are taken whole.
 
     ``draw`` is a uniform number per row. Rows are thinned where they are read, before any of them move.
     """
     size_of = F.create_map(*(F.lit(part) for pair in sizes.items() for part in pair))
     place = draw * size_of[F.col(label)]
-    return rows.where(place < max_rows / len(sizes)).orderBy(place, label).limit(max_rows)
+    return rows.where(place < max_rows / len(sizes)).distinct().orderBy(place, label).limit(max_rows)
