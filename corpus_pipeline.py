@@ -1,7 +1,8 @@
 """From raw documents to token ids: the corpus operators of ``tillframe.llm`` in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last
-return the columns of ``documents``. An empty table passes through every stage, and other columns are dropped.
+return the columns of ``documents``. In every stage an empty table stays empty, other columns are dropped, texts
+are read whole, and a null id, source or length is no reason to drop a row.
 """
 
 from argparse import ArgumentParser
@@ -22,7 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents for which no language is likelier than all others together.
 
     The languages are learned from the documents' own ``lang``. Null texts and texts without a letter go, as
-    do all documents if none has a ``lang``. A null ``lang`` is filled with the prediction.
+    do all documents if none has a ``lang``. A null ``lang`` is filled with the prediction. Repeated rows
+    share one fate.
     """
     predicted = language.identify_language(docs, language.fit_language_model(docs))
     accepted = predicted.where(F.col("score") >= MIN_LANGUAGE_SCORE)
@@ -30,25 +32,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents share. A document left without a word, or null, goes too."""
+    """Remove the lines that ten or more documents share.
+
+    A document that is null or left without a word goes too. Repeated rows count as one document, and all stay.
+    """
     cleaned = line_dedup.drop_common_lines(docs).where(F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group linked by 80% of their five-word shingles."""
+    """Keep one row, that with the smallest id, of each group linked by 80% of their five-word shingles.
+
+    Of repeated rows one stays. A null or empty text links with no other document, and stays.
+    """
     return jaccard_join.drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out low-quality and toxic text to ``MIX_WEIGHTS``. Nothing is repeated; without labels, all stays."""
+    """Thin out low-quality and toxic text to ``MIX_WEIGHTS``. No row is taken more than once.
+
+    Without labels all rows stay. A null or empty text is rated like any other, and repeated rows share one fate.
+    """
     classifier = label_classifier(docs, read_table(spark, sf_dir, "labels"))
     rated = mixing.mixing_rates(docs, classifier, MIX_WEIGHTS, max_rate=1.0, columns=DOCUMENT_COLUMNS)
     return mixing.take_copies(rated).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and runner-up segmentations, and check that the ids decode to it."""
+    """Replace each text by its token ids and runner-up segmentations, and check that the ids decode to it.
+
+    A null or empty text has no tokens. Repeated rows all stay.
+    """
     return tokenizer.encode(docs.select(*DOCUMENT_COLUMNS), Vocabulary())
 
 
