@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillframe.llm.batches import limit_batch_bytes
 from tillframe.llm.columns import decodable_text
 
 # HTML elements by how they shape a page. Those in none of the first three sets run on within a block of text.
@@ -63,6 +64,7 @@ def extract_main_text(pages: DataFrame, min_share: float = 0.4) -> DataFrame:
     Null or empty HTML, and a page with no content, give an empty text. Unclosed tags are closed as a browser
     would in the common cases. Pages of any length and depth are read whole, and repeated rows each come back.
     """
+    limit_batch_bytes(pages.sparkSession)
 
     @F.arrow_udf("string")
     def extract(htmls: pa.Array) -> pa.Array:

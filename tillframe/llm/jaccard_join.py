@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillframe.llm import jaccard_space as space
+from tillframe.llm.batches import limit_batch_bytes
 from tillframe.llm.columns import carry, restore, text_or_empty
 from tillframe.llm.links import UNLINKABLE, Tile, link_in_tiles, nodes_of, seniority, weigh_regions, with_groups
 from tillframe.llm.skew import join_counted
@@ -126,6 +127,7 @@ def _shingled(texts: DataFrame, likeness: Likeness, witnesses_only: bool = False
                     }
                 )
 
+    limit_batch_bytes(texts.sparkSession)
     encoded = texts.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
     return encoded.mapInArrow(
         shingle, "doc_id long, text_hash long, n_shingles long, fingerprint binary, shingles array<long>"

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillframe.llm.batches import limit_batch_bytes
 from tillframe.llm.columns import carry, decodable_text, restore, uniform
 from tillframe.llm.sampling import balanced_sample, class_sizes
 
@@ -107,6 +108,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` with a score of 0, as does every text if the model knows
     no language. Ties go to the language that sorts first. Repeated rows each come back. Nothing is shuffled.
     """
+    limit_batch_bytes(docs.sparkSession)
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
@@ -169,6 +171,7 @@ def _document_frequencies(examples: DataFrame, training: Training) -> np.ndarray
         grams = np.flatnonzero(documents)
         yield pa.record_batch({"gram": grams, "documents": documents[grams]})
 
+    limit_batch_bytes(examples.sparkSession)
     partial = examples.select("text").mapInArrow(count, "gram long, documents long")
     totals = partial.groupBy("gram").agg(F.sum("documents").alias("documents")).toArrow()
     frequencies = np.zeros(2**training.hash_bits, np.int64)

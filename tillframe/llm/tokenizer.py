@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from tillframe.llm.batches import limit_batch_bytes
 from tillframe.llm.columns import carry, decodable_text, restore
 from tillframe.llm.lattice import Lattice
 from tillframe.llm.vocabulary import IMPOSSIBLE, SCORE_UNIT, Vocabulary, joined_bytes
 
-_BYTES_PER_LATTICE = 2 * 1024 * 1024
+_BYTES_PER_LATTICE = 1024 * 1024
 _IDS = pa.list_(pa.int32())
 _EDIT = pa.struct({"start": pa.int32(), "end": pa.int32(), "token_ids": _IDS})
 _ALTERNATIVES = pa.list_(pa.struct({"score": pa.float64(), "edits": pa.list_(_EDIT)}))
@@ -42,6 +43,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")
+    limit_batch_bytes(docs.sparkSession)
     rows = carry(docs, [name for name in docs.columns if name != "text"], text=decodable_text())
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
