@@ -47,6 +47,30 @@ def test_groups_and_links_are_those_of_all_pairs(spark, likeness, task_documents
     assert list(map(tuple, in_order(found))) == by_all_pairs(texts, likeness)
 
 
+def crowds(seed):
+    """Two founders with many texts around each, from exact copies to some that are too far to link."""
+    rng, texts = random.Random(seed), []
+    for founder in (prose(rng, 250).split(), prose(rng, 150).split()):
+        for n_changes in [0, 0, *[1] * 30, *range(2, 12), *range(2, 7)]:
+            changed = set(rng.sample(range(len(founder)), n_changes))
+            texts.append(" ".join(f"x{rng.random()}" if at in changed else word for at, word in enumerate(founder)))
+    texts += texts[5:10]
+    rng.shuffle(texts)
+    return texts
+
+
+def test_families_that_overfill_a_task_keep_their_exact_links(spark):
+    texts = crowds(11)
+    found = near_duplicate_groups(numbered(spark, texts), task_documents=15)
+    assert list(map(tuple, in_order(found))) == by_all_pairs(texts, Likeness())
+
+
+def test_families_that_overfill_a_task_keep_one_document_per_group(spark):
+    texts = crowds(12)
+    kept = drop_near_duplicates(numbered(spark, texts), task_documents=15)
+    assert [row.doc_id for row in in_order(kept)] == sorted({root for _, _, root, _ in by_all_pairs(texts, Likeness())})
+
+
 def test_cells_keep_every_neighbour_and_spare_most_pairs():
     sets = np.array([jaccard_space.shingle_set(text.encode(), 4) for text in families(5, [40] * 6)], object)
     near = np.divide(*jaccard_space.overlaps_and_unions(sets, sets)) >= 0.85

@@ -38,6 +38,19 @@ def test_splitting_long_lists_changes_nothing(spark):
     assert {row.component_id for row in whole[300:]} == {0} and whole[0].n_links == 60
 
 
+def test_a_family_that_overfills_a_task_keeps_its_exact_links(spark):
+    rng = np.random.default_rng(9)
+    base = unit(rng.normal(size=(120, 32)))
+    tight, loose = turned(rng, base[[0] * 80], 0.995), turned(rng, base[[0] * 15], 0.956)
+    vectors = np.vstack([base, tight, tight[:5], loose]).astype(np.float32)
+    longer = (len(vectors), [*vectors[0].tolist(), 0.0])
+    rows = table(spark, [*enumerate(vectors.tolist()), longer], SCHEMA)
+    *found, last = in_order(near_duplicate_vectors(rows, index=PivotIndex(task_vectors=25)), "vec_id")
+    roots, links = groups_by_all_pairs(unit(vectors.astype(float)), lambda a, b: a @ b >= 0.95)
+    assert [(row.component_id, row.n_links) for row in found] == list(zip(roots, links))
+    assert last.kept and not last.n_links
+
+
 def test_odd_rows(spark):
     useless = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]] * 2
     rows = [*enumerate(useless), (20, [1.0, 2.0]), (20, [1.0, 2.0]), (21, [1e300, 2e300]), (22, [1.0, 2.0, 0.0])]

@@ -7,7 +7,9 @@ Samet 2008; Silva and Reed 2012).
 
 Pivots cannot tell apart documents that share nothing, since all of those are at distance 1 and would fall in
 every window. So the first regions are the *neighbourhoods* of documents that share a rare shingle, which
-provably keep every linked pair together (Chaudhuri et al. 2006; Wang et al. 2012).
+provably keep every linked pair together (Chaudhuri et al. 2006; Wang et al. 2012). Nor can pivots divide a large
+family of near copies. There the triangle inequality works the other way round: documents that are all close to
+one centre are close to each other, and need not be compared.
 """
 
 from collections.abc import Iterator
@@ -24,13 +26,24 @@ from pyspark.sql import functions as F
 from tillframe.llm import jaccard_space as space
 from tillframe.llm.batches import limit_batch_bytes
 from tillframe.llm.columns import carry, restore, text_or_empty
-from tillframe.llm.links import UNLINKABLE, Tile, link_in_tiles, nodes_of, seniority, weigh_regions, with_groups
+from tillframe.llm.links import (
+    UNLINKABLE,
+    Tile,
+    link_in_tiles,
+    no_cores,
+    nodes_of,
+    seniority,
+    weigh_regions,
+    with_groups,
+)
 from tillframe.llm.skew import join_counted
 from tillframe.runtime import Sized, checkpoint, scratch_table, temporary_table
 
 # Beyond the shingles that a neighbour may lack, one in this many is used to tell whether there can be any.
 _WITNESS_EVERY = 10
 _TEXTS_PER_BATCH = 500
+_VOTERS = 15
+_WEIGHT = "ceil(n_shingles / 1000) AS weight"
 
 
 @dataclass(frozen=True)
@@ -63,20 +76,24 @@ def near_duplicate_groups(docs: DataFrame, likeness: Likeness = Likeness(), task
     ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the other rows linked
     directly. Words are split at ASCII white space, with A to Z in lower case; shingles are compared by
     their 64-bit hashes. No link is lost: ``task_documents``, counted in documents of up to a thousand shingles,
-    only sizes the tasks. A dense group costs arithmetic in the square of its distinct texts, spread over tiles.
+    only sizes the tasks. In a large family, the texts within half the radius of its centre cost linear work; each
+    of the others is compared with the whole family, spread over tiles.
 
     A null or wordless text has no shingles and links with nothing; a text shorter than a shingle has one.
     Repeated rows are copies like any other. A null id is never a ``component_id`` unless the group has no
     other. Texts are read whole, and other columns are ignored.
     """
-    groups = _groups(docs, likeness, task_documents)
+    groups = _groups(docs, likeness, task_documents, count_links=True)
     return groups.select("doc_id", "n_shingles", F.col("leader.id").alias("component_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness(), task_documents: int = 1000) -> DataFrame:
-    """Exactly one row of each of the ``near_duplicate_groups``, that with the smallest id, with all its columns."""
-    leads = F.col("leader") == F.col("seniority")
-    fates = _groups(docs, likeness, task_documents).groupBy("seniority", leads.alias("leads")).count()
+    """Exactly one row of each of the ``near_duplicate_groups``, that with the smallest id, with all its columns.
+
+    Links need not be counted here, so in a large family the linear work reaches up to the whole radius.
+    """
+    leads = (F.col("leader") == F.col("seniority")).alias("leads")
+    fates = _groups(docs, likeness, task_documents, count_links=False).groupBy("seniority", leads).count()
     exceptions = Sized.of(fates.where("NOT leads OR count > 1").drop("count"))
     rows = carry(docs, seniority=_seniority(F.xxhash64(text_or_empty())))
     marked = rows.join(exceptions.for_join, "seniority", "left")
@@ -88,7 +105,7 @@ def _seniority(text_hash: Column) -> Column:
     return seniority(F.col("doc_id").cast("long"), text_hash.alias("text_hash"))
 
 
-def _groups(docs: DataFrame, likeness: Likeness, task_documents: int) -> DataFrame:
+def _groups(docs: DataFrame, likeness: Likeness, task_documents: int, count_links: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     with temporary_table(_shingled(texts, likeness, witnesses_only=True)) as profiles:
         rows = scratch_table(profiles.drop("shingles")).withColumn("seniority", _seniority(F.col("text_hash")))
@@ -99,9 +116,11 @@ def _groups(docs: DataFrame, likeness: Likeness, task_documents: int) -> DataFra
     whole = _shingled(chosen, likeness).select("fingerprint", "n_shingles", "shingles").dropDuplicates(["fingerprint"])
     with temporary_table(whole.join(sociable.for_join, "fingerprint").drop("fingerprint", "eldest_id")) as sets:
         placed = checkpoint(_neighbourhoods(sets, likeness).join(sets, "node"))
-    cells = _divide(placed, likeness, task_documents).join(placed, "node")
-    summaries = link_in_tiles(cells, task_documents, partial(_find_links, likeness))
-    return with_groups(rows, nodes, summaries)
+    cells = _divide(placed, likeness, task_documents)
+    cores = _cores(placed, likeness.radius, task_documents, count_links)
+    summaries = link_in_tiles(cells, placed, cores, task_documents, partial(_find_links, likeness))
+    groups = with_groups(rows, nodes, summaries)
+    return groups if count_links else groups.drop("n_links")
 
 
 def _shingled(texts: DataFrame, likeness: Likeness, witnesses_only: bool = False) -> DataFrame:
@@ -180,13 +199,48 @@ def _neighbourhoods(sets: DataFrame, likeness: Likeness) -> DataFrame:
     return anchored.groupBy("node").agg(F.collect_set("anchor.node").alias("anchors"))
 
 
+def _cores(placed: DataFrame, radius: float, limit: int, count_links: bool) -> Sized:
+    """The nodes close to the centre of their heaviest neighbourhood, if that overfills a task.
+
+    Within half the radius of the centre, all nodes link with each other. Where links aren't counted a core
+    reaches further: to all nodes that must link with the one nearest to the centre.
+    """
+    weighed, any_heavy = weigh_regions(placed.selectExpr("explode(anchors) AS region", "node", _WEIGHT), limit)
+    if not any_heavy:
+        return no_cores(placed.sparkSession)
+    heaviest = F.max_by("region", F.struct("overweight", "region")).alias("core")
+    crowded = checkpoint(weighed.where("overweight IS NOT NULL").groupBy("node").agg(heaviest))
+    centred = join_counted(placed.join(crowded, "node"), _centres(crowded, placed), "core", "count", F.col("node"))
+    overlaps = centred.withColumn("shared", F.size(F.array_intersect("shingles", "centre")))
+    distance = "1 - shared / (n_shingles + size(centre) - shared) AS distance"
+    measured = checkpoint(overlaps.selectExpr("node", "copies", "core", distance))
+    reach = F.lit(radius / 2) if count_links else radius - F.min("distance")
+    reaches = checkpoint(measured.groupBy("core").agg(F.count("*").alias("count"), reach.alias("reach")))
+    judged = join_counted(measured, reaches, "core", "count", F.col("node"))
+    return Sized.of(judged.where(F.col("distance") + space.ROUNDING <= F.col("reach")).select("node", "copies", "core"))
+
+
+def _centres(crowded: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each core's ``centre``: the shingles that most of its nodes hold, as a few of them vote for the rest.
+
+    Any centre gives exact results; a good one spares more comparisons.
+    """
+    draw = F.xxhash64("node")
+    wards = crowded.groupBy("core", F.pmod(draw, F.lit(_VOTERS)))
+    voters = wards.agg(F.min_by("node", draw).alias("node"), F.count("*").alias("votes"))
+    ballots = voters.withColumn("count", F.sum("votes").over(Window.partitionBy("core"))).join(placed, "node")
+    by_shingle = ballots.withColumn("shingle", F.explode("shingles")).groupBy("core", "count", "shingle")
+    elected = by_shingle.agg(F.sum("votes").alias("votes")).where("2 * votes > count")
+    return checkpoint(elected.groupBy("core", "count").agg(F.collect_list("shingle").alias("centre")))
+
+
 def _divide(placed: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
     """Split regions into Voronoi cells until each fits a task or is dense. A region is its path of cells."""
     members = placed.select(
         F.explode(F.transform("anchors", lambda anchor: F.array(anchor))).alias("region"),
         "node",
         F.lit(True).alias("is_host"),
-        F.ceil(F.col("n_shingles") / 1000).alias("weight"),
+        F.expr(_WEIGHT),
         F.lit(float("inf")).alias("parent_weight"),
     )
     settled = []
@@ -195,7 +249,7 @@ def _divide(placed: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
         divisible = (F.col("overweight") <= space.DENSE_SHARE * F.col("parent_weight")).eqNullSafe(True)
         if any_heavy:
             weighed = checkpoint(weighed)
-        settled.append(weighed.where(~divisible).select("region", "node", "is_host", "overweight"))
+        settled.append(weighed.where(~divisible).select("region", "node", "is_host", "weight", "overweight"))
         if not any_heavy or weighed.where(divisible).isEmpty():
             return reduce(DataFrame.union, settled)
         heavy = weighed.where(divisible).join(placed.select("node", "shingles"), "node")

@@ -8,9 +8,10 @@ import xxhash
 PIVOTS = 8
 # A cell that keeps more than this share of its region is dense: further pivots would only copy it.
 DENSE_SHARE = 0.75
+# Bounds on distances are moved by this much to their safe side.
+ROUNDING = 1e-9
 
 _COLUMNS_AT_ONCE = 2048
-_ROUNDING = 1e-9
 _SHINGLE_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 Sets = Sequence[np.ndarray]
@@ -60,7 +61,7 @@ def voronoi(sets: Sets, pivots: Sets, radius: float) -> tuple[np.ndarray, np.nda
         if (between[candidate, chosen] > 2 * radius).all():
             chosen.append(candidate)
     distances = _distances(sets, [pivots[at] for at in chosen])
-    return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + 2 * radius + _ROUNDING
+    return distances.argmin(axis=1), distances <= distances.min(axis=1, keepdims=True) + 2 * radius + ROUNDING
 
 
 def leaf_cells(sets: np.ndarray, is_host: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

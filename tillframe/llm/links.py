@@ -3,22 +3,27 @@
 Exact copies become one *node*. A join places nodes in *regions*, and a region that is too heavy for one task
 is cut into *tiles*. A tile reports for each node how many links it found and one edge of a spanning forest,
 so pairs never leave a task, however many there are.
+
+The nodes that crowd around one centre form a *core*. The triangle inequality settles the pairs within it, so
+they are counted without being compared, and a core meets only the *fringe* of a region: the nodes outside it.
 """
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.llm.components import connected_components
 from tillframe.llm.skew import join_counted
-from tillframe.runtime import checkpoint, checkpoint_measured, scratch_table, task_count
+from tillframe.runtime import Sized, checkpoint, checkpoint_measured, literal_table, scratch_table, task_count
 
 # The fingerprint of rows that link with nothing, not even with each other.
 UNLINKABLE = b""
 
+_NO_CORE = -1
+
 
 def seniority(row_id: Column, *tie_breakers: Column | str) -> Column:
     """Orders the rows of a group: the smallest id first and null ids last."""
@@ -42,12 +47,18 @@ def weigh_regions(members: DataFrame, limit: int) -> tuple[DataFrame, bool]:
     return join_counted(members, heavy, "region", "n_members", F.col("node"), "left").drop("n_members"), True
 
 
+def no_cores(spark: SparkSession) -> Sized:
+    """The cores of a join in which no region is crowded."""
+    return Sized(literal_table(spark, [], "node long, copies long, core long"), 0, 0)
+
+
 class Tile:
     """The members of one or two blocks of a region, and the links found among them so far."""
 
     def __init__(self, members: pa.Table):
         self.members = members.sort_by("node").combine_chunks()
         self._copies, self._blocks = self.values("copies"), self.values("block")
+        self._cores = self.members["core"].fill_null(_NO_CORE).to_numpy()
         self._within_block = len(set(self.members["tile"][0].as_py())) == 1
         self._links = np.zeros(len(members), np.int64)
         self._roots = np.arange(len(members))
@@ -61,6 +72,7 @@ class Tile:
         rows, columns = np.nonzero(linked)
         one, other = hosts[rows], others[columns]
         own = one != other if self._within_block else self._blocks[one] != self._blocks[other]
+        own &= (self._cores[one] == _NO_CORE) | (self._cores[one] != self._cores[other])
         one, other = one[own], other[own]
         np.add.at(self._links, one, self._copies[other])
         while (apart := self._roots[one] != self._roots[other]).any():
@@ -76,11 +88,17 @@ class Tile:
         return pa.table({"node": nodes[linked], "n_links": self._links[linked], "other": nodes[self._roots][linked]})
 
 
-def link_in_tiles(members: DataFrame, limit: int, find_links: Callable[[Tile], None]) -> DataFrame:
-    """Run ``find_links`` over weighed regions, in tiles of about twice ``limit`` at most, and store the summaries."""
-    blocks = F.coalesce(F.ceil(F.col("overweight") / limit), F.lit(1))
-    tiles = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.sort_array(F.array("block", other)))
-    tiled = members.withColumn("block", F.pmod(F.xxhash64("node"), blocks)).withColumn("tile", F.explode(tiles))
+def link_in_tiles(
+    members: DataFrame, details: DataFrame, cores: Sized, limit: int, find_links: Callable[[Tile], None]
+) -> DataFrame:
+    """Run ``find_links`` over weighed regions, in tiles of about twice ``limit`` at most, and store the summaries.
+
+    ``details`` has the ``copies`` of each node and whatever ``find_links`` compares. ``cores`` has the ``copies``
+    and ``core`` of the nodes that are in one.
+    """
+    partners = F.sequence(F.lit(0), F.col("n_partners") - 1)
+    tiles = F.transform(partners, lambda other: F.sort_array(F.array("block", other)))
+    tiled = in_blocks(members, cores, limit).join(details, "node").withColumn("tile", F.explode(tiles))
 
     def summarise(table: pa.Table) -> pa.Table:
         tile = Tile(table)
@@ -88,7 +106,43 @@ def link_in_tiles(members: DataFrame, limit: int, find_links: Callable[[Tile], N
         return tile.summary()
 
     by_tile = tiled.repartition(task_count(members.sparkSession), "region", "tile").groupBy("region", "tile")
-    return scratch_table(by_tile.applyInArrow(summarise, "node long, n_links long, other long"))
+    compared = by_tile.applyInArrow(summarise, "node long, n_links long, other long")
+    return scratch_table(compared.unionByName(_links_within(cores.rows)) if cores.count else compared)
+
+
+def in_blocks(members: DataFrame, cores: Sized, limit: int) -> DataFrame:
+    """Add each member's ``core`` and its ``block``, which has to meet the region's first ``n_partners`` blocks.
+
+    The fringe fills the first blocks and meets all. The region's heaviest core fills the others and meets only
+    the fringe, so it is left out where there is none.
+    """
+    if cores.count:
+        cored = members.join(cores.for_join.select("node", "core"), "node", "left")
+        weights = cored.dropna(subset=["overweight", "core"]).groupBy("region", "overweight", "core")
+        heaviest = weights.agg(F.sum("weight").alias("weight")).groupBy("region", F.col("overweight").alias("total"))
+        mains = checkpoint(heaviest.agg(F.max(F.struct("weight", "core")).alias("main")))
+        marked = join_counted(cored, mains, "region", "total", F.col("node"), "left")
+    else:
+        marked = members.selectExpr("*", "bigint(NULL) AS core", "struct(0L AS weight, bigint(NULL) AS core) AS main")
+    core_weight = F.coalesce("main.weight", F.lit(0))
+    n_fringe = F.coalesce(F.ceil((F.col("overweight") - core_weight) / limit), F.lit(1))
+    n_core = F.ceil(core_weight / limit)
+    in_main, draw = F.col("core") == F.col("main.core"), F.shiftrightunsigned(F.xxhash64("node"), 1)
+    return marked.select(
+        *members.columns,
+        "core",
+        F.when(in_main, n_fringe + F.try_mod(draw, n_core)).otherwise(F.try_mod(draw, n_fringe)).alias("block"),
+        F.when(in_main, n_fringe).otherwise(n_fringe + n_core).alias("n_partners"),
+    ).where("n_partners > 0")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """The summary that comparing all pairs of each core would give."""
+    totals = cores.groupBy("core").agg(
+        F.sum("copies").alias("all_copies"), F.min("node").alias("other"), F.count("*").alias("n_nodes")
+    )
+    joined = join_counted(cores, checkpoint(totals), "core", "n_nodes", F.col("node"))
+    return joined.selectExpr("node", "all_copies - copies AS n_links", "other")
 
 
 def with_groups(rows: DataFrame, nodes: DataFrame, summaries: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ permutation of the pivots and posted in those pivots' inverted lists. Two vector
 are candidates, and their cosine decides.
 
 A pair belongs to the list of its lowest shared pivots and is counted there only. That also lets an overlong
-list be split by a further shared pivot without changing any result.
+list be split by a further shared pivot without changing any result. Where more vectors than a task holds lie
+within half the linking angle of their first pivot, that angle verifies all their pairs at once.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,10 +21,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.llm.columns import uniform
-from tillframe.llm.links import UNLINKABLE, Tile, link_in_tiles, nodes_of, seniority, weigh_regions, with_groups
-from tillframe.runtime import checkpoint, scratch_table, temporary_table
+from tillframe.llm.links import (
+    UNLINKABLE,
+    Tile,
+    link_in_tiles,
+    no_cores,
+    nodes_of,
+    seniority,
+    weigh_regions,
+    with_groups,
+)
+from tillframe.runtime import Sized, checkpoint, scratch_table, temporary_table
 
 _ROWS_AT_ONCE = 256
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -58,12 +70,13 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.95, index:
     min_shared = max(min(index.min_shared, len(pivots)), 1)
 
     senior = seniority(F.col("vec_id")).alias("seniority")
-    with temporary_table(_described(given, pivots, index.nearest).select("*", senior)) as described:
+    with temporary_table(_described(given, pivots, index.nearest, min_cosine).select("*", senior)) as described:
         rows = scratch_table(described.select("vec_id", "fingerprint", "seniority"))
-        nodes = nodes_of(described, "embedding", "permutation")
+        nodes = nodes_of(described, "embedding", "permutation", "is_at_pivot")
     postings = _inverted_lists(nodes, min_shared, index.task_vectors)
-    entries = postings.join(nodes.select("node", "copies", "embedding", "permutation"), "node")
-    summaries = link_in_tiles(entries, index.task_vectors, partial(_find_links, min_cosine, min_shared))
+    details, cores = nodes.select("node", "copies", "embedding", "permutation"), _cores(nodes, index.task_vectors)
+    verify = partial(_find_links, min_cosine, min_shared)
+    summaries = link_in_tiles(postings, details, cores, index.task_vectors, verify)
     leader = F.col("leader.id")
     return with_groups(rows, nodes, summaries).select(
         "vec_id", "n_links", leader.alias("component_id"), leader.eqNullSafe(F.col("vec_id")).alias("kept")
@@ -83,7 +96,10 @@ def _rescaled(vectors: list[np.ndarray], width: int) -> np.ndarray:
 
 
 def _choose_pivots(embeddings: DataFrame, count: int, min_cosine: float) -> np.ndarray:
-    """Sampled directions, at least twice the linking angle apart, so that a large family of copies gets one."""
+    """Sampled directions, drawn twice the linking angle apart and then each moved to the mean of its neighbours.
+
+    So a large family of copies gets one pivot, at its centre.
+    """
     draw = uniform("embedding")
     thinned = embeddings.where(draw * embeddings.count() < 2 * count).distinct()
     sample = [np.array(row.embedding) for row in thinned.orderBy(draw).limit(2 * count).collect()]
@@ -94,23 +110,34 @@ def _choose_pivots(embeddings: DataFrame, count: int, min_cosine: float) -> np.n
         if found < count and (pivots[:found] @ direction < 2 * min_cosine**2 - 1).all():
             pivots[found] = direction
             found += 1
+    for pivot in pivots[:found]:
+        pivot += directions[directions @ pivot >= abs(min_cosine)].sum(axis=0)
+        pivot /= np.linalg.norm(pivot)
     return pivots[:found]
 
 
-def _described(given: DataFrame, pivots: np.ndarray, nearest: int) -> DataFrame:
-    """Add each vector's ``fingerprint`` and ``permutation``: its nearest pivots, the nearest first."""
+def _described(given: DataFrame, pivots: np.ndarray, nearest: int, min_cosine: float) -> DataFrame:
+    """Add each vector's ``fingerprint`` and ``permutation``: its nearest pivots, the nearest first.
+
+    ``is_at_pivot`` tells that it has the length of the pivots and is within half the linking angle of the first.
+    """
+    width, half_angle_cosine = pivots.shape[1], math.sqrt((1 + min_cosine) / 2) + _ROUNDING
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_ROWS_AT_ONCE):
                 vectors = [np.zeros(0) if x is None else x for x in batch["embedding"].to_numpy(zero_copy_only=False)]
                 prints = [xxhash.xxh3_128_digest(x.tobytes()) if len(x) else UNLINKABLE for x in vectors]
-                orders = _nearest_first(_rescaled(vectors, pivots.shape[1]) @ pivots.T, nearest)
+                rescaled = _rescaled(vectors, width)
+                closeness = rescaled @ pivots.T
+                orders = _nearest_first(closeness, nearest)
                 permutations = [order if len(x) else None for order, x in zip(orders, vectors)]
+                is_near = closeness.max(axis=1, initial=0) > half_angle_cosine * np.linalg.norm(rescaled, axis=1)
                 batch = batch.append_column("fingerprint", pa.array(prints, pa.binary()))
+                batch = batch.append_column("is_at_pivot", pa.array(is_near & [len(x) == width for x in vectors]))
                 yield batch.append_column("permutation", pa.array(permutations, pa.list_(pa.int32())))
 
-    schema = f"{given.schema.toNullable().toDDL()}, fingerprint binary, permutation array<int>"
+    schema = f"{given.schema.toNullable().toDDL()}, fingerprint binary, is_at_pivot boolean, permutation array<int>"
     return given.mapInArrow(describe, schema)
 
 
@@ -123,6 +150,15 @@ def _nearest_first(closeness: np.ndarray, count: int) -> np.ndarray:
     return np.array(orders, np.int32)
 
 
+def _cores(nodes: DataFrame, limit: int) -> Sized:
+    """The nodes at each pivot that has more than ``limit`` of them."""
+    near = nodes.where("is_at_pivot").selectExpr("node", "copies", "bigint(permutation[0]) AS region", "1 AS weight")
+    weighed, any_crowded = weigh_regions(near, limit)
+    if not any_crowded:
+        return no_cores(nodes.sparkSession)
+    return Sized.of(weighed.where("overweight IS NOT NULL").selectExpr("node", "copies", "region AS core"))
+
+
 def _inverted_lists(nodes: DataFrame, min_shared: int, limit: int) -> DataFrame:
     """Each node in its lists. A list's ``region`` is the vectors' length, then its pivots in rising order."""
     postings = nodes.select(
@@ -144,7 +180,7 @@ def _inverted_lists(nodes: DataFrame, min_shared: int, limit: int) -> DataFrame:
         weighed = checkpoint(weighed)
         settled.append(weighed.where("overweight IS NULL"))
         postings = weighed.where("overweight IS NOT NULL")
-    return reduce(DataFrame.unionByName, settled, weighed).select("region", "node", "overweight")
+    return reduce(DataFrame.unionByName, settled, weighed).select("region", "node", "weight", "overweight")
 
 
 def _find_links(min_cosine: float, min_shared: int, tile: Tile) -> None:
