@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_same_rows, collect_together
-from tillframe.operators import kmeans, silhouette, validity
+from tillframe.operators import geometry, kmeans, silhouette, validity
 from tillframe.runtime import literal_table
 from tillframe.schemas import FEATURES
 
@@ -55,6 +55,32 @@ def test_exact_silhouette_across_blocks(spark, as_on_a_cluster, block_size):
     assert_same_rows(scored, _true_silhouettes(points, labels))
 
 
+@pytest.mark.parametrize("sizes", [(150, 150), (150, 100, 99)])
+def test_two_blocks_are_compared_only_once(spark, monkeypatch, sizes):
+    computed, distance_sums = spark.sparkContext.accumulator(0), geometry.distance_sums
+
+    def count_distances(some, others, *weights):
+        computed.add(some.shape[1] * others.shape[1])
+        return distance_sums(some, others, *weights)
+
+    monkeypatch.setattr(geometry, "distance_sums", count_distances)
+    points, labels = np.random.default_rng(7).normal(size=(sum(sizes), 3)), np.arange(len(sizes)).repeat(sizes)
+    scored = silhouette.exact_silhouette(_clustered(spark, points, labels), block_size=50)
+    assert_same_rows(scored, _true_silhouettes(points, labels))
+    assert 0.5 < computed.value / len(points) ** 2 < 0.6
+
+
+def test_clusterings_stay_apart_with_empty_blocks_and_a_null_group(spark):
+    points = np.random.default_rng(8).normal(size=(12, 3))
+    groups = {None: np.arange(12) % 2, 3: np.arange(12) % 3}
+    one, other = (
+        _clustered(spark, points, labels).selectExpr(f"CAST({k or 'NULL'} AS int) AS k", "*")
+        for k, labels in groups.items()
+    )
+    scored = silhouette.exact_silhouette(one.union(other), ["k"], block_size=1)
+    assert_same_rows(scored, [(k, *row) for k, labels in groups.items() for row in _true_silhouettes(points, labels)])
+
+
 @pytest.mark.parametrize("shape", ["overlapping", "heavy tails", "tiny beside wide", "core with an outlier"])
 def test_estimated_silhouette_is_close(spark, shape):
     random = np.random.default_rng(5)

@@ -73,30 +73,37 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def distance_sums(some: np.ndarray, others: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """The summed distances from each of ``some`` to the members of each cluster among ``others``.
+def distance_sums(
+    some: np.ndarray, others: np.ndarray, own_weights: np.ndarray, other_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weighted sums of distances from each of ``some`` to all ``others``, and the other way round.
 
-    Both blocks have a last row of variances, telling how widely a point's members lie around it. ``members``
-    has a row for each of ``others`` and a column per cluster. Distances exist only a chunk at a time.
+    Both blocks have a last row of variances, telling how widely a point's members lie around it. Distances
+    exist only a chunk at a time, and each of them serves both sums.
     """
     # One matrix product gives |x|^2 + |y|^2 - 2xy. Shaving the norms by more than its rounding error makes
     # the distance between equal points exactly 0.
     own_norms, other_norms = ((block[:-1] ** 2).sum(axis=0) * (1 - 2e-15) + block[-1] for block in (some, others))
     left = np.column_stack([*some[:-1], own_norms, np.ones(len(own_norms))])
-    right = np.column_stack([*(-2 * others[:-1]), np.ones(len(other_norms)), other_norms])
-    sums = np.zeros((len(left), members.shape[1]))
-    for rows in _chunks(len(left)):
-        for columns in _chunks(len(right)):
-            distances = left[rows] @ right[columns].T
-            sums[rows] += np.sqrt(np.maximum(distances, 0, out=distances), out=distances) @ members[columns]
-    return sums
-
-
-def silhouettes(sums: np.ndarray, sizes: np.ndarray, is_own: np.ndarray) -> np.ndarray:
-    """Each point's silhouette from its ``distance_sums`` to two or more clusters. A lone member scores 0."""
-    peers = is_own @ sizes - 1
-    own = sums[is_own] / np.maximum(peers, 1)
-    neighbour = np.where(is_own, np.inf, sums / sizes).min(axis=1)
+    right = np.vstack([-2 * others[:-1], np.ones(len(other_norms)), other_norms])
+    own_sums, other_sums = np.zeros(len(own_norms)), np.zeros(len(other_norms))
+    for columns in _chunks(len(other_sums)):
+        passing = np.ascontiguousarray(right[:, columns])
+        for rows in _chunks(len(own_sums)):
+            distances = left[rows] @ passing
+            if distances.min() < 0:
+                np.maximum(distances, 0, out=distances)
+            np.sqrt(distances, out=distances)
+            own_sums[rows] += distances @ other_weights[columns]
+            other_sums[columns] += own_weights[rows] @ distances
+    return own_sums, other_sums
+
+
+def silhouettes(sums: dict[int, np.ndarray], sizes: dict[int, float], cluster: int) -> np.ndarray:
+    """Silhouettes in ``cluster``, from ``distance_sums`` to two or more clusters. A lone member scores 0."""
+    peers = sizes[cluster] - 1
+    own = sums[cluster] / max(peers, 1)
+    neighbour = np.min([sums[other] / sizes[other] for other in sums if other != cluster], axis=0)
     larger = np.maximum(own, neighbour)
     return np.divide(neighbour - own, larger, out=np.zeros(len(own)), where=(peers > 0) & (larger > 0))
 

@@ -2,31 +2,37 @@
 
 MLlib's ``ClusteringEvaluator`` squares the distances, which is another and more flattering measure.
 
-Both forms reduce the customers to weighted spots and deal those into blocks of limited size. A block
-travels as one packed row. A task keeps one block, lets all blocks stream past it, and returns one sum per
-cluster. For the exact form a spot is a distinct point, and the arithmetic grows with the square of their
-number, as the definition demands. For the estimate a spot is a grid cell, so after two passes over the
-customers its cost no longer depends on how many there are.
+Both forms reduce the customers to weighted spots and deal each cluster's spots into blocks of limited size.
+A block travels as one packed row. A task keeps one block and lets half of the others stream past it, so two
+blocks meet once, and both get their sums of distances from that meeting. For the exact form a spot is a
+distinct point, and the arithmetic grows with the square of their number, as the definition demands. For the
+estimate a spot is a grid cell, so after two passes over the customers its cost no longer depends on how many
+there are.
 """
 
 import itertools
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillframe.operators import geometry
-from tillframe.runtime import checkpoint_measured, ship_with_tasks, task_count
+from tillframe.runtime import checkpoint_measured, ship_with_tasks
 from tillframe.schemas import FEATURES
 
 ship_with_tasks(geometry.__name__)
+ship_with_tasks(__name__)
 
 BLOCK_SIZE = 50_000
 _SMALLEST_BLOCK = 2_000
+_BLOCKS_PER_CORE = 4
+_SPOT_FIELDS = ("weight", *FEATURES, "variance")
 
 # Grid cells are this many cluster radii wide near the cluster's mean, and widen further out.
 _CELL_WIDTH = 0.25
@@ -82,50 +88,99 @@ def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFra
 
 
 def _block_sums(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
-    """Per block and cluster: its ``customers`` and their ``summed`` silhouettes."""
-    stored, measured = checkpoint_measured(
-        spots, count=F.count("*"), clusterings=F.size(F.collect_set(F.struct(F.lit(0), *by)))
+    """Per block: its ``cluster``, its ``customers`` and their ``summed`` silhouettes."""
+    stored, measured = checkpoint_measured(spots, count=F.count("*"))
+    # As few blocks as will keep every core busy, because each block is sent to half of the others.
+    keeping_busy = _BLOCKS_PER_CORE * spots.sparkSession.sparkContext.defaultParallelism
+    size = min(block_size, max(_SMALLEST_BLOCK, math.ceil(measured["count"] / keeping_busy)))
+    tasks = max(1, math.ceil(measured["count"] / size))
+    # The blocks stand in a ring, and each visits the half ahead of it. Of two opposite blocks, one visits.
+    visits = (
+        _packed_blocks(stored, by, size)
+        .withColumn("step", F.expr("explode(sequence(0L, blocks DIV 2))"))
+        .where("2 * step < blocks OR block < step")
+        .selectExpr(*by, "(block + step) % blocks AS host", "step", "block", "cluster", "packed")
     )
-    # As few blocks as will keep every task busy, because each block is sent to every other.
-    tasks = task_count(spots.sparkSession)
-    keeping_busy = min(tasks, measured["count"] // max(1, measured["clusterings"]) // _SMALLEST_BLOCK)
-    blocks = max(1, keeping_busy, math.ceil(measured["count"] / block_size))
-    fields = ["cluster", "weight", *FEATURES, "variance"]
-    # Blocks are small in bytes but heavy in arithmetic, so Spark must not merge them into a few tasks.
-    parades = (
-        stored.groupBy(*by, F.pmod(F.xxhash64(*FEATURES), F.lit(blocks)).alias("block"))
-        .agg(F.flatten(F.collect_list(F.array(*fields))).alias("packed"))
-        .withColumn("host", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-        .repartition(tasks, *by, "host")
-        .sortWithinPartitions(*by, "host", F.col("block") != F.col("host"), "block")
+    sums_schema = "host long, step long, cluster long, size double, packed array<double>"
+    sums = _for_each_host(visits, by, tasks, _meet, sums_schema)
+    scored = _for_each_host(sums, by, tasks, _score, "cluster long, customers long, summed double")
+    return scored.withColumn("cluster", F.col("cluster").cast(stored.schema["cluster"].dataType))
+
+
+def _packed_blocks(spots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """One row per ``block`` of about ``size`` spots of one cluster, numbered among its clustering's ``blocks``."""
+    # There is one row per cluster in the window and in the broadcast.
+    clustering = Window.partitionBy(*by)
+    owner = F.struct(*by, "cluster").alias("owner")
+    layout = (
+        spots.groupBy(*by, "cluster")
+        .agg(F.expr(f"ceil(count(*) / {size}) AS pieces"))
+        .select(
+            owner,
+            "pieces",
+            (F.sum("pieces").over(clustering.orderBy("cluster")) - F.col("pieces")).alias("first_block"),
+            F.sum("pieces").over(clustering).alias("blocks"),
+        )
     )
+    block = F.col("first_block") + F.pmod(F.xxhash64(*FEATURES), "pieces")
+    # Sums find their spots by position, so a block that is packed again must come out in the same order.
+    return (
+        spots.select("*", owner)
+        .join(F.broadcast(layout), "owner")
+        .groupBy(*by, "cluster", "blocks", block.alias("block"))
+        .agg(F.flatten(F.sort_array(F.collect_list(F.array(*_SPOT_FIELDS)))).alias("packed"))
+    )
+
 
-    def measure(passing: Iterator[np.ndarray]) -> Iterator[dict]:
-        host = next(passing)
-        sums, sizes = {}, {}
-        for block in itertools.chain([host], passing):
-            clusters = np.unique(block[0])
-            members = (block[0, :, None] == clusters) * block[1, :, None]
-            distances = geometry.distance_sums(host[2:], block[2:], members)
-            for cluster, to_cluster, size in zip(clusters, distances.T, members.sum(axis=0)):
-                sums[cluster], sizes[cluster] = sums.get(cluster, 0) + to_cluster, sizes.get(cluster, 0) + size
-        is_own = host[0, :, None] == list(sums)
-        summed = [None]
-        if len(sums) > 1:
-            values = geometry.silhouettes(np.column_stack(list(sums.values())), np.array(list(sizes.values())), is_own)
-            summed = (host[1] * values) @ is_own
-        for cluster, customers, total in zip(sums, host[1] @ is_own, summed):
-            yield {"cluster": int(cluster), "customers": int(customers), "summed": total}
-
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch.drop_columns("packed").to_pylist(), batch["packed"]))
-        for _, parade in itertools.groupby(rows, lambda row: [row[0][name] for name in (*by, "host")]):
-            labels, first = next(parade)
-            if labels["block"] == labels["host"]:
-                packed = itertools.chain([first], (block for _, block in parade))
-                found = measure(block.values.to_numpy().reshape(-1, len(fields)).T for block in packed)
-                yield pa.RecordBatch.from_pylist([labels | row for row in found], arrow_schema)
-
-    schema = stored.select(*by, "cluster").schema.add("customers", "long").add("summed", "double")
+def _for_each_host(
+    rows: DataFrame, by: Sequence[str], tasks: int, work: Callable[..., Iterator[dict]], columns: str
+) -> DataFrame:
+    """Apply ``work`` to each host's own row, which has ``step`` 0, and to a stream of its other rows."""
+    schema = StructType([*rows.select(*by).schema, *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
-    return parades.mapInArrow(measure_all, schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arriving = (
+            labels | {"packed": packed.values.to_numpy()}
+            for batch in batches
+            for labels, packed in zip(batch.drop_columns("packed").to_pylist(), batch["packed"])
+        )
+        for _, parade in itertools.groupby(arriving, lambda row: [row[name] for name in (*by, "host")]):
+            host = next(parade)
+            # A block number that no spot was dealt to has visitors only.
+            if host["step"] == 0:
+                yield from (pa.RecordBatch.from_pylist([host | row], arrow_schema) for row in work(host, parade))
+
+    # Blocks are small in bytes but heavy in arithmetic, so they are dealt in turn rather than hashed or merged.
+    task = F.pmod(F.hash(F.lit(0), *by) + F.col("host"), F.lit(tasks)).cast("int")
+    return rows.repartitionById(tasks, task).sortWithinPartitions(*by, "host", "step").mapInArrow(apply, schema)
+
+
+def _meet(host: dict, visitors: Iterator[dict]) -> Iterator[dict]:
+    """The host's weights, then its and its visitors' summed distances to ``size`` members of a ``cluster``."""
+    own = _unpacked(host)
+    yield {"size": own[0].sum(), "packed": own[0]}
+    sums, sizes = defaultdict(float), defaultdict(float)
+    for visitor in itertools.chain([host], visitors):
+        other = _unpacked(visitor)
+        own_sums, other_sums = geometry.distance_sums(own[1:], other[1:], own[0], other[0])
+        sums[visitor["cluster"]] += own_sums
+        sizes[visitor["cluster"]] += other[0].sum()
+        if visitor is not host:
+            yield {"host": visitor["block"], "step": visitor["step"] + 1, "size": own[0].sum(), "packed": other_sums}
+    for cluster, size in sizes.items():
+        yield {"step": 1, "cluster": cluster, "size": size, "packed": sums[cluster]}
+
+
+def _unpacked(block: dict) -> np.ndarray:
+    return np.ascontiguousarray(block["packed"].reshape(-1, len(_SPOT_FIELDS)).T)
+
+
+def _score(host: dict, parts: Iterator[dict]) -> Iterator[dict]:
+    """Add up what ``_meet`` found for one block, and total its silhouettes."""
+    sums, sizes = defaultdict(float), defaultdict(float)
+    for part in parts:
+        sums[part["cluster"]] += part["packed"]
+        sizes[part["cluster"]] += part["size"]
+    summed = host["packed"] @ geometry.silhouettes(sums, sizes, host["cluster"]) if len(sums) > 1 else None
+    yield {"customers": int(host["size"]), "summed": summed}
