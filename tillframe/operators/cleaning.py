@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillframe.functions.lines import is_purchase, is_return, line_revenue
 from tillframe.functions.text import matches_code, normalised
+from tillframe.operators.copies import count_copies
 from tillframe.runtime import task_count
 from tillframe.schemas import LINE_COLUMNS
 from tillframe.settings import CleaningRules
@@ -58,6 +59,18 @@ def kept_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
     return normalise(lines.where(reduce(and_, [check.passes for check in checks(rules)])))
 
 
+def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The distinct kept lines, each with the number of its ``copies``.
+
+    The work is sized by counting ``lines`` first, so they should come from a stored table.
+    """
+    kept, at_most = kept_lines(lines, rules).select(*LINE_COLUMNS), lines.count()
+    if rules.country is None:
+        return count_copies(kept, at_most)
+    # Only one country is left, so it doesn't have to travel through the shuffle.
+    return count_copies(kept.drop("country"), at_most).withColumn("country", F.lit(rules.country))
+
+
 def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The distinct kept lines with their revenue, purchases and returns alike.
 

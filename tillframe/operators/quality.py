@@ -1,11 +1,11 @@
-"""How large and how sound a table of invoice lines is. Each measure takes one scan."""
+"""How large and how sound a table of invoice lines is."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillframe.functions.lines import is_order, is_return
 from tillframe.functions.numbers import percent, total
-from tillframe.operators.cleaning import DUPLICATE, add_revenue, checks, with_reason
+from tillframe.operators.cleaning import DUPLICATE, add_revenue, checks, counted_lines, with_reason
 from tillframe.runtime import literal_table
 from tillframe.schemas import LINE_COLUMNS, MONEY
 from tillframe.settings import CleaningRules
@@ -113,8 +113,9 @@ def filter_survivors(lines: DataFrame, rules: CleaningRules = CleaningRules()) -
 
 def cleaning_funnel(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The lines left after each cleaning step, also as a percentage of the raw lines."""
-    distinct = F.count_distinct(F.when(F.isnull("reason"), F.struct(*LINE_COLUMNS))).alias("dedupe")
-    counted = with_reason(lines, rules).agg(*_survivor_counts(rules), distinct)
+    distinct = counted_lines(lines, rules).agg(F.expr("count(*) AS dedupe"))
+    both = filter_survivors(lines, rules).unionByName(distinct, allowMissingColumns=True)
+    counted = both.agg(*[F.max(step).alias(step) for step in both.columns])
     steps = ", ".join(f"{number}, '{step}', {step}" for number, step in enumerate(counted.columns, start=1))
     return (
         counted.selectExpr(f"stack({len(counted.columns)}, {steps}) AS (step_no, step, line_count)", "raw")
@@ -129,18 +130,18 @@ def revenue_reconciliation(lines: DataFrame, rules: CleaningRules = CleaningRule
     'raw' equals the five rejection reasons plus 'purchases' and 'returns'. Those two together equal
     'scored' plus 'unscored', the clean lines of customers with and without a dated order.
     """
-    # Lines that fail a filter lose their identity and so collapse to one row per reason in each task.
-    identity = [f"CASE WHEN reason IS NULL THEN {name} END AS {name}" for name in LINE_COLUMNS]
-    distinct = (
+    # Lines that fail a filter need no identity, and so collapse to one row per reason in each task.
+    failed = (
         add_revenue(with_reason(lines, rules))
-        .selectExpr("reason", "revenue", *identity)
-        .groupBy("reason", *LINE_COLUMNS)
+        .where("reason IS NOT NULL")
+        .groupBy("reason")
         .agg(F.expr("count(*) AS copies"), total("revenue").alias("copies_revenue"))
     )
+    kept = add_revenue(counted_lines(lines, rules)).withColumn("copies_revenue", F.expr("revenue * copies"))
+    distinct = kept.unionByName(failed, allowMissingColumns=True)
     clean = F.isnull("reason")
     customers = (
-        add_revenue(distinct)
-        .groupBy("reason", "customer_id")
+        distinct.groupBy("reason", "customer_id")
         .agg(
             F.expr("sum(copies) AS raw_lines"),
             F.expr("sum(copies_revenue) AS raw_revenue"),
