@@ -59,3 +59,10 @@ def test_the_reconciliation_holds_no_lines_in_the_tasks_that_read_them(spark, fo
     reconciled = cleaning.revenue_reconciliation(spark, folder)
     assert not _groups_lines_while_reading(reconciled)
     assert_matches_sql(reconciled, folder, cleaning.REVENUE_RECONCILIATION_SQL)
+
+
+def test_cleaning_holds_no_lines_in_the_tasks_that_read_them(spark, folder):
+    clean = cleaning.clean_with_guests(spark, folder)
+    assert not _groups_lines_while_reading(clean)
+    assert _plan(clean).count("Exchange") == 1
+    assert_matches_sql(clean, folder, cleaning.CLEAN_WITH_GUESTS_SQL)

@@ -74,14 +74,9 @@ def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> D
 def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The distinct kept lines with their revenue, purchases and returns alike.
 
-    Each task drops its own repeats before the shuffle, so a much-copied line overloads no task.
+    Neither a large table nor a much-copied line overloads a task; see ``count_copies``.
     """
-    kept = kept_lines(lines, rules).select(*LINE_COLUMNS)
-    if rules.country is None:
-        return add_revenue(kept.dropDuplicates())
-    # Only one country is left, so it doesn't have to travel through the shuffle.
-    distinct = kept.drop("country").dropDuplicates().withColumn("country", F.lit(rules.country))
-    return add_revenue(distinct)
+    return add_revenue(counted_lines(lines, rules).select(*LINE_COLUMNS))
 
 
 def add_revenue(lines: DataFrame) -> DataFrame:
