@@ -9,6 +9,7 @@ from tests.building import SHOP, frame, line, write_sources
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tillframe.operators import copies
 from tillframe.queries import cleaning
+from tillframe.sources.warehouse import Warehouse
 
 
 def _plan(rows) -> str:
@@ -66,3 +67,16 @@ def test_cleaning_holds_no_lines_in_the_tasks_that_read_them(spark, folder):
     assert not _groups_lines_while_reading(clean)
     assert _plan(clean).count("Exchange") == 1
     assert_matches_sql(clean, folder, cleaning.CLEAN_WITH_GUESTS_SQL)
+
+
+def test_the_quarantine_holds_no_lines_in_the_tasks_that_read_them(spark, folder, monkeypatch):
+    open_files, replace = "spark.sql.maxConcurrentOutputFileWriters", Warehouse.replace
+
+    def inspect_and_replace(warehouse, table, rows):
+        assert not _groups_lines_while_reading(rows)
+        assert int(spark.conf.get(open_files)) > rows.select("reason").distinct().count() == 5
+        return replace(warehouse, table, rows)
+
+    monkeypatch.setattr(Warehouse, "replace", inspect_and_replace)
+    assert_matches_sql(cleaning.rejected_lines(spark, folder), folder, cleaning.REJECTED_LINES_SQL)
+    assert spark.conf.get(open_files, None) is None

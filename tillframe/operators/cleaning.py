@@ -102,16 +102,16 @@ def with_kind(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every raw line that ``clean_lines`` drops, normalised and with its ``reason``."""
     filtered_out = with_reason(lines, rules).where("reason IS NOT NULL").select("reason", *LINE_COLUMNS)
-    return filtered_out.unionByName(_surplus_copies(kept_lines(lines, rules)))
+    return filtered_out.unionByName(_surplus_copies(counted_lines(lines, rules)))
 
 
 def _surplus_copies(lines: DataFrame) -> DataFrame:
-    """All but one copy of each line.
+    """All but one copy of each of the ``counted_lines``.
 
     Copies are counted rather than numbered, and written out again in chunks that are dealt over the
     cluster, so no task receives or produces all copies of one line.
     """
-    surplus = lines.groupBy(*LINE_COLUMNS).agg(F.expr("count(*) - 1 AS surplus")).where("surplus > 0")
+    surplus = lines.selectExpr(*LINE_COLUMNS, "copies - 1 AS surplus").where("surplus > 0")
     chunks = surplus.withColumn("done", F.expr(f"explode(sequence(0, surplus - 1, {_COPIES_PER_CHUNK}))"))
     size = f"CAST(least(surplus - done, {_COPIES_PER_CHUNK}) AS int)"
     return chunks.repartition(task_count(lines.sparkSession), "done", *LINE_COLUMNS).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillframe.operators import cleaning
 from tillframe.operators.joins import likely_matches
-from tillframe.runtime import Sized, task_count
+from tillframe.runtime import Sized, default_settings, task_count
 from tillframe.schemas import CLEAN_LINE, LINE_COLUMNS, column_names
 from tillframe.sources.tables import LINES_BY_KIND, REJECTED_LINES, TRANSACTIONS_CLEAN
 from tillframe.sources.warehouse import Warehouse
@@ -21,6 +21,9 @@ _INVOICE_MONTH = "coalesce(year(invoice_ts) * 100 + month(invoice_ts), 0)"
 # From this many lines per task, each task has enough of every month for a file of its own.
 _LINES_FOR_OWN_FILES = 500_000
 
+# With a file open for every reason, a task writes its rejected lines as they come instead of sorting them all.
+_FILE_PER_REASON = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def _laid_out(lines: DataFrame, at_most: int, last_write: int = 0) -> DataFrame:
     """Add the partition columns to lines that are about to be written.
@@ -66,7 +69,8 @@ def read_kind(warehouse: Warehouse, kind: str) -> DataFrame:
 
 def store_rejected(warehouse: Warehouse, raw_lines: DataFrame) -> int:
     """Replace the quarantine table with the lines that cleaning drops, in one folder per reason."""
-    return warehouse.replace(REJECTED_LINES, cleaning.rejected_lines(raw_lines, warehouse.settings.cleaning))
+    with default_settings(warehouse.spark, _FILE_PER_REASON):
+        return warehouse.replace(REJECTED_LINES, cleaning.rejected_lines(raw_lines, warehouse.settings.cleaning))
 
 
 def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:

@@ -143,6 +143,19 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session lacks, just for queries that are started meanwhile."""
+    missing = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A few rows of parameters as a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)

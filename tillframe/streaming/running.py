@@ -1,14 +1,13 @@
 """Reading a landing folder as a stream, storing results exactly once, and running the jobs."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillframe.operators.joins import matches
-from tillframe.runtime import SHUFFLE_PARTITIONS, Sized, task_count
+from tillframe.runtime import SHUFFLE_PARTITIONS, Sized, default_settings, task_count
 from tillframe.sources.tables import Table
 from tillframe.sources.warehouse import Warehouse
 
@@ -85,7 +84,7 @@ def start(spark: SparkSession, job: Job, **trigger) -> list[StreamingQuery]:
     Unless the session says otherwise, state is kept in RocksDB with at least one partition per core.
     Both are fixed at a job's first start.
     """
-    with _defaults(spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
+    with default_settings(spark, _STATE_DEFAULTS | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
         return [(writer.trigger(**trigger) if trigger else writer).start() for writer in job]
 
 
@@ -98,16 +97,3 @@ def catch_up(spark: SparkSession, job: Job) -> None:
     finally:
         for query in queries:
             query.stop()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in settings that the session lacks, just for queries that are started meanwhile."""
-    missing = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)
