@@ -70,6 +70,41 @@ def test_two_blocks_are_compared_only_once(spark, monkeypatch, sizes):
     assert 0.5 < computed.value / len(points) ** 2 < 0.6
 
 
+def test_clusters_that_are_nearest_to_no_member_of_each_other_are_not_compared(spark, monkeypatch):
+    computed, distance_sums = spark.sparkContext.accumulator(0), geometry.distance_sums
+
+    def count_distances(some, others, *weights):
+        computed.add(some.shape[1] * others.shape[1])
+        return distance_sums(some, others, *weights)
+
+    monkeypatch.setattr(geometry, "distance_sums", count_distances)
+    centres, labels = np.array([(0, 0, 0), (3, 0, 0), (0, 20, 0), (3, 20, 0)]), np.arange(4).repeat(150)
+    points = centres[labels] + np.random.default_rng(9).normal(size=(len(labels), 3))
+    scored = silhouette.exact_silhouette(_clustered(spark, points, labels), block_size=50)
+    assert_same_rows(scored, _true_silhouettes(points, labels))
+    assert computed.value / len(points) ** 2 < 0.3
+
+
+def test_close_calls_copies_and_a_null_cluster_keep_their_exact_silhouettes(spark):
+    points = np.random.default_rng(10).standard_t(3, (900, 3)).round(1)
+    points[:150] = points[0]
+    labels = np.append((points[:-1] > 0) @ [1, 2, 4], 8)
+    clustered = _clustered(spark, points, labels).replace(3, None, "cluster")
+    scored = silhouette.exact_silhouette(clustered, block_size=30).fillna(3, "cluster")
+    assert np.allclose(sorted(scored.collect()), _true_silhouettes(points, labels), rtol=0, atol=1e-12)
+
+
+def test_no_cluster_is_surely_nearest_while_the_bounds_overlap():
+    # Members at -5 and 5, whose mean is nearer to the origin than the lone member at 3, though they are not.
+    grids = {0: np.array([[2.0, 0, 0, 0, 25]]).T, 1: np.array([[1.0, 3, 0, 0, 0]]).T}
+    nearest = geometry.surely_nearest(np.array([(0.0, 0, 0), (4, 0, 0), (-20, 0, 0)]).T, grids)
+    assert (nearest[0].tolist(), nearest[1].tolist()) == ([False, False, True], [False, True, False])
+
+
+def test_no_customers_have_no_silhouette(spark):
+    assert silhouette.exact_silhouette(_clustered(spark, [], [])).collect() == []
+
+
 def test_clusterings_stay_apart_with_empty_blocks_and_a_null_group(spark):
     points = np.random.default_rng(8).normal(size=(12, 3))
     groups = {None: np.arange(12) % 2, 3: np.arange(12) % 3}

@@ -99,6 +99,22 @@ def distance_sums(
     return own_sums, other_sums
 
 
+def surely_nearest(block: np.ndarray, grids: dict[int, np.ndarray]) -> dict[int, np.ndarray]:
+    """Per cluster, which points are certain to be nearer to its members, on average, than to any other's.
+
+    A cluster's grid has a column per cell: its weight, mean and variance. The mean distance to a cell's members
+    is at least the distance to their mean and at most the root mean square, both by Jensen's inequality.
+    """
+    at_least, at_most = {}, {}
+    for cluster, cells in grids.items():
+        shares, squares = cells[0] / cells[0].sum(), squared_distances(block, cells[1:-1])
+        at_least[cluster], at_most[cluster] = np.sqrt(squares) @ shares, np.sqrt(squares + cells[-1]) @ shares
+    return {
+        cluster: most < np.min([at_least[other] for other in grids if other != cluster], axis=0, initial=np.inf)
+        for cluster, most in at_most.items()
+    }
+
+
 def silhouettes(sums: dict[int, np.ndarray], sizes: dict[int, float], cluster: int) -> np.ndarray:
     """Silhouettes in ``cluster``, from ``distance_sums`` to two or more clusters. A lone member scores 0."""
     peers = sizes[cluster] - 1

@@ -5,9 +5,10 @@ MLlib's ``ClusteringEvaluator`` squares the distances, which is another and more
 Both forms reduce the customers to weighted spots and deal each cluster's spots into blocks of limited size.
 A block travels as one packed row. A task keeps one block and lets half of the others stream past it, so two
 blocks meet once, and both get their sums of distances from that meeting. For the exact form a spot is a
-distinct point, and the arithmetic grows with the square of their number, as the definition demands. For the
-estimate a spot is a grid cell, so after two passes over the customers its cost no longer depends on how many
-there are.
+distinct point. It needs only its own cluster and its *rival*, the nearest other one, so blocks that are of no
+use to each other never meet. The arithmetic still grows with the square of the points, as the definition
+demands. For the estimate a spot is a grid cell, so after two passes over the customers its cost no longer
+depends on how many there are.
 """
 
 import itertools
@@ -16,8 +17,9 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +39,8 @@ _SPOT_FIELDS = ("weight", *FEATURES, "variance")
 # Grid cells are this many cluster radii wide near the cluster's mean, and widen further out.
 _CELL_WIDTH = 0.25
 _CELLS_EACH_WAY = 16
+# Rivals are found on a grid that is this much coarser, and so has at most 512 cells per cluster.
+_RIVAL_COARSENESS = 4
 
 
 def exact_silhouette(clustered: DataFrame, by: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -45,7 +49,7 @@ def exact_silhouette(clustered: DataFrame, by: Sequence[str] = (), block_size: i
     Each ``by`` group is a clustering of its own. Both figures are null where it has a single cluster.
     """
     spots = clustered.groupBy(*by, "cluster", *FEATURES).agg(F.expr("count(*) AS weight"))
-    return _silhouette(spots.withColumn("variance", F.lit(0.0)), by, block_size)
+    return _silhouette(spots.withColumns({"variance": F.lit(0.0), "rival": _rival(clustered, by)}), by, block_size)
 
 
 def approx_silhouette(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,14 +58,20 @@ def approx_silhouette(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame
     Each cluster gets a grid fitted to its own extent. The distances between the members of two cells
     are replaced by their root mean square, which follows from the cells' means and variances.
     """
+    return _silhouette(_grid_cells(clustered, by).withColumn("rival", F.lit(None).cast("long")), by, BLOCK_SIZE)
+
+
+def _grid_cells(clustered: DataFrame, by: Sequence[str], coarseness: int = 1) -> DataFrame:
+    """The filled cells of each cluster's grid, with their members' number as ``weight``, mean and ``variance``."""
+    width, each_way = _CELL_WIDTH * coarseness, _CELLS_EACH_WAY // coarseness
     variance = " + ".join(f"var_pop({name})" for name in FEATURES)
     clusters = clustered.groupBy(*by, "cluster").agg(
         F.expr(f"sqrt({variance}) AS radius"), *[F.expr(f"avg({name}) AS mean_{name}") for name in FEATURES]
     )
-    steps = [f"floor(asinh(try_divide({name} - mean_{name}, radius)) / {_CELL_WIDTH})" for name in FEATURES]
-    cell = ", ".join(f"greatest(least({step}, {_CELLS_EACH_WAY - 1}), -{_CELLS_EACH_WAY})" for step in steps)
+    steps = [f"floor(asinh(try_divide({name} - mean_{name}, radius)) / {width})" for name in FEATURES]
+    cell = ", ".join(f"greatest(least({step}, {each_way - 1}), -{each_way})" for step in steps)
     # The broadcast side has one row per cluster.
-    spots = (
+    return (
         clustered.join(F.broadcast(clusters), [*by, "cluster"])
         .groupBy(*by, "cluster", F.expr(f"array({cell}) AS cell"))
         .agg(
@@ -69,8 +79,35 @@ def approx_silhouette(clustered: DataFrame, by: Sequence[str] = ()) -> DataFrame
             F.expr(f"{variance} AS variance"),
             *[F.avg(name).alias(name) for name in FEATURES],
         )
+        .drop("cell")
     )
-    return _silhouette(spots.drop("cell"), by, BLOCK_SIZE)
+
+
+def _rival(clustered: DataFrame, by: Sequence[str]) -> Column:
+    """The other cluster to which a point's mean distance is provably the smallest; null where that is in doubt."""
+    clustering = F.to_json(_clustering(by)).alias("clustering")
+    # Wrapped in an array, a null cluster gets a grid too.
+    labelled = clustered.select(clustering, F.array("cluster").alias("cluster"), *FEATURES)
+    cells = _grid_cells(labelled, ["clustering"], _RIVAL_COARSENESS)
+    grids = defaultdict(dict)
+    for name, (cluster,), cell in cells.select("clustering", "cluster", F.array(*_SPOT_FIELDS)).collect():
+        grids[name].setdefault(cluster, []).append(cell)
+
+    @F.pandas_udf("long")
+    def rival(points: pd.DataFrame) -> pd.Series:
+        rivals = pd.Series(index=points.index, dtype="Int64")
+        for (name, cluster), members in points.groupby(["clustering", "cluster"]):
+            others = {other: np.array(grid, float).T for other, grid in grids[name].items() if other != cluster}
+            for other, is_nearest in geometry.surely_nearest(members[list(FEATURES)].to_numpy().T, others).items():
+                rivals.loc[members.index[is_nearest]] = other
+        return rivals
+
+    return rival(F.struct(clustering, "cluster", *FEATURES))
+
+
+def _clustering(by: Sequence[str]) -> Column:
+    """One value per ``by`` group, which can be joined on even if ``by`` is empty or holds nulls."""
+    return F.struct(F.lit(0), *by)
 
 
 def _silhouette(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFrame:
@@ -94,44 +131,69 @@ def _block_sums(spots: DataFrame, by: Sequence[str], block_size: int) -> DataFra
     keeping_busy = _BLOCKS_PER_CORE * spots.sparkSession.sparkContext.defaultParallelism
     size = min(block_size, max(_SMALLEST_BLOCK, math.ceil(measured["count"] / keeping_busy)))
     tasks = max(1, math.ceil(measured["count"] / size))
-    # The blocks stand in a ring, and each visits the half ahead of it. Of two opposite blocks, one visits.
-    visits = (
-        _packed_blocks(stored, by, size)
-        .withColumn("step", F.expr("explode(sequence(0L, blocks DIV 2))"))
-        .where("2 * step < blocks OR block < step")
-        .selectExpr(*by, "(block + step) % blocks AS host", "step", "block", "cluster", "packed")
-    )
+    layout = _layout(stored, by, size)
+    visits = _visits(_packed_blocks(stored, by, layout), by, layout)
     sums_schema = "host long, step long, cluster long, size double, packed array<double>"
     sums = _for_each_host(visits, by, tasks, _meet, sums_schema)
     scored = _for_each_host(sums, by, tasks, _score, "cluster long, customers long, summed double")
     return scored.withColumn("cluster", F.col("cluster").cast(stored.schema["cluster"].dataType))
 
 
-def _packed_blocks(spots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """One row per ``block`` of about ``size`` spots of one cluster, numbered among its clustering's ``blocks``."""
-    # There is one row per cluster in the window and in the broadcast.
+def _layout(spots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """One row per cluster and rival: the ``pieces`` of about ``size`` spots that it has from ``first_block`` on."""
     clustering = Window.partitionBy(*by)
-    owner = F.struct(*by, "cluster").alias("owner")
-    layout = (
-        spots.groupBy(*by, "cluster")
-        .agg(F.expr(f"ceil(count(*) / {size}) AS pieces"))
-        .select(
-            owner,
-            "pieces",
-            (F.sum("pieces").over(clustering.orderBy("cluster")) - F.col("pieces")).alias("first_block"),
-            F.sum("pieces").over(clustering).alias("blocks"),
-        )
+    return (
+        spots.groupBy(*by, "cluster", "rival")
+        .agg(F.expr(f"ceil(count(*) / {size}) AS pieces"), F.expr(f"2 * count(*) < {size} AS is_light"))
+        .withColumn("first_block", F.sum("pieces").over(clustering.orderBy("cluster", "rival")) - F.col("pieces"))
+        .withColumn("blocks", F.sum("pieces").over(clustering))
     )
+
+
+def _packed_blocks(spots: DataFrame, by: Sequence[str], layout: DataFrame) -> DataFrame:
+    """One row per ``block`` of spots with the same cluster and rival, numbered among its clustering's ``blocks``."""
+    owner = F.struct(*by, "cluster", "rival").alias("owner")
     block = F.col("first_block") + F.pmod(F.xxhash64(*FEATURES), "pieces")
     # Sums find their spots by position, so a block that is packed again must come out in the same order.
     return (
         spots.select("*", owner)
-        .join(F.broadcast(layout), "owner")
-        .groupBy(*by, "cluster", "blocks", block.alias("block"))
+        .join(F.broadcast(layout.select(owner, "pieces", "is_light", "first_block", "blocks")), "owner")
+        .groupBy(*by, "cluster", "rival", "is_light", "blocks", block.alias("block"))
         .agg(F.flatten(F.sort_array(F.collect_list(F.array(*_SPOT_FIELDS)))).alias("packed"))
     )
 
 
+def _visits(blocks: DataFrame, by: Sequence[str], layout: DataFrame) -> DataFrame:
+    """A copy of each block for every ``host`` that it visits, itself included, and which of the two needs the sums.
+
+    A block without a rival needs every cluster.
+    """
+    hosts = layout.select(
+        _clustering(by).alias("clustering"),
+        F.expr("cluster AS host_cluster"),
+        F.expr("rival AS host_rival"),
+        F.expr("is_light AS host_is_light"),
+        F.expr("sequence(first_block, first_block + pieces - 1) AS hosts"),
+    )
+    needs = {
+        "host_needs": F.expr("cluster <=> host_cluster OR host_rival IS NULL OR host_rival <=> cluster"),
+        "visitor_needs": F.expr("cluster <=> host_cluster OR rival IS NULL OR rival <=> host_cluster"),
+    }
+    # The blocks stand in a ring, and each visits the half ahead of it. Of two opposite blocks, one visits.
+    # Between a light block and a full one, though, it is always the light one that travels.
+    is_ahead = "2 * step < blocks OR 2 * step = blocks AND block < host"
+    return (
+        blocks.withColumn("clustering", _clustering(by))
+        .join(F.broadcast(hosts), "clustering")
+        .withColumns(needs)
+        .where("host_needs OR visitor_needs")
+        .withColumn("host", F.explode("hosts"))
+        .withColumn("step", F.expr("pmod(host - block, blocks)"))
+        .where(f"if(is_light = host_is_light, {is_ahead}, is_light)")
+        .select(*by, "host", "step", "block", "cluster", *needs, "packed")
+    )
+
+
 def _for_each_host(
     rows: DataFrame, by: Sequence[str], tasks: int, work: Callable[..., Iterator[dict]], columns: str
 ) -> DataFrame:
@@ -164,9 +226,10 @@ def _meet(host: dict, visitors: Iterator[dict]) -> Iterator[dict]:
     for visitor in itertools.chain([host], visitors):
         other = _unpacked(visitor)
         own_sums, other_sums = geometry.distance_sums(own[1:], other[1:], own[0], other[0])
-        sums[visitor["cluster"]] += own_sums
-        sizes[visitor["cluster"]] += other[0].sum()
-        if visitor is not host:
+        if visitor["host_needs"]:
+            sums[visitor["cluster"]] += own_sums
+            sizes[visitor["cluster"]] += other[0].sum()
+        if visitor["visitor_needs"] and visitor is not host:
             yield {"host": visitor["block"], "step": visitor["step"] + 1, "size": own[0].sum(), "packed": other_sums}
     for cluster, size in sizes.items():
         yield {"step": 1, "cluster": cluster, "size": size, "packed": sums[cluster]}
