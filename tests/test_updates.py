@@ -55,6 +55,55 @@ def test_a_merge_that_stops_half_way_is_completed_by_the_next(spark, stored, mon
     assert_same_rows(silver.read_clean_lines(stored), cleaned(spark, SHOP + FEED))
 
 
+def test_a_feed_is_compared_with_silver_once_but_written_batch_by_batch(spark, stored, monkeypatch):
+    read, opened = Warehouse.read, []
+
+    def note_and_read(warehouse, table):
+        opened.append(table)
+        return read(warehouse, table)
+
+    monkeypatch.setattr(Warehouse, "read", note_and_read)
+    silver.merge_feed(stored, frame(spark, FEED, "line_feed"))
+    assert opened == [TRANSACTIONS_CLEAN]
+    writes = stored.read(TRANSACTIONS_CLEAN).select("write_no", "first_batch").distinct().collect()
+    assert [write.first_batch for write in sorted(writes)] == [None, 2, 5]
+
+
+def test_a_longer_feed_is_compared_by_more_tasks(spark, stored, monkeypatch):
+    setting, tasks = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", []
+    monkeypatch.setattr(silver, "_FEWEST_LINES_PER_TASK", 1)
+    monkeypatch.setattr(silver, "merge_delivery", lambda *_: tasks.append(int(spark.conf.get(setting))))
+    for batches in (1, 5):
+        silver.merge_feed(stored, spark.range(batches * 1024).selectExpr("id DIV 1024 AS batch_id"))
+    assert tasks[1] > 4 * tasks[0]
+    assert spark.conf.get(setting, None) is None
+
+
+def test_a_feed_that_stops_between_batches_is_completed_by_the_next_run(spark, stored, monkeypatch):
+    append, feed = Warehouse.append, frame(spark, FEED, "line_feed")
+
+    def append_and_stop(*arguments):
+        append(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "append", append_and_stop)
+        silver.merge_feed(stored, feed)
+    assert silver.read_clean_lines(stored).count() == 10
+    assert silver.merge_feed(stored, feed) == {2: 0, 5: 2, 7: 0}
+    assert silver.merge_feed(stored, feed) == {2: 0, 5: 0, 7: 0}
+    assert_same_rows(silver.read_clean_lines(stored), cleaned(spark, SHOP + FEED))
+
+
+def test_empty_feeds_repeated_rows_and_lines_of_no_batch_insert_nothing_more(spark, stored):
+    feed = frame(spark, FEED, "line_feed")
+    unnumbered = feed.withColumns({"batch_id": F.lit(None), "quantity": F.lit(99)})
+    assert silver.merge_feed(stored, feed.limit(0)) == {}
+    assert silver.merge_feed(stored, feed.where("batch_id = 7")) == {7: 0}
+    assert silver.merge_feed(stored, feed.union(feed).union(unnumbered)) == {2: 1, 5: 2, 7: 0}
+    assert_same_rows(silver.read_clean_lines(stored), cleaned(spark, SHOP + FEED))
+
+
 def test_applying_a_delivery_twice_changes_no_value(spark, stored):
     start = customers.store_customer_values(stored)
     for _ in range(2):

Compare a feed with silver once in silver_merge

Symptom: silver_merge reads the stored lines again for every batch of the feed.
Evidence: Each of seven batches cleaned its lines, built a filter and scanned nearly the same months. On 6 million lines and 800,000 delivered ones it read 46.5 million rows in 88 stages.
Fix: Find the missing lines of the whole feed in one comparison, with shuffle partitions that follow the feed's size. Batches are still inserted and reported one by one, in order, and a stopped merge can be run again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1520 -> 1047 s, shuffle 5.95 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 6120 -> 3949 s, shuffle 18.87 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 37.53 -> 13.51 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 1602 -> 1064 s, shuffle 6.31 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.20 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -1,14 +1,16 @@
 """Writing the silver layer: the clean lines in full or by merging deliveries, and their side tables."""
 
 import logging
+import math
 import time
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillframe.operators import cleaning
 from tillframe.operators.joins import likely_matches
-from tillframe.runtime import Sized, default_settings, task_count
+from tillframe.runtime import Sized, default_settings, scratch_folder, task_count
 from tillframe.schemas import CLEAN_LINE, LINE_COLUMNS, column_names
 from tillframe.sources.tables import LINES_BY_KIND, REJECTED_LINES, TRANSACTIONS_CLEAN
 from tillframe.sources.warehouse import Warehouse
@@ -23,18 +25,24 @@ _LINES_FOR_OWN_FILES = 500_000
 
 # With a file open for every reason, a task writes its rejected lines as they come instead of sorting them all.
 _FILE_PER_REASON = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_FILE_PER_MONTH = {"spark.sql.maxConcurrentOutputFileWriters": "24"}
+
+# Fewer delivered lines than this aren't worth another task.
+_FEWEST_LINES_PER_TASK = 100_000
+
+
+def _next_write(last_write: int) -> Column:
+    """Write numbers rise, and follow the clock so that a reloaded table doesn't use the old ones again."""
+    return F.lit(max(last_write + 1, time.time_ns() // 1000))
 
 
 def _laid_out(lines: DataFrame, at_most: int, last_write: int = 0) -> DataFrame:
     """Add the partition columns to lines that are about to be written.
 
-    Write numbers rise, and follow the clock so that a reloaded table doesn't use the old ones again.
-
     Small loads are dealt out in equal stretches of time, so that they don't end up in many tiny files. The
     hash lets even one busy minute span several tasks. Large loads are spared that shuffle.
     """
-    write_no = max(last_write + 1, time.time_ns() // 1000)
-    dated = lines.withColumns({"write_no": F.lit(write_no), "invoice_month": F.expr(_INVOICE_MONTH)})
+    dated = lines.withColumns({"write_no": _next_write(last_write), "invoice_month": F.expr(_INVOICE_MONTH)})
     is_large = at_most >= _LINES_FOR_OWN_FILES * task_count(lines.sparkSession)
     return dated if is_large else dated.repartitionByRange("invoice_ts", F.xxhash64(*LINE_COLUMNS))
 
@@ -73,12 +81,14 @@ def store_rejected(warehouse: Warehouse, raw_lines: DataFrame) -> int:
         return warehouse.replace(REJECTED_LINES, cleaning.rejected_lines(raw_lines, warehouse.settings.cleaning))
 
 
-def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
+def merge_delivery(warehouse: Warehouse, delivery: DataFrame, insert: Callable[[DataFrame], int] | None = None) -> int:
     """Insert the clean lines of a delivery that the silver table lacks, and return their number.
 
     The merge only ever adds whole files, so the table stays readable if it is stopped, and running it
     again inserts just what is still missing. Only the months that the delivery touches are read, and a
     Bloom filter of the delivery keeps nearly all other stored lines out of the exact comparison.
+
+    The missing lines are added in one write, unless ``insert`` is given to add and count them.
     """
     stored = warehouse.read(TRANSACTIONS_CLEAN)
     kept = cleaning.kept_lines(delivery, warehouse.settings.cleaning)
@@ -88,14 +98,39 @@ def merge_delivery(warehouse: Warehouse, delivery: DataFrame) -> int:
     same_line = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in LINE_COLUMNS))
     resent = likely_matches(stored.where(F.col("invoice_month").isin(months)), offered, LINE_COLUMNS)
     missing = cleaning.add_revenue(offered.rows.alias("offered").join(resent.alias("stored"), same_line, "left_anti"))
-    last_write = max(write_numbers(warehouse), default=0)
-    return warehouse.append(TRANSACTIONS_CLEAN, _laid_out(missing, offered.count, last_write))
+    laid_out = _laid_out(missing, offered.count, max(write_numbers(warehouse), default=0))
+    return insert(laid_out) if insert else warehouse.append(TRANSACTIONS_CLEAN, laid_out)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> dict[int, int]:
-    """Merge the feed one batch after another, and return how many lines each of them inserted."""
-    inserted = {}
-    for batch_id in feed.selectExpr("sort_array(collect_set(batch_id))").first()[0]:
-        inserted[batch_id] = merge_delivery(warehouse, feed.where(F.col("batch_id") == batch_id))
-        log.info("batch %d: %d lines inserted", batch_id, inserted[batch_id])
+    """Merge the feed one batch after another, and return how many lines each of them inserted.
+
+    A batch inserts the lines that silver lacks and no earlier batch brings, so one comparison serves the whole
+    feed. Its missing lines wait in a scratch folder per batch, from which each batch makes a write of its own.
+    """
+    spark, feed = warehouse.spark, feed.where("batch_id IS NOT NULL")
+    delivered, inserted = dict(feed.groupBy("batch_id").count().collect()), {}
+
+    def insert_by_batch(missing: DataFrame) -> int:
+        folder = f"{scratch_folder(spark, 'merge')}/rows"
+        missing.write.partitionBy("first_batch").parquet(folder)
+        waiting = spark.read.schema(missing.schema).parquet(folder)
+        for batch_id in sorted(delivered):
+            write_no = _next_write(max(write_numbers(warehouse), default=0))
+            lines = waiting.where(F.col("first_batch") == batch_id).withColumn("write_no", write_no)
+            with default_settings(spark, _FILE_PER_MONTH):
+                inserted[batch_id] = warehouse.append(TRANSACTIONS_CLEAN, lines)
+            log.info("batch %d: %d lines inserted", batch_id, inserted[batch_id])
+        return sum(inserted.values())
+
+    if delivered:
+        with default_settings(spark, _sized_for_feed(spark, delivered.values())):
+            merge_delivery(warehouse, feed, insert_by_batch)
     return inserted
+
+
+def _sized_for_feed(spark: SparkSession, batch_sizes: Collection[int]) -> dict[str, str]:
+    """Settings under which a task gets about as much of the whole feed as it would of the largest batch."""
+    lines_per_task = max(_FEWEST_LINES_PER_TASK, max(batch_sizes) / task_count(spark))
+    tasks = max(task_count(spark), math.ceil(sum(batch_sizes) / lines_per_task))
+    return {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks)}
