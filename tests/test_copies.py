@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.building import SHOP, frame, line, write_sources
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tillframe.operators import copies
+from tillframe.operators import copies, glossary
+from tillframe.plans import silver
 from tillframe.queries import cleaning
 from tillframe.sources.warehouse import Warehouse
 
@@ -34,6 +35,84 @@ def folder(tmp_path_factory) -> str:
     return write_sources(tmp_path_factory.mktemp("many"), invoice_lines=[*SHOP, *many, *odd * 3])
 
 
+@pytest.fixture
+def sales(spark):
+    """2,000 distinct lines, two to an invoice, of forty products with names of ordinary length."""
+    numbered = frame(spark, [line()]).withColumn("quantity", F.expr("explode(sequence(0, 1999))"))
+    return numbered.withColumns(
+        {
+            "invoice": F.expr("string(quantity DIV 2)"),
+            "description": F.expr("concat('HAND PAINTED MUG, PATTERN ', quantity % 40)"),
+        }
+    )
+
+
+def _count_lines(lines):
+    return copies.count_copies(lines, at_most=2_500, texts=["stock_code", "description"], group="invoice")
+
+
+def _shuffled_bytes(rows) -> int:
+    def below(node) -> int:
+        metric, children = node.metrics().get("dataSize"), node.children()
+        own = metric.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(children.apply(at)) for at in range(children.size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan())
+
+
+def test_product_names_stay_out_of_the_shuffle(sales, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    longer_names = sales.withColumn("description", F.repeat("description", 4))
+    in_full = _shuffled_bytes(copies.count_copies(sales, at_most=2_500))
+    assert _shuffled_bytes(_count_lines(longer_names)) == _shuffled_bytes(_count_lines(sales)) < in_full
+
+
+def test_a_large_load_keeps_each_invoice_in_one_file(warehouse, sales, monkeypatch):
+    monkeypatch.setattr(silver, "_LINES_FOR_OWN_FILES", 0)
+    assert silver.store_clean_lines(warehouse, sales) == 2_000
+    places = silver.read_clean_lines(warehouse).select("invoice", F.input_file_name()).distinct()
+    assert places.count() == 1_000
+
+
+@pytest.mark.parametrize("most_listed", [1, 1_000])
+def test_dominant_invoices_are_spread_over_the_tasks(sales, monkeypatch, most_listed):
+    monkeypatch.setattr(copies, "_MOST_LISTED", most_listed)
+    dominant = F.expr("CASE WHEN quantity < 800 THEN NULL WHEN quantity < 1500 THEN '1' ELSE invoice END")
+    counted = _count_lines(sales.withColumn("invoice", dominant))
+    sizes = [row["count"] for row in counted.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_000
+    assert max(sizes) < 1.3 * copies.ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("most_entries", [30, 1_000])
+def test_odd_and_unlisted_texts_come_back_as_they_were(spark, sales, monkeypatch, most_entries):
+    monkeypatch.setattr(glossary, "_MOST_ENTRIES", most_entries)
+    names = [None, "", " ", "É星", "mug", "MUG", "LONG " * 500]
+    odd = [line(None, name, None, stock_code=code) for name in names for code in (None, "", "7")]
+    lines = sales.union(sales.where("quantity < 100")).union(frame(spark, odd * 3 + [line()] * 100 + SHOP))
+    counted = _count_lines(lines)
+    assert "_entry" in _plan(counted)
+    assert_same_rows(counted, lines.groupBy(*lines.columns).count())
+
+
+def test_a_glossary_stays_small(sales, monkeypatch):
+    monkeypatch.setattr(glossary, "_MOST_ENTRIES", 5)
+    lines = sales.union(sales.withColumn("description", F.lit("LONG " * 500)))
+    entries = glossary.Glossary.of(lines, ["description"]).entries.collect()
+    assert len(entries) == 5
+    assert all(len(entry.description) < 30 for entry in entries)
+
+
+def test_rows_that_numbers_would_not_shorten_are_dealt_as_they_are(sales):
+    unique_names = sales.withColumn("description", F.concat("description", "quantity"))
+    no_names = sales.withColumn("description", F.lit(None).cast("string"))
+    for lines in (unique_names, no_names, sales.where("quantity < 0"), sales.limit(0)):
+        counted = _count_lines(lines)
+        assert "Join" not in _plan(counted)
+        assert_same_rows(counted, lines.groupBy(*lines.columns).count())
+
+
 def test_much_copied_rows_are_counted_before_the_shuffle(spark):
     common = [line(quantity=None), line(None, None)]
     rows = frame(spark, common * 1_000 + [line(quantity=number % 400) for number in range(500)])

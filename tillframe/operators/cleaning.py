Shuffle lines in short form when job_basket loads silver

Symptom: job_basket shuffles more than four times the bytes that it reads.
Evidence: On 6 million lines (47 MB), 167 of 205 shuffled MB came from dropping repeated lines, which sent every product name in full and scattered the lines of each invoice.
Fix: Beyond a million lines, cleaning sends common products as numbers and keeps an invoice's lines together, so they compress. The broadcast list is capped at 50,000 products of 200 bytes, other products keep their text, and huge invoices are still spread over all tasks.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 920 -> 909 s, shuffle 5.02 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.31 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 3523 -> 2667 s, shuffle 16.12 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 11.74 -> 10.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 537 MB; with hot keys, at 1 GB of input CPU 854 -> 792 s, shuffle 5.32 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 1.57 -> 1.36 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -1,7 +1,7 @@
 """From raw invoice lines to clean ones, and an account of what is left out."""
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -65,10 +65,11 @@ def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> D
     The work is sized by counting ``lines`` first, so they should come from a stored table.
     """
     kept, at_most = kept_lines(lines, rules).select(*LINE_COLUMNS), lines.count()
+    counted = partial(count_copies, at_most=at_most, texts=("stock_code", "description"), group="invoice")
     if rules.country is None:
-        return count_copies(kept, at_most)
+        return counted(kept)
     # Only one country is left, so it doesn't have to travel through the shuffle.
-    return count_copies(kept.drop("country"), at_most).withColumn("country", F.lit(rules.country))
+    return counted(kept.drop("country")).withColumn("country", F.lit(rules.country))
 
 
 def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -1,41 +1,81 @@
 """Counting equal rows, when nearly all rows are distinct but a few may have any number of copies."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillframe.operators.glossary import Glossary
+from tillframe.runtime import checkpoint_measured
+
 ROWS_PER_TASK = 1_000_000
 
-# A row is much copied if it would fill a tenth of a task. A sample then holds about twenty of its copies.
-_SAMPLED_PER_TASK = 200
-_SAMPLED_COPIES = 20
-_MOST_MUCH_COPIED = 1_000
+_SAMPLED_PER_TASK = 10_000
+# A row is much copied, and a group too large to stay together, if it would fill this share of a task.
+_MUCH_COPIED = 0.1
+_LARGE_GROUP = 0.01
+_MOST_LISTED = 1_000
+
+# A shortened row has two more fields: the number of its texts, and its lot.
+_ADDED_BYTES = 16
 
 
-def count_copies(rows: DataFrame, at_most: int) -> DataFrame:
+def count_copies(rows: DataFrame, at_most: int, texts: Sequence[str] = (), group: str | None = None) -> DataFrame:
     """The distinct ``rows``, each with the exact number of its ``copies``. Nulls compare equal.
 
     A plain grouping keeps every distinct row that a task reads in memory, and a well-compressed file holds very
     many. So more rows than suit one task are first dealt out by value, over as many tasks as ``at_most`` rows
-    need. Only much-copied rows are counted before the shuffle, so that they overload no task. A sample finds
-    those; it decides which way a row takes, never the result.
+    need. Only much-copied rows are counted before the shuffle, so that they overload no task.
+
+    Where it makes them narrower, rows are dealt out in short form. Recurring ``texts`` then go by number, and
+    the rows of a ``group`` stay together, so that what they share is compressed away.
+
+    A sample finds the much-copied rows, recurring texts and large groups. It decides which way a row takes,
+    never the result.
     """
     if at_most <= ROWS_PER_TASK:
         return _counted(rows)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(at_most / ROWS_PER_TASK))
-    is_much_copied = _is_much_copied(rows)
-    dealt = rows.where(~is_much_copied).repartition(tasks, *rows.columns)
-    return _counted(dealt).unionByName(_counted(rows.where(is_much_copied)))
+    sample, measured = checkpoint_measured(rows.sample(_sampled_share(), seed=0), count=F.count("*"))
+    is_much_copied = _is_much_copied(sample)
+    others = rows.where(~is_much_copied)
+    glossary = Glossary.of(sample.where(~is_much_copied), texts) if texts else None
+    if glossary and glossary.sampled_bytes > _ADDED_BYTES * measured["count"]:
+        short = glossary.shorten(others.withColumn("_lot", _lot(sample, group)))
+        counted = glossary.restore(_counted(short.repartition(tasks, "_lot"))).select(*rows.columns, "copies")
+    else:
+        counted = _counted(others.repartition(tasks, *rows.columns))
+    return counted.unionByName(_counted(rows.where(is_much_copied)))
 
 
 def _counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
 
 
-def _is_much_copied(rows: DataFrame) -> Column:
+def _sampled_share() -> float:
+    return min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK)
+
+
+def _common_codes(sample: DataFrame, code: Column, share_of_task: float) -> list[int]:
+    """The commonest values of ``code`` among those whose rows would fill this share of a task."""
+    least = share_of_task * ROWS_PER_TASK * _sampled_share()
+    common = sample.groupBy(code.alias("code")).count().where(F.col("count") >= least)
+    return [row.code for row in common.orderBy(F.desc("count")).take(_MOST_LISTED)]
+
+
+def _is_much_copied(sample: DataFrame) -> Column:
     """A test on which equal rows agree. Without such rows it is a constant, which Spark plans away."""
-    code = F.xxhash64(*rows.columns)
-    sampled = rows.sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(code.alias("code")).count()
-    common = sampled.where(F.col("count") >= _SAMPLED_COPIES).orderBy(F.desc("count")).take(_MOST_MUCH_COPIED)
-    return code.isin([row.code for row in common]) if common else F.lit(False)
+    code = F.xxhash64(*sample.columns)
+    common = _common_codes(sample, code, _MUCH_COPIED)
+    return code.isin(common) if common else F.lit(False)
+
+
+def _lot(sample: DataFrame, group: str | None) -> Column:
+    """A number that equal rows share, and all rows of a ``group`` too unless it may be large."""
+    own = F.hash(*sample.columns)
+    if group is None:
+        return own
+    shared = F.hash(group)
+    large = _common_codes(sample, shared, _LARGE_GROUP)
+    return own if len(large) == _MOST_LISTED else F.when(shared.isin(large), own).otherwise(shared)
