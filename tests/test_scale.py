@@ -124,6 +124,18 @@ def test_only_small_loads_are_gathered_by_time(spark, warehouse, monkeypatch, li
     assert silver.store_clean_lines(warehouse, frame(spark, SHOP)).count("Exchange") == shuffles
 
 
+def test_a_load_counts_the_raw_lines_once(spark, warehouse, monkeypatch):
+    raw_lines, counts = frame(spark, SHOP), []
+
+    def note_count():
+        counts.append(len(SHOP))
+        return counts[-1]
+
+    monkeypatch.setattr(raw_lines, "count", note_count)
+    assert silver.store_clean_lines(warehouse, raw_lines) == 9
+    assert len(counts) == 1
+
+
 def test_a_merge_reads_only_the_months_it_touches(spark, warehouse, configure, monkeypatch):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
     silver.store_clean_lines(warehouse, frame(spark, SHOP))

Count the raw lines once when silver_merge loads silver

Symptom: Storing the starting table of silver_merge counts the raw lines twice.
Evidence: Cleaning and the file layout each ran their own count of the same 6 million lines.
Fix: The load counts once and passes the number on to cleaning.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1520 -> 1047 s, shuffle 5.95 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 4.33 -> 2.06 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 268 -> 302 MB; at 6 GB of input CPU 6120 -> 3949 s, shuffle 18.87 -> 12.15 GB, spill 0.00 -> 0.00 GB, read 37.53 -> 13.51 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 1602 -> 1064 s, shuffle 6.31 -> 4.42 GB, spill 0.00 -> 0.00 GB, read 4.64 -> 2.20 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 268 -> 302 MB.

@@ -59,12 +59,12 @@ def kept_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
     return normalise(lines.where(reduce(and_, [check.passes for check in checks(rules)])))
 
 
-def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules(), at_most: int | None = None) -> DataFrame:
     """The distinct kept lines, each with the number of its ``copies``.
 
-    The work is sized by counting ``lines`` first, so they should come from a stored table.
+    The work is sized for ``at_most`` lines. Without it they are counted, so they should come from a stored table.
     """
-    kept, at_most = kept_lines(lines, rules).select(*LINE_COLUMNS), lines.count()
+    kept, at_most = kept_lines(lines, rules).select(*LINE_COLUMNS), lines.count() if at_most is None else at_most
     counted = partial(count_copies, at_most=at_most, texts=("stock_code", "description"), group="invoice")
     if rules.country is None:
         return counted(kept)
@@ -72,12 +72,12 @@ def counted_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> D
     return counted(kept.drop("country")).withColumn("country", F.lit(rules.country))
 
 
-def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+def clean_lines(lines: DataFrame, rules: CleaningRules = CleaningRules(), at_most: int | None = None) -> DataFrame:
     """The distinct kept lines with their revenue, purchases and returns alike.
 
     Neither a large table nor a much-copied line overloads a task; see ``count_copies``.
     """
-    return add_revenue(counted_lines(lines, rules).select(*LINE_COLUMNS))
+    return add_revenue(counted_lines(lines, rules, at_most).select(*LINE_COLUMNS))
 
 
 def add_revenue(lines: DataFrame) -> DataFrame:

@@ -49,8 +49,9 @@ def _laid_out(lines: DataFrame, at_most: int, last_write: int = 0) -> DataFrame:
 
 def store_clean_lines(warehouse: Warehouse, raw_lines: DataFrame) -> int:
     """Replace the silver table with the cleaned lines of a stored raw table, and return their number."""
-    lines = cleaning.clean_lines(raw_lines, warehouse.settings.cleaning).withColumn("first_batch", F.lit(None))
-    return warehouse.replace(TRANSACTIONS_CLEAN, _laid_out(lines, at_most=raw_lines.count()))
+    at_most = raw_lines.count()
+    lines = cleaning.clean_lines(raw_lines, warehouse.settings.cleaning, at_most).withColumn("first_batch", F.lit(None))
+    return warehouse.replace(TRANSACTIONS_CLEAN, _laid_out(lines, at_most))
 
 
 def write_numbers(warehouse: Warehouse) -> list[int]:
