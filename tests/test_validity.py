@@ -101,6 +101,11 @@ def test_no_cluster_is_surely_nearest_while_the_bounds_overlap():
     assert (nearest[0].tolist(), nearest[1].tolist()) == ([False, False, True], [False, True, False])
 
 
+def test_blocks_find_their_hosts_without_a_nested_loop(spark):
+    scored = silhouette.exact_silhouette(_on_a_line(spark, [0, 2], [10, 14]))
+    assert "NestedLoopJoin" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_customers_have_no_silhouette(spark):
     assert silhouette.exact_silhouette(_clustered(spark, [], [])).collect() == []
 

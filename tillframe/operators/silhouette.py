@@ -170,6 +170,7 @@ def _visits(blocks: DataFrame, by: Sequence[str], layout: DataFrame) -> DataFram
     """
     hosts = layout.select(
         _clustering(by).alias("clustering"),
+        "blocks",
         F.expr("cluster AS host_cluster"),
         F.expr("rival AS host_rival"),
         F.expr("is_light AS host_is_light"),
@@ -184,7 +185,7 @@ def _visits(blocks: DataFrame, by: Sequence[str], layout: DataFrame) -> DataFram
     is_ahead = "2 * step < blocks OR 2 * step = blocks AND block < host"
     return (
         blocks.withColumn("clustering", _clustering(by))
-        .join(F.broadcast(hosts), "clustering")
+        .join(F.broadcast(hosts), ["clustering", "blocks"])
         .withColumns(needs)
         .where("host_needs OR visitor_needs")
         .withColumn("host", F.explode("hosts"))
